@@ -14,7 +14,7 @@ from pathlib import Path
 # In the order in which they build on each other.
 SHARED_FILES = ("tables.sql", "rules.sql", "load.sql", "requests.sql")
 
-_DEFINITION = re.compile(r"^(\w+)(?:\(.*?\))? AS \(.*?\);$", re.DOTALL | re.MULTILINE)
+_DEFINITION = re.compile(r"^(\w+)(?:\(.*?\))? AS (?:MATERIALIZED )?\(.*?\);$", re.DOTALL | re.MULTILINE)
 
 
 @cache
@@ -29,7 +29,7 @@ def with_shared(statement: str) -> str:
     for name, definition in reversed(_shared_definitions().items()):
         if any(re.search(rf"(?<!')\b{name}\b", text) for text in (statement, *used)):
             used.insert(0, definition)
-    return "WITH\n{}\nSELECT * FROM (\n{})".format(",\n".join(used), statement) if used else statement
+    return "WITH RECURSIVE\n{}\nSELECT * FROM (\n{})".format(",\n".join(used), statement) if used else statement
 
 
 def sql_for(job: Callable) -> str | None:
