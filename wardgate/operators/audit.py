@@ -15,6 +15,7 @@ from wardgate.operators.keys import comparable, key_values
 from wardgate.operators.lookup import lookup
 from wardgate.operators.references import unmatched_counts
 from wardgate.operators.row_rules import row_faults
+from wardgate.sources.scratch import materialize
 
 _RULE_LABELS = "table_name string, rule string"
 _COLUMN_LABELS = "table_name string, column_name string"
@@ -136,7 +137,7 @@ def primary_key_groups(frames: Frames, model: Model) -> DataFrame:
     key = [ITEM, "key_1", "key_2", "has_null"]
     offending = rows.groupBy(key).count().where(F.col("has_null") | (F.col("count") > 1)).drop("count")
     groups = (
-        lookup(rows, offending, key, "inner", nulls_match=True)
+        lookup(rows, materialize(offending), key, "inner", nulls_match=True)
         .groupBy(key)
         .agg(F.count("*").alias("row_count"), F.count_distinct("content").alias("versions"))
         .withColumn("has_null", F.when(F.col("has_null"), "null_key").otherwise("repeated"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wardgate.functions.flags import any_of
 from wardgate.functions.text import fold
 from wardgate.model import Field, Key
+from wardgate.operators.ids import repeated
 from wardgate.operators.lookup import lookup, mark_matches
 
 
@@ -35,11 +36,6 @@ def key_values(rows: DataFrame, key: Key, *carried: Column | str) -> DataFrame:
     return values if key.nulls_collide else values.dropna(subset=list(parts))
 
 
-def repeated(values: DataFrame) -> DataFrame:
-    """The distinct rows that occur more than once."""
-    return values.groupBy(values.columns).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
-
-
 def key_conflicts(rows: DataFrame, key: Key) -> DataFrame:
     """The comparable values that break a key, with their ``row_count``. In a primary key, any null does."""
     parts = key_parts(key)
@@ -64,7 +60,8 @@ def keyed_rows(rows: DataFrame, id_column: str) -> DataFrame:
 def mark_repeats(rows: DataFrame, among: DataFrame, key: Key, mark: str, within: Sequence[str] = ()) -> DataFrame:
     """Mark the rows whose key occurs more than once in ``among``, or in their ``within`` group of it."""
     on = {name: F.col(name) for name in within} | key_parts(key)
-    return mark_matches(rows, repeated(key_values(among, key, *within)), on, mark, key.nulls_collide)
+    shared = repeated(key_values(among, key, *within), key.nulls_collide)
+    return mark_matches(rows, shared, on, mark, key.nulls_collide)
 
 
 def holders(stored: DataFrame, batch: DataFrame, key: Key) -> DataFrame:

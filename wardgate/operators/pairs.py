@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardgate.operators.frames import spread
-from wardgate.operators.keys import repeated
 from wardgate.operators.lookup import lookup, mark_matches
 from wardgate.sources.scratch import materialize
 
+# In a block of no more spellings, comparing them takes less work than computing their signatures.
+LARGEST_PLAIN_BLOCK = 32
+
 # Up to this length a text is filed under its deletions, whose number grows with a power of the length.
 LONGEST_BY_DELETION = 32
 
@@ -63,13 +65,17 @@ def _signatures(text: Column, edits: int) -> Column:
 def near_spellings(rows: DataFrame, block: Sequence[str], text: str, max_edits: int) -> DataFrame:
     """The pairs of different texts within a block that are at most ``max_edits`` apart.
 
-    Gives the block, ``text_a`` below ``text_b``, and their ``edits``. Texts meet only if they share a
-    signature, so a block with a third of all rows is neither compared pair by pair nor by one task.
+    Gives the block, ``text_a`` below ``text_b``, and their ``edits``. In all but tiny blocks, texts
+    meet only if they share a signature, so a block with a third of all rows is neither compared pair
+    by pair nor by one task.
     """
     spellings = rows.select(*block, text).dropna().distinct()
+    sizes = spellings.groupBy(*block).agg(F.count("*").alias("_spellings")).where("_spellings > 1")
+    is_large = F.col("_spellings") > LARGEST_PLAIN_BLOCK
+    signatures = F.when(is_large, _signatures(F.col(text), max_edits)).otherwise(F.array(F.lit(0)))
     filed = materialize(
-        lookup(spellings, repeated(spellings.select(*block)), block, "semi").withColumn(
-            "_signature", F.explode(_signatures(F.col(text), max_edits))
+        spread(lookup(spellings, sizes, block, "inner"), *block, text).select(
+            *block, text, F.explode(signatures).alias("_signature")
         )
     )
     left, right = (filed.withColumnRenamed(text, name) for name in ("text_a", "text_b"))

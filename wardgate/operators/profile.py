@@ -10,7 +10,6 @@ from wardgate.functions.text import fold
 from wardgate.model import Model, Table
 from wardgate.operators.conform import conform, type_faults
 from wardgate.operators.frames import ITEM, Frames, label_items, stack
-from wardgate.operators.lookup import lookup
 from wardgate.operators.row_rules import row_faults
 from wardgate.operators.validate import parent_faults
 
@@ -74,27 +73,6 @@ def hot_keys(frames: Frames, model: Model, share: float) -> DataFrame:
     return label_items(hot, "table_name string, column_name string", [(link.table, link.column) for link in links])
 
 
-def unknown_ids(frames: Frames, model: Model, parent: str) -> DataFrame:
-    """The ids that rows refer to but ``parent`` lacks, with their ``row_count`` in each table.
-
-    The parent's ids are packed into 64-bit words. For ids handed out in sequence that is up to 64
-    times smaller than the ids, so it can be broadcast for a far larger parent, and then only the
-    orphans are shuffled. Unlike a Bloom filter it misses nothing.
-    """
-    id_column, links = model[parent].id_column, model.links_to(parent)
-    word = F.shiftright(id_column, 6)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(id_column).bitwiseAND(63).cast("int"))
-    words = frames[parent].groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    referring = stack(frames, [(link.table, {id_column: F.col(link.column)}) for link in links]).dropna()
-    orphans = (
-        lookup(referring, words, {"word": word})
-        .where(F.coalesce("bits", F.lit(0)).bitwiseAND(bit) == 0)
-        .groupBy(ITEM, id_column)
-        .agg(F.count("*").alias("row_count"))
-    )
-    return label_items(orphans, "table_name string", [[link.table] for link in links])
-
-
 def sampled_rates(
     rows: DataFrame, table: Table, parent_ids: Mapping[str, DataFrame], clock: datetime, fraction: float, seed: int
 ) -> DataFrame:

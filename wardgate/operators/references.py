@@ -1,7 +1,6 @@
 """Reports on foreign keys.
 
-Child rows are counted per key before they meet their parents, so the joins here see each key once
-however many rows hold it. A parent row satisfies a foreign key whether or not it is valid itself.
+A parent row satisfies a foreign key whether or not it is valid itself.
 """
 
 from collections.abc import Sequence
@@ -11,14 +10,17 @@ from pyspark.sql import functions as F
 
 from wardgate.model import ForeignKey, Model, Table
 from wardgate.operators.frames import ITEM, Frames, label_items, literal_table, stack
+from wardgate.operators.ids import mark_unknown
 from wardgate.operators.keys import distinct_ids
-from wardgate.operators.lookup import lookup, mark_matches
 
 
-def child_counts(frames: Frames, model: Model, links: Sequence[ForeignKey]) -> DataFrame:
-    """``row_count`` for each foreign key (``item``), number of its ``parent`` table and ``key``, null included."""
-    items = [(link.table, {"parent": F.lit(model.number(link.parent)), "key": F.col(link.column)}) for link in links]
-    return stack(frames, items).groupBy(ITEM, "parent", "key").agg(F.count("*").alias("row_count"))
+def _child_keys(frames: Frames, model: Model, links: Sequence[ForeignKey]) -> DataFrame:
+    """For each foreign key (``item``) and row, the number of the ``parent`` table and the ``key`` it holds."""
+    return stack(frames, [(k.table, {"parent": F.lit(model.number(k.parent)), "key": F.col(k.column)}) for k in links])
+
+
+def _counted(child_keys: DataFrame) -> DataFrame:
+    return child_keys.groupBy(ITEM, "parent", "key").agg(F.count("*").alias("row_count"))
 
 
 def _parent_keys(frames: Frames, model: Model, links: Sequence[ForeignKey]) -> DataFrame:
@@ -28,8 +30,10 @@ def _parent_keys(frames: Frames, model: Model, links: Sequence[ForeignKey]) -> D
 
 
 def unmatched_counts(frames: Frames, model: Model, links: Sequence[ForeignKey]) -> DataFrame:
-    """The :func:`child_counts` whose key is null or belongs to no parent row."""
-    return child_counts(frames, model, links).join(_parent_keys(frames, model, links), ["parent", "key"], "anti")
+    """The ``row_count`` of each foreign key (``item``) and ``key`` that is null or belongs to no parent row."""
+    children = _child_keys(frames, model, links)
+    marked = mark_unknown(children, children.drop(ITEM), _parent_keys(frames, model, links), "unknown")
+    return _counted(marked.where(F.col("unknown") | F.isnull("key")))
 
 
 def missing_parents(frames: Frames, model: Model, links: Sequence[ForeignKey]) -> DataFrame:
@@ -46,20 +50,22 @@ def missing_parents(frames: Frames, model: Model, links: Sequence[ForeignKey]) -
 
 def orphan_rows(rows: DataFrame, link: ForeignKey, parent_ids: DataFrame) -> DataFrame:
     """The rows whose reference is not among the parent's ids. Null counts only if the column is required."""
-    asked = rows if link.required else rows.where(F.isnotnull(link.column))
-    return lookup(asked, parent_ids.toDF(link.column), link.column, "anti")
+    marked = mark_unknown(rows, rows.select(link.column), parent_ids, "_unknown")
+    return marked.where(F.col("_unknown") | (F.isnull(link.column) & link.required)).drop("_unknown")
 
 
 def broken_links(frames: Frames, model: Model, bridge: Table) -> DataFrame:
     """The distinct pairs of a many-to-many link with a null or unknown end, and which end that is."""
-    pairs = frames[bridge.name].groupBy(bridge.columns).count().toDF("left_id", "right_id", "row_count")
+    pairs = marked = frames[bridge.name].select(bridge.columns).toDF("left_id", "right_id")
     for end, link in zip(("left", "right"), bridge.foreign_keys, strict=True):
-        ids = distinct_ids(frames[link.parent], model[link.parent].id_column).toDF(f"{end}_id")
-        pairs = mark_matches(pairs, ids, f"{end}_id", f"has_{end}")
-    no_left, no_right = F.isnull("has_left"), F.isnull("has_right")
+        ids = distinct_ids(frames[link.parent], model[link.parent].id_column)
+        marked = mark_unknown(marked, pairs.select(f"{end}_id"), ids, f"{end}_unknown")
+    no_left, no_right = (F.col(f"{end}_unknown") | F.isnull(f"{end}_id") for end in ("left", "right"))
     missing_end = F.when(no_left & no_right, "both").when(no_left, "left").otherwise("right")
-    return pairs.where(no_left | no_right).select(
-        F.lit(bridge.name).alias("table_name"), "left_id", "right_id", missing_end.alias("missing_end"), "row_count"
+    return (
+        marked.where(no_left | no_right)
+        .groupBy(F.lit(bridge.name).alias("table_name"), "left_id", "right_id", missing_end.alias("missing_end"))
+        .agg(F.count("*").alias("row_count"))
     )
 
 
@@ -90,7 +96,7 @@ def fanout(frames: Frames, model: Model) -> DataFrame:
         parent_keys.join(
             F.broadcast(literal_table(parent_keys.sparkSession, f"{ITEM} int, parent int", link_parents)), "parent"
         )
-        .join(child_counts(frames, model, links), [ITEM, "parent", "key"], "left")
+        .join(_counted(_child_keys(frames, model, links)), [ITEM, "parent", "key"], "left")
         .groupBy(ITEM, F.coalesce("row_count", F.lit(0)).alias("children"))
         .agg(F.count("*").alias("holders"), F.min("key").alias("first_key"))
     )

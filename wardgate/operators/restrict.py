@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardgate.functions.flags import no_names
 from wardgate.model import Model, Table
 from wardgate.operators.frames import ITEM, Frames, label_items, stack
-from wardgate.operators.keys import repeated
+from wardgate.operators.ids import repeated
 from wardgate.operators.lookup import lookup, mark_matches
 from wardgate.sources.scratch import materialize
 

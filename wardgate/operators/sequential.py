@@ -11,7 +11,8 @@ from wardgate.functions.flags import all_of
 from wardgate.model import Key
 from wardgate.operators.frames import union_all
 from wardgate.operators.graph import connected_components
-from wardgate.operators.keys import key_parts, repeated
+from wardgate.operators.ids import repeated
+from wardgate.operators.keys import key_parts
 from wardgate.operators.lookup import lookup
 from wardgate.operators.running import with_running
 from wardgate.sources.scratch import materialize

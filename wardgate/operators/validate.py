@@ -7,15 +7,16 @@ the same key along.
 ``parent_ids`` maps each parent table to a one-column frame of its distinct ids.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardgate.functions.flags import any_of, names_where
-from wardgate.model import Table
+from wardgate.model import ForeignKey, Key, Table
 from wardgate.operators.conform import type_faults
+from wardgate.operators.ids import mark_unknown
 from wardgate.operators.keys import holders, key_parts, key_values, mark_repeats
 from wardgate.operators.lookup import mark_matches
 from wardgate.operators.row_rules import row_faults
@@ -27,24 +28,26 @@ Faults = dict[str, Column]
 
 
 def _mark(rule: str) -> str:
-    return f"_matched_{rule}"
+    return f"_breaks_{rule}"
+
+
+def _marked(rules: Iterable[Key | ForeignKey]) -> Faults:
+    return {each.rule: F.col(_mark(each.rule)) for each in rules}
 
 
 def parent_faults(rows: DataFrame, table: Table, parent_ids: Mapping[str, DataFrame]) -> tuple[DataFrame, Faults]:
     """Look up every foreign key. Gives the rows with helper columns, and the ``fk_`` rules over them."""
-    faults = {}
+    marked = rows
     for link in table.foreign_keys:
-        ids = parent_ids[link.parent].toDF(link.column)
-        rows = mark_matches(rows, ids, link.column, _mark(link.rule))
-        faults[link.rule] = F.isnotnull(link.column) & F.isnull(_mark(link.rule))
-    return rows, faults
+        marked = mark_unknown(marked, rows.select(link.column), parent_ids[link.parent], _mark(link.rule))
+    return marked, _marked(table.foreign_keys)
 
 
 def repeat_faults(rows: DataFrame, table: Table, among: DataFrame) -> tuple[DataFrame, Faults]:
     """Like :func:`parent_faults`, for keys that occur more than once in ``among``."""
     for key in table.keys:
         rows = mark_repeats(rows, among, key, _mark(key.rule))
-    return rows, {key.rule: F.isnotnull(_mark(key.rule)) for key in table.keys}
+    return rows, _marked(table.keys)
 
 
 def stored_faults(rows: DataFrame, table: Table, stored: DataFrame) -> tuple[DataFrame, Faults]:
@@ -53,7 +56,7 @@ def stored_faults(rows: DataFrame, table: Table, stored: DataFrame) -> tuple[Dat
     for key in table.keys:
         taken = key_values(holders(stored, batch, key), key)
         rows = mark_matches(rows, taken, key_parts(key), _mark(key.rule), key.nulls_collide)
-    return rows, {key.rule: F.isnotnull(_mark(key.rule)) for key in table.keys}
+    return rows, _marked(table.keys)
 
 
 def with_violations(rows: DataFrame, faults: Faults) -> DataFrame:
@@ -89,11 +92,14 @@ def refuse(stage: str, rows: DataFrame, faults: Faults) -> DataFrame:
 
     Both columns stay null for a row that passes.
     """
-    failed = any_of(faults.values())
-    verdict = {STAGE: F.when(failed, stage), VIOLATIONS: F.when(failed, names_where(faults))}
-    if STAGE in rows.columns:
-        verdict = {name: F.coalesce(name, value) for name, value in verdict.items()}
-    return rows.withColumns(verdict).drop(*map(_mark, faults))
+    judged_before = STAGE in rows.columns
+
+    def set_once(frame: DataFrame, column: str, value: Column) -> DataFrame:
+        return frame.withColumn(column, F.coalesce(column, value) if judged_before else value)
+
+    # In two steps, so that a row that passes has its rules evaluated only once.
+    rows = set_once(rows, STAGE, F.when(any_of(faults.values()), stage))
+    return set_once(rows, VIOLATIONS, F.when(F.col(STAGE) == stage, names_where(faults))).drop(*map(_mark, faults))
 
 
 def refuse_bad_values(conformed: DataFrame, table: Table, clock: datetime) -> DataFrame:

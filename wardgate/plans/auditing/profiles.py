@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardgate.model.clinic import CLINIC, CLOCK
-from wardgate.operators.profile import column_profile, hot_keys, sampled_rates, unknown_ids
-from wardgate.operators.references import fanout
+from wardgate.operators.profile import column_profile, hot_keys, sampled_rates
+from wardgate.operators.references import fanout, missing_parents
 from wardgate.sources.extracts import Extracts
 
 
@@ -27,8 +27,12 @@ def approx_hot_keys(spark: SparkSession, input_dir: str, share: float = 0.01) ->
 
 
 def approx_orphan_screen(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Screen all references to patients for unknown ids, more cheaply than a full audit."""
-    return unknown_ids(Extracts(spark, input_dir), CLINIC, "patients")
+    """Screen all references to patients for unknown ids, more cheaply than a full audit.
+
+    It reads one column of each table, and compares large ones as bitmaps. Unlike a Bloom filter, these miss nothing.
+    """
+    missing = missing_parents(Extracts(spark, input_dir), CLINIC, CLINIC.links_to("patients"))
+    return missing.select("table_name", missing["missing_key"].alias("patient_id"), "row_count").dropna()
 
 
 def sampled_audit(

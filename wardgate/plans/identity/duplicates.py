@@ -8,7 +8,7 @@ from wardgate.functions.text import fold, fold_or_null
 from wardgate.model.clinic import CLINIC
 from wardgate.operators.cascade import repoint
 from wardgate.operators.frames import ITEM, label_items, row_counts, stack
-from wardgate.operators.keys import repeated
+from wardgate.operators.ids import repeated
 from wardgate.operators.lookup import lookup
 from wardgate.operators.pairs import member_pairs, near_spellings
 from wardgate.sources.extracts import Extracts

@@ -1,22 +1,18 @@
 """Segments of patients by how much care they use."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardgate.operators.frames import literal_table
 from wardgate.operators.lookup import lookup
-from wardgate.session import concurrently
+from wardgate.plans.learning.models import best_kmeans
 from wardgate.sources.extracts import Extracts
 from wardgate.sources.scratch import materialize
 from wardgate.sources.store import Store
 
 USAGE = ["appointments", "cancellations", "visits", "prescriptions"]
 
-# k-means finds a local optimum, so the best of several starts is kept.
-SEEDS = (1, 2, 3)
-
 
 def _usage(extracts: Extracts) -> DataFrame:
     counted = {
@@ -42,8 +38,7 @@ def patient_segments(spark: SparkSession, input_dir: str, output_dir: str | None
     points = materialize(usage.groupBy(USAGE).count()).withColumn("features", features)
     if points.isEmpty():
         return usage.withColumn("segment", F.lit(1))
-    fits = concurrently(spark, lambda seed: KMeans(k=segments, weightCol="count", maxIter=50, seed=seed).fit(points), SEEDS)
-    model = min(fits.values(), key=lambda fit: fit.summary.trainingCost)
+    model = best_kmeans(points, segments)
     by_use = sorted(enumerate(model.clusterCenters()), key=lambda cluster: cluster[1].sum())
     centres = literal_table(
         spark,

@@ -71,8 +71,7 @@ class ModelLoad:
         waiting = [name for name in self.model.with_ancestors(tables) if _finished_note(name) not in self.store.notes]
         if waiting:
             self.store.publish(notes={_CLOCK_NOTE: self.clock.isoformat(), _STARTS_NOTE: self.start})
-        for level in self.model.by_level(waiting):
-            concurrently(self.store.spark, self._finish_table, level)
+            concurrently(self.store.spark, self._finish_table, waiting, after=lambda name: self.model[name].parents)
 
     def run(self, tables: Sequence[str]) -> None:
         """Finish the tables and their ancestors, and show them to readers."""

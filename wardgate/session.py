@@ -1,7 +1,7 @@
 """Spark sessions, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Hashable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Hashable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,8 +10,6 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_ACTIONS = 8
-
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -20,6 +18,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Lets a task write accepted and quarantined rows side by side instead of sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A job over the whole model generates several times the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,11 +37,26 @@ def set_default(spark: SparkSession, setting: str, value: str) -> None:
         spark.conf.set(setting, value)
 
 
-def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
-    """Run ``work`` for each item in its own thread, so small tables fill the slots a large one leaves.
+def concurrently(
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Collection[Item],
+    after: Callable[[Item], Iterable[Item]] = lambda item: (),
+) -> dict[Item, Result]:
+    """Run ``work`` for each of a few items in its own thread, so small tables fill the slots a large one leaves.
 
-    The threads inherit the caller's job group and scheduler pool.
+    An item waits for those earlier items that ``after`` names for it, and fails if they do. The
+    threads inherit the caller's job group and scheduler pool.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
-        return {item: future.result() for item, future in futures.items()}
+
+    def when_ready(item: Item, awaited: list[Future]) -> Result:
+        for future in awaited:
+            future.result()
+        return work(item)
+
+    futures: dict[Item, Future] = {}
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        for item in items:
+            awaited = [futures[other] for other in after(item) if other in futures]
+            futures[item] = pool.submit(inheritable_thread_target(spark)(when_ready), item, awaited)
+    return {item: future.result() for item, future in futures.items()}

@@ -52,15 +52,15 @@ def read_columnar(
     return Delivery(_typed(rows, table))
 
 
-def _files_by_header(spark: SparkSession, path: str, table: Table) -> dict[tuple[str, ...], list[str]]:
-    """The CSV files by the columns they name; under no columns those whose header is not acceptable.
+def _csv_headers(spark: SparkSession, path: str, table: Table) -> list[tuple[str, str | None]]:
+    """Each file with its first line, unquoted and in lower case, or None if that is no list of known columns.
 
     The tasks find the headers. What comes back is the list of files, which planning a scan needs anyway.
     """
     name = '"?(?:' + "|".join(map(re.escape, table.columns)) + ')"?'
-    could_be_header = F.col("value").rlike(rf"(?i)\A{name}(?:,{name})*\z")
+    could_be_header = F.col("value").rlike(rf"(?i)\A{name}(?:,{name})*\r?\z")
     headers = (
-        spark.read.text(path)
+        spark.read.text(path, lineSep="\n")
         .where(F.col("_metadata.file_block_start") == 0)
         .select(
             F.col("_metadata.file_path").alias("file"),
@@ -72,20 +72,18 @@ def _files_by_header(spark: SparkSession, path: str, table: Table) -> dict[tuple
         .groupBy("file")
         .agg(F.min_by("header", "line"))
     )
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for file, header in sorted(headers.collect()):
-        columns = tuple(header.split(",")) if header else ()
-        layouts.setdefault(columns if len(set(columns)) == len(columns) else (), []).append(unquote(file))
-    return layouts
+    return sorted((unquote(file), header) for file, header in headers.collect())
 
 
-def _read_csv_text(spark: SparkSession, files: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def _read_csv_text(spark: SparkSession, files: Sequence[str], header: str) -> DataFrame:
     return spark.read.csv(
         [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files],
-        schema=", ".join(f"{name} string" for name in [*columns, RAW_LINE]),
+        schema=", ".join(f"{name} string" for name in [*header.strip().split(","), RAW_LINE]),
         header=True,
         multiLine=True,
         escape='"',
+        # Left to detect the line end, the parser would also rewrite it inside values.
+        lineSep="\r\n" if header.endswith("\r") else "\n",
         # Spark reads both an empty field and its null marker as null. With a marker that cannot occur,
         # quoted empty text stays text.
         nullValue=uuid4().hex,
@@ -96,15 +94,21 @@ def _read_csv_text(spark: SparkSession, files: Sequence[str], columns: Sequence[
 def read_csv(spark: SparkSession, path: str, table: Table) -> Delivery:
     """Read RFC 4180 files with a header. An empty field is null and a quoted empty field is empty text.
 
-    Each file may have its own order of columns. One whose header has an unknown or repeated name is
-    refused, and so is a line with the wrong number of fields.
+    Each file may have its own order of columns and its own line ends. One whose header has an unknown
+    or repeated name is refused, and so is a line with the wrong number of fields. Since values may hold
+    line breaks, a file is read by one task: deliver many files rather than a huge one.
     """
-    layouts = _files_by_header(spark, path, table)
-    refused_files = layouts.pop((), [])
+    files_by_header: dict[str, list[str]] = {}
+    refused_files = []
+    for file, header in _csv_headers(spark, path, table):
+        if header and len(set(header.strip().split(","))) == header.count(",") + 1:
+            files_by_header.setdefault(header, []).append(file)
+        else:
+            refused_files.append(file)
     no_rows = spark.range(0).select(F.lit(None).cast("string").alias(RAW_LINE))
     texts = union_all(
         fill_omitted(rows, table).select([F.col(name).cast("string") for name in [*table.columns, RAW_LINE]])
-        for rows in [no_rows, *(_read_csv_text(spark, files, columns) for columns, files in layouts.items())]
+        for rows in [no_rows, *(_read_csv_text(spark, files, header) for header, files in files_by_header.items())]
     )
     return Delivery(_typed(refuse("cells", texts, {"cells": F.isnotnull(RAW_LINE)}), table), tuple(refused_files))
 

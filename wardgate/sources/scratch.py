@@ -37,3 +37,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{_scratch_folder(spark)}/{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def reads_much(rows: DataFrame) -> bool:
+    """Whether the files behind the rows exceed what the session is willing to broadcast.
+
+    Spark estimates a result by its input. So it takes even a handful of rows from such files for too
+    many, and shuffles the table they are joined to, unless they are materialized first.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return any(int(str(sources.apply(place).stats().sizeInBytes())) > limit for place in range(sources.size()))
