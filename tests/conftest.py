@@ -3,7 +3,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from tests.support.extracts import write_extracts
@@ -11,7 +11,13 @@ from tests.support.odd_clinic import odd_tables
 from wardgate.session import build_session
 
 settings.register_profile(
-    "spark", max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=8,
+    phases=[Phase.generate],
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 
@@ -32,6 +38,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cluster(spark: SparkSession) -> SparkSession:
+    """A session that treats small tables like large ones: it neither broadcasts them nor merges partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample extracts at three scales."""
@@ -43,6 +58,11 @@ def sample_clinic(data_dir: Path) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_clinic(data_dir: Path) -> str:
+    return str(data_dir / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_clinic(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_extracts(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))

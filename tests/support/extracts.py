@@ -18,6 +18,10 @@ FILES = [*(name for name in CLINIC.names if name not in PAIR_TABLES), PAIR_ROWS,
 DECEMBER = datetime(2024, 12, 1)
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def write_extracts(folder: Path, **tables: Sequence[dict | tuple]) -> str:
     """Write all extract files. Omitted tables are empty, omitted columns null; two-column rows are tuples."""
     stacked = [
@@ -28,7 +32,7 @@ def write_extracts(folder: Path, **tables: Sequence[dict | tuple]) -> str:
     files = {**tables, PAIR_ROWS: [*stacked, *tables.get(PAIR_ROWS, ())]}
     folder.mkdir(parents=True, exist_ok=True)
     for file in FILES:
-        schema = to_arrow_schema(StructType.fromDDL(file_schema(file)))
+        schema = arrow_schema(file_schema(file))
         pq.write_table(pa.Table.from_pylist(list(files.get(file, ())), schema), folder / f"{file}.parquet")
     return str(folder)
 

@@ -6,14 +6,21 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support.by_hand import BY_HAND, Database
-from tests.support.extracts import FILES
+from tests.support.extracts import FILES, arrow_schema
 from wardgate.sql import sql_for, with_shared
 
 
+def frame_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    columns = arrow_schema(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns), schema)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
