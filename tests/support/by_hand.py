@@ -91,7 +91,7 @@ class Database:
     def __init__(self, folder: str) -> None:
         self.log = sorted({r["change_id"]: r for r in read_table(folder, "change_requests")}.items())
         self.rows: dict[str, dict] = defaultdict(dict)
-        self.orphans: dict[str, list[dict]] = {}
+        self.load_verdicts: dict[str, list] = {}
         for table in CLINIC:
             rows = []
             for row in read_table(folder, table.name):
@@ -99,8 +99,10 @@ class Database:
                 values, stage, _ = read_cells(table, times)
                 if stage is None:
                     rows.append({name: row[name] for name in table.columns} | values)
-            verdicts = self.admit(table, rows)
-            self.orphans[table.name] = [row for row, (stage, _) in zip(rows, verdicts, strict=True) if stage == "parent"]
+            self.load_verdicts[table.name] = list(zip(rows, self.admit(table, rows), strict=True))
+
+    def quarantined(self, table: Table, *stages: str) -> list[dict]:
+        return [row for row, (stage, _) in self.load_verdicts[table.name] if stage in stages]
 
     def requests(self, table: str, *ops: str) -> list[dict]:
         return [request for _, request in self.log if request["table_name"] == table and request["op"] in ops]
@@ -149,13 +151,21 @@ def admit_inserts(database: Database) -> list[tuple]:
     return result
 
 
+def _offer_again(database: Database, table: Table, rows: list[dict]) -> tuple:
+    stages = Counter(stage for stage, _ in database.admit(table, rows))
+    return table.name, stages.total(), *(stages[name] for name in ("accepted", "parent", "stored", "key"))
+
+
 def requeue_quarantine(database: Database) -> list[tuple]:
     admit_inserts(database)
-    result = []
-    for table in CLINIC:
-        stages = Counter(stage for stage, _ in database.admit(table, database.orphans[table.name]))
-        result.append((table.name, stages.total(), *(stages[name] for name in ("accepted", "parent", "stored", "key"))))
-    return result
+    return [_offer_again(database, table, database.quarantined(table, "parent")) for table in CLINIC]
+
+
+def release_exact_copies(database: Database) -> list[tuple]:
+    def distinct(rows: list[dict]) -> list[dict]:
+        return list({tuple(row.values()): row for row in rows}.values())
+
+    return [_offer_again(database, table, distinct(database.quarantined(table, "parent", "key"))) for table in CLINIC]
 
 
 def _update_findings(database: Database, table: Table, requests: list[dict]) -> set[str]:
@@ -178,18 +188,35 @@ def _update_findings(database: Database, table: Table, requests: list[dict]) ->
     return findings
 
 
-def admit_updates(database: Database) -> list[tuple]:
+def _update_batches(database: Database) -> list[tuple[tuple[int, str], list[dict]]]:
     batches = defaultdict(list)
     for name in FEED_TABLES:
         for request in database.requests(name, "update"):
             batches[request["batch_id"], name].append(request)
+    return sorted(batches.items())
+
+
+def admit_updates(database: Database) -> list[tuple]:
     result = []
-    for (batch_id, name), requests in batches.items():
+    for (batch_id, name), requests in _update_batches(database):
         findings = _update_findings(database, CLINIC[name], requests)
         result.append((batch_id, name, len(requests), sorted(findings), not findings, 0 if findings else len(requests)))
     return result
 
 
+def commit_updates(database: Database) -> list[tuple]:
+    touched, result = defaultdict(set), []
+    for (batch_id, name), requests in _update_batches(database):
+        table, outcome = CLINIC[name], "refused"
+        if not _update_findings(database, table, requests):
+            rows = [database.rows[name][each["row_key"]] | read_cells(table, each["cells"])[0] for each in requests]
+            wanted = {claim for row in rows for claim in claims(table, row)}
+            outcome = "deferred" if wanted & touched[name] else "committed"
+            touched[name] |= wanted
+        result.append((batch_id, name, outcome, len(requests)))
+    return result
+
+
 def upsert_patients(database: Database) -> list[tuple]:
     table, stored = CLINIC["patients"], database.rows["patients"]
     merged: dict[int, dict] = {}
@@ -251,7 +278,9 @@ BY_HAND = {
     for job in (
         admit_inserts,
         requeue_quarantine,
+        release_exact_copies,
         admit_updates,
+        commit_updates,
         upsert_patients,
         replay_appointment_changes,
         admit_doctors_in_order,

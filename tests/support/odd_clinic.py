@@ -37,7 +37,7 @@ POOLS = {
     "last_name": (NAMES[:2] + NAMES[-2:], NAMES),
     "address": (["1 Elm Way", "1 ELM WAY  ", "2 Oak Way"], [" 1 Elm Way"]),
     "gender": (["Male", "female", "FEMALE  "], [" Male", "M", "Female\t"]),
-    "dob": ([date(2006, 3, 1), date(1980, 2, 29), date(1959, 12, 1)], [date(2025, 1, 1), date(2025, 1, 2), date(1, 1, 1)]),
+    "dob": ([date(2006, 3, 1), date(1980, 2, 29), date(1959, 12, 1)], [date(2025, 1, 1), date(2025, 1, 2), date.min]),
     "appointment_time": (
         ["09:30", "09:30:00", " 09:30:00.0000004 ", "23:59:59.9999999"],
         ["24:00:00", "9:30", "09:30\n", "09:30:00.", "09:60", "", "\t09:30", "00:00:00.5", "０9:30"],
@@ -51,12 +51,14 @@ POOLS = {
     "rating": ([1, 2, 3, 4, 5], [0, 6]),
 }
 
+NEAR_LARGEST_AMOUNT = ["99999999.995", "99999999.994" + "9" * 40]
+EARLY_DAYS = ["0000-01-01", "0001-01-01", "1582-10-10"]
 ODD_TEXTS = {
     "bigint": ["1.5", "1.", " +02 ", "9223372036854775808", "-9223372036854775808", "1e1", "٣", "1\n", "\t1", "1L"],
     "int": ["2147483648", "-2147483648", "3.0", " 03", "0" * 30 + "4"],
     "boolean": ["yes", "2", "-0.00", "0." + "0" * 400 + "1", " TRUE ", "t", "fAlSe", ".5", "true\n"],
-    "decimal(10,2)": ["0.004", "1.005", "-1.005", "99999999.995", "99999999.994" + "9" * 40, "1e2", ".5", "0" * 50 + "7"],
-    "date": ["2024-02-30", "2024", "0000-01-01", "0001-01-01", "1582-10-10", " 2024-02-29 ", "2024-1-01", "2024-01-01T"],
+    "decimal(10,2)": [*NEAR_LARGEST_AMOUNT, "0.004", "1.005", "-1.005", "1e2", ".5", "0" * 50 + "7"],
+    "date": [*EARLY_DAYS, "2024-02-30", "2024", " 2024-02-29 ", "2024-1-01", "2024-01-01T"],
 }
 
 
@@ -100,6 +102,11 @@ class _Dice(Random):
             if table.key_size == 1:
                 row[table.id_column] = self.choice([None, number - 1, -1]) if self.chance(0.04) else number
             rows += [row] * (2 if self.chance(0.03) else 1)
+        # Chance alone would leave some of the odd values out.
+        for name in (name for name in table.columns if name in POOLS):
+            for value in POOLS[name][1]:
+                new_id = {table.id_column: 1000 + len(rows)} if table.key_size == 1 else {}
+                rows.append(self.choice(rows) | new_id | {name: value})
         return rows
 
     def intake(self, table: str, row: dict) -> dict:
@@ -137,7 +144,8 @@ class _Dice(Random):
                 return None
             if table == "appointments" and self.chance(0.7):
                 return self.randint(size - 6, size + 6)
-            return self.randint(size - 3, size + 40) if self.chance(0.9 if op == "insert" else 0.2) else self.randint(1, size)
+            is_new = self.chance(0.9 if op == "insert" else 0.2)
+            return self.randint(size - 3, size + 40) if is_new else self.randint(1, size)
 
         return {
             "change_id": change_id,

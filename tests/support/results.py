@@ -44,7 +44,7 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
 
 
 def _query(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 1}) as connection:
         for file in FILES:
             connection.read_parquet(f"{folder}/{file}.parquet").create_view(file)
         result = connection.sql(statement)
@@ -60,14 +60,15 @@ def has_exact_answer(job: Callable) -> bool:
     return job.__name__ in BY_HAND or sql_for(job) is not None
 
 
-def assert_right(result: DataFrame, job: Callable, folder: str) -> None:
-    """Compare a job's result with its SQL, or with the same work done by hand."""
+def assert_right(result: DataFrame, job: Callable, folder: str) -> int:
+    """Compare a job's result with its SQL, or with the same work done by hand. Gives the number of rows."""
     if job.__name__ in BY_HAND:
-        assert_rows(result, BY_HAND[job.__name__](Database(folder)))
+        rows = BY_HAND[job.__name__](Database(folder))
     else:
         columns, rows = _query(folder, sql_for(job))
         assert result.columns == columns
-        assert_rows(result, rows)
+    assert_rows(result, rows)
+    return len(rows)
 
 
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:

@@ -64,6 +64,23 @@ def test_doctors_may_swap_emails_but_one_bad_change_spoils_its_batch(spark, tmp_
     assert column(store, "refused_updates/doctors", "change_id") == [3, 4, 5]
 
 
+def test_batches_that_pass_alone_but_not_together_are_committed_in_turn(spark, tmp_path, output_dir):
+    folder = write_extracts(
+        tmp_path / "in",
+        doctors=[doctor(1), doctor(2)],
+        change_requests=[
+            request(1, "doctors", "update", 1, batch_id=1, phone_number=7),
+            request(2, "doctors", "update", 2, batch_id=2, phone_number=7),
+            request(3, "doctors", "update", 1, batch_id=3, first_name="Ti"),
+        ],
+    )
+    first, second = (changes.commit_updates(spark, folder, output_dir).select("batch_id", "outcome") for _ in range(2))
+    assert_rows(first, [(1, "committed"), (2, "deferred"), (3, "deferred")])
+    assert_rows(second, [(2, "refused"), (3, "committed")])
+    doctors = Store(spark, output_dir)["doctors"].select("first_name", "phone_number")
+    assert_rows(doctors, [("Ti", 7), ("Do", doctor(2)["phone_number"])])
+
+
 def test_merging_the_same_requests_again_leaves_the_patients_as_they_are(spark, odd_clinic, output_dir):
     merged = rows_of(changes.upsert_patients(spark, odd_clinic, output_dir).drop("outcome"))
     changes.upsert_patients(spark, odd_clinic, output_dir)

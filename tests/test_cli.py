@@ -22,6 +22,7 @@ def test_a_parameter_without_a_default_is_required(capsys):
 
 
 def test_options_reach_the_job_and_the_result_is_written(spark, tmp_path, output_dir):
-    folder = write_extracts(tmp_path / "in", patients=[patient(1, dob=date(1990, 1, 1)), patient(2, dob=date(2010, 1, 1))])
+    patients = [patient(1, dob=date(1990, 1, 1)), patient(2, dob=date(2010, 1, 1))]
+    folder = write_extracts(tmp_path / "in", patients=patients)
     main(["check_before_now", "--input-dir", folder, "--clock", "2000-01-01T00:00", "--result-dir", output_dir])
     assert rows_of(spark.read.parquet(output_dir)) == [("patients", ["2"], "ck_dob", ["2010-01-01"])]

@@ -14,7 +14,9 @@ from wardgate.plans.loading import ingest_csv_visits, ingest_files, ingest_json_
 from wardgate.sources.deliveries import UnknownColumnError, read_csv
 from wardgate.sources.store import Store
 
-AWKWARD_TEXTS = [None, "", " ", '"', '""', "\\", '\\"', "\\N", "null", "a,b", "a\nb", "a\r\nb", "\r", "\t x ", "#", "𐐀" * 30_000]
+LIKE_NULL = [None, "", " ", "\\N", "null"]
+LIKE_SYNTAX = ['"', '""', "\\", '\\"', "a,b", "a\nb", "a\r\nb", "\r", "\t x ", "#"]
+AWKWARD_TEXTS = [*LIKE_NULL, *LIKE_SYNTAX, "𐐀" * 30_000]
 
 
 def deliver(folder: Path, files: dict[str, str]) -> str:

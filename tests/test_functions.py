@@ -51,7 +51,8 @@ def test_conversions_agree_with_python(spark, random_texts):
             return None
 
     texts = [*random_texts, *POOLS["appointment_time"][1], *(text for odd in ODD_TEXTS.values() for text in odd)]
-    converted = frame_of(spark, "text string", zip(texts)).select("text", *(convert(F.col("text"), k) for k in CONVERSIONS))
+    values = (convert(F.col("text"), kind) for kind in CONVERSIONS)
+    converted = frame_of(spark, "text string", zip(texts)).select("text", *values)
     assert_rows(converted, [(text, *(in_python(text, kind) for kind in CONVERSIONS)) for text in texts])
 
 
@@ -76,7 +77,8 @@ def test_flag_labels_and_names(spark):
         (False, False, False, "none", []),
     ]
     flags = frame_of(spark, "b boolean, a boolean, c boolean", [row[:3] for row in expected])
-    assert_rows(flags.select("*", flag_label(flags.columns), names_where({n: F.col(n) for n in flags.columns})), expected)
+    names = names_where({name: F.col(name) for name in flags.columns})
+    assert_rows(flags.select("*", flag_label(flags.columns), names), expected)
 
 
 def test_cells(spark):

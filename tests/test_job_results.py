@@ -1,36 +1,71 @@
 """Every job with an exact answer, against that answer: on sample data, on odd data and on none."""
 
+import inspect
+import shutil
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
+from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.support.results import assert_right, has_exact_answer
 from wardgate.jobs import JOBS
 
 EXACT_JOBS = [name for name, job in JOBS.items() if has_exact_answer(job)]
 
+# Between them, these take every path that is reserved for large tables.
+JOBS_AT_SCALE = [
+    "audit_summary",
+    "admit_inserts",
+    "broken_bridge_links",
+    "patient_timeline",
+    "patient_payment_ledger",
+    "patient_address_history",
+    "duplicate_patient_candidates",
+]
+
+CASES = [
+    *((name, "odd_clinic", "cluster") for name in JOBS_AT_SCALE),
+    *((name, clinic, "spark") for clinic in ("odd_clinic", "sample_clinic", "empty_clinic") for name in EXACT_JOBS),
+]
+
 # On such small tables a job mostly waits for its own planning, so several run side by side.
 JOBS_AT_ONCE = 4
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """Start the comparisons of all selected tests."""
+def comparisons(request, tmp_path_factory) -> Iterator[dict[tuple[str, str, str], Future]]:
+    """Start the comparisons of all selected tests. Each gives the number of rows it compared."""
+
+    def load(folder: str, session: SparkSession) -> Path:
+        store = tmp_path_factory.mktemp("loaded")
+        JOBS["load_model"](session, folder, str(store))
+        return store
+
+    def compare(name: str, folder: str, session: SparkSession, loaded: Future | None) -> int:
+        options = {}
+        if loaded:
+            options["output_dir"] = shutil.copytree(loaded.result(), f"{loaded.result()}-{name}")
+        return assert_right(JOBS[name](session, folder, **options), JOBS[name], folder)
+
+    @cache
+    def loading(folder: str, session: SparkSession) -> Future:
+        return pool.submit(load, folder, session)
 
-    def compare(name: str, folder: str) -> None:
-        assert_right(JOBS[name](spark, folder), JOBS[name], folder)
+    def start(name: str, folder: str, session: SparkSession) -> Future:
+        # A job that writes gets a copy of one finished load, so that not each of them has to load first.
+        shares_load = name not in JOBS_AT_SCALE and "output_dir" in inspect.signature(JOBS[name]).parameters
+        return pool.submit(compare, name, folder, session, loading(folder, session) if shares_load else None)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)
-    yield {
-        (case["name"], case["clinic"]): pool.submit(compare, case["name"], request.getfixturevalue(case["clinic"]))
-        for case in selected
-    }
+    yield {case: start(case[0], *map(request.getfixturevalue, case[1:])) for case in selected}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-@pytest.mark.parametrize("clinic", ["odd_clinic", "sample_clinic", "empty_clinic"])
-def test_job_gives_the_exact_answer(comparisons, name, clinic):
-    comparisons[name, clinic].result()
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_gives_the_exact_answer(comparisons, case):
+    rows_compared = comparisons[case].result()
+    assert rows_compared > 0 or "empty_clinic" in case

@@ -10,6 +10,7 @@ import pytest
 
 from tests.support.extracts import patient, read_table, visit, write_extracts
 from tests.support.results import assert_rows, rows_of, sql_rows
+from wardgate.jobs import JOBS
 from wardgate.plans import identity, learning
 from wardgate.plans.learning.models import TRAINED_BEFORE
 from wardgate.sources.store import Store
@@ -22,9 +23,9 @@ def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
     return ((scores.rank() * labels).sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-@pytest.mark.parametrize("job", [*(getattr(learning, name) for name in learning.__all__), identity.link_patient_records])
-def test_no_input_gives_no_rows(spark, empty_clinic, job):
-    assert job(spark, empty_clinic).isEmpty()
+@pytest.mark.parametrize("name", [*learning.__all__, "link_patient_records"])
+def test_no_input_gives_no_rows(spark, empty_clinic, name):
+    assert JOBS[name](spark, empty_clinic).isEmpty()
 
 
 def test_cancellations_are_ranked_better_than_by_lead_time(spark, sample_clinic):
@@ -107,7 +108,8 @@ def test_predicted_ratings_are_much_closer_than_the_mean(spark, sample_clinic):
     predicted = learning.predict_review_rating(spark, sample_clinic).toPandas()
     assert predicted.predicted_rating.between(1, 5).all()
     rated = predicted[predicted.rating.between(1, 5)]
-    assert (rated.predicted_rating - rated.rating).abs().mean() < 0.5 * (rated.rating - rated.rating.mean()).abs().mean()
+    error_of_the_mean = (rated.rating - rated.rating.mean()).abs().mean()
+    assert (rated.predicted_rating - rated.rating).abs().mean() < 0.5 * error_of_the_mean
 
 
 def test_a_predicted_rating_depends_only_on_the_distinct_folded_comments(spark, tmp_path):

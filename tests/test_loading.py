@@ -82,7 +82,8 @@ def test_a_finished_batch_of_payments_is_not_appended_again(spark, tmp_path, out
     first = [payment(1, spring), payment(2, spring), payment(2, spring)]
     loading.load_payments_incrementally(spark, write_extracts(tmp_path / "first", payment_methods=first), output_dir)
     both = write_extracts(tmp_path / "both", payment_methods=[*first, payment(1, summer), payment(2, summer)])
-    assert_right(loading.load_payments_incrementally(spark, both, output_dir), loading.load_payments_incrementally, both)
+    report = loading.load_payments_incrementally(spark, both, output_dir)
+    assert_right(report, loading.load_payments_incrementally, both)
     store = Store(spark, output_dir)
     assert_rows(store[PAYMENTS].select("payment_id", "received_at"), [(1, spring), (2, summer)])
     assert_rows(
@@ -94,7 +95,8 @@ def test_a_finished_batch_of_payments_is_not_appended_again(spark, tmp_path, out
 def test_a_long_chart_spans_several_documents_without_losing_an_entry(spark, odd_clinic, output_dir, monkeypatch):
     monkeypatch.setattr(exports, "ENTRIES_PER_DOCUMENT", 10)
     monkeypatch.setattr(exports, "DETAILS_PER_ENTRY", 1)
-    assert_right(loading.export_patient_charts(spark, odd_clinic, output_dir), loading.export_patient_charts, odd_clinic)
+    summary = loading.export_patient_charts(spark, odd_clinic, output_dir)
+    assert_right(summary, loading.export_patient_charts, odd_clinic)
     files = Path(output_dir, Store(spark, output_dir).notes["charts"]).glob("part-*")
     documents = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
     assert max(document["part"] for document in documents) > 0

@@ -101,7 +101,7 @@ def test_first_come_first_served_along_a_long_chain_and_on_a_hot_value(spark, mo
             expected.append((turn, min(earlier)))
         else:
             owners.update(dict.fromkeys(wanted, turn))
-    table = Table("people", (Field("phone", "bigint", required=True), Field("email", "string", required=True, unique=True)))
+    table = Table("people", (Field("phone", "bigint", required=True), Field("email", "string", unique=True)))
     rows = frame_of(spark, "place bigint, phone bigint, email string", chain + crowd)
     assert_rows(sequential.first_come_losers(rows, table.keys, "place"), expected)
 
@@ -153,7 +153,10 @@ def test_repeat_partners_count_a_group_of_everyone_without_pairing_it(spark, dic
 
 def test_nesting_in_parts_keeps_every_child_and_no_list_grows_long(spark):
     numbers, words = [(1, n) for n in range(300)] + [(2, 0), (9, 0), (None, 0)], [(1, f"w{n}") for n in range(100)]
-    children = {"numbers": frame_of(spark, "id int, n int", numbers), "words": frame_of(spark, "id int, w string", words)}
+    children = {
+        "numbers": frame_of(spark, "id int, number int", numbers),
+        "words": frame_of(spark, "id int, word string", words),
+    }
     nested = rows_of(nest_in_parts(frame_of(spark, "id int", zip([1, 2, 3])), "id", children, 40))
     assert sorted(row[:2] for row in nested) == [*((1, part) for part in range(10)), (2, 0), (3, 0)]
     assert max(len(row[2]) + len(row[3]) for row in nested) < 80

@@ -47,6 +47,11 @@ ITEMS = Table(
         Field("size", "int", required=True, default=1),
     ),
 )
+AS_OFFERED = ("id", "code", "box", "raw_size")
+
+
+def offered_items(spark, cases):
+    return conform(frame_of(spark, "id bigint, code string, box bigint, size string", [c[:4] for c in cases]), ITEMS)
 
 
 @pytest.fixture
@@ -85,8 +90,8 @@ def test_an_audit_names_every_rule_that_a_row_breaks(spark, boxes):
         (None, "x", 7, "1", ["nn_id", "uq_code"]),
         (None, None, 7, "1", ["nn_id"]),
     ]
-    rows = conform(frame_of(spark, "id bigint, code string, box bigint, size string", [r[:4] for r in expected]), ITEMS)
-    assert_rows(validate_table(rows, ITEMS, boxes, CLOCK).select("id", "code", "box", "raw_size", "violations"), expected)
+    rows = offered_items(spark, expected)
+    assert_rows(validate_table(rows, ITEMS, boxes, CLOCK).select(*AS_OFFERED, "violations"), expected)
 
 
 @pytest.mark.parametrize(
@@ -111,6 +116,6 @@ def test_admission_stops_at_the_first_stage_and_spares_the_good_twin(spark, boxe
         (3, "two", 7, "1", "key", ["pk", "uq_code"]),
     ]
     stored = conform(frame_of(spark, "id bigint, code string", [(8, "old"), (9, None)]), ITEMS)
-    batch = conform(frame_of(spark, "id bigint, code string, box bigint, size string", [r[:4] for r in expected]), ITEMS)
+    batch = offered_items(spark, expected)
     judged = admit(batch, ITEMS, boxes, CLOCK, stored)
-    assert_rows(judged.select("id", "code", "box", "raw_size", "stage", "violations"), expected)
+    assert_rows(judged.select(*AS_OFFERED, "stage", "violations"), expected)

@@ -33,7 +33,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="wardgate", description="Validate, load, change and read the clinic's tables.")
+    parser = argparse.ArgumentParser(prog="wardgate", description="Validate, load, change and read clinic tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)

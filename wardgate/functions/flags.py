@@ -41,6 +41,11 @@ def flag_label(flags: Sequence[str]) -> Column:
     return label.otherwise("none")
 
 
+def count_each(conditions: Mapping[str, Column]) -> list[Column]:
+    """Aggregates: under each name, the number of rows for which its condition is true."""
+    return [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+
+
 def no_names() -> Column:
     """An empty list of names."""
     return F.array().cast("array<string>")

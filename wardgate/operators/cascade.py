@@ -106,5 +106,5 @@ def trace_orphans(orphans: Mapping[str, DataFrame], given: Frames, model: Model)
 
     ids = stack(given, [(n, {"root_table": F.lit(n), "root_key": F.col(model[n].id_column)}) for n in parents])
     offered = lookup(ids.drop(ITEM), losses.select(root).distinct(), root, "inner").distinct()
-    cause = F.when(F.col("_offered"), "refused").otherwise("missing")
-    return mark_matches(losses, offered, root, "_offered").select(*root, "table_name", cause.alias("cause"), "rows_lost")
+    cause = F.when(F.col("_offered"), "refused").otherwise("missing").alias("cause")
+    return mark_matches(losses, offered, root, "_offered").select(*root, "table_name", cause, "rows_lost")

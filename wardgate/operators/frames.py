@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from wardgate.functions.flags import count_each
+
 ITEM = "item"
 
 
@@ -77,7 +79,7 @@ def tally(frames: Mapping[str, DataFrame], counts: Mapping[str, Column], tables:
     The frames must have the same columns. Further ``tables`` without a frame are reported as empty.
     """
     rows = union_all(frame.withColumn(ITEM, F.lit(number)) for number, frame in enumerate(frames.values()))
-    counted = rows.groupBy(ITEM).agg(*(F.count_if(condition).alias(name) for name, condition in counts.items()))
+    counted = rows.groupBy(ITEM).agg(*count_each(counts))
     names = dict.fromkeys([*frames, *tables])
     return label_items(counted, "table_name string", ([name] for name in names), keep_all=True).fillna(0)
 

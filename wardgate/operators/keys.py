@@ -15,6 +15,7 @@ from wardgate.functions.text import fold
 from wardgate.model import Field, Key
 from wardgate.operators.ids import repeated
 from wardgate.operators.lookup import lookup, mark_matches
+from wardgate.sources.scratch import reads_much
 
 
 def comparable(field: Field) -> Column:
@@ -61,7 +62,8 @@ def mark_repeats(rows: DataFrame, among: DataFrame, key: Key, mark: str, within:
     """Mark the rows whose key occurs more than once in ``among``, or in their ``within`` group of it."""
     on = {name: F.col(name) for name in within} | key_parts(key)
     shared = repeated(key_values(among, key, *within), key.nulls_collide)
-    return mark_matches(rows, shared, on, mark, key.nulls_collide)
+    # The repeats are fewer than the rows of their files, but after joins Spark estimates them far larger.
+    return mark_matches(rows, shared if reads_much(shared) else F.broadcast(shared), on, mark, key.nulls_collide)
 
 
 def holders(stored: DataFrame, batch: DataFrame, key: Key) -> DataFrame:

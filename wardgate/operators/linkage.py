@@ -44,11 +44,13 @@ def count_agreements(records: DataFrame, fields: Sequence[str]) -> dict[Pattern,
         .agg(F.sum(size * (F.col("count") - 1)))
     )
     at_least = {patterns[number]: int(doubled) // 2 for number, doubled in totals.collect()}
-    # Inclusion and exclusion turn "agree on at least these" into "agree on exactly these".
-    return {
-        pattern: sum((-1) ** (len(more) - len(pattern)) * n for more, n in at_least.items() if set(pattern) <= set(more))
-        for pattern in patterns
-    }
+
+    def exactly(pattern: Pattern) -> int:
+        """By inclusion and exclusion over the patterns that contain it."""
+        containing = (larger for larger in at_least if set(pattern) <= set(larger))
+        return sum((-1) ** (len(larger) - len(pattern)) * at_least[larger] for larger in containing)
+
+    return {pattern: exactly(pattern) for pattern in patterns}
 
 
 def match_probabilities(

@@ -77,8 +77,8 @@ def overlaps(periods: DataFrame, owner: str, label: str) -> DataFrame:
 
     starts = periods.select(owner, bucket(START).alias("_bucket"), label, START)
     # A period that ends far in the future is listed only for the stretches in which something starts.
-    start_buckets = starts.select(owner, "_bucket").distinct().groupBy(owner).agg(F.collect_list("_bucket").alias("_at"))
-    covered = F.filter("_at", lambda number: number.between(bucket(START), bucket(END, days_back=1)))
+    start_buckets = starts.groupBy(owner).agg(F.collect_set("_bucket").alias("_buckets"))
+    covered = F.filter("_buckets", lambda number: number.between(bucket(START), bucket(END, days_back=1)))
     running = lookup(periods, start_buckets, owner, "inner").select(
         owner,
         F.explode(covered).alias("_bucket"),

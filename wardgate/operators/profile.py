@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardgate.functions.flags import count_each
 from wardgate.functions.text import fold
 from wardgate.model import Model, Table
 from wardgate.operators.conform import conform, type_faults
@@ -80,7 +81,7 @@ def sampled_rates(
     sample = conform(rows.sample(fraction=fraction, seed=seed), table)
     marked, orphans = parent_faults(sample, table, parent_ids)
     faults = type_faults(sample, table) | row_faults(sample, table, clock) | orphans
-    counts = marked.agg(F.count("*").alias("rows_sampled"), *(F.count_if(broken).alias(r) for r, broken in faults.items()))
+    counts = marked.agg(F.count("*").alias("rows_sampled"), *count_each(faults))
     return counts.unpivot("rows_sampled", list(faults), "rule", "violating").select(
         "rule",
         rows.agg(F.count("*")).scalar().alias("table_rows"),

@@ -58,12 +58,13 @@ def nest(frames: Frames, model: Model, value_list: Table) -> DataFrame:
     """
     owner, value = value_list.fields
     parent = model[owner.parent]
+    parents = distinct_ids(frames[parent.name], parent.id_column).toDF("parent_id")
+    values = distinct_values(frames[value_list.name], value_list).withColumnRenamed(owner.name, "parent_id")
     lists = (
-        distinct_values(frames[value_list.name], value_list)
-        .groupBy(F.col(owner.name).alias("parent_id"))
+        lookup(values, parents, "parent_id", "inner")
+        .groupBy("parent_id")
         .agg(F.sort_array(F.collect_list(value.name)).alias("nested_values"))
     )
-    parents = distinct_ids(frames[parent.name], parent.id_column).toDF("parent_id")
     return parents.join(lists, "parent_id", "left").withColumn("nested_values", F.coalesce("nested_values", F.array()))
 
 

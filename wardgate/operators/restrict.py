@@ -41,7 +41,8 @@ def _key_usage(keys: DataFrame, frames: Frames, model: Model, tables: Sequence[s
 def judge_deletes(requests: DataFrame, frames: Frames, model: Model, tables: Sequence[str]) -> DataFrame:
     """One row per requested key, with its ``verdict``: 'not_found', 'blocked' or 'allowed'."""
     keys = materialize(requests.select(_TARGET).dropna().distinct())
-    verdict = F.when(F.isnull("own_rows"), "not_found").when(F.col("referencing_rows") > 0, "blocked").otherwise(ALLOWED)
+    is_referenced = F.col("referencing_rows") > 0
+    verdict = F.when(F.isnull("own_rows"), "not_found").when(is_referenced, "blocked").otherwise(ALLOWED)
     return keys.join(_key_usage(keys, frames, model, tables), _TARGET, "left").select(
         *_TARGET,
         verdict.alias("verdict"),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardgate.model import Key, Table
+from wardgate.operators.frames import union_all
 from wardgate.operators.keys import holders, key_parts, key_values, mark_repeats
 from wardgate.operators.lookup import lookup, mark_matches
 from wardgate.operators.requests import NAMED, beside_requests, names_column, stored_name
@@ -70,6 +71,26 @@ def judge_updates(
     return spoiled.withColumn(STAGE, F.coalesce(STAGE, F.when(F.col("_spoiled"), "batch"))).drop("_spoiled")
 
 
+def batches_behind_others(passed: DataFrame, table: Table, batch: str = "batch_id") -> DataFrame:
+    """The batches that share a row or a unique value with an earlier one.
+
+    Batches that each pass alone and share neither keep the table valid together.
+    """
+
+    def behind_on(key: Key) -> DataFrame:
+        values, parts = key_values(passed, key, batch), list(key_parts(key))
+        first = values.groupBy(parts).agg(F.min(batch).alias("_first"))
+        return lookup(values, first, parts, "inner", key.nulls_collide).where(F.col(batch) > F.col("_first"))
+
+    return union_all(behind_on(key).select(batch) for key in table.keys).distinct()
+
+
+def replace_rows(stored: DataFrame, changed: DataFrame, table: Table) -> DataFrame:
+    """The stored table with the changed rows, one per id, in place of the old ones."""
+    untouched = lookup(stored, changed.select(table.id_column), table.id_column, "anti")
+    return untouched.union(changed.select(stored.columns))
+
+
 def latest_values(requests: DataFrame, stored: DataFrame, table: Table, sets: Mapping[str, Column]) -> DataFrame:
     """One row per id of the typed requests, with ``is_stored`` and the stored values beside it.
 
@@ -108,6 +129,6 @@ def apply_upserts(judged: DataFrame, stored: DataFrame, table: Table) -> DataFra
         F.when(is_standing(), F.col(field.name)).otherwise(F.col(stored_name(field.name))).alias(field.name)
         for field in table.value_fields
     )
-    touched = judged.where(is_standing() | F.col("is_stored")).select(table.id_column, *values, outcome.alias("outcome"))
-    untouched = lookup(stored, judged.select(table.id_column), table.id_column, "anti")
-    return untouched.select(*table.columns, F.lit("untouched").alias("outcome")).unionByName(touched)
+    touched = judged.withColumn("outcome", outcome).where(is_standing() | F.col("is_stored"))
+    untouched = stored.withColumn("outcome", F.lit("untouched"))
+    return replace_rows(untouched, touched.select(table.id_column, *values, "outcome"), table)

@@ -104,7 +104,8 @@ def refuse(stage: str, rows: DataFrame, faults: Faults) -> DataFrame:
 
 def refuse_bad_values(conformed: DataFrame, table: Table, clock: datetime) -> DataFrame:
     """The stages that look at one row alone: 'type', then 'row'."""
-    rows = refuse("type", conformed, type_faults(conformed, table))
+    unconverted = type_faults(conformed, table)
+    rows = refuse("type", conformed, unconverted) if unconverted else conformed
     return refuse("row", rows, row_faults(conformed, table, clock))
 
 

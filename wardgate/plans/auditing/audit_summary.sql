@@ -1,12 +1,3 @@
-WITH declared_rules(table_name, rule) AS (
-    SELECT table_name, 'pk' FROM declared_tables
-    UNION ALL SELECT table_name, rule FROM declared_checks
-    UNION ALL SELECT table_name, 'nn_' || column_name FROM declared_columns WHERE is_required
-    UNION ALL SELECT table_name, 'uq_' || column_name FROM declared_columns WHERE is_unique
-    UNION ALL SELECT table_name, 'len_' || column_name FROM declared_columns WHERE width IS NOT NULL
-    UNION ALL SELECT table_name, 'fk_' || column_name FROM declared_columns WHERE parent_table IS NOT NULL
-    UNION ALL SELECT table_name, 'type_' || column_name FROM declared_columns WHERE kind = 'time'
-)
 SELECT table_name, rule, count(row_id) AS rows_checked,
     count(*) FILTER (list_contains(violations, rule)) AS rows_violating
 FROM declared_rules LEFT JOIN audited_rows USING (table_name)

@@ -18,7 +18,7 @@ from wardgate.model.clinic import (
     STAFF_ROLES,
 )
 from wardgate.operators.frames import union_all
-from wardgate.operators.lookup import mark_matches
+from wardgate.operators.lookup import lookup, mark_matches
 from wardgate.operators.running import exact_quantiles
 from wardgate.sources.extracts import Extracts
 
@@ -81,8 +81,9 @@ def double_bookings(spark: SparkSession, input_dir: str) -> DataFrame:
 def prescription_patient_mismatch(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find keyed prescriptions whose patient disagrees with the link table that stores the same fact again."""
     extracts = Extracts(spark, input_dir)
+    # Links to unknown prescriptions go first, so that no list is built for a placeholder id.
     links = (
-        extracts.links("prescriptions_patient")
+        lookup(extracts.links("prescriptions_patient"), extracts.keyed_ids("prescriptions"), "prescription_id", "inner")
         .groupBy("prescription_id")
         .agg(F.sort_array(F.collect_list("patient_id")).alias("linked"))
     )

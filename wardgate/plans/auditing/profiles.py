@@ -3,7 +3,6 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardgate.model.clinic import CLINIC, CLOCK
 from wardgate.operators.profile import column_profile, hot_keys, sampled_rates

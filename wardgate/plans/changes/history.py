@@ -17,12 +17,12 @@ def _address_changes(extracts: Extracts, patients: DataFrame) -> DataFrame:
     updates = (
         extracts.requests(["patients"], ["update"])
         .where(F.size(address_cells) == 1)
-        .select(F.col("row_key").alias("patient_id"), "change_id", "changed_at", F.get(address_cells, 0)["raw"].alias("sent"))
+        .withColumns({"patient_id": F.col("row_key"), "sent": F.get(address_cells, 0)["raw"]})
+        .select("patient_id", "change_id", "changed_at", "sent")
     )
+    updates = lookup(updates, patients, "patient_id", "inner")
     # Wrapped in a struct, a previous address that was null differs from there being no previous update.
-    compared = with_running(
-        lookup(updates, patients, "patient_id", "inner"), "patient_id", ["change_id"], previous={"before": F.struct("sent")}
-    )
+    compared = with_running(updates, "patient_id", ["change_id"], previous={"before": F.struct("sent")})
     old_address = F.when(F.isnull("before"), F.col("address")).otherwise(F.col("before.sent"))
     changes = compared.where(~fold("sent").eqNullSafe(fold(old_address))).drop("before", "address")
     return with_running(changes, "patient_id", ["change_id"], totals={"number": F.lit(1)}).select(
@@ -43,6 +43,6 @@ def patient_address_history(spark: SparkSession, input_dir: str, output_dir: str
     patients = extracts.keyed("patients").select("patient_id", "address")
     changes = materialize(_address_changes(extracts, patients))
     versions = changes.unionByName(patients.withColumn("version", F.lit(1)), allowMissingColumns=True)
-    endings = changes.select("patient_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    endings = changes.select("patient_id", F.col("version") - 1, "valid_from").toDF("patient_id", "version", "valid_to")
     history = lookup(versions, endings, ["patient_id", "version"]).withColumn("is_current", F.isnull("valid_to"))
     return Store(spark, output_dir).save("address_history", history)

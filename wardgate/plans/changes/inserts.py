@@ -24,11 +24,13 @@ from wardgate.sources.extracts import Extracts
 from wardgate.sources.scratch import materialize
 from wardgate.sources.store import Files, Store
 
+_REQUEST = ("change_id", "table_name", "row_key")
+
 
 def _new_rows(extracts: Extracts, journal: Journal, table: Table, clock: datetime) -> DataFrame:
     """The inserts not judged yet as typed rows, refused where they are wrong in themselves."""
     requests = journal.unseen(extracts.requests([table.name], ["insert"]))
-    rows = typed_requests(requests.select("change_id", "table_name", "row_key", "cells"), table, with_defaults=True)
+    rows = typed_requests(requests.select(*_REQUEST, "cells"), table, with_defaults=True)
     return materialize(refuse("row", rows, row_faults(rows, table, clock)).drop(NAMED))
 
 
@@ -61,7 +63,7 @@ def admit_inserts(
     """
     extracts = Extracts(spark, input_dir)
     journals = admit_requested_inserts(extracts, loaded_store(extracts, output_dir, clock, FEED_TABLES), clock)
-    verdicts = union_all(each.read().select("change_id", "table_name", "row_key", STAGE, VIOLATIONS) for each in journals)
+    verdicts = union_all(journal.read().select(*_REQUEST, STAGE, VIOLATIONS) for journal in journals)
     return verdicts.fillna("accepted", STAGE).withColumn(VIOLATIONS, F.coalesce(VIOLATIONS, no_names()))
 
 

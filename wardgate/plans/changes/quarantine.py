@@ -1,8 +1,9 @@
 """Working off the quarantine of a load: what caused it, and what can be released."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardgate.model.clinic import CLINIC, CLOCK
@@ -28,21 +29,20 @@ def quarantine_root_causes(
     return trace_orphans(orphans, extracts, CLINIC)
 
 
-def release_orphans(store: Store) -> DataFrame:
-    """Offer the quarantined orphans again, parent tables first, and count what became of them."""
+def _offer_again(store: Store, quarantines: Mapping[str, DataFrame], offered: Column) -> DataFrame:
+    """Judge the ``offered`` rows of the quarantines again, parent tables first, and count what became of them."""
     tables = {name: store[name] for name in CLINIC.names}
     released: dict[str, Files] = {}
     remaining: dict[str, Files] = {}
     offers: dict[str, DataFrame] = {}
 
     def judge(name: str) -> tuple[Files, Files]:
-        offered = F.col(STAGE) == "parent"
         reopened = {"offered": offered} | {column: F.when(~offered, F.col(column)) for column in (STAGE, VIOLATIONS)}
-        rows = store[quarantine_of(name)].withColumns(reopened)
+        rows = quarantines[name].withColumns(reopened)
         judged = refuse_conflicts(rows, CLINIC[name], stored_parent_ids(tables, name), store[name])
         return store.write_judged(name, judged, is_standing())
 
-    for level in CLINIC.by_level(CHILD_TABLES):
+    for level in CLINIC.by_level(quarantines):
         for name, (accepted, refused) in concurrently(store.spark, judge, level).items():
             released[name] = accepted.select(CLINIC[name].columns)
             remaining[quarantine_of(name)] = refused.select(store.files(quarantine_of(name)).schema.names)
@@ -63,4 +63,22 @@ def requeue_quarantine(
     extracts = Extracts(spark, input_dir)
     store = loaded_store(extracts, output_dir, clock, CLINIC.names)
     admit_requested_inserts(extracts, store, clock)
-    return release_orphans(store)
+    return _offer_again(store, {name: store[quarantine_of(name)] for name in CHILD_TABLES}, F.col(STAGE) == "parent")
+
+
+def release_exact_copies(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, clock: datetime = CLOCK
+) -> DataFrame:
+    """Release one of each set of quarantined rows that are exact copies, along with their descendants.
+
+    A load refuses all rows that share a key, since it cannot tell which is right. Where they are
+    identical there is nothing to decide. Surplus copies leave the quarantine; real conflicts stay.
+    """
+    store = loaded_store(Extracts(spark, input_dir), output_dir, clock, CLINIC.names)
+    offered = F.col(STAGE).isin("key", "parent")
+
+    def without_surplus(name: str) -> DataFrame:
+        quarantine = store[quarantine_of(name)]
+        return quarantine.where(offered).dropDuplicates(CLINIC[name].columns).union(quarantine.where(~offered))
+
+    return _offer_again(store, {name: without_surplus(name) for name in CLINIC.names}, offered)

@@ -1,26 +1,34 @@
 """Applying requested changes of values to the loaded model."""
 
 from datetime import datetime
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardgate.model import Table
 from wardgate.model.clinic import CLINIC, CLOCK, FEED_TABLES
 from wardgate.operators.frames import union_all
-from wardgate.operators.lookup import lookup
+from wardgate.operators.lookup import lookup, mark_matches
 from wardgate.operators.replay import apply_log, judge_log
 from wardgate.operators.requests import typed_requests
-from wardgate.operators.updates import apply_upserts, judge_updates, judge_upserts
+from wardgate.operators.updates import apply_upserts, batches_behind_others, judge_updates, judge_upserts, replace_rows
 from wardgate.operators.validate import STAGE, VIOLATIONS, is_standing, refuse
 from wardgate.plans.changes.journal import Journal
 from wardgate.plans.loading.model_load import loaded_store, stored_parent_ids
 from wardgate.session import concurrently
 from wardgate.sources.extracts import Extracts
-from wardgate.sources.store import Files
+from wardgate.sources.store import Files, Store
 
 LAST_REPLAYED_NOTE = "replay/appointments/last_change_id"
 
 
+def _judged_updates(requests: DataFrame, store: Store, table: Table, clock: datetime) -> DataFrame:
+    typed = typed_requests(requests.select("change_id", "batch_id", "table_name", "row_key", "cells"), table)
+    return judge_updates(typed, store[table.name], table, stored_parent_ids(store, table.name), clock)
+
+
 def _batch_verdicts(requests: DataFrame) -> DataFrame:
     # There are only a few combinations of findings, so the sets stay small however large a batch is.
     findings = F.array_sort(F.array_distinct(F.flatten(F.collect_set(VIOLATIONS))))
@@ -38,17 +46,16 @@ def admit_updates(
     """Judge each batch of updates to a table as a whole: all its changes stand, or none.
 
     Every batch is judged alone against the stored state, so two that pass may still contradict each
-    other, and the stored tables are left as they are. The new rows of passing batches go to
-    ``accepted_updates/<table>``, and all requests of the others to ``refused_updates/<table>``.
+    other, and the stored tables are left as they are; :func:`commit_updates` changes them. The new rows
+    of passing batches go to ``accepted_updates/<table>``, and all requests of the others to
+    ``refused_updates/<table>``.
     """
     extracts = Extracts(spark, input_dir)
     store = loaded_store(extracts, output_dir, clock, FEED_TABLES)
     journals = {name: Journal(store, f"updates/{name}") for name in FEED_TABLES}
 
     def judge(name: str) -> dict[str, Files]:
-        table = CLINIC[name]
-        requests = extracts.requests([name], ["update"]).select("change_id", "batch_id", "table_name", "row_key", "cells")
-        judged = judge_updates(typed_requests(requests, table), store[name], table, stored_parent_ids(store, name), clock)
+        judged = _judged_updates(extracts.requests([name], ["update"]), store, CLINIC[name], clock)
         return journals[name].entries(*journals[name].write(judged))
 
     written = concurrently(spark, judge, FEED_TABLES)
@@ -56,6 +63,40 @@ def admit_updates(
     return _batch_verdicts(union_all(j.read().select("batch_id", "table_name", VIOLATIONS) for j in journals.values()))
 
 
+def commit_updates(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, clock: datetime = CLOCK
+) -> DataFrame:
+    """Write whole batches of updates into the stored tables, and report each batch as committed, refused or deferred.
+
+    Batches are judged as in :func:`admit_updates`. One that passes, but shares a row or a unique
+    value with an earlier one that passes, is deferred: the next run judges it against the changed table.
+    """
+    extracts = Extracts(spark, input_dir)
+    store = loaded_store(extracts, output_dir, clock, FEED_TABLES)
+    journals = {name: Journal(store, f"commits/{name}") for name in FEED_TABLES}
+
+    def judge(name: str) -> dict[str, Files]:
+        table, requests = CLINIC[name], journals[name].unseen(extracts.requests([name], ["update"]))
+        judged = _judged_updates(requests, store, table, clock)
+        marked = mark_matches(judged, batches_behind_others(judged.where(is_standing()), table), "batch_id", "waits")
+        outcome = F.when(~is_standing(), "refused").when(F.col("waits"), "deferred").otherwise("committed")
+        rows = marked.withColumn("outcome", outcome).drop("waits")
+        return store.write_split(journals[name].name, rows, F.col("outcome"), ["committed", "refused", "deferred"])
+
+    written = concurrently(spark, judge, FEED_TABLES)
+    changed: dict[str, DataFrame] = {}
+    entries: dict[str, Files] = {}
+    for name, parts in written.items():
+        entries |= journals[name].entries(parts["committed"], parts["refused"])
+        if parts["committed"].folders:
+            changed[name] = replace_rows(store[name], store.read(parts["committed"]), CLINIC[name])
+    store.publish(replace=store.write_all(changed), append=entries)
+
+    batch = ["batch_id", "table_name", "outcome"]
+    requests = union_all(store.read(reduce(add, parts.values())).select(batch) for parts in written.values())
+    return requests.groupBy(batch).agg(F.count("*").alias("requests"))
+
+
 def upsert_patients(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, clock: datetime = CLOCK
 ) -> DataFrame:

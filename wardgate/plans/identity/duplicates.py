@@ -30,7 +30,8 @@ def near_names(people: DataFrame) -> DataFrame:
         F.struct(F.lit(True).alias("in_first"), F.col("last_name").alias("equal"), F.col("first_name").alias("name")),
         F.struct(F.lit(False).alias("in_first"), F.col("first_name").alias("equal"), F.col("last_name").alias("name")),
     )
-    near = near_spellings(people.select("dob", F.inline(either_name)), ["dob", "in_first", "equal"], "name", MAX_NAME_EDITS)
+    names = people.select("dob", F.inline(either_name))
+    near = near_spellings(names, ["dob", "in_first", "equal"], "name", MAX_NAME_EDITS)
 
     def spelling(side: str) -> Column:
         name, equal, in_first = F.col(f"text_{side}"), F.col("equal"), F.col("in_first")
@@ -45,12 +46,13 @@ def duplicate_patient_candidates(spark: SparkSession, input_dir: str) -> DataFra
 
     Only distinct spellings are compared. Patients are paired last, when every pair is part of the result.
     """
+    member = F.struct("patient_id", fold("address").alias("address"))
     people = materialize(
         Extracts(spark, input_dir)
         .keyed("patients")
         .withColumns({name: fold_or_null(name) for name in ("first_name", "last_name")})
         .dropna(subset=SPELLING)
-        .select(F.struct(*SPELLING).alias("group"), F.struct("patient_id", fold("address").alias("address")).alias("member"))
+        .select(F.struct(*SPELLING).alias("group"), member.alias("member"))
     )
     with_typo = near_names(people.select("group.*"))
     identical = repeated(people.select("group")).select("group", "group", F.lit(0))
@@ -67,14 +69,14 @@ def duplicate_patient_candidates(spark: SparkSession, input_dir: str) -> DataFra
 
 def _survivors(patients: DataFrame) -> DataFrame:
     """For each patient with an exact double, ``merged_id`` and the smallest id among them, ``survivor_id``."""
-    texts = ("first_name", "last_name", "address")
-    people = patients.select("patient_id", "dob", *(fold(name).alias(name) for name in texts)).dropna()
+    person = {"dob": F.col("dob")} | {name: fold(name) for name in ("first_name", "last_name", "address")}
+    people = patients.withColumns(person).select(F.col("patient_id").alias("merged_id"), *person).dropna()
     doubles = (
-        people.groupBy("dob", *texts)
-        .agg(F.min("patient_id").alias("survivor_id"), F.count("*").alias("registrations"))
+        people.groupBy(*person)
+        .agg(F.min("merged_id").alias("survivor_id"), F.count("*").alias("registrations"))
         .where(F.col("registrations") > 1)
     )
-    return lookup(people, doubles, ["dob", *texts], "inner").select(F.col("patient_id").alias("merged_id"), "survivor_id")
+    return lookup(people, doubles, list(person), "inner").select("merged_id", "survivor_id")
 
 
 def merge_duplicate_patients(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

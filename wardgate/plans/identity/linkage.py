@@ -68,5 +68,6 @@ def link_patient_records(
         "agreeing_fields array<string>, pairs double, match_probability double",
         [(pattern, float(counts[pattern]), chance) for pattern, chance in probabilities.items()],
     )
-    store.publish(replace=store.write_all({"persons": lookup(persons, best_links, "patient_id"), "linkage_model": model}))
+    results = {"persons": lookup(persons, best_links, "patient_id"), "linkage_model": model}
+    store.publish(replace=store.write_all(results))
     return store["persons"]

@@ -20,50 +20,60 @@ from wardgate.sources.store import Store
 # Each diagnosis starts as this many visits with the symptoms of the average visit.
 PRIOR_VISITS = 20
 
-# A term is evidence for a diagnosis if it comes with it this many standard deviations more often than by chance.
+# A term is evidence for a diagnosis if it comes with it more often than by chance, by this many standard
+# deviations and by this factor. That keeps everyday words from pairing each visit with every diagnosis.
 MIN_DEVIATIONS = 3.0
+MIN_LIFT = 1.2
 
 PRIORS = "models/diagnosis_priors"
 EVIDENCE = "models/diagnosis_evidence"
 
 
-def _as_points(log_value: Column) -> Column:
-    """Whole numbers add up alike in any order, so equal symptoms always get the same suggestion."""
-    return F.round(log_value * 1000).cast("bigint")
+def _as_points(factor: Column) -> Column:
+    """A logarithm as a whole number. These add up alike in any order, so a text always gets the same suggestion."""
+    return F.floor(F.log(factor) * 1000)
+
+
+def _each_term() -> Column:
+    return F.explode(words_and_pairs("symptoms")).alias("term")
 
 
 def train_diagnosis_model(store: Store, visits: DataFrame) -> None:
     """Learn from visits with folded ``symptoms`` and ``diagnosis``, and publish the model's tables."""
     sizes = materialize(visits.groupBy("diagnosis").agg(F.count("*").alias("visits")))
-    together = materialize(
-        visits.select("diagnosis", F.explode(words_and_pairs("symptoms")).alias("term")).groupBy("diagnosis", "term").count()
-    )
+    terms = visits.select("diagnosis", _each_term())
+    together = materialize(terms.groupBy("diagnosis", "term").count())
     frequencies = together.groupBy("term").agg(F.sum("count").alias("term_visits"))
     by_chance = F.col("term_visits") / sizes.agg(F.sum("visits")).scalar()
     expected = by_chance * F.col("visits")
     lift = (F.col("count") / by_chance + PRIOR_VISITS) / (F.col("visits") + PRIOR_VISITS)
     evidence = (
         lookup(lookup(together, frequencies, "term", "inner"), sizes, "diagnosis", "inner")
-        .where(F.col("count") - expected >= MIN_DEVIATIONS * F.sqrt(expected))
-        .select("term", "diagnosis", _as_points(F.log(lift)).alias("points"), _as_points(F.log("visits")).alias("prior"))
+        .where((F.col("count") - expected >= MIN_DEVIATIONS * F.sqrt(expected)) & (lift >= MIN_LIFT))
+        .select("term", "diagnosis", "visits", _as_points(lift).alias("points"))
     )
     store.publish(replace=store.write_all({PRIORS: sizes, EVIDENCE: evidence}))
 
 
 def suggest_with_model(store: Store, visits: DataFrame) -> DataFrame:
-    """Add ``suggested_diagnosis`` to visits with folded ``symptoms``; the commonest one where nothing points elsewhere."""
+    """Add ``suggested_diagnosis`` to visits with folded ``symptoms``. Each distinct text is scored once."""
+
+    def likeliest(points: Column) -> Column:
+        return F.max(F.struct((points + _as_points(F.col("visits"))).alias("score"), "diagnosis"))
+
     visits = visits.withColumn("_text", F.unhex(F.md5("symptoms")))
-    terms = visits.select("_text", "symptoms").distinct().select("_text", F.explode(words_and_pairs("symptoms")).alias("term"))
+    terms = visits.select("_text", "symptoms").distinct().select("_text", _each_term())
     best = (
         lookup(terms, store[EVIDENCE], "term", "inner")
-        .groupBy("_text", "diagnosis", "prior")
+        .groupBy("_text", "diagnosis", "visits")
         .agg(F.sum("points").alias("points"))
         .groupBy("_text")
-        .agg(F.max(F.struct(F.col("points") + F.col("prior"), "diagnosis"))["diagnosis"].alias("_best"))
+        .agg(likeliest(F.col("points")).alias("_best"))
     )
-    commonest = store[PRIORS].agg(F.max(F.struct("visits", "diagnosis"))["diagnosis"]).scalar()
-    suggested = lookup(visits, best, "_text").withColumn("suggested_diagnosis", F.coalesce("_best", commonest))
-    return suggested.drop("_text", "_best")
+    # Of the diagnoses for which a text holds no evidence, only the commonest can win.
+    commonest = store[PRIORS].agg(likeliest(F.lit(0))).scalar()
+    suggestion = F.greatest("_best", commonest)["diagnosis"]
+    return lookup(visits, best, "_text").withColumn("suggested_diagnosis", suggestion).drop("_text", "_best")
 
 
 def suggest_diagnosis(

@@ -26,7 +26,9 @@ def _usage(extracts: Extracts) -> DataFrame:
     return usage.fillna(0, USAGE)
 
 
-def patient_segments(spark: SparkSession, input_dir: str, output_dir: str | None = None, segments: int = 5) -> DataFrame:
+def patient_segments(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, segments: int = 5
+) -> DataFrame:
     """Cluster the keyed patients by the logarithms of their bookings, cancellations, visits and prescriptions.
 
     Segments are numbered from the lightest use to the heaviest. k-means runs on the distinct

@@ -8,10 +8,11 @@ from wardgate.plans.loading.intake import (
     ingest_json_payments,
     read_typed,
 )
-from wardgate.plans.loading.model_load import load_model, resume_model_load
+from wardgate.plans.loading.model_load import audit_loaded_model, load_model, resume_model_load
 from wardgate.plans.loading.payments import load_payments_incrementally
 
 __all__ = [
+    "audit_loaded_model",
     "create_model_tables",
     "export_patient_charts",
     "extract_consistent_subset",

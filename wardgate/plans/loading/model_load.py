@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardgate.model import Model
 from wardgate.model.clinic import CLINIC, CLOCK
+from wardgate.operators.audit import rule_summary
 from wardgate.operators.conform import conform
 from wardgate.operators.frames import Frames, literal_table, tally
 from wardgate.operators.validate import STAGE, admit, is_standing
@@ -131,3 +132,10 @@ def resume_model_load(spark: SparkSession, input_dir: str, output_dir: str, cloc
     )
     counts = tally(_stages(store), {"rows_accepted": is_standing(), "rows_quarantined": ~is_standing()})
     return progress.join(counts, "table_name")
+
+
+def audit_loaded_model(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, clock: datetime = CLOCK
+) -> DataFrame:
+    """Audit the stored tables against every rule, to confirm that a load and the changes since left them valid."""
+    return rule_summary(loaded_store(Extracts(spark, input_dir), output_dir, clock, CLINIC.names), CLINIC, clock)

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardgate.functions.flags import count_each
 from wardgate.functions.money import as_total
 from wardgate.model.clinic import CLINIC, CLOCK
 from wardgate.operators.conform import conform
-from wardgate.operators.validate import admit, is_standing
+from wardgate.operators.validate import admit, is_standing, refuse
 from wardgate.plans.loading.model_load import refused_at
 from wardgate.sources.extracts import Extracts
+from wardgate.sources.scratch import scratch_path
 from wardgate.sources.store import Files, Store
 
 PAYMENTS = "incremental/payment_methods"
@@ -17,20 +19,15 @@ REFUSED_PAYMENTS = "incremental/refused_payments"
 _FINISHED = "incremental/finished/"
 
 
-def _judge(store: Store, batch: DataFrame) -> DataFrame:
-    table = CLINIC["payment_methods"]
-    stored = store[PAYMENTS] if PAYMENTS in store else None
-    return admit(conform(batch, table), table, {}, CLOCK, stored)
-
-
 def append_payment_batch(store: Store, batch_name: str, batch: DataFrame) -> None:
     """Append a batch's valid payments to the stored ones and quarantine the rest.
 
     The batch is recorded in the same step, so delivering a finished batch again changes nothing.
     """
-    note = _FINISHED + batch_name
+    table, note = CLINIC["payment_methods"], _FINISHED + batch_name
     if note not in store.notes:
-        accepted, refused = store.write_judged(PAYMENTS, _judge(store, batch), is_standing())
+        judged = admit(conform(batch, table), table, {}, CLOCK, store[PAYMENTS] if PAYMENTS in store else None)
+        accepted, refused = store.write_judged(PAYMENTS, judged, is_standing())
         store.publish(append={PAYMENTS: accepted.select(batch.columns), REFUSED_PAYMENTS: refused}, notes={note: True})
 
 
@@ -38,7 +35,7 @@ def _batch_report(store: Store) -> DataFrame:
     rows = store[PAYMENTS].unionByName(store[REFUSED_PAYMENTS], allowMissingColumns=True)
     counts = {"rows_read": F.lit(True)} | refused_at("row", "stored", "key") | {"rows_accepted": is_standing()}
     batches = rows.groupBy("batch_start").agg(
-        *(F.count_if(condition).alias(name) for name, condition in counts.items()),
+        *count_each(counts),
         F.sum(F.when(is_standing(), F.col("amount"))).alias("amount"),
     )
     # The window is over one row per quarter.
@@ -60,10 +57,12 @@ def load_payments_incrementally(spark: SparkSession, input_dir: str, output_dir:
     quarter = F.trunc(F.col("received_at").cast("date"), "quarter")
     payments = Extracts(spark, input_dir)["payment_methods"].withColumn("batch_start", quarter)
     if PAYMENTS not in store:
-        store.publish(replace={PAYMENTS: Files(payments.schema), REFUSED_PAYMENTS: Files(_judge(store, payments).schema)})
+        empty_tables = {PAYMENTS: Files(payments.schema), REFUSED_PAYMENTS: Files(refuse("row", payments, {}).schema)}
+        store.publish(replace=empty_tables)
     batch_name = F.col("batch_start").cast("string")
     finished = [note.removeprefix(_FINISHED) for note in store.notes if note.startswith(_FINISHED)]
-    batches = store.write_split("incremental/batches", payments.where(~batch_name.isin(finished)), batch_name)
+    inbox = Store(spark, scratch_path(spark))
+    batches = inbox.write_split("batches", payments.where(~batch_name.isin(finished)), batch_name)
     for name in sorted(batches):
-        append_payment_batch(store, name, store.read(batches[name]))
+        append_payment_batch(store, name, inbox.read(batches[name]))
     return _batch_report(store)

@@ -55,8 +55,8 @@ def patient_payment_ledger(spark: SparkSession, input_dir: str) -> DataFrame:
         .select("payment_id", "patient_id", "transaction_date", "amount", flag_label(PAYMENT_STATUSES).alias("status"))
     )
     to_date = {"paid_to_date": amount_if("completed"), "pending_to_date": amount_if("pending")}
-    entries = with_running(payments, "patient_id", ["transaction_date", "payment_id"], {"entry_number": F.lit(1)} | to_date)
-    return entries.select(
+    totals = {"entry_number": F.lit(1)} | to_date
+    return with_running(payments, "patient_id", ["transaction_date", "payment_id"], totals).select(
         "payment_id",
         "patient_id",
         "entry_number",
@@ -95,12 +95,13 @@ def approx_payment_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     fractions = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     # The sketch works on doubles, which hold whole cents exactly.
     cents = F.percentile_approx((F.col("amount") * 100).cast("bigint"), list(fractions.values()), QUANTILE_ACCURACY)
+    amounts = {name: (F.col("cents")[place] / 100).cast("decimal(10,2)") for place, name in enumerate(fractions)}
     return (
         Extracts(spark, input_dir)["payment_methods"]
         .where((F.col("amount") > 0) & F.isnotnull("transaction_date"))
         .groupBy(F.trunc("transaction_date", "month").alias("month_start"), flag_label(PAYMENT_METHODS).alias("method"))
         .agg(F.count("*").alias("payments"), cents.cast("array<decimal(10,0)>").alias("cents"))
-        .withColumns({name: (F.col("cents")[place] / 100).cast("decimal(10,2)") for place, name in enumerate(fractions)})
+        .withColumns(amounts)
         .drop("cents")
     )
 

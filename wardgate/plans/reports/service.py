@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardgate.functions.dates import month_number
+from wardgate.functions.flags import count_each
 from wardgate.functions.text import has_text
 from wardgate.model.clinic import CLOCK, RATING_RANGE
 from wardgate.operators.lookup import mark_matches
@@ -27,7 +28,7 @@ def rating_trend(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy(F.trunc("date_submitted", "month").alias("month_start"))
         .agg(
             F.count("*").alias("reviews"),
-            *(F.count_if(given).alias(name) for name, given in stars.items()),
+            *count_each(stars),
             F.count("commented").alias("commented"),
             F.sum("rating").alias("points"),
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardgate.functions.flags import flag_label
+from wardgate.functions.flags import count_each, flag_label
 from wardgate.model.clinic import STAFF_ROLES
 from wardgate.operators.graph import page_rank
 from wardgate.operators.lookup import lookup, mark_matches
@@ -33,7 +33,7 @@ def department_staffing(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     role = flag_label(STAFF_ROLES)
     roles = {f"{name}s": role == name for name in STAFF_ROLES} | {"unclear_roles": ~role.isin(*STAFF_ROLES)}
-    staff = extracts.keyed("staff").groupBy("dept_id").agg(*(F.count_if(has).alias(name) for name, has in roles.items()))
+    staff = extracts.keyed("staff").groupBy("dept_id").agg(*count_each(roles))
     report = extracts.keyed("departments")
     for counts in (doctors, nurses, staff):
         report = report.join(counts, "dept_id", "left")
@@ -103,8 +103,9 @@ def doctor_referral_rank(spark: SparkSession, input_dir: str) -> DataFrame:
         .select("patient_id", "appointment_date", "appointment_id", F.col("doctor_id").alias("target"))
         .dropna()
     )
+    order = ["appointment_date", "appointment_id"]
     moves = (
-        with_running(completed, "patient_id", ["appointment_date", "appointment_id"], previous={"source": F.col("target")})
+        with_running(completed, "patient_id", order, previous={"source": F.col("target")})
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))

@@ -101,7 +101,8 @@ def care_episodes(spark: SparkSession, input_dir: str, quiet_days: int = 30) ->
     """Group each patient's visits into episodes of care, which a longer gap than ``quiet_days`` separates."""
     extracts = Extracts(spark, input_dir)
     episode = ["patient_id", "episode_number"]
-    visits = materialize(number_sessions(_dated_visits(extracts), "patient_id", "visit_date", quiet_days, "episode_number"))
+    numbered = number_sessions(_dated_visits(extracts), "patient_id", "visit_date", quiet_days, "episode_number")
+    visits = materialize(numbered)
     doctors = extracts.attendances(visits).groupBy(episode).agg(F.count_distinct("doctor_id").alias("doctors"))
     return (
         visits.groupBy(episode)
@@ -119,10 +120,11 @@ def care_episodes(spark: SparkSession, input_dir: str, quiet_days: int = 30) ->
 
 def patient_retention_cohorts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Follow patients by the month of their first visit, and show how many come in each later month."""
-    months = _dated_visits(Extracts(spark, input_dir)).select("patient_id", F.trunc("visit_date", "month").alias("month"))
     months_since = month_number("month") - month_number("cohort_month")
     return (
-        months.distinct()
+        _dated_visits(Extracts(spark, input_dir))
+        .select("patient_id", F.trunc("visit_date", "month").alias("month"))
+        .distinct()
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("patient_id")))
         .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("active_patients"))

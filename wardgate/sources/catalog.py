@@ -15,7 +15,7 @@ def _quoted(*names: str) -> str:
 
 
 def create_tables(store: Store, model: Model, namespace: str, frames: Frames) -> None:
-    """Write every table of the model, typed but not validated, and register it in the namespace.
+    """Write every table of the model, parents first, typed but not validated, and register it in the namespace.
 
     A table that ``frames`` lacks is created empty. The catalog's tables are external: a second run
     writes new folders and points them there, so it neither doubles nor deletes rows.
@@ -26,7 +26,7 @@ def create_tables(store: Store, model: Model, namespace: str, frames: Frames) ->
         rows = frames[name] if name in frames else spark.range(0)
         return store.write(name, conform(rows, model[name]).select(model[name].columns))
 
-    written = concurrently(spark, write, model.names)
+    written = concurrently(spark, write, model.names, after=lambda name: model[name].parents)
     store.publish(replace={f"{namespace}/{name}": files for name, files in written.items()})
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)} LOCATION {{root}}", root=store.folder.path)
     for name, files in written.items():
@@ -43,9 +43,9 @@ def describe_tables(store: Store, model: Model, namespace: str) -> DataFrame:
     columns = []
     for table in model:
         required = {field.name for field in table.fields if field.required}
-        key = table.columns[: table.key_size]
+        key, level = table.columns[: table.key_size], model.level(table.name)
         for position, (name, data_type) in enumerate(tables[table.name].dtypes, start=1):
-            columns.append((table.name, name, position, data_type, name in required, name in key, model.level(table.name)))
+            columns.append((table.name, name, position, data_type, name in required, name in key, level))
     counts = (
         stack(tables, [(table_name, {"filled": F.isnotnull(name)}) for table_name, name, *_ in columns])
         .groupBy(ITEM)

@@ -26,6 +26,11 @@ def _scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, shared_folder(spark)).temporary_child("wardgate-scratch")
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder, which is cleaned up when the application ends."""
+    return f"{_scratch_folder(spark)}/{uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into Parquet files in the shared folder, and read them back.
 
@@ -34,7 +39,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     really is small gets broadcast.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid4().hex}"
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

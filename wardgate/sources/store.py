@@ -93,11 +93,14 @@ class Store:
         """Write several tables side by side, without publishing them."""
         return concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
 
-    def write_split(self, table: str, rows: DataFrame, label: Column) -> dict[str, Files]:
-        """Write rows in one pass to a folder for each label that occurs, without publishing them."""
+    def write_split(self, table: str, rows: DataFrame, label: Column, expected: Iterable[str] = ()) -> dict[str, Files]:
+        """Write rows in one pass to a folder for each label, without publishing them.
+
+        The ``expected`` labels are in the result even if no row has them.
+        """
         folder = self.new_folder(table)
         rows.withColumn(_SPLIT, label).write.partitionBy(_SPLIT).parquet(self.folder.child(folder))
-        return {
+        return dict.fromkeys(expected, Files(rows.schema)) | {
             name.removeprefix(f"{_SPLIT}="): Files(rows.schema, (f"{folder}/{name}",))
             for name in self.folder.names(folder)
             if name.startswith(f"{_SPLIT}=")
@@ -105,9 +108,9 @@ class Store:
 
     def write_judged(self, table: str, rows: DataFrame, accepted: Column) -> tuple[Files, Files]:
         """Write the accepted rows and the refused ones in one pass, without publishing them."""
-        parts = self.write_split(table, rows, F.when(accepted, "accepted").otherwise("refused"))
-        nothing = Files(rows.schema)
-        return parts.get("accepted", nothing), parts.get("refused", nothing)
+        label = F.when(accepted, "accepted").otherwise("refused")
+        parts = self.write_split(table, rows, label, ["accepted", "refused"])
+        return parts["accepted"], parts["refused"]
 
     def publish(
         self,

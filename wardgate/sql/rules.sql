@@ -57,7 +57,7 @@ column_values AS (
     FROM numbered_rows JOIN declared_columns c USING (table_name)
 );
 
--- The outcome of every check for every row.
+-- The checks, and all rules.
 declared_checks(table_name, rule, columns) AS (VALUES
     ('staff', 'ck_role', ['accountant', 'admin', 'receptionist']),
     ('appointments', 'chk_status', ['confirmed', 'completed', 'canceled']),
@@ -72,6 +72,17 @@ declared_checks(table_name, rule, columns) AS (VALUES
     ('payment_methods', 'chk_amount', ['amount']),
     ('payment_methods', 'chk_credit_card_length', ['credit_card'])
 );
+declared_rules(table_name, rule) AS (
+    SELECT table_name, 'pk' FROM declared_tables
+    UNION ALL SELECT table_name, rule FROM declared_checks
+    UNION ALL SELECT table_name, 'nn_' || column_name FROM declared_columns WHERE is_required
+    UNION ALL SELECT table_name, 'uq_' || column_name FROM declared_columns WHERE is_unique
+    UNION ALL SELECT table_name, 'len_' || column_name FROM declared_columns WHERE width IS NOT NULL
+    UNION ALL SELECT table_name, 'fk_' || column_name FROM declared_columns WHERE parent_table IS NOT NULL
+    UNION ALL SELECT table_name, 'type_' || column_name FROM declared_columns WHERE kind = 'time'
+);
+
+-- The outcome of every check for every row.
 check_results AS (
     SELECT row_id, table_name, row_key, rule, v AS checked_values,
         CASE rule
