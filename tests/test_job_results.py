@@ -19,7 +19,11 @@ EXACT_JOBS = [name for name, job in JOBS.items() if has_exact_answer(job)]
 JOBS_AT_SCALE = [
     "audit_summary",
     "admit_inserts",
+    "primary_key_conflicts",
     "broken_bridge_links",
+    "payer_key_conflicts",
+    "erase_patients",
+    "join_parent",
     "patient_timeline",
     "patient_payment_ledger",
     "patient_address_history",

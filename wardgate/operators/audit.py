@@ -6,15 +6,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardgate.functions.flags import any_of, names_where
+from wardgate.functions.flags import any_of, names_where, no_names
 from wardgate.functions.text import text_length
 from wardgate.model import Key, Model, Table
 from wardgate.operators.conform import conform, type_faults
 from wardgate.operators.frames import ITEM, Frames, label_items, literal_table, stack, union_all
-from wardgate.operators.keys import comparable, key_values
+from wardgate.operators.keys import comparable, key_values, suspects
 from wardgate.operators.lookup import lookup
 from wardgate.operators.references import unmatched_counts
 from wardgate.operators.row_rules import row_faults
+from wardgate.session import concurrently
 from wardgate.sources.scratch import materialize
 
 _RULE_LABELS = "table_name string, rule string"
@@ -24,16 +25,24 @@ _EVERY_ROW = "*"
 
 def _row_rule_counts(conformed: dict[str, DataFrame], faults: dict[str, dict[str, Column]]) -> DataFrame:
     """Rows per broken rule, and all rows under ``_EVERY_ROW``. Only the few combinations get exploded."""
-    combinations = union_all(
-        rows.select(F.lit(name).alias("table_name"), names_where(faults[name]).alias("broken"))
-        for name, rows in conformed.items()
-    )
-    rules = F.explode(F.array_append("broken", _EVERY_ROW))
-    return combinations.groupBy("table_name", "broken").count().select("table_name", rules.alias("rule"), "count")
+
+    def broken(rules: dict[str, Column]) -> Column:
+        return F.when(any_of(rules.values()), names_where(rules))
+
+    combinations = stack(conformed, [(name, {"broken": broken(rules)}) for name, rules in faults.items()])
+    rule = F.explode(F.array_append(F.coalesce("broken", no_names()), _EVERY_ROW))
+    counts = combinations.groupBy(ITEM, "broken").count().select(ITEM, rule.alias("rule"), "count")
+    return label_items(counts, "table_name string", [[name] for name in faults])
+
+
+def _primary_key_suspects(frames: Frames, model: Model) -> dict[str, DataFrame]:
+    spark = frames[model.names[0]].sparkSession
+    return concurrently(spark, lambda name: suspects(frames[name], model[name].primary_key), model.names)
 
 
 def _key_rule_counts(conformed: dict[str, DataFrame], model: Model) -> Iterator[DataFrame]:
     """Rows that share a key. Keys of the same column types go through one shuffle."""
+    narrowed = _primary_key_suspects(conformed, model)
     by_types: dict[tuple[str, ...], list[tuple[str, Key]]] = {}
     for table in model:
         for key in table.keys:
@@ -41,7 +50,8 @@ def _key_rule_counts(conformed: dict[str, DataFrame], model: Model) -> Iterator[
     for types, keys in by_types.items():
         columns = [ITEM, *(f"part_{place}" for place in range(len(types)))]
         values = union_all(
-            key_values(conformed[name], key, F.lit(item)).toDF(*columns) for item, (name, key) in enumerate(keys)
+            key_values((narrowed if key.is_primary else conformed)[name], key, F.lit(item)).toDF(*columns)
+            for item, (name, key) in enumerate(keys)
         )
         shared = values.groupBy(columns).count().where(F.col("count") > 1).select(ITEM, "count")
         yield label_items(shared, _RULE_LABELS, [(name, key.rule) for name, key in keys])
@@ -120,11 +130,13 @@ def _key_and_content(table: Table) -> dict[str, Column]:
     first, *rest = (comparable(field) for field in table.primary_key.fields)
     if len(rest) > 1:
         raise ValueError(f"the key of {table.name} has more columns than the report can show")
+    # Rows of one key can differ in their other columns, and in how they spell the text of the key.
+    telling = [*(field for field in table.primary_key.fields if field.is_text), *table.value_fields]
     return {
         "key_1": first,
         "key_2": (rest[0] if rest else F.lit(None)).cast("string"),
         "has_null": any_of(part.isNull() for part in (first, *rest)),
-        "content": F.array([F.col(name).cast("string") for name in table.columns]),
+        "content": F.array([F.col(field.name).cast("string") for field in telling]).cast("array<string>"),
     }
 
 
@@ -133,7 +145,7 @@ def primary_key_groups(frames: Frames, model: Model) -> DataFrame:
 
     A first pass over the key columns finds them. Only their rows are then shuffled to be compared.
     """
-    rows = stack(frames, [(table.name, _key_and_content(table)) for table in model])
+    rows = stack(_primary_key_suspects(frames, model), [(table.name, _key_and_content(table)) for table in model])
     key = [ITEM, "key_1", "key_2", "has_null"]
     offending = rows.groupBy(key).count().where(F.col("has_null") | (F.col("count") > 1)).drop("count")
     groups = (

@@ -12,7 +12,7 @@ from wardgate.functions.flags import all_of, any_of
 from wardgate.model import Model, Table
 from wardgate.operators.frames import ITEM, Frames, stack, union_all
 from wardgate.operators.keys import distinct_ids, key_parts
-from wardgate.operators.lookup import lookup, mark_matches
+from wardgate.operators.lookup import lookup, mark_matches, measured
 from wardgate.operators.validate import VIOLATIONS
 from wardgate.sources.scratch import materialize
 
@@ -37,7 +37,7 @@ def mark_dependents(frames: Frames, model: Model, root: str, root_ids: DataFrame
             rows = mark_matches(rows, wanted.toDF(column), column, mark)
         marked[name] = rows.withColumn(DEPENDENT, any_of(map(F.isnotnull, marks))).drop(*marks)
         if name != root and model.links_to(name):
-            ids[name] = distinct_ids(marked[name].where(DEPENDENT), table.id_column)
+            ids[name] = measured(distinct_ids(marked[name].where(DEPENDENT), table.id_column), rows)
     return marked
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wardgate.operators.lookup import lookup, mark_matches
+from wardgate.operators.lookup import lookup, mark_matches, measured
 from wardgate.sources.scratch import materialize, reads_much
 
 _WORD_BITS = 6
@@ -62,13 +62,17 @@ def _repeated_ids(ids: DataFrame) -> DataFrame:
     return _unpack(words.where(explained), F.col("_even"), ids.columns).union(_counted_twice(recounted))
 
 
+def worth_packing(values: DataFrame) -> bool:
+    """Whether these are the integer ids of a large table."""
+    return [sql_type for _, sql_type in values.dtypes] == ["bigint"] and reads_much(values)
+
+
 def repeated(values: DataFrame, nulls_collide: bool = False) -> DataFrame:
     """The distinct rows, of any type, that occur more than once. Rows with a null count only if ``nulls_collide``."""
     values = values if nulls_collide else values.dropna()
-    if not reads_much(values):
-        return _counted_twice(values)
-    packs = not nulls_collide and [sql_type for _, sql_type in values.dtypes] == ["bigint"]
-    return materialize(_repeated_ids(values) if packs else _counted_twice(values))
+    if not nulls_collide and worth_packing(values):
+        return materialize(_repeated_ids(values))
+    return measured(_counted_twice(values), values)
 
 
 def mark_unknown(rows: DataFrame, asked: DataFrame, known: DataFrame, mark: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from wardgate.functions.flags import any_of
 from wardgate.functions.text import fold
 from wardgate.model import Field, Key
-from wardgate.operators.ids import repeated
-from wardgate.operators.lookup import lookup, mark_matches
+from wardgate.operators.ids import repeated, worth_packing
+from wardgate.operators.lookup import lookup, mark_matches, measured
 from wardgate.sources.scratch import reads_much
 
 
@@ -40,7 +40,7 @@ def key_values(rows: DataFrame, key: Key, *carried: Column | str) -> DataFrame:
 def key_conflicts(rows: DataFrame, key: Key) -> DataFrame:
     """The comparable values that break a key, with their ``row_count``. In a primary key, any null does."""
     parts = key_parts(key)
-    counts = rows.groupBy([value.alias(name) for name, value in parts.items()]).agg(F.count("*").alias("row_count"))
+    counts = suspects(rows, key).withColumns(parts).groupBy(*parts).agg(F.count("*").alias("row_count"))
     repeats, has_null = F.col("row_count") > 1, any_of(map(F.isnull, parts))
     if key.is_primary:
         return counts.where(repeats | has_null)
@@ -66,9 +66,21 @@ def mark_repeats(rows: DataFrame, among: DataFrame, key: Key, mark: str, within:
     return mark_matches(rows, shared if reads_much(shared) else F.broadcast(shared), on, mark, key.nulls_collide)
 
 
+def suspects(rows: DataFrame, key: Key) -> DataFrame:
+    """Rows among which are all whose key is null or repeated.
+
+    For the ids of a large table these are just those rows, which are cheaper to find than all are to group.
+    """
+    if key.nulls_collide or not worth_packing(key_values(rows, key)):
+        return rows
+    marked = mark_repeats(rows, rows, key, "_repeats")
+    return marked.where(F.col("_repeats") | F.isnull(key.fields[0].name)).drop("_repeats")
+
+
 def holders(stored: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
     """The stored rows that share their key with a row of the batch.
 
     A small batch is broadcast to the scan, so the stored table is not shuffled for it.
     """
-    return lookup(stored, key_values(batch, key).distinct(), key_parts(key), "semi", key.nulls_collide)
+    wanted = measured(key_values(batch, key).distinct(), stored)
+    return lookup(stored, wanted, key_parts(key), "semi", key.nulls_collide)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardgate.session import set_default
+from wardgate.sources.scratch import materialize, reads_much
 
 JoinKey = str | Sequence[str] | Mapping[str, Column]
 
@@ -37,6 +38,15 @@ def lookup(rows: DataFrame, facts: DataFrame, on: JoinKey, how: str = "left", nu
     return rows.join(facts, matches, how).drop(*renamed.values())
 
 
+def measured(facts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Facts that are expected to be few, written out first if the rows to be joined to them are many.
+
+    Adaptive execution learns the size of the facts only after it has begun to shuffle the rows. Once
+    written, their size is known beforehand, and if they fit a broadcast the rows are not shuffled at all.
+    """
+    return materialize(facts) if reads_much(rows) else facts
+
+
 def mark_matches(rows: DataFrame, keys: DataFrame, on: JoinKey, mark: str, nulls_match: bool = False) -> DataFrame:
     """Add the column ``mark``: true where the row's key is among the distinct ``keys``, else null."""
     return lookup(rows, keys.withColumn(mark, F.lit(True)), on, nulls_match=nulls_match)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardgate.model import ForeignKey, Model, Table
 from wardgate.operators.frames import ITEM, Frames, label_items, literal_table, stack
 from wardgate.operators.ids import mark_unknown
-from wardgate.operators.keys import distinct_ids
+from wardgate.operators.keys import distinct_ids, mark_repeats
 
 
 def _child_keys(frames: Frames, model: Model, links: Sequence[ForeignKey]) -> DataFrame:
@@ -75,12 +75,19 @@ def extension_conflicts(frames: Frames, model: Model, extension: Table, value: s
     Gives the key, ``row_count``, the ``distinct_values`` of one column and ``parent_exists``.
     """
     key, parent = extension.id_column, model[extension.fields[0].parent]
-    groups = frames[extension.name].groupBy(key).agg(
-        F.count("*").alias("row_count"), F.count_distinct(value).alias("distinct_values")
+    rows = frames[extension.name]
+    marked = mark_unknown(rows, rows.select(key), distinct_ids(frames[parent.name], parent.id_column), "_unknown")
+    parent_exists = F.isnotnull(key) & F.isnull("_unknown")
+    return (
+        mark_repeats(marked, rows, extension.primary_key, "_repeats")
+        .where(F.col("_repeats") | ~parent_exists)
+        .groupBy(key)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(value).alias("distinct_values"),
+            F.bool_and(parent_exists).alias("parent_exists"),
+        )
     )
-    parents = distinct_ids(frames[parent.name], parent.id_column).toDF(key).withColumn("parent_exists", F.lit(True))
-    judged = groups.join(parents, key, "left").fillna(False, "parent_exists")
-    return judged.where((F.col("row_count") > 1) | ~F.col("parent_exists"))
 
 
 def fanout(frames: Frames, model: Model) -> DataFrame:

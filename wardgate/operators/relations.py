@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from wardgate.model import Model, Table
 from wardgate.operators.frames import Frames, union_all
 from wardgate.operators.keys import comparable, distinct_ids, keyed_rows
-from wardgate.operators.lookup import lookup
+from wardgate.operators.lookup import lookup, measured
 
 PART = "part"
 
 
 def add_parent(rows: DataFrame, column: str, parents: DataFrame, parent_id: str, taken: Sequence[str]) -> DataFrame:
     """Add some columns of the parent row that ``column`` refers to, or nulls. ``parents`` must be keyed rows."""
-    return lookup(rows, parents.select(parent_id, *taken), {parent_id: F.col(column)})
+    return lookup(rows, measured(parents.select(parent_id, *taken), rows), {parent_id: F.col(column)})
 
 
 def resolve_bridge(frames: Frames, model: Model, bridge: Table, described_by: Mapping[str, str]) -> DataFrame:
@@ -89,10 +89,9 @@ def nest_in_parts(parents: DataFrame, key: str, children: Mapping[str, DataFrame
     stacked = union_all(
         rows.withColumns({other: F.lit(None).cast(types[other]) for other in entries if other != kind})
         for kind, rows in entries.items()
-    )
-    long_parents = (
-        stacked.groupBy(key).agg(F.ceil(F.count("*") / part_size).cast("int").alias("_parts")).where("_parts > 1")
-    )
+    ).where(F.isnotnull(key))
+    part_counts = stacked.groupBy(key).agg(F.ceil(F.count("*") / part_size).cast("int").alias("_parts"))
+    long_parents = measured(part_counts.where("_parts > 1"), stacked)
     parts = F.coalesce("_parts", F.lit(1))
     lists = (
         lookup(stacked, long_parents, key)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wardgate.functions.flags import any_of
 from wardgate.model import Check, Table
 from wardgate.operators.keys import holders
-from wardgate.operators.lookup import lookup
+from wardgate.operators.lookup import lookup, measured
 from wardgate.operators.requests import beside_requests, names_column, stored_name, typed_requests
 from wardgate.operators.row_rules import null_faults, width_faults
 from wardgate.operators.sequential import states_before
@@ -140,7 +140,8 @@ def apply_log(applied: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """
     values = [field.name for field in table.value_fields]
     changed = latest_values(applied, stored, table, {name: _sets(name) for name in values})
-    last = applied.groupBy(table.id_column).agg(F.max_by(F.col("op") == "delete", "change_id").alias("_deleted"))
+    ends_deleted = F.max_by(F.col("op") == "delete", "change_id").alias("_deleted")
+    last = measured(applied.groupBy(table.id_column).agg(ends_deleted), stored)
     kept = changed.join(last.where(~F.col("_deleted")), table.id_column, "semi")
     untouched = lookup(stored, last.select(table.id_column), table.id_column, "anti")
     return untouched.select(table.columns).unionByName(kept.select(table.columns))

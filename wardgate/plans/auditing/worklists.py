@@ -15,7 +15,7 @@ from wardgate.model import Check, ForeignKey, Key, Table, checks
 from wardgate.model.clinic import CLINIC, CLOCK
 from wardgate.operators.frames import union_all
 from wardgate.operators.keys import key_conflicts
-from wardgate.operators.lookup import lookup
+from wardgate.operators.lookup import lookup, measured
 from wardgate.operators.references import extension_conflicts, orphan_rows
 from wardgate.operators.row_rules import failing_rows, rows_with_nulls
 from wardgate.sources.extracts import Extracts
@@ -162,4 +162,5 @@ def fk_shared_key(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the payer rows that name no payment, or the same payment as another payer row."""
     extracts, table = Extracts(spark, input_dir), CLINIC["patient_payment"]
     conflicts = extension_conflicts(extracts, CLINIC, table, "patient_id").drop("distinct_values")
-    return lookup(extracts[table.name], conflicts, table.id_column, "inner", nulls_match=True)
+    rows = extracts[table.name]
+    return lookup(rows, measured(conflicts, rows), table.id_column, "inner", nulls_match=True)
