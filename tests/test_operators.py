@@ -139,7 +139,8 @@ def test_tiles_give_each_pair_of_members_once(spark, monkeypatch):
     assert_rows(pairs.member_pairs(wanted, members).select("a", "b"), expected)
 
 
-def test_repeat_partners_count_a_group_of_everyone_without_pairing_it(spark, dice):
+def test_repeat_partners_count_a_group_of_everyone_without_pairing_it(spark, dice, monkeypatch):
+    monkeypatch.setattr(pairs, "TILE_SIZE", 2)
     small_groups = {(dice.randint(1, 30), dice.randint(0, 25)) for _ in range(90)}
     groups_of = defaultdict(set)
     for group, member in small_groups:

@@ -11,6 +11,7 @@ from wardgate.operators.lookup import lookup
 from wardgate.operators.running import with_running
 from wardgate.operators.validate import validate_table
 from wardgate.plans import auditing, reports
+from wardgate.streaming.copies import first_deliveries
 
 ROWS = 240_000
 
@@ -43,6 +44,11 @@ def test_running_totals_split_a_hot_group(cluster):
         assert largest_task(numbered.where("number > 0")) < ROWS / 6
 
 
+def test_copies_in_a_stream_are_dropped_before_the_shuffle(spark):
+    plan = plan_of(first_deliveries(rows_with_a_hot_key(spark).select("key")))
+    assert plan.index("Exchange") < plan.index("MapInArrow")
+
+
 def test_a_large_table_with_few_faults_is_validated_without_a_shuffle(spark, tmp_path):
     appointment_id = F.when(F.col("id") == 5, 6).otherwise(F.col("id")).alias("appointment_id")
     spark.range(ROWS).select(appointment_id, F.col("id").alias("patient_id")).write.parquet(str(tmp_path / "rows"))

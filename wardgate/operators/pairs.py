@@ -130,10 +130,18 @@ def repeat_partners(memberships: DataFrame, group: str, member: str) -> DataFram
     together = materialize(lookup(memberships, sizes, group, "inner"))
     largest = together.groupBy(member).agg(F.max(F.struct("_size", group)).alias("_largest"))
     searched = lookup(together, largest, member, "inner").where(F.col(group) != F.col("_largest")[group])
-    left, right = (searched.select(group, F.col(member).alias(s), F.col("_largest").alias(f"_{s}")) for s in "ab")
+    # Members of two large groups make many pairs that all belong in the result. Tiles share out that work.
+    tile_count = F.ceil(F.col("_size") / TILE_SIZE)
+    tiles = {"a": F.pmod(F.xxhash64(member), tile_count), "b": F.explode(F.sequence(F.lit(0), tile_count - 1))}
+
+    def side(name: str) -> DataFrame:
+        tiled = searched.select(group, member, "_largest", tiles[name]).toDF(group, name, f"_{name}", "_tile")
+        return spread(tiled, group, "_tile")
+
     # Of the two largest groups, only the smaller can hold both members.
     met = (
-        left.join(right, group)
+        side("a")
+        .join(side("b"), [group, "_tile"])
         .where(F.col("a") < F.col("b"))
         .groupBy(
             "a",

@@ -8,6 +8,7 @@ from wardgate.operators.conform import conform
 from wardgate.operators.validate import VIOLATIONS, validate_rows
 from wardgate.sources.extracts import CHANGE_REQUESTS, Extracts
 from wardgate.sources.store import Store
+from wardgate.streaming.copies import first_deliveries
 from wardgate.streaming.sinks import BATCH_BYTES, append_rows
 
 # The name under which the daily report counts each rule.
@@ -62,14 +63,14 @@ def stream_booking_amendments(
         extracts.stream("appointments", batch_bytes)
         .select("appointment_id", "booked_at")
         .dropna()
-        .dropDuplicates()
+        .transform(first_deliveries)
         .withColumn("period", _period("booked_at"))
     )
     amendments = (
         extracts.stream(CHANGE_REQUESTS, batch_bytes)
         .where((F.col("table_name") == "appointments") & F.col("op").isin("update", "delete") & F.isnotnull("row_key"))
         .select("change_id", F.col("row_key").alias("appointment_id"), "op", "changed_at")
-        .dropDuplicates(["change_id"])
+        .transform(first_deliveries, ["change_id"])
         .withColumn("period", F.explode(F.array(_period("changed_at") - 1, _period("changed_at"))))
     )
     deadline = F.col("booked_at") + F.make_dt_interval(days=F.lit(AMENDMENT_DAYS))

@@ -8,6 +8,7 @@ from wardgate.model.clinic import APPOINTMENT_STATUSES, CLINIC
 from wardgate.operators.requests import names_column, typed_requests
 from wardgate.sources.extracts import CHANGE_REQUESTS, Extracts
 from wardgate.sources.store import Store
+from wardgate.streaming.copies import first_deliveries
 from wardgate.streaming.sinks import BATCH_BYTES, upsert_rows
 
 
@@ -21,7 +22,7 @@ def stream_change_volume(
         .stream(CHANGE_REQUESTS, batch_bytes)
         .withColumn("hour_start", hour_start("changed_at"))
         .select("change_id", *key, "row_key", F.coalesce(F.array_size("cells"), F.lit(0)).alias("cell_count"))
-        .dropDuplicates(["change_id"])
+        .transform(first_deliveries, ["change_id"])
         .groupBy(key)
         .agg(
             F.count("*").alias("requests"),

@@ -8,6 +8,7 @@ from wardgate.functions.money import total
 from wardgate.model.clinic import CLINIC, PAYMENT_METHODS
 from wardgate.sources.extracts import Extracts
 from wardgate.sources.store import Store
+from wardgate.streaming.copies import first_deliveries
 from wardgate.streaming.sinks import BATCH_BYTES, upsert_rows
 
 LATE_AFTER_DAYS = 7
@@ -23,7 +24,7 @@ def stream_key_collisions(
     """
     payments = Extracts(spark, input_dir).stream("payment_methods", batch_bytes).where(F.isnotnull("payment_id"))
     deliveries = payments.select("payment_id", "received_at", F.lit(False).alias("is_version"))
-    versions = payments.select(CLINIC["payment_methods"].columns).dropDuplicates()
+    versions = first_deliveries(payments.select(CLINIC["payment_methods"].columns))
     collisions = (
         deliveries.union(versions.select("payment_id", F.lit(None), F.lit(True)))
         .groupBy("payment_id")
@@ -58,7 +59,7 @@ def stream_daily_revenue(
         .where((F.col("amount") > 0) & F.col("completed") & ~F.col("pending") & ~F.col("failed"))
         .withColumn("method", flag_label(PAYMENT_METHODS))
         .select("payment_id", *day, "amount", F.explode(sightings).alias("sighting"))
-        .dropDuplicates()
+        .transform(first_deliveries)
         .groupBy(day)
         .agg(
             F.count_if(seen).alias("payments"),

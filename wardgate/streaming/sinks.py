@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wardgate.session import set_default
 from wardgate.sources.store import Files, Store
 
-# The most input that one micro-batch takes. It bounds what a hot key can send to one task.
+# The most input that one micro-batch takes, and so the most work that a failure can undo.
 BATCH_BYTES = 8 * 1024**3
 
 # A keyed table is rewritten as one folder once this many batches of changes have piled up.
