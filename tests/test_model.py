@@ -1,5 +1,6 @@
 """The declarations: nothing may go missing from the clinic, and a faulty model is refused at once."""
 
+from collections import Counter
 from graphlib import CycleError
 
 import pytest
@@ -25,7 +26,7 @@ def test_census_of_the_clinic():
 
 
 def test_parents_come_before_their_children():
-    assert [len(level) for level in CLINIC.by_level(CLINIC.names)] == [4, 4, 1, 8, 3]
+    assert Counter(map(CLINIC.level, CLINIC.names)) == {0: 4, 1: 4, 2: 1, 3: 8, 4: 3}
     assert all(CLINIC.number(link.parent) < CLINIC.number(link.table) for link in CLINIC.foreign_keys)
 
 

@@ -165,13 +165,6 @@ class Model:
         """0 for a table that refers to no other, else one more than its deepest parent."""
         return self._levels[name]
 
-    def by_level(self, names: Iterable[str]) -> list[list[str]]:
-        """The names grouped by level, parents first. Tables of one level never refer to each other."""
-        groups: dict[int, list[str]] = {}
-        for name in sorted(names, key=self.level):
-            groups.setdefault(self.level(name), []).append(name)
-        return list(groups.values())
-
     def links_to(self, *parents: str) -> list[ForeignKey]:
         """The foreign keys that refer to any of these tables."""
         return [link for link in self.foreign_keys if link.parent in parents]

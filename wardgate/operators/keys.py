@@ -84,3 +84,8 @@ def holders(stored: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
     """
     wanted = measured(key_values(batch, key).distinct(), stored)
     return lookup(stored, wanted, key_parts(key), "semi", key.nulls_collide)
+
+
+def taken_keys(stored: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
+    """The stored keys that the batch could collide with; for a small table simply all of them."""
+    return key_values(holders(stored, batch, key) if reads_much(stored) else stored, key)

@@ -17,7 +17,7 @@ from wardgate.functions.flags import any_of, names_where
 from wardgate.model import ForeignKey, Key, Table
 from wardgate.operators.conform import type_faults
 from wardgate.operators.ids import mark_unknown
-from wardgate.operators.keys import holders, key_parts, key_values, mark_repeats
+from wardgate.operators.keys import key_parts, mark_repeats, taken_keys
 from wardgate.operators.lookup import mark_matches
 from wardgate.operators.row_rules import row_faults
 
@@ -50,11 +50,10 @@ def repeat_faults(rows: DataFrame, table: Table, among: DataFrame) -> tuple[Data
     return rows, _marked(table.keys)
 
 
-def stored_faults(rows: DataFrame, table: Table, stored: DataFrame) -> tuple[DataFrame, Faults]:
-    """Like :func:`parent_faults`, for keys that a stored row already holds."""
-    batch = rows
+def stored_faults(rows: DataFrame, table: Table, stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, Faults]:
+    """Like :func:`parent_faults`, for keys that a stored row already holds. ``batch`` is the rows before any join."""
     for key in table.keys:
-        taken = key_values(holders(stored, batch, key), key)
+        taken = taken_keys(stored, batch, key)
         rows = mark_matches(rows, taken, key_parts(key), _mark(key.rule), key.nulls_collide)
     return rows, _marked(table.keys)
 
@@ -116,10 +115,10 @@ def refuse_conflicts(
 
     A batch has no order, so at the last stage every colliding row is refused, exact copies too.
     """
-    rows = refuse("parent", *parent_faults(rows, table, parent_ids))
+    judged = refuse("parent", *parent_faults(rows, table, parent_ids))
     if stored is not None:
-        rows = refuse("stored", *stored_faults(rows, table, stored))
-    return refuse("key", *repeat_faults(rows, table, among=rows.where(is_standing())))
+        judged = refuse("stored", *stored_faults(judged, table, stored, batch=rows))
+    return refuse("key", *repeat_faults(judged, table, among=judged.where(is_standing())))
 
 
 def admit(

@@ -4,6 +4,7 @@ Each job keeps the requests it has judged, accepted or not, and publishes them i
 the new rows. A later run takes up only the requests that have arrived since.
 """
 
+from collections import ChainMap
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from wardgate.operators.sequential import first_come_losers
 from wardgate.operators.validate import STAGE, VIOLATIONS, is_standing, refuse, refuse_conflicts, stored_faults
 from wardgate.plans.changes.journal import Journal
 from wardgate.plans.loading.model_load import loaded_store, stored_parent_ids
-from wardgate.session import concurrently
+from wardgate.session import concurrently, parents_first
 from wardgate.sources.extracts import Extracts
 from wardgate.sources.scratch import materialize
 from wardgate.sources.store import Files, Store
@@ -37,19 +38,17 @@ def _new_rows(extracts: Extracts, journal: Journal, table: Table, clock: datetim
 def admit_requested_inserts(extracts: Extracts, store: Store, clock: datetime) -> list[Journal]:
     """Admit all new inserts as one batch, parent tables first, and give the journal of each table."""
     journals = {name: Journal(store, f"inserts/{name}") for name in FEED_TABLES}
-    offered = concurrently(store.spark, lambda n: _new_rows(extracts, journals[n], CLINIC[n], clock), FEED_TABLES)
     tables = {name: store[name] for name in CLINIC.with_ancestors(FEED_TABLES)}
-    additions: dict[str, Files] = {}
+    offered = concurrently(store.spark, lambda n: _new_rows(extracts, journals[n], CLINIC[n], clock), FEED_TABLES)
 
-    def judge(name: str) -> tuple[Files, Files]:
-        judged = refuse_conflicts(offered[name], CLINIC[name], stored_parent_ids(tables, name), store[name])
-        return journals[name].write(judged)
+    def judge(name: str) -> dict[str, Files]:
+        judged = refuse_conflicts(offered[name], CLINIC[name], stored_parent_ids(tables, name), tables[name])
+        accepted, refused = journals[name].write(judged)
+        new_rows = accepted.select(CLINIC[name].columns)
+        tables[name] = store.read(store.files(name) + new_rows)
+        return journals[name].entries(accepted, refused) | {name: new_rows}
 
-    for level in CLINIC.by_level(FEED_TABLES):
-        for name, (accepted, refused) in concurrently(store.spark, judge, level).items():
-            additions |= journals[name].entries(accepted, refused) | {name: accepted.select(CLINIC[name].columns)}
-            tables[name] = store.read(store.files(name) + additions[name])
-    store.publish(append=additions)
+    store.publish(append=ChainMap(*parents_first(store.spark, CLINIC, FEED_TABLES, judge).values()))
     return list(journals.values())
 
 
@@ -78,7 +77,7 @@ def admit_doctors_in_order(
     store = loaded_store(extracts, output_dir, clock, [table.name])
     journal = Journal(store, f"ordered_inserts/{table.name}")
     offered = _new_rows(extracts, journal, table, clock)
-    offered = materialize(refuse("stored", *stored_faults(offered, table, store[table.name])))
+    offered = materialize(refuse("stored", *stored_faults(offered, table, store[table.name], batch=offered)))
     losers = first_come_losers(offered.where(is_standing()), table.keys, "change_id")
     judged = refuse("lost", offered.join(losers, "change_id", "left"), {"key_taken": F.isnotnull("lost_to")})
     accepted, refused = journal.write(judged)

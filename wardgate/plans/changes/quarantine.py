@@ -12,7 +12,7 @@ from wardgate.operators.frames import tally
 from wardgate.operators.validate import STAGE, VIOLATIONS, is_standing, refuse_conflicts
 from wardgate.plans.changes.inserts import admit_requested_inserts
 from wardgate.plans.loading.model_load import loaded_store, quarantine_of, refused_at, stored_parent_ids
-from wardgate.session import concurrently
+from wardgate.session import parents_first
 from wardgate.sources.extracts import Extracts
 from wardgate.sources.store import Files, Store
 
@@ -36,18 +36,17 @@ def _offer_again(store: Store, quarantines: Mapping[str, DataFrame], offered: Co
     remaining: dict[str, Files] = {}
     offers: dict[str, DataFrame] = {}
 
-    def judge(name: str) -> tuple[Files, Files]:
+    def judge(name: str) -> None:
         reopened = {"offered": offered} | {column: F.when(~offered, F.col(column)) for column in (STAGE, VIOLATIONS)}
         rows = quarantines[name].withColumns(reopened)
-        judged = refuse_conflicts(rows, CLINIC[name], stored_parent_ids(tables, name), store[name])
-        return store.write_judged(name, judged, is_standing())
-
-    for level in CLINIC.by_level(quarantines):
-        for name, (accepted, refused) in concurrently(store.spark, judge, level).items():
-            released[name] = accepted.select(CLINIC[name].columns)
-            remaining[quarantine_of(name)] = refused.select(store.files(quarantine_of(name)).schema.names)
-            tables[name] = store.read(store.files(name) + released[name])
-            offers[name] = store.read(accepted + refused).where("offered").select(STAGE)
+        judged = refuse_conflicts(rows, CLINIC[name], stored_parent_ids(tables, name), tables[name])
+        accepted, refused = store.write_judged(name, judged, is_standing())
+        released[name] = accepted.select(CLINIC[name].columns)
+        remaining[quarantine_of(name)] = refused.select(quarantines[name].columns)
+        tables[name] = store.read(store.files(name) + released[name])
+        offers[name] = store.read(accepted + refused).where("offered").select(STAGE)
+
+    parents_first(store.spark, CLINIC, quarantines, judge)
     store.publish(append=released, replace=remaining)
     counts = {"rows_offered": F.lit(True), "rows_released": is_standing()} | refused_at("parent", "stored", "key")
     return tally(offers, counts, CLINIC.names)

@@ -11,6 +11,7 @@ from wardgate.operators.cascade import DEPENDENT, mark_dependents
 from wardgate.operators.frames import row_counts
 from wardgate.operators.keys import distinct_ids
 from wardgate.operators.restrict import ALLOWED, apply_deletes, apply_rekeys, judge_deletes, judge_rekeys
+from wardgate.session import children_first
 from wardgate.sources.extracts import Extracts
 from wardgate.sources.scratch import materialize
 from wardgate.sources.store import Files, Store
@@ -62,10 +63,12 @@ def erase_patients(spark: SparkSession, input_dir: str, output_dir: str | None =
     before = {name: store[output] if output in store else extracts[name] for name, output in outputs.items()}
     requested = materialize(distinct_ids(extracts.requests(["patients"], ["delete"]), "row_key"))
     marked = mark_dependents(before, CLINIC, "patients", requested)
-    written: dict[str, Files] = {}
-    for level in reversed(CLINIC.by_level(outputs)):
-        written |= store.write_all({outputs[n]: marked[n].where(~F.col(DEPENDENT)).drop(DEPENDENT) for n in level})
-    store.publish(replace=written)
+
+    def write_kept(name: str) -> Files:
+        return store.write(outputs[name], marked[name].where(~F.col(DEPENDENT)).drop(DEPENDENT))
+
+    written = children_first(spark, CLINIC, outputs, write_kept)
+    store.publish(replace={outputs[name]: files for name, files in written.items()})
 
     after = row_counts({name: store[output] for name, output in outputs.items()}, "rows_after")
     removed = (F.col("rows_before") - F.col("rows_after")).alias("rows_removed")

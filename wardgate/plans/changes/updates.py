@@ -1,5 +1,6 @@
 """Applying requested changes of values to the loaded model."""
 
+from collections import ChainMap
 from datetime import datetime
 from functools import reduce
 from operator import add
@@ -59,7 +60,7 @@ def admit_updates(
         return journals[name].entries(*journals[name].write(judged))
 
     written = concurrently(spark, judge, FEED_TABLES)
-    store.publish(replace={name: files for entries in written.values() for name, files in entries.items()})
+    store.publish(replace=ChainMap(*written.values()))
     return _batch_verdicts(union_all(j.read().select("batch_id", "table_name", VIOLATIONS) for j in journals.values()))
 
 

@@ -13,7 +13,7 @@ from wardgate.operators.audit import rule_summary
 from wardgate.operators.conform import conform
 from wardgate.operators.frames import Frames, literal_table, tally
 from wardgate.operators.validate import STAGE, admit, is_standing
-from wardgate.session import concurrently
+from wardgate.session import parents_first
 from wardgate.sources.extracts import Extracts
 from wardgate.sources.store import Files, Store
 
@@ -72,7 +72,7 @@ class ModelLoad:
         waiting = [name for name in self.model.with_ancestors(tables) if _finished_note(name) not in self.store.notes]
         if waiting:
             self.store.publish(notes={_CLOCK_NOTE: self.clock.isoformat(), _STARTS_NOTE: self.start})
-            concurrently(self.store.spark, self._finish_table, waiting, after=lambda name: self.model[name].parents)
+            parents_first(self.store.spark, self.model, waiting, self._finish_table)
 
     def run(self, tables: Sequence[str]) -> None:
         """Finish the tables and their ancestors, and show them to readers."""

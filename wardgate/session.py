@@ -7,6 +7,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from wardgate.model import Model
+
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
 
@@ -60,3 +62,18 @@ def concurrently(
             awaited = [futures[other] for other in after(item) if other in futures]
             futures[item] = pool.submit(inheritable_thread_target(spark)(when_ready), item, awaited)
     return {item: future.result() for item, future in futures.items()}
+
+
+def parents_first(
+    spark: SparkSession, model: Model, tables: Iterable[str], work: Callable[[str], Result]
+) -> dict[str, Result]:
+    """Run ``work`` for each table as soon as it has finished for the table's parents."""
+    return concurrently(spark, work, sorted(tables, key=model.level), after=lambda name: model[name].parents)
+
+
+def children_first(
+    spark: SparkSession, model: Model, tables: Iterable[str], work: Callable[[str], Result]
+) -> dict[str, Result]:
+    """Run ``work`` for each table as soon as it has finished for the tables that refer to it."""
+    deepest_first = sorted(tables, key=model.level, reverse=True)
+    return concurrently(spark, work, deepest_first, after=lambda name: [link.table for link in model.links_to(name)])

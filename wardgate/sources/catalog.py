@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardgate.model import Model
 from wardgate.operators.conform import conform
 from wardgate.operators.frames import ITEM, Frames, label_items, stack
-from wardgate.session import concurrently
+from wardgate.session import parents_first
 from wardgate.sources.store import Files, Store
 
 
@@ -26,7 +26,7 @@ def create_tables(store: Store, model: Model, namespace: str, frames: Frames) ->
         rows = frames[name] if name in frames else spark.range(0)
         return store.write(name, conform(rows, model[name]).select(model[name].columns))
 
-    written = concurrently(spark, write, model.names, after=lambda name: model[name].parents)
+    written = parents_first(spark, model, model.names, write)
     store.publish(replace={f"{namespace}/{name}": files for name, files in written.items()})
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)} LOCATION {{root}}", root=store.folder.path)
     for name, files in written.items():
