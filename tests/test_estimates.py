@@ -5,7 +5,7 @@ from math import sqrt
 
 import pytest
 
-from tests.support.results import rows_of, sql_rows
+from tests.support.results import assert_rows, rows_of, sql_rows
 from wardgate.model.clinic import CLINIC
 from wardgate.plans import auditing, reports
 
@@ -69,3 +69,7 @@ def test_sampled_audit(spark, clinic):
         else:
             rate = sum(rule in rules for rules in violations) / table_rows
             assert abs(estimate - rate) <= 5 * sqrt(rate * (1 - rate) / sampled) + 5 / sampled
+
+
+def test_the_sample_is_the_same_when_a_large_table_is_read_twice(spark, cluster, sample_clinic):
+    assert_rows(auditing.sampled_audit(cluster, sample_clinic), rows_of(auditing.sampled_audit(spark, sample_clinic)))

@@ -8,8 +8,11 @@ import pytest
 
 from tests.support.by_hand import Database
 from tests.support.extracts import appointment, doctor, nurse, patient, payment, read_table, visit, write_extracts
-from tests.support.results import assert_right, assert_rows, rows_of
-from wardgate.model.clinic import CLINIC
+from tests.support.results import assert_right, assert_rows, frame_of, rows_of
+from wardgate.model import Field, Model, Table
+from wardgate.model.checks import Positive
+from wardgate.model.clinic import CLINIC, CLOCK
+from wardgate.operators.audit import rule_summary
 from wardgate.plans import loading
 from wardgate.plans.loading import exports
 from wardgate.plans.loading.model_load import ModelLoad, loaded_store, quarantine_of
@@ -101,3 +104,19 @@ def test_a_long_chart_spans_several_documents_without_losing_an_entry(spark, odd
     documents = [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
     assert max(document["part"] for document in documents) > 0
     assert max(entry["part"] for document in documents for entry in document["visits"]) > 0
+
+
+def test_another_model_is_audited_and_loaded_from_plain_text(spark, output_dir):
+    shops = Table("shops", (Field("shop_id", "int", required=True), Field("email", "string", 80, unique=True)))
+    sale_id, shop_id = Field("sale_id", "bigint", required=True), Field("shop_id", "int", parent="shops")
+    sales = Table("sales", (sale_id, shop_id, Field("price", "int")), (Positive("ck_price", ("price",)),))
+    model = Model([sales, shops])
+    offered_sales = [("1", "01", "5"), ("2", "2", "5"), ("3", "1", "0"), ("4", "x", "5")]
+    raw = {
+        "shops": frame_of(spark, "shop_id string", [("1",)]),
+        "sales": frame_of(spark, "sale_id string, shop_id string, price string", offered_sales),
+    }
+    broken = rule_summary(raw, model, CLOCK).where("rows_violating > 0")
+    assert_rows(broken, [("sales", rule, 4, 1) for rule in ("fk_shop_id", "ck_price", "type_shop_id")])
+    ModelLoad(Store(spark, output_dir), model, raw, CLOCK).run(model.names)
+    assert rows_of(Store(spark, output_dir)["sales"]) == [(1, 1, 5)]

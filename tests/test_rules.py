@@ -8,7 +8,7 @@ import pytest
 
 from tests.support.results import assert_rows, frame_of, rows_of
 from wardgate.model import Field, Table
-from wardgate.model.clinic import ALREADY_BORN, CLINIC, CLOCK
+from wardgate.model.clinic import ALREADY_BORN, CLINIC, CLOCK, KNOWN_GENDER
 from wardgate.operators.conform import conform
 from wardgate.operators.row_rules import failing_rows
 from wardgate.operators.validate import admit, validate_table
@@ -74,6 +74,11 @@ def test_a_birth_date_is_not_before_its_own_midnight(spark):
     assert failing_rows(born, ALREADY_BORN, datetime(2024, 1, 1, microsecond=1)).count() == 0
 
 
+def test_a_set_of_words_can_be_case_sensitive(spark):
+    genders = frame_of(spark, "gender string", zip(["Male ", "male"]))
+    assert_rows(failing_rows(genders, replace(KNOWN_GENDER, case_sensitive=True), CLOCK), [("male",)])
+
+
 def test_only_an_omitted_column_gets_its_default(spark):
     omitted = conform(frame_of(spark, "id bigint", [(1,)]), ITEMS)
     sent_as_null = conform(frame_of(spark, "id bigint, size int", [(1, None)]), ITEMS)

@@ -57,11 +57,14 @@ class Like(Check):
 
 @dataclass(frozen=True)
 class InSet(Check):
-    """The text is one of the allowed words, ignoring case and trailing spaces."""
+    """The text is one of the allowed words, ignoring trailing spaces and, by default, case."""
 
     allowed: tuple[str, ...]
+    case_sensitive: bool = False
 
     def condition(self, values: list[Column], clock: datetime) -> Column:
+        if self.case_sensitive:
+            return F.rtrim(values[0]).isin(*self.allowed)
         return fold(values[0]).isin([word.lower() for word in self.allowed])
 
 

@@ -1,5 +1,6 @@
 WITH booking_days AS (
-    SELECT booked_at::DATE AS booked_date, count(*) AS rows_checked, count(*) FILTER (len(violations) > 0) AS rows_violating
+    SELECT booked_at::DATE AS booked_date, count(*) AS rows_checked,
+        count(*) FILTER (len(violations) > 0) AS rows_violating
     FROM audited_appointments GROUP BY ALL
 ), compared AS (
     SELECT d.*, coalesce(sum(b.rows_checked), 0)::BIGINT AS baseline_checked,

@@ -1,4 +1,5 @@
-SELECT 'nurse' AS table_name, id_nurse AS row_key, 'email_without_at' AS finding FROM nurse WHERE NOT contains(email, '@')
+SELECT 'nurse' AS table_name, id_nurse AS row_key, 'email_without_at' AS finding FROM nurse
+WHERE NOT contains(email, '@')
 UNION ALL
 SELECT 'payment_methods', payment_id, 'card_not_digits' FROM payment_methods
 WHERE length(rtrim(credit_card, ' ')) = 16 AND NOT regexp_full_match(credit_card, '[0-9]{16} *')

@@ -1,8 +1,10 @@
 WITH counted AS (
     SELECT *,
-        (SELECT count(*) FROM numbered_rows n WHERE n.table_name = r.table_name AND n.row_key[1] = r.row_key::VARCHAR) AS own,
+        (SELECT count(*) FROM numbered_rows n
+            WHERE n.table_name = r.table_name AND n.row_key[1] = r.row_key::VARCHAR) AS own,
         coalesce((
-            SELECT list(v.table_name) FROM column_values v WHERE v.parent_table = r.table_name AND v.value = r.row_key::VARCHAR
+            SELECT list(v.table_name) FROM column_values v
+            WHERE v.parent_table = r.table_name AND v.value = r.row_key::VARCHAR
         ), []) AS referring
     FROM (SELECT DISTINCT table_name, row_key FROM feed_requests WHERE op = 'delete' AND row_key IS NOT NULL) r
 )

@@ -3,7 +3,8 @@ WITH people AS (
         lower(rtrim(address, ' ')) AS home
     FROM keyed_patients WHERE given <> '' AND family <> ''
 ), paired AS (
-    SELECT a.patient_id AS patient_id_a, b.patient_id AS patient_id_b, dob, coalesce(a.home = b.home, false) AS same_address,
+    SELECT a.patient_id AS patient_id_a, b.patient_id AS patient_id_b, dob,
+        coalesce(a.home = b.home, false) AS same_address,
         regexp_extract_all(if(a.given = b.given, a.family, a.given), '(?s).') AS name_a,
         regexp_extract_all(if(a.given = b.given, b.family, b.given), '(?s).') AS name_b
     FROM people a JOIN people b USING (dob)

@@ -12,7 +12,8 @@ WITH doubles AS (
     FROM column_values LEFT JOIN doubles ON old_id = value
     WHERE column_name = 'patient_id'
 )
-SELECT table_name, count(row_id) AS rows_before, count(*) FILTER (replaced AND table_name <> 'patients') AS rows_repointed,
+SELECT table_name, count(row_id) AS rows_before,
+    count(*) FILTER (replaced AND table_name <> 'patients') AS rows_repointed,
     count(DISTINCT coalesce(survivor || ' ' || other, row_id::VARCHAR))
         - count(*) FILTER (replaced AND table_name = 'patients') AS rows_after
 FROM declared_columns LEFT JOIN moved USING (table_name)

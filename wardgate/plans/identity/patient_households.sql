@@ -5,6 +5,7 @@ WITH RECURSIVE numbers AS (
 ), reachable AS (
     SELECT patient_id, patient_id AS relative FROM patients WHERE patient_id IS NOT NULL
     UNION
-    SELECT r.patient_id, b.patient_id FROM reachable r JOIN numbers a ON a.patient_id = r.relative JOIN numbers b USING (number)
+    SELECT r.patient_id, b.patient_id
+    FROM reachable r JOIN numbers a ON a.patient_id = r.relative JOIN numbers b USING (number)
 )
 SELECT patient_id, min(relative) AS household_id, count(DISTINCT relative) AS household_size FROM reachable GROUP BY ALL

@@ -7,9 +7,11 @@ WITH RECURSIVE sampled AS (
     SELECT row_id FROM sampled
     UNION
     SELECT p.row_id
-    FROM kept JOIN loaded_references r USING (row_id) JOIN loaded_rows p ON p.table_name = r.parent_table AND p.id = r.value
+    FROM kept JOIN loaded_references r USING (row_id) JOIN loaded_rows p ON p.table_name = r.parent_table
+        AND p.id = r.value
 )
-SELECT table_name, count(row_id) AS rows_loaded, count(*) FILTER (row_id IN (SELECT row_id FROM sampled)) AS rows_sampled,
+SELECT table_name, count(row_id) AS rows_loaded,
+    count(*) FILTER (row_id IN (SELECT row_id FROM sampled)) AS rows_sampled,
     count(*) FILTER (row_id IN (FROM kept EXCEPT SELECT row_id FROM sampled)) AS rows_added
 FROM declared_tables LEFT JOIN loaded_rows USING (table_name)
 GROUP BY ALL

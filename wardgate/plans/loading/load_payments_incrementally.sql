@@ -1,6 +1,7 @@
 WITH batched AS (
     SELECT payment_id, amount, date_trunc('quarter', received_at)::DATE AS batch_start,
-        payment_id IS NOT NULL AND coalesce(amount > 0, true) AND coalesce(length(rtrim(credit_card, ' ')), 16) = 16 AS valid
+        payment_id IS NOT NULL AND coalesce(amount > 0, true)
+            AND coalesce(length(rtrim(credit_card, ' ')), 16) = 16 AS valid
     FROM payment_methods
 ), accepted AS (
     -- An id is accepted in the first batch that has exactly one valid row for it.

@@ -52,6 +52,7 @@ def load_payments_incrementally(spark: SparkSession, input_dir: str, output_dir:
     """Append payments to a stored table by quarter of receipt, enforcing the key against all accepted before.
 
     The extract is first split into its batches in one pass, so that no batch has to scan all of it.
+    A quarter is taken as delivered whole: once it is finished, further rows for it are not read.
     """
     store = Store(spark, output_dir)
     quarter = F.trunc(F.col("received_at").cast("date"), "quarter")

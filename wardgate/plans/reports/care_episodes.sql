@@ -1,5 +1,6 @@
 WITH spaced AS (
-    SELECT *, coalesce(visit_date - lag(visit_date) OVER (PARTITION BY patient_id ORDER BY visit_date) > 30, true) AS opens
+    SELECT *, coalesce(visit_date - lag(visit_date) OVER (PARTITION BY patient_id ORDER BY visit_date) > 30,
+        true) AS opens
     FROM keyed_visits WHERE patient_id IS NOT NULL AND visit_date IS NOT NULL
 ), episodes AS (
     SELECT *, (sum(opens::INT) OVER (PARTITION BY patient_id ORDER BY visit_date))::INT AS episode_number FROM spaced

@@ -1,5 +1,6 @@
 WITH cohorts AS (
-    SELECT patient_id, visit_date, date_trunc('month', min(visit_date) OVER (PARTITION BY patient_id))::DATE AS cohort_month
+    SELECT patient_id, visit_date,
+        date_trunc('month', min(visit_date) OVER (PARTITION BY patient_id))::DATE AS cohort_month
     FROM keyed_visits WHERE patient_id IS NOT NULL AND visit_date IS NOT NULL
 ), sizes AS (
     SELECT cohort_month, count(DISTINCT patient_id) AS cohort_patients FROM cohorts GROUP BY ALL

@@ -1,7 +1,8 @@
 WITH flagged(flag_group, row_key, flags, names) AS (
     SELECT 'staff_role', staff_id, [accountant, admin, receptionist], ['accountant', 'admin', 'receptionist'] FROM staff
     UNION ALL
-    SELECT 'appointment_status', appointment_id, [confirmed, completed, canceled], ['confirmed', 'completed', 'canceled']
+    SELECT 'appointment_status', appointment_id, [confirmed, completed, canceled],
+        ['confirmed', 'completed', 'canceled']
     FROM appointments
 )
 SELECT flag_group, row_key,

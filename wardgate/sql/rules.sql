@@ -44,7 +44,8 @@ declared_columns AS (
         nullif(split_part(spec, '>', 2), '') AS parent_table,
         CASE WHEN key_size = 2 AND contains(columns[2], '>') THEN 'bridge'
             WHEN key_size = 1 AND column_position = 1 THEN 'shared key' ELSE 'one to many' END AS relationship
-    FROM (SELECT *, unnest(columns) AS spec, generate_subscripts(columns, 1)::INT AS column_position FROM declared_tables)
+    FROM (SELECT *, unnest(columns) AS spec, generate_subscripts(columns, 1)::INT AS column_position
+        FROM declared_tables)
 );
 
 -- Every row with a number and its key, and every single value.

@@ -68,7 +68,8 @@ parent_rows(parent_table, id, description) AS (
 bridge_rows(table_name, left_table, right_table, left_id, right_id) AS (
     SELECT 'department_doctor', 'departments', 'doctors', * FROM department_doctor
     UNION ALL SELECT 'patients_doctors', 'patients', 'doctors', * FROM patients_doctors
-    UNION ALL SELECT 'insurance_providers_patient', 'patients', 'insurance_providers', * FROM insurance_providers_patient
+    UNION ALL SELECT 'insurance_providers_patient', 'patients', 'insurance_providers', *
+    FROM insurance_providers_patient
     UNION ALL SELECT 'medic_doctors', 'medical_records', 'doctors', * FROM medic_doctors
     UNION ALL SELECT 'prescriptions_patient', 'prescriptions', 'patients', * FROM prescriptions_patient
 );
