@@ -4,10 +4,10 @@ import pytest
 
 from tests.support.extracts import appointment, doctor, insert, patient, payment, request, visit, write_extracts
 from tests.support.results import assert_rows, rows_of
-from wardgate.model.clinic import CLINIC, CLOCK
+from wardgate.model.clinic import CLINIC, CLOCK, FEED_TABLES
 from wardgate.operators import sequential
 from wardgate.operators.audit import rule_summary
-from wardgate.plans import changes, identity
+from wardgate.plans import changes, identity, loading
 from wardgate.plans.changes.updates import LAST_REPLAYED_NOTE
 from wardgate.sources.store import Store
 
@@ -160,6 +160,21 @@ def test_only_unreferenced_rows_are_deleted_or_rekeyed(spark, small_clinic, outp
     assert column(store, "refused_rekeys", "verdict") == ["referenced"]
 
 
+def test_the_whole_log_leaves_the_stored_model_valid(spark, odd_clinic, output_dir):
+    changes.admit_inserts(spark, odd_clinic, output_dir)
+    changes.commit_updates(spark, odd_clinic, output_dir)
+    for job in (changes.commit_key_changes, changes.commit_deletes):
+        verdicts = job(spark, odd_clinic, output_dir)
+        assert not verdicts.where("verdict = 'allowed'").isEmpty()
+        before = Store(spark, output_dir)
+        assert_rows(job(spark, odd_clinic, output_dir), rows_of(verdicts))
+        store = Store(spark, output_dir)
+        assert all(store.files(name) == before.files(name) for name in FEED_TABLES)
+    for table, deleted in rows_of(verdicts.where("verdict = 'allowed'").groupBy("table_name").agg({"row_key": "min"})):
+        assert deleted not in column(store, table, CLINIC[table].id_column)
+    assert loading.audit_loaded_model(spark, odd_clinic, output_dir).where("rows_violating > 0").isEmpty()
+
+
 def test_erasure_reaches_grandchildren_and_a_second_run_removes_nothing(spark, small_clinic, output_dir):
     changes.erase_patients(spark, small_clinic, output_dir)
     assert changes.erase_patients(spark, small_clinic, output_dir).where("rows_removed > 0").isEmpty()
