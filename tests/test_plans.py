@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support.results import configured, plan_of, rows_of
 from wardgate.model.clinic import CLINIC, CLOCK
 from wardgate.operators.conform import conform
+from wardgate.operators.ids import keyed_rows
 from wardgate.operators.lookup import lookup
 from wardgate.operators.running import with_running
 from wardgate.operators.validate import validate_table
@@ -44,6 +45,16 @@ def test_running_totals_split_a_hot_group(cluster):
         assert largest_task(numbered.where("number > 0")) < ROWS / 6
 
 
+def test_the_rows_of_a_heavily_repeated_id_are_dropped_before_any_shuffle(spark):
+    repeats_often = F.when(F.col("id") % 3 == 0, 0).otherwise(F.xxhash64(F.floor(F.col("id") / 2)))
+    rows = spark.range(ROWS).select(repeats_often.alias("row_id"), "id")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        keyed = keyed_rows(rows, "row_id")
+        plan = plan_of(keyed)
+        assert plan.index("SortMergeJoin") < plan.index("Exchange") < plan.index("BroadcastHashJoin")
+        assert keyed.count() == ROWS / 3
+
+
 def test_copies_in_a_stream_are_dropped_before_the_shuffle(spark):
     plan = plan_of(first_deliveries(rows_with_a_hot_key(spark).select("key")))
     assert plan.index("Exchange") < plan.index("MapInArrow")

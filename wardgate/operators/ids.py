@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from wardgate.operators.lookup import lookup, mark_matches, measured
 from wardgate.sources.scratch import materialize, reads_much
 
+# An id with this many rows would weigh on the task that gets them. Few ids can have so many.
+HEAVY_ROWS = 50_000
+
 _WORD_BITS = 6
 _LAST_PLACE = 2**_WORD_BITS - 1
 
@@ -41,14 +44,15 @@ def _unpack(words: DataFrame, bits: Column, columns: Sequence[str]) -> DataFrame
 
 
 def _counted_twice(values: DataFrame) -> DataFrame:
-    return values.groupBy(values.columns).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
+    return values.groupBy(values.columns).agg(F.count("*").alias("_rows")).where("_rows > 1")
 
 
 def _repeated_ids(ids: DataFrame) -> DataFrame:
-    """An id that was seen, and an even number of times, is repeated.
+    """The repeated ids with their ``_rows``.
 
-    If a second row for each of those explains all rows of a word, the word hides no other repeat. Only
-    the words where it does not, because some id occurs three times or more, have their ids counted.
+    An id that was seen, and an even number of times, is repeated. If a second row for each of those
+    explains all rows of a word, the word hides no other repeat. Only the words where it does not,
+    because some id occurs three times or more, have their ids counted.
     """
     seen = F.bit_or("_bit")
     words = materialize(
@@ -59,7 +63,8 @@ def _repeated_ids(ids: DataFrame) -> DataFrame:
     explained = F.col("_extra") == F.bit_count("_even")
     unexplained = materialize(words.where(~explained).select("_word"))
     recounted = lookup(ids, unexplained, {"_word": _word(*ids.columns)}, "semi")
-    return _unpack(words.where(explained), F.col("_even"), ids.columns).union(_counted_twice(recounted))
+    doubled = _unpack(words.where(explained), F.col("_even"), ids.columns).withColumn("_rows", F.lit(2))
+    return materialize(doubled.union(_counted_twice(recounted)))
 
 
 def worth_packing(values: DataFrame) -> bool:
@@ -71,8 +76,21 @@ def repeated(values: DataFrame, nulls_collide: bool = False) -> DataFrame:
     """The distinct rows, of any type, that occur more than once. Rows with a null count only if ``nulls_collide``."""
     values = values if nulls_collide else values.dropna()
     if not nulls_collide and worth_packing(values):
-        return materialize(_repeated_ids(values))
-    return measured(_counted_twice(values), values)
+        return _repeated_ids(values).drop("_rows")
+    return measured(_counted_twice(values).drop("_rows"), values)
+
+
+def keyed_rows(rows: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose id is neither null nor in another row, not even in an exact copy."""
+    rows = rows.where(F.isnotnull(id_column))
+    ids = rows.select(id_column)
+    if not worth_packing(ids):
+        return lookup(rows, repeated(ids), id_column, "anti")
+    repeats = _repeated_ids(ids)
+    if reads_much(repeats):
+        # The rows will have to be shuffled, so those of the heaviest ids are dropped at the scan first.
+        rows = lookup(rows, materialize(repeats.where(F.col("_rows") >= HEAVY_ROWS)), id_column, "anti")
+    return lookup(rows, repeats, id_column, "anti")
 
 
 def mark_unknown(rows: DataFrame, asked: DataFrame, known: DataFrame, mark: str) -> DataFrame:

@@ -52,12 +52,6 @@ def distinct_ids(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.select(id_column).where(F.isnotnull(id_column)).distinct()
 
 
-def keyed_rows(rows: DataFrame, id_column: str) -> DataFrame:
-    """The rows whose id is neither null nor in another row, not even in an exact copy."""
-    identified = rows.where(F.isnotnull(id_column))
-    return lookup(identified, repeated(identified.select(id_column)), id_column, "anti")
-
-
 def mark_repeats(rows: DataFrame, among: DataFrame, key: Key, mark: str, within: Sequence[str] = ()) -> DataFrame:
     """Mark the rows whose key occurs more than once in ``among``, or in their ``within`` group of it."""
     on = {name: F.col(name) for name in within} | key_parts(key)

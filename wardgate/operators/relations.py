@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wardgate.model import Model, Table
 from wardgate.operators.frames import Frames, union_all
-from wardgate.operators.keys import comparable, distinct_ids, keyed_rows
+from wardgate.operators.ids import keyed_rows
+from wardgate.operators.keys import comparable, distinct_ids
 from wardgate.operators.lookup import lookup, measured
 
 PART = "part"

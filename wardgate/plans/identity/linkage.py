@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardgate.functions.text import fold_or_null
 from wardgate.operators.frames import literal_table
 from wardgate.operators.graph import connected_components
-from wardgate.operators.keys import keyed_rows
+from wardgate.operators.ids import keyed_rows
 from wardgate.operators.linkage import count_agreements, likely_matches, match_probabilities
 from wardgate.operators.lookup import lookup
 from wardgate.plans.identity.duplicates import SPELLING, near_names

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardgate.model.clinic import CLINIC
-from wardgate.operators.keys import distinct_ids, keyed_rows
+from wardgate.operators.ids import keyed_rows
+from wardgate.operators.keys import distinct_ids
 from wardgate.operators.lookup import lookup
 from wardgate.sources.folders import Folder
 
