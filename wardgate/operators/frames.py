@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from wardgate.functions.flags import count_each
+from wardgate.session import shuffle_partitions
 
 ITEM = "item"
 
@@ -35,7 +36,7 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
 
     Naming the number keeps adaptive execution from merging the partitions again for being small.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
 
 
 def literal_table(spark: SparkSession, schema: str, rows: Iterable[Sequence[Any]]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardgate.operators.lookup import lookup
-from wardgate.sources.scratch import materialize
+from wardgate.sources.scratch import materialize, release
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
@@ -28,10 +28,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, id_column: str, component: str, size: str = "size"
-) -> DataFrame:
-    """Add to each node the smallest id and the size of the set that ``edges`` (two id columns) connect it with.
+def smallest_reachable(edges: DataFrame, node: str, component: str) -> DataFrame:
+    """For each node that ``edges`` (two id columns) connect with a smaller one, the smallest that it reaches.
 
     Uses the alternating star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). They about halve a chain in each iteration and never add edges, and no node's
@@ -43,8 +41,16 @@ def connected_components(
         .withColumn("moved", F.lit(True))
     )
     while not stars.where("moved").isEmpty():
-        stars = materialize(_small_star(_large_star(stars)))
-    labels = stars.select(F.col("high").alias(id_column), F.col("low").alias(component))
+        previous, stars = stars, materialize(_small_star(_large_star(stars)))
+        release(previous)
+    return stars.select(F.col("high").alias(node), F.col("low").alias(component))
+
+
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, id_column: str, component: str, size: str = "size"
+) -> DataFrame:
+    """Add to each node the smallest id and the size of the set that ``edges`` (two id columns) connect it with."""
+    labels = smallest_reachable(edges, id_column, component)
     sizes = labels.groupBy(component).agg((F.count("*") + 1).alias(size))
     labelled = lookup(nodes, labels, id_column).withColumn(component, F.coalesce(component, id_column))
     return lookup(labelled, sizes, component).fillna(1, size)
@@ -78,14 +84,16 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     # A score is what arrived along edges plus a base that is the same for all nodes. The base is
     # whatever did not travel along an edge, so one sum, taken while writing, gives it.
     arrived, base = nodes.select("node", F.lit(0.0).alias("arrived")), 1 / size
-    for _ in range(iterations):
+    for iteration in range(iterations):
         score = F.coalesce("arrived", F.lit(0.0)) + base
-        travelled = Observation()
+        previous, travelled = arrived, Observation()
         arrived = materialize(
-            lookup(shares, arrived, {"node": F.col("source")})
+            lookup(shares, previous, {"node": F.col("source")})
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(score * F.col("share")).alias("arrived"))
             .observe(travelled, F.sum("arrived").alias("total"))
         )
         base = (1 - travelled.get["total"]) / size
+        if iteration > 0:
+            release(previous)
     return lookup(nodes, arrived, "node").withColumn("score", F.coalesce("arrived", F.lit(0.0)) + base).drop("arrived")

@@ -5,14 +5,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardgate.operators.screen import Screen
 from wardgate.session import set_default
 from wardgate.sources.scratch import materialize, reads_much
 
 JoinKey = str | Sequence[str] | Mapping[str, Column]
 
+# So many of the most frequent keys are joined by broadcast. No other key can hold a thousandth of the rows.
+HEAVY_KEYS = 1000
+
 _KEEP_ALL_PARTITIONS = 2**31 - 1
 
 
+def _key_values(on: JoinKey) -> Mapping[str, Column]:
+    if isinstance(on, Mapping):
+        return on
+    return {name: F.col(name) for name in ([on] if isinstance(on, str) else on)}
+
+
 def lookup(rows: DataFrame, facts: DataFrame, on: JoinKey, how: str = "left", nulls_match: bool = False) -> DataFrame:
     """Join rows to facts, as a left, inner, semi or anti join. The facts' key columns are dropped.
 
@@ -26,8 +36,7 @@ def lookup(rows: DataFrame, facts: DataFrame, on: JoinKey, how: str = "left", nu
     """
     # A split join may cost the next step a shuffle, which Spark only accepts when told to.
     set_default(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-    if not isinstance(on, Mapping):
-        on = {name: F.col(name) for name in ([on] if isinstance(on, str) else on)}
+    on = _key_values(on)
     renamed = {name: f"_fact_{name}" for name in on}
     # Coalescing to more partitions than there are moves nothing, but hides how the facts are partitioned.
     facts = facts.withColumnsRenamed(renamed).coalesce(_KEEP_ALL_PARTITIONS)
@@ -38,6 +47,30 @@ def lookup(rows: DataFrame, facts: DataFrame, on: JoinKey, how: str = "left", nu
     return rows.join(facts, matches, how).drop(*renamed.values())
 
 
+def lookup_counted(rows: DataFrame, facts: DataFrame, on: JoinKey, count: str, how: str = "left") -> DataFrame:
+    """A left or inner :func:`lookup` in which the rows of the most frequent keys are not shuffled at all.
+
+    ``facts`` must have one narrow row per key, with the number of its rows in the column ``count``.
+    Both sides are read twice, so they should come straight from files.
+    """
+    heavy = F.broadcast(facts.orderBy(F.desc(count), *_key_values(on)).limit(HEAVY_KEYS))
+    return lookup(rows, heavy, on, "inner").unionByName(lookup(lookup(rows, heavy, on, "anti"), facts, on, how))
+
+
+def lookup_sparse(rows: DataFrame, facts: DataFrame, on: JoinKey, how: str = "left") -> DataFrame:
+    """A :func:`lookup` for facts that concern a small share of the rows: only rows that may have one are shuffled.
+
+    The keys must have the same types on both sides. Both sides are read twice, so they should come
+    straight from files.
+    """
+    on = _key_values(on)
+    screen = Screen(facts.select(*on))
+    joined = lookup(screen.suspects(rows, *on.values()), facts, on, how)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(screen.cleared(rows, *on.values()), allowMissingColumns=True)
+
+
 def measured(facts: DataFrame, rows: DataFrame) -> DataFrame:
     """Facts that are expected to be few, written out first if the rows to be joined to them are many.
 

@@ -1,7 +1,8 @@
 """Spark sessions, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Collection, Hashable, Iterable, Mapping
+from collections.abc import Callable, Collection, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -39,6 +40,23 @@ def set_default(spark: SparkSession, setting: str, value: str) -> None:
         spark.conf.set(setting, value)
 
 
+@contextmanager
+def default_while(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Like :func:`set_default`, but the session is as before once the block ends."""
+    was_unset = spark.conf.get(setting, None) is None
+    set_default(spark, setting, value)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(setting)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(
     spark: SparkSession,
     work: Callable[[Item], Result],

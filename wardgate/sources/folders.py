@@ -49,9 +49,15 @@ class Folder:
         if self.has(name) or not self._file_system.rename(draft, target):
             raise FileExistsError(self.child(name))
 
-    def temporary_child(self, prefix: str) -> str:
-        """Make a subfolder with a new random name, which goes away when the application ends."""
-        path = self.child(f"{prefix}-{uuid4().hex}")
-        self._file_system.mkdirs(self._hadoop_path(path))
-        self._file_system.deleteOnExit(self._hadoop_path(path))
-        return path
+
+class TemporaryFolder(Folder):
+    """A folder made here under a new random name, which goes away when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self._file_system.mkdirs(self._hadoop_path(self.path))
+        self._file_system.deleteOnExit(self._hadoop_path(self.path))
+
+    def remove(self, name: str) -> None:
+        """Free an entry before the application ends."""
+        self._file_system.delete(self._hadoop_path(self.child(name)), True)

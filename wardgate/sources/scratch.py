@@ -3,10 +3,14 @@
 import tempfile
 from functools import cache
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardgate.sources.folders import Folder
+from wardgate.sources.folders import TemporaryFolder
+
+# The entry of the scratch folder behind each result of `materialize`.
+_entries: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,13 +26,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _scratch_folder(spark: SparkSession) -> str:
-    return Folder(spark, shared_folder(spark)).temporary_child("wardgate-scratch")
+def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder(spark), "wardgate-scratch")
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder, which is cleaned up when the application ends."""
-    return f"{_scratch_folder(spark)}/{uuid4().hex}"
+    return _scratch_folder(spark).child(uuid4().hex)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,10 +42,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     later steps prune columns, and it tells the planner the true size, so that only a result which
     really is small gets broadcast.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
+    spark, entry = rows.sparkSession, uuid4().hex
+    path = _scratch_folder(spark).child(entry)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    written = spark.read.schema(rows.schema).parquet(path)
+    _entries[written] = entry
+    return written
+
+
+def release(*written: DataFrame) -> None:
+    """Free the files behind results of :func:`materialize` that nothing will read again."""
+    for rows in written:
+        _scratch_folder(rows.sparkSession).remove(_entries.pop(rows))
 
 
 def reads_much(rows: DataFrame) -> bool:
