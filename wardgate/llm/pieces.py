@@ -30,6 +30,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_TEXT = " ⁇ "
 _UNKNOWN, _NOTHING = -1, -2
+# Mandelbrot's shift of the ranks: the first few hundred pieces are about equally frequent.
+_ZIPF_SHIFT = 256
 
 
 def _binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -135,6 +137,15 @@ class Vocabulary:
         return pa.array([text.removeprefix(b" ").decode(errors="replace") for text in texts], pa.string())
 
 
+def _zipf_scores(pieces: Mapping[int, str]) -> dict[int, float]:
+    """Log probabilities for the pieces of a BPE model, which lists its merges and its characters each by frequency."""
+    characters = [number for number, text in pieces.items() if len(text) == 1]
+    merges = [number for number, text in pieces.items() if len(text) > 1]
+    weights = {number: 1 / rank for kind in (characters, merges) for rank, number in enumerate(kind, _ZIPF_SHIFT)}
+    total = sum(weights.values())
+    return {number: math.log(weight / total) for number, weight in weights.items()}
+
+
 def read_vocabulary(model_file: str | None = None) -> Vocabulary:
     """The vocabulary of a SentencePiece model file, by default one in the folder that ``TOKENIZER_DIR`` names.
 
@@ -149,8 +160,7 @@ def read_vocabulary(model_file: str | None = None) -> Vocabulary:
     special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
     scores = {number: model.get_score(number) for number in numbers if not any(test(number) for test in special)}
     if all(score.is_integer() for score in scores.values()):
-        harmonic = sum(1 / rank for rank in range(1, len(scores) + 1))
-        scores = {number: -math.log(rank * harmonic) for rank, number in enumerate(scores, 1)}
+        scores = _zipf_scores({number: model.id_to_piece(number) for number in scores})
     pieces = {number: (model.id_to_piece(number), score) for number, score in scores.items()}
     return Vocabulary(pieces, byte_ids, model.unk_id(), len(numbers))
 
