@@ -10,8 +10,9 @@ Texts are read once. Each step of the fit sums a few hundred numbers over the fe
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,12 @@ from wardgate.llm.batches import list_array, map_texts, sum_vector, utf8
 from wardgate.llm.corpus import settle, whole_text
 from wardgate.llm.hashing import owners, run_starts, shingle_sets, word_hashes
 from wardgate.operators.lookup import mark_matches
+from wardgate.sources.scratch import release
 
-# Kinds of characters whose share of a text's bytes is a feature.
+# Kinds of characters that prose has few of. The share of each among a text's bytes is a feature.
 CHARACTER_KINDS = {
     "capitals": string.ascii_uppercase,
     "digits": string.digits,
-    "spaces": " \t",
-    "stops": ".,;:?",
     "exclamations": "!",
     "markup": "|<>[]{}=_\\",
     "symbols": "#*$%&@^~+",
@@ -38,6 +38,8 @@ FEATURES = (*CHARACTER_KINDS, "stuttered_words", "repeated_pairs", "repeated_phr
 
 _WIDTH = len(FEATURES)
 _SCORE_BINS = 1000
+_MOST_STEPS = 25
+_TOLERANCE = 1e-4
 
 
 def _features(texts: pa.Array) -> list[pa.Array]:
@@ -58,7 +60,8 @@ def _features(texts: pa.Array) -> list[pa.Array]:
     shares.append(np.array([sum(map(len, own)) - sum(map(len, set(own))) for own in lines]) / sizes)
 
     matrix = np.sqrt(np.column_stack([*shares, np.ones(len(words))]))
-    return [list_array(matrix.ravel(), np.full(len(words), _WIDTH)).take(pa.array(range(len(words)), mask=words == 0))]
+    with_words = pa.array(np.arange(len(words)), mask=words == 0)
+    return [list_array(matrix.ravel(), np.full(len(words), _WIDTH)).take(with_words)]
 
 
 def text_features(docs: DataFrame) -> DataFrame:
@@ -95,7 +98,8 @@ def _estimate_prior(rows: DataFrame, weights: np.ndarray) -> float:
     at_least = sum_vector(rows, 2 * _SCORE_BINS, add).reshape(2, -1)[:, ::-1].cumsum(axis=1)
     sizes = at_least[:, -1]
     trusted, unlabelled = (at_least / sizes[:, None])[:, at_least[0] > 0]
-    uncertainty = np.sqrt(math.log(40) / (2 * sizes)).sum()
+    # The widths of both samples' 95% confidence bands, which keep a few rows at the very top from deciding.
+    uncertainty = 2 * np.sqrt(math.log(2 / 0.05) / (2 * sizes)).sum()
     best = np.argmin((unlabelled + uncertainty) / trusted)
     return float(min(unlabelled[best] / trusted[best], 1))
 
@@ -122,7 +126,7 @@ class _Risk:
         return step
 
 
-def _risk(rows: DataFrame, weights: np.ndarray, prior: float, moments: np.ndarray, penalty: np.ndarray) -> _Risk:
+def _risk(rows: DataFrame, prior: float, moments: np.ndarray, penalty: np.ndarray, weights: np.ndarray) -> _Risk:
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
         for sums, sample in zip(total.reshape(2, -1), _samples(batch), strict=True):
             logits = sample @ weights
@@ -154,9 +158,22 @@ class QualityModel:
         return F.coalesce(0.5 + 0.5 * F.tanh(logit / 2), F.lit(0.0))
 
 
-def fit_quality_model(
-    features: DataFrame, trusted: DataFrame, ridge: float = 0.003, steps: int = 25, tolerance: float = 1e-4
-) -> QualityModel:
+def _minimise(risk_at: Callable[[np.ndarray], _Risk], weights: np.ndarray) -> np.ndarray:
+    risk = risk_at(weights)
+    step = risk.newton_step()
+    for _ in range(_MOST_STEPS):
+        tried = risk_at(weights + step)
+        gain = risk.values.max() - tried.values.max()
+        if gain > 0:
+            weights, risk, step = weights + step, tried, tried.newton_step()
+        else:
+            step = step / 2
+        if abs(gain) < _TOLERANCE:
+            break
+    return weights
+
+
+def fit_quality_model(features: DataFrame, trusted: DataFrame, ridge: float = 0.003) -> QualityModel:
     """Fit to all rows of :func:`text_features`, of which those with a ``doc_id`` in ``trusted`` are known to be good.
 
     The trusted documents should be a random choice among the good ones. Trusted ids that are null, repeated
@@ -175,21 +192,13 @@ def fit_quality_model(
     # A first score, to estimate the prior with: how far a text lies in the direction of the trusted ones.
     direction = (trusted_mean - mean) / variances
     direction[-1] = -direction @ trusted_mean
-    prior = _estimate_prior(rows, direction)
-
     penalty = ridge * np.diag(variances)
-    weights = np.zeros(_WIDTH)
-    risk = _risk(rows, weights, prior, moments, penalty)
-    step = risk.newton_step()
-    for _ in range(steps):
-        tried = _risk(rows, weights + step, prior, moments, penalty)
-        gain = risk.values.max() - tried.values.max()
-        if gain > 0:
-            weights, risk, step = weights + step, tried, tried.newton_step()
-        else:
-            step = step / 2
-        if abs(gain) < tolerance:
-            break
+    prior = _estimate_prior(rows, direction)
+    weights = _minimise(partial(_risk, rows, prior, moments, penalty), np.zeros(_WIDTH))
+    # The fitted model separates the samples better than the first score did, and so gives a better prior.
+    prior = _estimate_prior(rows, weights)
+    weights = _minimise(partial(_risk, rows, prior, moments, penalty), weights)
+    release(rows)
     return QualityModel(tuple(weights.tolist()), prior)
 
 
