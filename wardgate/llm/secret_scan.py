@@ -69,7 +69,7 @@ def _spans(text: str, compressor: zstandard.ZstdCompressor, least_novelty: float
                 yield NOVEL, *found.span(), novelty
 
 
-def find_secrets(docs: DataFrame, dictionary: bytes, least_novelty: float = 0.75) -> DataFrame:
+def find_secrets(docs: DataFrame, dictionary: bytes, least_novelty: float = 0.7) -> DataFrame:
     """One row per input row: ``doc_id``, the ``spans`` of its secrets, and the ``text`` with them masked.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and its ``novelty`` in
