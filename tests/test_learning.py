@@ -123,6 +123,31 @@ def test_a_predicted_rating_depends_only_on_the_distinct_folded_comments(spark,
     assert predicted[20] == predicted[21] > 4
 
 
+def test_ratings_are_learned_from_rare_terms_among_thousands_of_commoner_ones(spark, tmp_path):
+    dice = Random(1)
+    reviews, comments = [], []
+    for number in range(2000):
+        telling = number % 500
+        submitted = LATER if number >= 1500 else date(2024, 1, 1)
+        reviews.append({"review_id": number, "date_submitted": submitted, "rating": 1 + telling % 5})
+        comments.append((number, ", ".join([f"rare{telling}", *(f"idle{word}" for word in dice.sample(range(2200), 20))])))
+    folder = write_extracts(tmp_path, reviews=reviews, reviews_comment=comments)
+    predicted = learning.predict_review_rating(spark, folder).toPandas()
+    assert (predicted.predicted_rating - predicted.rating).abs().mean() < 0.8 * (predicted.rating - 3).abs().mean()
+
+
+def test_a_theme_of_rare_words_is_found_among_thousands_of_commoner_ones(spark, tmp_path):
+    common = [" ".join(f"{subject}{word}" for word in range(1100)) for subject in ("ward", "bill")]
+    said = [*common[:1] * 20, *common[1:] * 20, *["the lift"] * 6, *["the lift doors"] * 4]
+    folder = write_extracts(
+        tmp_path,
+        reviews=[{"review_id": n, "date_submitted": LATER, "rating": 1 + 4 * (n % 2)} for n in range(len(said))],
+        reviews_comment=list(enumerate(said)),
+    )
+    found = rows_of(learning.review_topics(spark, folder, topics=4).select("top_terms", "reviews"))
+    assert len(found) == 3 and (["lift"], 10) in found
+
+
 def test_segments_are_tight_and_their_centres_are_written(spark, sample_clinic, output_dir):
     segments = learning.patient_segments(spark, sample_clinic, output_dir)
     counts = """SELECT patient_id,
@@ -177,6 +202,15 @@ def test_linkage_finds_planted_doubles_and_keeps_relatives_apart(spark, tmp_path
         changes = [{}, {"last_name": original["last_name"] + "e", "address": None}, {"address": f"{number} Oak Way"}]
         people.append(original | {"patient_id": number} | changes[number % 3])
         doubles[number] = original["patient_id"]
+    for number, original in enumerate(dice.sample(people[:900], 30), start=2000):
+        # A double without birth date or address is known by a second phone, which the family does not share.
+        lacking = {"dob": None, "address": None} if number % 5 == 0 else {"address": f"{number} Ash Way"}
+        people.append(original | {"patient_id": number} | lacking)
+        phones += [(number, f"777-{number}"), (original["patient_id"], f"777-{number}")]
+        doubles[number] = original["patient_id"]
+    look_alikes = [("Tom", "Zedd"), ("Pam", "Zedd"), ("伟", "王"), ("芳", "王"), ("Ann", "Li"), ("Ann", "Wu")]
+    for number, (first_name, last_name) in enumerate(look_alikes, start=3000):
+        people.append(patient(number, first_name=first_name, last_name=last_name, address=f"{number} Yew Way"))
 
     linked = identity.link_patient_records(spark, write_extracts(tmp_path, patients=people, patient_phone=phones))
     ids = [person["patient_id"] for person in people]

@@ -1,11 +1,14 @@
 """Probabilistic record linkage without labels, after Fellegi and Sunter (1969) and Winkler (1993).
 
-The model needs only the number of record pairs that show each pattern of agreeing fields. Those
-follow exactly from the sizes of the groups that agree on each subset of the fields, so it is fitted
-to all pairs of records although not one pair is formed.
+The model needs only the number of record pairs that show each comparison: a level for every field. For
+equal and different fields those numbers follow exactly from the sizes of the groups that agree on each
+subset of the fields, so the model is fitted to all pairs of records although they are never formed. The few
+pairs that show anything else, such as a near name, are listed and moved to their own comparisons.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,7 +22,12 @@ EM_ITERATIONS = 500
 # How many pairs the initial guesses count for, which keeps a small table from overruling them.
 PRIOR_PAIRS = 2.0
 
+DIFFERENT, NEAR, EQUAL = LEVELS = range(3)
+
+# The fields on which two records are equal.
 Pattern = tuple[str, ...]
+# A level for each field.
+Comparison = tuple[int, ...]
 
 
 def _patterns(fields: Sequence[str]) -> list[Pattern]:
@@ -53,28 +61,46 @@ def count_agreements(records: DataFrame, fields: Sequence[str]) -> dict[Pattern,
     return {pattern: exactly(pattern) for pattern in patterns}
 
 
+def as_comparison(pattern: Pattern, fields: Sequence[str]) -> Comparison:
+    """The comparison of a pair that is equal on the pattern's fields and different on all others."""
+    return tuple(EQUAL if name in pattern else DIFFERENT for name in fields)
+
+
+def count_comparisons(agreements: Mapping[Pattern, int], listed: DataFrame, fields: Sequence[str]) -> Counter[Comparison]:
+    """Refine :func:`count_agreements` by those of its pairs that are ``listed`` with a level for each of the fields."""
+    counted_fields = max(agreements, key=len)
+    counts = Counter({as_comparison(pattern, fields): pairs for pattern, pairs in agreements.items()})
+    for *levels, pairs in listed.groupBy(*fields).count().collect():
+        pattern = tuple(name for name in counted_fields if levels[fields.index(name)] == EQUAL)
+        counts[as_comparison(pattern, fields)] -= pairs
+        counts[tuple(levels)] += pairs
+    return counts
+
+
 def match_probabilities(
-    counts: Mapping[Pattern, int], fields: Sequence[str], guesses: Sequence[Mapping[str, float]]
-) -> dict[Pattern, float]:
-    """For each pattern, the probability that a pair which shows it belongs to the first class.
+    counts: Mapping[Comparison, int], guesses: Sequence[Sequence[tuple[float, float]]]
+) -> dict[Comparison, float]:
+    """For every comparison, the probability that a pair which shows it belongs to the first class.
 
-    ``guesses`` gives, for each class of pairs, an initial chance that each field agrees: first the
-    true matches, last the unrelated records. Expectation maximisation fits them to the counts.
+    ``guesses`` gives, for each class of pairs and each field, initial chances of being near and of being
+    equal: first the true matches, last the unrelated records. Expectation maximisation fits them to the counts.
     """
-    patterns = list(counts)
-    pairs = np.array([max(counts[pattern], 0) for pattern in patterns], dtype=float)
-    agrees = np.array([[name in pattern for name in fields] for pattern in patterns], dtype=float)
-    initial = np.array([[guess[name] for name in fields] for guess in guesses])
+    comparisons = list(product(LEVELS, repeat=len(guesses[0])))
+    pairs = np.array([max(counts.get(comparison, 0), 0) for comparison in comparisons], dtype=float)
+    shown = np.eye(len(LEVELS))[np.array(comparisons)]
+    initial = np.array([[(1 - near - equal, near, equal) for near, equal in guess] for guess in guesses])
     # Related pairs grow with the number of records, and unrelated ones with its square.
     sizes = np.array([np.sqrt(pairs.sum()) / 10] * (len(guesses) - 1) + [pairs.sum()]) + 1
-    chances = initial
+    chances = initial.copy()
     for _ in range(EM_ITERATIONS):
-        likelihood = sizes * np.where(agrees[:, None, :], chances, 1 - chances).prod(axis=2)
+        # Near values are only looked for in promising pairs. By chance they are at least as common as equal ones.
+        chances[:, :, NEAR] = np.maximum(chances[:, :, NEAR], chances[-1, :, EQUAL])
+        likelihood = sizes * np.exp(np.einsum("pfl,cfl->pc", shown, np.log(chances)))
         membership = likelihood / likelihood.sum(axis=1, keepdims=True)
         expected = membership * pairs[:, None]
         sizes = expected.sum(axis=0) + PRIOR_PAIRS
-        chances = (expected.T @ agrees + PRIOR_PAIRS * initial) / sizes[:, None]
-    return dict(zip(patterns, membership[:, 0].tolist(), strict=True))
+        chances = (np.einsum("pc,pfl->cfl", expected, shown) + PRIOR_PAIRS * initial) / sizes[:, None, None]
+    return dict(zip(comparisons, membership[:, 0].tolist(), strict=True))
 
 
 def likely_matches(

@@ -1,17 +1,20 @@
 """Giving each person one id, however often they were registered."""
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardgate.functions.text import fold_or_null
+from wardgate.operators import linkage
 from wardgate.operators.frames import literal_table
 from wardgate.operators.graph import connected_components
 from wardgate.operators.ids import keyed_rows
-from wardgate.operators.linkage import count_agreements, likely_matches, match_probabilities
+from wardgate.operators.linkage import DIFFERENT, EQUAL, NEAR, Comparison
 from wardgate.operators.lookup import lookup
-from wardgate.plans.identity.duplicates import SPELLING, near_names
+from wardgate.operators.pairs import member_pairs
+from wardgate.plans.identity.duplicates import MAX_NAME_EDITS, SPELLING, near_names
 from wardgate.plans.identity.households import real_phones
 from wardgate.sources.extracts import Extracts
 from wardgate.sources.scratch import materialize
@@ -20,28 +23,58 @@ from wardgate.sources.store import Store
 # What the registration form holds when nobody knows the birth date.
 UNKNOWN_BIRTH_DATE = date(1900, 1, 1)
 
-# Initial guesses of how often each field agrees. Without a class for people who live together,
-# the model would take a family for one person.
-SAME_PERSON = {"first_name": 0.9, "last_name": 0.9, "dob": 0.9, "address": 0.6, "phone": 0.3}
-SAME_HOUSEHOLD = {"first_name": 0.01, "last_name": 0.6, "dob": 0.001, "address": 0.9, "phone": 0.3}
-UNRELATED = {"first_name": 0.01, "last_name": 0.001, "dob": 0.0001, "address": 0.0001, "phone": 0.0001}
-FIELDS = list(SAME_PERSON)
+# Two names are near if they are one edit apart for every so many characters of the longer.
+CHARACTERS_PER_EDIT = 4
+
+# Initial guesses of how often each field is near, and how often equal. Without a class for people who live
+# together, the model would take a family for one person.
+FIELDS = ("first_name", "last_name", "dob", "address", "phone")
+SAME_PERSON = ((0.15, 0.8), (0.15, 0.8), (0, 0.9), (0, 0.6), (0, 0.3))
+SAME_HOUSEHOLD = ((0.01, 0.01), (0.001, 0.6), (0, 0.001), (0, 0.9), (0, 0.3))
+UNRELATED = ((0.01, 0.01), (0.001, 0.001), (0, 0.0001), (0, 0.0001), (0, 0.0001))
+
+_SINGLE_VALUED = FIELDS[:-1]
 
 
 def _records(extracts: Extracts) -> DataFrame:
     """One comparable record per patient id whose rows agree with each other."""
     texts = (fold_or_null(F.ltrim(name)).alias(name) for name in ("first_name", "last_name", "address"))
     born = F.nullif("dob", F.lit(UNKNOWN_BIRTH_DATE)).alias("dob")
-    people = keyed_rows(extracts["patients"].select("patient_id", born, *texts).distinct(), "patient_id")
-    most_shared = F.max(F.struct("holders", "phone"))["phone"].alias("phone")
-    return lookup(people, real_phones(extracts).groupBy("patient_id").agg(most_shared), "patient_id")
+    return keyed_rows(extracts["patients"].select("patient_id", born, *texts).distinct(), "patient_id")
+
 
+def _level(field: str) -> Column:
+    one, other = F.col(f"a_{field}"), F.col(f"b_{field}")
+    level = F.when(one == other, EQUAL)
+    if field.endswith("_name"):
+        # Two letters that changed places are two edits but one slip.
+        same_letters = F.array_sort(F.split(one, "")) == F.array_sort(F.split(other, ""))
+        slips = F.nullif(F.levenshtein(one, other, MAX_NAME_EDITS), F.lit(-1)) - same_letters.cast("int")
+        level = level.when(slips * CHARACTERS_PER_EDIT <= F.greatest(F.length(one), F.length(other)), NEAR)
+    return level.otherwise(DIFFERENT).alias(field)
+
+
+def _listed_pairs(records: DataFrame, distinct: DataFrame, phones: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` that share any phone or may have a near name, with a level for each field."""
+    holders = phones.select("phone", "patient_id")
+    by_phone = holders.toDF("phone", "a").join(holders.toDF("phone", "b"), "phone").where("a < b")
+    spelled = distinct.select(F.struct(*SPELLING).alias("group"), F.col("patient_id").alias("member"))
+    by_name = member_pairs(near_names(distinct).drop("name_edits").toDF("group_a", "group_b"), spelled)
+    pairs = (
+        by_phone.select("a", "b", F.lit(EQUAL).alias("phone"))
+        .union(by_name.select(F.least("a", "b"), F.greatest("a", "b"), F.lit(DIFFERENT)))
+        .groupBy("a", "b")
+        .agg(F.max("phone").alias("phone"))
+    )
+    for side in "ab":
+        renamed = records.withColumnsRenamed({name: f"{side}_{name}" for name in _SINGLE_VALUED})
+        pairs = lookup(pairs, renamed, {"patient_id": F.col(side)}, "inner")
+    return materialize(pairs.select("a", "b", *map(_level, _SINGLE_VALUED), "phone"))
 
-def _without_typos(records: DataFrame) -> DataFrame:
-    """Give records that differ by a typo in one name the same spelling, so that the name counts as agreeing."""
-    corrections = near_names(records).groupBy("spelling_b").agg(F.min("spelling_a").alias("corrected"))
-    corrected = lookup(records, corrections, {"spelling_b": F.struct(*SPELLING)})
-    return corrected.withColumns({name: F.coalesce(f"corrected.{name}", name) for name in SPELLING}).drop("corrected")
+
+def _model_table(spark: SparkSession, counts: Mapping[Comparison, int], chances: Mapping[Comparison, float]) -> DataFrame:
+    schema = ", ".join([*(f"{name} int" for name in FIELDS), "pairs double", "probability double"])
+    return literal_table(spark, schema, [(*levels, float(counts[levels]), chance) for levels, chance in chances.items()])
 
 
 def link_patient_records(
@@ -49,25 +82,37 @@ def link_patient_records(
 ) -> DataFrame:
     """Learn without labels which patient ids belong to one person, from names, birth dates, addresses and phones.
 
+    A name is different (0), near (1) or equal (2), and phones are equal if any number is shared. Records
+    with different first names are never linked directly, since twins agree on everything else.
+
     One row per patient id: ``person_id`` is the person's smallest id, ``person_records`` their number
     of ids, and ``match_probability`` that of the id's best link, null if it has none. Writes the
     result as ``persons`` and what was learned as ``linkage_model``.
     """
     extracts, store = Extracts(spark, input_dir), Store(spark, output_dir)
-    records = materialize(_without_typos(materialize(_records(extracts))))
+    records = materialize(_records(extracts))
     # Copies of one record would add pairs by the square of their number, and teach nothing.
-    counts = count_agreements(records.select(FIELDS).distinct(), FIELDS)
-    probabilities = match_probabilities(counts, FIELDS, [SAME_PERSON, SAME_HOUSEHOLD, UNRELATED])
-    ties = materialize(likely_matches(records, "patient_id", probabilities, threshold))
+    distinct = materialize(records.groupBy(*_SINGLE_VALUED).agg(F.min("patient_id").alias("patient_id")))
+    listed = counted = _listed_pairs(records, distinct, real_phones(extracts))
+    for side in "ab":
+        counted = lookup(counted, distinct.select("patient_id"), {"patient_id": F.col(side)}, "semi")
+    agreements = linkage.count_agreements(distinct, _SINGLE_VALUED)
+    counts = linkage.count_comparisons(agreements, counted, FIELDS)
+    fitted = linkage.match_probabilities(counts, [SAME_PERSON, SAME_HOUSEHOLD, UNRELATED])
+    chances = {levels: 0.0 if levels[0] == DIFFERENT else chance for levels, chance in fitted.items()}
+    model = _model_table(spark, counts, chances)
+
+    by_pattern = {pattern: chances[linkage.as_comparison(pattern, FIELDS)] for pattern in agreements}
+    likely = listed.join(F.broadcast(model.where(F.col("probability") >= threshold)), list(FIELDS))
+    ties = materialize(
+        linkage.likely_matches(records, "patient_id", by_pattern, threshold).union(
+            likely.select(F.explode(F.array("a", "b")), "a", "probability")
+        )
+    )
     persons = connected_components(
         extracts.ids("patients"), ties.select("patient_id", "first_id"), "patient_id", "person_id", "person_records"
     )
     best_links = ties.groupBy("patient_id").agg(F.max("probability").alias("match_probability"))
-    model = literal_table(
-        spark,
-        "agreeing_fields array<string>, pairs double, match_probability double",
-        [(pattern, float(counts[pattern]), chance) for pattern, chance in probabilities.items()],
-    )
     results = {"persons": lookup(persons, best_links, "patient_id"), "linkage_model": model}
     store.publish(replace=store.write_all(results))
     return store["persons"]
