@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.support.results import assert_rows, frame_of
 from wardgate.model.clinic import CLINIC
 from wardgate.plans.loading import ingest_csv_visits, ingest_files, ingest_json_payments
-from wardgate.sources.deliveries import UnknownColumnError, read_csv
+from wardgate.sources.deliveries import UnknownColumnError, read_csv, read_delivery
 from wardgate.sources.store import Store
 
 LIKE_NULL = [None, "", " ", "\\N", "null"]
@@ -92,3 +92,13 @@ def test_columnar_files_with_an_unknown_column_are_refused(spark, tmp_path):
     frame_of(spark, "staff_id int, ward int", [(1, 1)]).write.parquet(str(tmp_path / "in"))
     with pytest.raises(UnknownColumnError, match="ward"):
         ingest_files(spark, str(tmp_path / "in"), "staff", "parquet")
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_column_that_one_file_omits_gets_its_default_there(spark, tmp_path, file_format):
+    path = str(tmp_path / "staff")
+    frame_of(spark, "staff_id bigint, admin boolean", [(1, True), (2, None)]).write.save(path, file_format)
+    frame_of(spark, "staff_id bigint, ACCOUNTANT int", [(3, 1), (4, None)]).write.save(path, file_format, "append")
+    roles = read_delivery(spark, path, file_format, CLINIC["staff"]).rows.select("staff_id", "accountant", "admin")
+    assert_rows(roles, [(1, False, True), (2, False, None), (3, True, False), (4, None, False)])
+    assert_rows(roles.where("NOT admin"), [(3, True, False), (4, None, False)])

@@ -13,6 +13,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from wardgate.functions.cells import cell_names, cell_text
 from wardgate.model import Table
@@ -41,11 +42,25 @@ def _typed(rows: DataFrame, table: Table) -> DataFrame:
     return refuse("type", conformed, type_faults(conformed, table))
 
 
+def _with_defaults(schema: StructType, table: Table) -> StructType:
+    """The schema with the metadata that makes Spark give a default to the rows of each file that lacks the column."""
+    defaults = {field.name: field.default for field in table.fields if field.default is not None}
+
+    def described(column: StructField) -> StructField:
+        if (default := defaults.get(column.name.lower())) is None:
+            return column
+        value = f"CAST({default!r} AS {column.dataType.simpleString()})"
+        return StructField(column.name, column.dataType, metadata={"EXISTS_DEFAULT": value})
+
+    return StructType([described(column) for column in schema])
+
+
 def read_columnar(
     spark: SparkSession, path: str, file_format: str, table: Table, ignored: Sequence[str] = ()
 ) -> Delivery:
     """Read Parquet or ORC files. Raises UnknownColumnError if any has an undeclared column not ``ignored``."""
-    rows = spark.read.format(file_format).option("mergeSchema", True).load(path)
+    merged = spark.read.format(file_format).option("mergeSchema", True).load(path).schema
+    rows = spark.read.format(file_format).schema(_with_defaults(merged, table)).load(path)
     rows = rows.toDF(*(name.lower() for name in rows.columns)).drop(*ignored)
     if unknown := sorted(set(rows.columns) - set(table.columns)):
         raise UnknownColumnError(f"{path} has columns that {table.name} does not: {unknown}")
