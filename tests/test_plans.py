@@ -9,6 +9,7 @@ from wardgate.model.clinic import CLINIC, CLOCK
 from wardgate.operators.conform import conform
 from wardgate.operators.ids import keyed_rows
 from wardgate.operators.lookup import lookup
+from wardgate.operators.periods import overlaps
 from wardgate.operators.running import with_running
 from wardgate.operators.validate import validate_table
 from wardgate.plans import auditing, reports
@@ -45,6 +46,14 @@ def test_running_totals_split_a_hot_group(cluster):
         assert largest_task(numbered.where("number > 0")) < ROWS / 6
 
 
+def test_the_overlaps_of_one_owner_are_found_by_many_tasks(cluster):
+    dates = ("DATE '2024-01-01' AS start_date", "DATE '2024-01-09' AS end_date")
+    periods = cluster.range(1500).selectExpr("1 AS owner", "id AS payload", *dates)
+    with configured(cluster, {"spark.sql.shuffle.partitions": "32"}):
+        pairs = overlaps(periods, "owner", "payload")
+        assert pairs.count() == 1500 * 1499 > 6 * largest_task(pairs)
+
+
 def test_the_rows_of_a_heavily_repeated_id_are_dropped_before_any_shuffle(spark):
     repeats_often = F.when(F.col("id") % 3 == 0, 0).otherwise(F.xxhash64(F.floor(F.col("id") / 2)))
     rows = spark.range(ROWS).select(repeats_often.alias("row_id"), "id")

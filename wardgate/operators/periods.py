@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardgate.operators.frames import spread
 from wardgate.operators.lookup import lookup
 
 START, END = "start_date", "end_date"
@@ -16,6 +17,9 @@ START, END = "start_date", "end_date"
 # Periods are matched only if they touch the same stretch of this many days.
 OVERLAP_BUCKET_DAYS = 32
 
+# About so many of an owner's periods that start in one stretch are matched by one task.
+OVERLAP_TILE_SIZE = 32
+
 
 def merge_periods(periods: DataFrame, group: Sequence[str]) -> DataFrame:
     """Join the overlapping or adjoining periods of each group.
@@ -68,26 +72,30 @@ def overlaps(periods: DataFrame, owner: str, label: str) -> DataFrame:
     """One row per period that starts while a period of the same owner with another label is running.
 
     Gives the owner, the ``label`` and ``start_date`` of the first and the ``running`` label. Periods
-    meet only within a stretch of the calendar, which spreads a hot owner over many tasks and keeps
-    periods that lie far apart from being compared.
+    meet only within a stretch of the calendar, which keeps those that lie far apart from being compared.
+    A stretch in which many of an owner's periods start is cut into tiles, which go to different tasks.
     """
 
     def bucket(day: str, days_back: int = 0) -> Column:
         return F.floor((F.unix_date(day) - days_back) / OVERLAP_BUCKET_DAYS)
 
     starts = periods.select(owner, bucket(START).alias("_bucket"), label, START)
+    stretches = starts.groupBy(owner, "_bucket").agg(F.ceil(F.count("*") / OVERLAP_TILE_SIZE).alias("_tiles"))
+    starts = lookup(starts, stretches.where("_tiles > 1"), [owner, "_bucket"])
+    starts = starts.withColumn("_tile", F.pmod(F.xxhash64(label, START), F.coalesce("_tiles", F.lit(1))))
     # A period that ends far in the future is listed only for the stretches in which something starts.
-    start_buckets = starts.groupBy(owner).agg(F.collect_set("_bucket").alias("_buckets"))
-    covered = F.filter("_buckets", lambda number: number.between(bucket(START), bucket(END, days_back=1)))
-    running = lookup(periods, start_buckets, owner, "inner").select(
-        owner,
-        F.explode(covered).alias("_bucket"),
-        F.col(label).alias("running"),
-        F.col(START).alias("_from"),
-        F.col(END).alias("_until"),
+    by_owner = stretches.groupBy(owner).agg(F.collect_list(F.struct("_bucket", "_tiles")).alias("_stretches"))
+    covered = F.filter("_stretches", lambda each: each["_bucket"].between(bucket(START), bucket(END, days_back=1)))
+    running = (
+        lookup(periods, by_owner, owner, "inner")
+        .select(owner, F.inline(covered), F.col(label).alias("running"), START, END)
+        .withColumnsRenamed({START: "_from", END: "_until"})
+        .withColumn("_tile", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
     )
+    tile = [owner, "_bucket", "_tile"]
     return (
-        starts.join(running.hint("merge"), [owner, "_bucket"])
+        spread(starts, *tile)
+        .join(spread(running, *tile).hint("merge"), tile)
         .where((F.col(label) != F.col("running")) & (F.col("_from") <= F.col(START)) & (F.col(START) < F.col("_until")))
         .select(owner, label, START, "running")
     )

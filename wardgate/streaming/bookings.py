@@ -22,6 +22,9 @@ FAULTS = {
 
 AMENDMENT_DAYS = 7
 
+# The bookings of one id and week are dealt over so many keys of the join's state. Each amendment goes to all.
+SALTS = 16
+
 
 def stream_admit_appointments(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
@@ -55,8 +58,8 @@ def stream_booking_amendments(
 ) -> DataFrame:
     """Match bookings with the updates and deletes requested within a week of them, whichever arrives first.
 
-    Each match is appended once to ``streams/booking_amendments``. The streams are joined on the id and
-    the week of booking, so an id that keeps recurring is spread over time and not compared with all its past.
+    Each match is appended once to ``streams/booking_amendments``. The streams are joined on the id, the
+    week of booking and a salt, so an id that keeps recurring is not compared with all its past, nor by one task.
     """
     extracts = Extracts(spark, input_dir)
     bookings = (
@@ -64,7 +67,7 @@ def stream_booking_amendments(
         .select("appointment_id", "booked_at")
         .dropna()
         .transform(first_deliveries)
-        .withColumn("period", _period("booked_at"))
+        .withColumns({"period": _period("booked_at"), "salt": F.pmod(F.hash("booked_at"), F.lit(SALTS))})
     )
     amendments = (
         extracts.stream(CHANGE_REQUESTS, batch_bytes)
@@ -72,10 +75,11 @@ def stream_booking_amendments(
         .select("change_id", F.col("row_key").alias("appointment_id"), "op", "changed_at")
         .transform(first_deliveries, ["change_id"])
         .withColumn("period", F.explode(F.array(_period("changed_at") - 1, _period("changed_at"))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     )
     deadline = F.col("booked_at") + F.make_dt_interval(days=F.lit(AMENDMENT_DAYS))
     matches = (
-        bookings.join(amendments, ["appointment_id", "period"])
+        bookings.join(amendments, ["appointment_id", "period", "salt"])
         .where(F.col("changed_at").between(F.col("booked_at"), deadline))
         .select("change_id", "booked_at", "appointment_id", "op", "changed_at")
     )
