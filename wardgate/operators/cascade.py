@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardgate.functions.flags import all_of, any_of
 from wardgate.model import Model, Table
+from wardgate.operators.enrich import Facts, enrich
 from wardgate.operators.frames import ITEM, Frames, stack, union_all
 from wardgate.operators.keys import distinct_ids, key_parts
 from wardgate.operators.lookup import lookup, mark_matches, measured
@@ -19,26 +20,33 @@ from wardgate.sources.scratch import materialize
 DEPENDENT = "is_dependent"
 
 
-def mark_dependents(frames: Frames, model: Model, root: str, root_ids: DataFrame) -> dict[str, DataFrame]:
-    """The root table and all below it, each with ``is_dependent``.
+def mark_dependent(rows: DataFrame, table: Table, root: str, ids: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``is_dependent``: whether the row is one of the root's with these ids, or refers to one of the ids."""
+    routes = {link.column: ids[link.parent] for link in table.foreign_keys if link.parent in ids}
+    if table.name == root:
+        routes = {table.id_column: ids[root]}
+    marks = [f"_via_{column}" for column in routes]
+    facts = (
+        Facts(wanted.toDF(column).withColumn(mark, F.lit(True)), {column: F.col(column)}, sparse=True)
+        for (column, wanted), mark in zip(routes.items(), marks, strict=True)
+    )
+    return enrich(rows, *facts).withColumn(DEPENDENT, any_of(map(F.isnotnull, marks))).drop(*marks)
 
-    That is true for the root's rows with one of the distinct ``root_ids``, and for every row that
-    refers to such an id or to the id of a marked row.
-    """
+
+def dependent_ids(frames: Frames, model: Model, root: str, root_ids: DataFrame) -> dict[str, DataFrame]:
+    """The distinct ``root_ids``, and for each parent table below the root the ids of its rows that depend on them."""
     ids = {root: root_ids}
-    marked = {}
-    for name in model.with_descendants(root):
-        table, rows = model[name], frames[name]
-        routes = {link.column: ids[link.parent] for link in table.foreign_keys if link.parent in ids}
-        if name == root:
-            routes = {table.id_column: root_ids}
-        marks = [f"_via_{column}" for column in routes]
-        for (column, wanted), mark in zip(routes.items(), marks, strict=True):
-            rows = mark_matches(rows, wanted.toDF(column), column, mark)
-        marked[name] = rows.withColumn(DEPENDENT, any_of(map(F.isnotnull, marks))).drop(*marks)
-        if name != root and model.links_to(name):
-            ids[name] = measured(distinct_ids(marked[name].where(DEPENDENT), table.id_column), rows)
-    return marked
+    for name in model.with_descendants(root)[1:]:
+        if model.links_to(name):
+            dependents = mark_dependent(frames[name], model[name], root, ids).where(DEPENDENT)
+            ids[name] = measured(distinct_ids(dependents, model[name].id_column), frames[name])
+    return ids
+
+
+def mark_dependents(frames: Frames, model: Model, root: str, root_ids: DataFrame) -> dict[str, DataFrame]:
+    """The root table and all below it, each with ``is_dependent`` for the rows that depend on the ``root_ids``."""
+    ids = dependent_ids(frames, model, root, root_ids)
+    return {name: mark_dependent(frames[name], model[name], root, ids) for name in model.with_descendants(root)}
 
 
 def ids_referred_to(children: Mapping[str, DataFrame], model: Model, parent: str) -> DataFrame | None:

@@ -6,13 +6,13 @@ and scattered ones take no more rows than they would unpacked. The exceptions ar
 the planner sees their true size and broadcasts them to the table's scan whenever they are few.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wardgate.operators.lookup import lookup, mark_matches, measured
-from wardgate.sources.scratch import materialize, reads_much
+from wardgate.operators.enrich import Facts, enrich
+from wardgate.operators.lookup import lookup, measured
+from wardgate.operators.screen import Screen
+from wardgate.sources.scratch import materialize, reads_much, release
 
 # An id with this many rows would weigh on the task that gets them. Few ids can have so many.
 HEAVY_ROWS = 50_000
@@ -27,19 +27,18 @@ def _word(id_column: str) -> Column:
 
 def _by_word(ids: DataFrame) -> GroupedData:
     """The non-null ids grouped by their ``_word``, each as its ``_bit`` in it."""
-    *sets, id_column = ids.columns
+    [id_column] = ids.columns
     place = F.col(id_column).bitwiseAND(_LAST_PLACE).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    return ids.where(F.isnotnull(id_column)).withColumn("_bit", bit).groupBy(*sets, _word(id_column).alias("_word"))
+    return ids.where(F.isnotnull(id_column)).withColumn("_bit", bit).groupBy(_word(id_column).alias("_word"))
 
 
-def _unpack(words: DataFrame, bits: Column, columns: Sequence[str]) -> DataFrame:
-    *sets, id_column = columns
+def _unpack(words: DataFrame, bits: Column, id_column: str) -> DataFrame:
     return (
         words.where(bits != 0)
         .withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(_LAST_PLACE))))
         .where(F.getbit(bits, "_place") == 1)
-        .select(*sets, (F.shiftleft("_word", _WORD_BITS) + F.col("_place")).alias(id_column))
+        .select((F.shiftleft("_word", _WORD_BITS) + F.col("_place")).alias(id_column))
     )
 
 
@@ -61,10 +60,12 @@ def _repeated_ids(ids: DataFrame) -> DataFrame:
         .where(F.col("_extra") > 0)
     )
     explained = F.col("_extra") == F.bit_count("_even")
-    unexplained = materialize(words.where(~explained).select("_word"))
-    recounted = lookup(ids, unexplained, {"_word": _word(*ids.columns)}, "semi")
-    doubled = _unpack(words.where(explained), F.col("_even"), ids.columns).withColumn("_rows", F.lit(2))
-    return materialize(doubled.union(_counted_twice(recounted)))
+    unexplained, word = words.where(~explained).select("_word"), _word(*ids.columns)
+    recounted = lookup(_counted_twice(Screen(unexplained).suspects(ids, word)), unexplained, {"_word": word}, "semi")
+    doubled = _unpack(words.where(explained), F.col("_even"), *ids.columns).withColumn("_rows", F.lit(2))
+    repeats = materialize(doubled.union(recounted))
+    release(words)
+    return repeats
 
 
 def worth_packing(values: DataFrame) -> bool:
@@ -93,18 +94,24 @@ def keyed_rows(rows: DataFrame, id_column: str) -> DataFrame:
     return lookup(rows, repeats, id_column, "anti")
 
 
-def mark_unknown(rows: DataFrame, asked: DataFrame, known: DataFrame, mark: str) -> DataFrame:
-    """Add the column ``mark``: true where the row's id is neither null nor among the distinct ``known``, else null.
+def unknown_ids(asked: DataFrame, known: DataFrame, mark: str) -> tuple[Facts, Column]:
+    """Facts that add the column ``mark``, and the condition over it that is true if an id is unknown, else null.
 
-    ``asked`` is the integer id column of the rows, selected before any join so that reading it is cheap.
-    Columns before it, in both ``asked`` and ``known``, say which set of ids is meant.
+    ``asked`` is the integer id column of some rows, and an id is unknown if it is neither null nor among
+    the distinct ``known``.
     """
-    columns = asked.columns
-    known = known.toDF(*columns)
-    if rows.isStreaming or not reads_much(known):
-        unknown = F.when(F.isnotnull(columns[-1]) & F.isnull(mark), True)
-        return mark_matches(rows, known, columns, mark).withColumn(mark, unknown)
+    [id_column] = asked.columns
+    known, on = known.toDF(id_column), {id_column: F.col(id_column)}
+    if asked.isStreaming or not reads_much(known):
+        return Facts(known.withColumn(mark, F.lit(True)), on), F.when(F.isnotnull(id_column) & F.isnull(mark), True)
     wanted = _by_word(asked).agg(F.bit_or("_bit").alias("_wanted"))
-    words = wanted.join(_by_word(known).agg(F.bit_or("_bit").alias("_known")), [*columns[:-1], "_word"], "left")
+    words = wanted.join(_by_word(known).agg(F.bit_or("_bit").alias("_known")), "_word", "left")
     lacking = F.col("_wanted").bitwiseAND(F.bitwise_not(F.coalesce("_known", F.lit(0))))
-    return mark_matches(rows, materialize(_unpack(words, lacking, columns)), columns, mark)
+    unknown = materialize(_unpack(words, lacking, id_column).to(asked.schema.toNullable()))
+    return Facts(unknown.withColumn(mark, F.lit(True)), on, sparse=True), F.col(mark)
+
+
+def mark_unknown(rows: DataFrame, asked: DataFrame, known: DataFrame, mark: str) -> DataFrame:
+    """Add the column ``mark``: true where the row's id, the column ``asked``, is unknown, else null."""
+    facts, is_unknown = unknown_ids(asked, known, mark)
+    return enrich(rows, facts).withColumn(mark, is_unknown)

@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 from wardgate.functions.flags import any_of
 from wardgate.functions.text import fold
 from wardgate.model import Field, Key
+from wardgate.operators.enrich import Facts, enrich
 from wardgate.operators.ids import repeated, worth_packing
-from wardgate.operators.lookup import lookup, mark_matches, measured
-from wardgate.sources.scratch import reads_much
+from wardgate.operators.lookup import lookup, measured
+from wardgate.operators.screen import Screen
+from wardgate.sources.scratch import materialize, reads_much
 
 
-def comparable(field: Field) -> Column:
-    """A column's value in the form in which keys compare it."""
+def comparable(field: Field, column: str | None = None) -> Column:
+    """A field's value, from its own column or another, in the form in which keys compare it."""
+    value = F.col(column or field.name)
     if not field.is_text:
-        return F.col(field.name)
-    return F.rtrim(field.name) if field.case_sensitive else fold(field.name)
+        return value
+    return F.rtrim(value) if field.case_sensitive else fold(value)
 
 
 def key_parts(key: Key) -> dict[str, Column]:
@@ -52,12 +55,17 @@ def distinct_ids(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.select(id_column).where(F.isnotnull(id_column)).distinct()
 
 
+def key_facts(values: DataFrame, key: Key, mark: str, within: Sequence[str] = ()) -> Facts:
+    """Facts that set ``mark`` on the rows with one of a few distinct ``values`` of a key, in groups ``within``."""
+    on = {name: F.col(name) for name in within} | key_parts(key)
+    # The values are fewer than the rows of their files, but after joins Spark estimates them far larger.
+    values = values if reads_much(values) else F.broadcast(values)
+    return Facts(values.withColumn(mark, F.lit(True)), on, key.nulls_collide, sparse=True)
+
+
 def mark_repeats(rows: DataFrame, among: DataFrame, key: Key, mark: str, within: Sequence[str] = ()) -> DataFrame:
     """Mark the rows whose key occurs more than once in ``among``, or in their ``within`` group of it."""
-    on = {name: F.col(name) for name in within} | key_parts(key)
-    shared = repeated(key_values(among, key, *within), key.nulls_collide)
-    # The repeats are fewer than the rows of their files, but after joins Spark estimates them far larger.
-    return mark_matches(rows, shared if reads_much(shared) else F.broadcast(shared), on, mark, key.nulls_collide)
+    return enrich(rows, key_facts(repeated(key_values(among, key, *within), key.nulls_collide), key, mark, within))
 
 
 def suspects(rows: DataFrame, key: Key) -> DataFrame:
@@ -74,12 +82,14 @@ def suspects(rows: DataFrame, key: Key) -> DataFrame:
 def holders(stored: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
     """The stored rows that share their key with a row of the batch.
 
-    A small batch is broadcast to the scan, so the stored table is not shuffled for it.
+    A small batch is broadcast to the scan and a large one screens it, so the stored table is not shuffled.
     """
     wanted = measured(key_values(batch, key).distinct(), stored)
+    if reads_much(stored) and reads_much(wanted):
+        stored = Screen(wanted).suspects(stored, *key_parts(key).values())
     return lookup(stored, wanted, key_parts(key), "semi", key.nulls_collide)
 
 
 def taken_keys(stored: DataFrame, batch: DataFrame, key: Key) -> DataFrame:
     """The stored keys that the batch could collide with; for a small table simply all of them."""
-    return key_values(holders(stored, batch, key) if reads_much(stored) else stored, key)
+    return materialize(key_values(holders(stored, batch, key), key)) if reads_much(stored) else key_values(stored, key)

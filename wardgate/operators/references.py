@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardgate.model import ForeignKey, Model, Table
+from wardgate.operators.enrich import enrich
 from wardgate.operators.frames import ITEM, Frames, label_items, literal_table, stack
-from wardgate.operators.ids import mark_unknown
-from wardgate.operators.keys import distinct_ids, mark_repeats
+from wardgate.operators.ids import mark_unknown, repeated, unknown_ids
+from wardgate.operators.keys import distinct_ids, key_facts
+from wardgate.sources.scratch import reads_much
 
 
 def _child_keys(frames: Frames, model: Model, links: Sequence[ForeignKey]) -> DataFrame:
@@ -30,10 +32,14 @@ def _parent_keys(frames: Frames, model: Model, links: Sequence[ForeignKey]) -> D
 
 
 def unmatched_counts(frames: Frames, model: Model, links: Sequence[ForeignKey]) -> DataFrame:
-    """The ``row_count`` of each foreign key (``item``) and ``key`` that is null or belongs to no parent row."""
-    children = _child_keys(frames, model, links)
-    marked = mark_unknown(children, children.drop(ITEM), _parent_keys(frames, model, links), "unknown")
-    return _counted(marked.where(F.col("unknown") | F.isnull("key")))
+    """The ``row_count`` of each foreign key (``item``) and ``key`` that is null or belongs to no parent row.
+
+    Unless the parents' ids can be broadcast, references are counted before the join, so a hot key is one row.
+    """
+    children, parents = _child_keys(frames, model, links), _parent_keys(frames, model, links)
+    if reads_much(parents):
+        return _counted(children).join(parents, ["parent", "key"], "anti")
+    return _counted(children.join(F.broadcast(parents), ["parent", "key"], "anti"))
 
 
 def missing_parents(frames: Frames, model: Model, links: Sequence[ForeignKey]) -> DataFrame:
@@ -56,11 +62,13 @@ def orphan_rows(rows: DataFrame, link: ForeignKey, parent_ids: DataFrame) -> Dat
 
 def broken_links(frames: Frames, model: Model, bridge: Table) -> DataFrame:
     """The distinct pairs of a many-to-many link with a null or unknown end, and which end that is."""
-    pairs = marked = frames[bridge.name].select(bridge.columns).toDF("left_id", "right_id")
-    for end, link in zip(("left", "right"), bridge.foreign_keys, strict=True):
-        ids = distinct_ids(frames[link.parent], model[link.parent].id_column)
-        marked = mark_unknown(marked, pairs.select(f"{end}_id"), ids, f"{end}_unknown")
-    no_left, no_right = (F.col(f"{end}_unknown") | F.isnull(f"{end}_id") for end in ("left", "right"))
+    pairs = frames[bridge.name].select(bridge.columns).toDF("left_id", "right_id")
+    (left, left_unknown), (right, right_unknown) = (
+        unknown_ids(pairs.select(end), distinct_ids(frames[link.parent], model[link.parent].id_column), f"_{end}")
+        for end, link in zip(pairs.columns, bridge.foreign_keys, strict=True)
+    )
+    marked = enrich(pairs, left, right)
+    no_left, no_right = left_unknown | F.isnull("left_id"), right_unknown | F.isnull("right_id")
     missing_end = F.when(no_left & no_right, "both").when(no_left, "left").otherwise("right")
     return (
         marked.where(no_left | no_right)
@@ -76,10 +84,10 @@ def extension_conflicts(frames: Frames, model: Model, extension: Table, value: s
     """
     key, parent = extension.id_column, model[extension.fields[0].parent]
     rows = frames[extension.name]
-    marked = mark_unknown(rows, rows.select(key), distinct_ids(frames[parent.name], parent.id_column), "_unknown")
-    parent_exists = F.isnotnull(key) & F.isnull("_unknown")
+    parents, is_unknown = unknown_ids(rows.select(key), distinct_ids(frames[parent.name], parent.id_column), "_parent")
+    parent_exists = F.isnotnull(key) & is_unknown.isNull()
     return (
-        mark_repeats(marked, rows, extension.primary_key, "_repeats")
+        enrich(rows, parents, key_facts(repeated(rows.select(key)), extension.primary_key, "_repeats"))
         .where(F.col("_repeats") | ~parent_exists)
         .groupBy(key)
         .agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardgate.model import Model, Table
 from wardgate.operators.frames import Frames, union_all
+from wardgate.operators.enrich import Facts
 from wardgate.operators.ids import keyed_rows
 from wardgate.operators.keys import comparable, distinct_ids
 from wardgate.operators.lookup import lookup, measured
@@ -19,6 +20,11 @@ def add_parent(rows: DataFrame, column: str, parents: DataFrame, parent_id: str,
     return lookup(rows, measured(parents.select(parent_id, *taken), rows), {parent_id: F.col(column)})
 
 
+def parent_facts(rows: DataFrame, column: str, parents: DataFrame, parent_id: str, taken: Sequence[str]) -> Facts:
+    """What :func:`add_parent` would add, for rows that are cheap to read again and may have hot keys or many copies."""
+    return Facts(measured(parents.select(parent_id, *taken), rows), {parent_id: F.col(column)})
+
+
 def resolve_bridge(frames: Frames, model: Model, bridge: Table, described_by: Mapping[str, str]) -> DataFrame:
     """The distinct pairs of a many-to-many link whose ends both are unambiguous, with a column of each.
 

@@ -40,3 +40,7 @@ class Screen:
     def cleared(self, rows: DataFrame, *key: Column | str) -> DataFrame:
         """All other rows."""
         return self._join(rows, key, "anti")
+
+    def mark(self, rows: DataFrame, mark: str, *key: Column | str) -> DataFrame:
+        """All rows, with the column ``mark`` true for the suspects and false for the others."""
+        return self._join(rows, key, "left").withColumn(mark, F.isnotnull("_word")).drop("_word", "_mask")

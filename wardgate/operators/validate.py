@@ -7,55 +7,70 @@ the same key along.
 ``parent_ids`` maps each parent table to a one-column frame of its distinct ids.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardgate.functions.flags import any_of, names_where
-from wardgate.model import ForeignKey, Key, Table
+from wardgate.functions.flags import any_of, is_true, names_where
+from wardgate.model import Key, Table
 from wardgate.operators.conform import type_faults
-from wardgate.operators.ids import mark_unknown
-from wardgate.operators.keys import key_parts, mark_repeats, taken_keys
-from wardgate.operators.lookup import mark_matches
+from wardgate.operators.enrich import Facts, enrich
+from wardgate.operators.ids import repeated, unknown_ids
+from wardgate.operators.keys import key_facts, key_parts, key_values, taken_keys
 from wardgate.operators.row_rules import row_faults
+from wardgate.operators.screen import Screen
+from wardgate.session import concurrently
+from wardgate.sources.scratch import materialize, reads_much, release
 
 STAGE = "stage"
 VIOLATIONS = "violations"
 
 Faults = dict[str, Column]
+# For each rule that needs other rows: what to look up, and when a row that has looked it up breaks the rule.
+Lookups = dict[str, tuple[Facts, Column]]
 
 
 def _mark(rule: str) -> str:
     return f"_breaks_{rule}"
 
 
-def _marked(rules: Iterable[Key | ForeignKey]) -> Faults:
-    return {each.rule: F.col(_mark(each.rule)) for each in rules}
+def _key_lookup(values: DataFrame, key: Key, mark: str) -> tuple[Facts, Column]:
+    return key_facts(values, key, mark), F.col(mark)
 
 
-def parent_faults(rows: DataFrame, table: Table, parent_ids: Mapping[str, DataFrame]) -> tuple[DataFrame, Faults]:
-    """Look up every foreign key. Gives the rows with helper columns, and the ``fk_`` rules over them."""
-    marked = rows
-    for link in table.foreign_keys:
-        marked = mark_unknown(marked, rows.select(link.column), parent_ids[link.parent], _mark(link.rule))
-    return marked, _marked(table.foreign_keys)
+def _parent_lookups(rows: DataFrame, table: Table, parent_ids: Mapping[str, DataFrame]) -> Lookups:
+    found = concurrently(
+        rows.sparkSession,
+        lambda link: unknown_ids(rows.select(link.column), parent_ids[link.parent], _mark(link.rule)),
+        table.foreign_keys,
+    )
+    return {link.rule: each for link, each in found.items()}
+
+
+def _repeats(rows: DataFrame, key: Key) -> DataFrame:
+    return repeated(key_values(rows, key), key.nulls_collide)
 
 
-def repeat_faults(rows: DataFrame, table: Table, among: DataFrame) -> tuple[DataFrame, Faults]:
-    """Like :func:`parent_faults`, for keys that occur more than once in ``among``."""
-    for key in table.keys:
-        rows = mark_repeats(rows, among, key, _mark(key.rule))
-    return rows, _marked(table.keys)
+def _looked_up(rows: DataFrame, *stages: Lookups) -> DataFrame:
+    return enrich(rows, *(facts for lookups in stages for facts, _ in lookups.values()))
 
 
-def stored_faults(rows: DataFrame, table: Table, stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, Faults]:
-    """Like :func:`parent_faults`, for keys that a stored row already holds. ``batch`` is the rows before any join."""
-    for key in table.keys:
-        taken = taken_keys(stored, batch, key)
-        rows = mark_matches(rows, taken, key_parts(key), _mark(key.rule), key.nulls_collide)
-    return rows, _marked(table.keys)
+def _faults(lookups: Lookups) -> Faults:
+    return {rule: condition for rule, (_, condition) in lookups.items()}
+
+
+def parent_faults(rows: DataFrame, table: Table, parent_ids: Mapping[str, DataFrame]) -> tuple[DataFrame, Faults]:
+    """Look up every foreign key. Gives the rows with helper columns, and the ``fk_`` rules over them."""
+    orphans = _parent_lookups(rows, table, parent_ids)
+    return _looked_up(rows, orphans), _faults(orphans)
+
+
+def stored_faults(rows: DataFrame, table: Table, stored: DataFrame) -> tuple[DataFrame, Faults]:
+    """Like :func:`parent_faults`, for keys that a stored row already holds."""
+    taken = {key.rule: _key_lookup(taken_keys(stored, rows, key), key, _mark(key.rule)) for key in table.keys}
+    return _looked_up(rows, taken), _faults(taken)
 
 
 def with_violations(rows: DataFrame, faults: Faults) -> DataFrame:
@@ -75,10 +90,10 @@ def validate_table(
     conformed: DataFrame, table: Table, parent_ids: Mapping[str, DataFrame], clock: datetime
 ) -> DataFrame:
     """Add ``violations``, naming every rule that the row breaks. The number of rows stays the same."""
-    rows, orphans = parent_faults(conformed, table, parent_ids)
-    rows, repeats = repeat_faults(rows, table, among=conformed)
+    repeats = {key.rule: _key_lookup(_repeats(conformed, key), key, _mark(key.rule)) for key in table.keys}
+    lookups = _parent_lookups(conformed, table, parent_ids) | repeats
     own = type_faults(conformed, table) | row_faults(conformed, table, clock)
-    return with_violations(rows, own | orphans | repeats)
+    return with_violations(_looked_up(conformed, lookups), own | _faults(lookups))
 
 
 def is_standing() -> Column:
@@ -86,11 +101,7 @@ def is_standing() -> Column:
     return F.isnull(STAGE)
 
 
-def refuse(stage: str, rows: DataFrame, faults: Faults) -> DataFrame:
-    """Set ``stage`` and ``violations`` on the rows still standing that have one of the faults.
-
-    Both columns stay null for a row that passes.
-    """
+def _refuse(stage: str, rows: DataFrame, faults: Faults) -> DataFrame:
     judged_before = STAGE in rows.columns
 
     def set_once(frame: DataFrame, column: str, value: Column) -> DataFrame:
@@ -98,7 +109,15 @@ def refuse(stage: str, rows: DataFrame, faults: Faults) -> DataFrame:
 
     # In two steps, so that a row that passes has its rules evaluated only once.
     rows = set_once(rows, STAGE, F.when(any_of(faults.values()), stage))
-    return set_once(rows, VIOLATIONS, F.when(F.col(STAGE) == stage, names_where(faults))).drop(*map(_mark, faults))
+    return set_once(rows, VIOLATIONS, F.when(F.col(STAGE) == stage, names_where(faults)))
+
+
+def refuse(stage: str, rows: DataFrame, faults: Faults) -> DataFrame:
+    """Set ``stage`` and ``violations`` on the rows still standing that have one of the faults.
+
+    Both columns stay null for a row that passes. The rules' helper columns are dropped.
+    """
+    return _refuse(stage, rows, faults).drop(*map(_mark, faults))
 
 
 def refuse_bad_values(conformed: DataFrame, table: Table, clock: datetime) -> DataFrame:
@@ -108,6 +127,36 @@ def refuse_bad_values(conformed: DataFrame, table: Table, clock: datetime) -> Da
     return refuse("row", rows, row_faults(conformed, table, clock))
 
 
+def _repeats_among_survivors(rows: DataFrame, table: Table, *stages: Lookups) -> dict[Key, DataFrame]:
+    """For each key, the values that several of the rows share that are standing and break no rule of the stages.
+
+    Of a large table only the rows whose key is repeated at all are put through the stages for this, with
+    nothing but their key columns and all copies as one row.
+    """
+    survives = ~is_true(any_of(condition for lookups in stages for condition in _faults(lookups).values()))
+    if not reads_much(rows):
+        survivors = _looked_up(rows.where(is_standing()), *stages).where(survives)
+        return {key: _repeats(survivors, key) for key in table.keys}
+    screened = rows.where(is_standing())
+    for key, values in concurrently(rows.sparkSession, lambda key: _repeats(rows, key), table.keys).items():
+        screened = Screen(values).mark(screened, _mark(key.rule), *key_parts(key).values())
+    in_keys = {field for key in table.keys for field in key.fields}
+    contenders = materialize(
+        screened.where(any_of(F.col(_mark(key.rule)) for key in table.keys))
+        .groupBy([field.name for field in table.fields if field.parent or field in in_keys])
+        .agg(F.count("*").alias("_rows"))
+    )
+    survivors = materialize(_looked_up(contenders, *stages).where(survives))
+
+    def shared(key: Key) -> DataFrame:
+        counts = key_values(survivors, key, "_rows").groupBy(*key_parts(key)).agg(F.sum("_rows").alias("_rows"))
+        return materialize(counts.where("_rows > 1").drop("_rows"))
+
+    repeats = concurrently(rows.sparkSession, shared, table.keys)
+    release(contenders, survivors)
+    return repeats
+
+
 def refuse_conflicts(
     rows: DataFrame, table: Table, parent_ids: Mapping[str, DataFrame], stored: DataFrame | None = None
 ) -> DataFrame:
@@ -115,10 +164,15 @@ def refuse_conflicts(
 
     A batch has no order, so at the last stage every colliding row is refused, exact copies too.
     """
-    judged = refuse("parent", *parent_faults(rows, table, parent_ids))
+    orphans, taken = _parent_lookups(rows, table, parent_ids), {}
     if stored is not None:
-        judged = refuse("stored", *stored_faults(judged, table, stored, batch=rows))
-    return refuse("key", *repeat_faults(judged, table, among=judged.where(is_standing())))
+        taken = {key.rule: _key_lookup(taken_keys(stored, rows, key), key, f"_taken_{key.rule}") for key in table.keys}
+    shared = _repeats_among_survivors(rows, table, orphans, taken)
+    repeats = {key.rule: _key_lookup(values, key, _mark(key.rule)) for key, values in shared.items()}
+    judged = _refuse("parent", _looked_up(rows, orphans, taken, repeats), _faults(orphans))
+    if taken:
+        judged = _refuse("stored", judged, _faults(taken))
+    return _refuse("key", judged, _faults(repeats)).select(rows.columns)
 
 
 def admit(

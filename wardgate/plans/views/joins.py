@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardgate.model.clinic import CLINIC
+from wardgate.operators.enrich import enrich
 from wardgate.operators.frames import union_all
-from wardgate.operators.relations import add_extension, add_parent, resolve_bridge
+from wardgate.operators.relations import add_extension, add_parent, parent_facts, resolve_bridge
 from wardgate.sources.extracts import Extracts
 
 # The column that tells a reader what a row of each table is.
@@ -32,9 +33,12 @@ def join_parent(spark: SparkSession, input_dir: str) -> DataFrame:
         {"last_name": "patient_last_name", "dob": "patient_dob"}
     )
     rows = extracts["appointments"].select("appointment_id", "appointment_date", "patient_id", "doctor_id")
-    rows = add_parent(rows, "doctor_id", doctors, "doctor_id", ["specialization"])
     of_patient = ["patient_last_name", "patient_dob", "nurse_id", *of_nurse]
-    return add_parent(rows, "patient_id", patients, "patient_id", of_patient)
+    return enrich(
+        rows,
+        parent_facts(rows, "doctor_id", doctors, "doctor_id", ["specialization"]),
+        parent_facts(rows, "patient_id", patients, "patient_id", of_patient),
+    )
 
 
 def join_bridge(spark: SparkSession, input_dir: str) -> DataFrame:
