@@ -205,15 +205,12 @@ def admit_updates(database: Database) -> list[tuple]:
 
 
 def commit_updates(database: Database) -> list[tuple]:
-    touched, result = defaultdict(set), []
+    result = []
     for (batch_id, name), requests in _update_batches(database):
-        table, outcome = CLINIC[name], "refused"
-        if not _update_findings(database, table, requests):
-            rows = [database.rows[name][each["row_key"]] | read_cells(table, each["cells"])[0] for each in requests]
-            wanted = {claim for row in rows for claim in claims(table, row)}
-            outcome = "deferred" if wanted & touched[name] else "committed"
-            touched[name] |= wanted
-        result.append((batch_id, name, outcome, len(requests)))
+        findings = _update_findings(database, CLINIC[name], requests)
+        for request in [] if findings else requests:
+            database.rows[name][request["row_key"]] |= read_cells(CLINIC[name], request["cells"])[0]
+        result.append((batch_id, name, "refused" if findings else "committed", len(requests)))
     return result
 
 

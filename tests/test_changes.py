@@ -1,11 +1,15 @@
 """What the jobs that apply requests write, and that running them again does no harm."""
 
+from random import Random
+from unittest.mock import Mock
+
 import pytest
 
+from tests.support import by_hand
 from tests.support.extracts import appointment, doctor, insert, patient, payment, request, visit, write_extracts
-from tests.support.results import assert_rows, rows_of
+from tests.support.results import assert_rows, configured, rows_of
 from wardgate.model.clinic import CLINIC, CLOCK, FEED_TABLES
-from wardgate.operators import sequential
+from wardgate.operators import commits, sequential
 from wardgate.operators.audit import rule_summary
 from wardgate.plans import changes, identity, loading
 from wardgate.plans.changes.updates import LAST_REPLAYED_NOTE
@@ -75,12 +79,101 @@ def test_batches_that_pass_alone_but_not_together_are_committed_in_turn(spark, t
         ],
     )
     first, second = (changes.commit_updates(spark, folder, output_dir).select("batch_id", "outcome") for _ in range(2))
-    assert_rows(first, [(1, "committed"), (2, "deferred"), (3, "deferred")])
-    assert_rows(second, [(2, "refused"), (3, "committed")])
+    assert_rows(first, [(1, "committed"), (2, "refused"), (3, "committed")])
+    assert_rows(second, [])
+    assert column(Store(spark, output_dir), "refused_commits/doctors", "violations") == [["uq_phone_number"]]
     doctors = Store(spark, output_dir)["doctors"].select("first_name", "phone_number")
     assert_rows(doctors, [("Ti", 7), ("Do", doctor(2)["phone_number"])])
 
 
+def assert_committed_as_by_hand(spark, folder, output_dir):
+    database = by_hand.Database(folder)
+    expected = by_hand.commit_updates(database)
+    assert {outcome for _, _, outcome, _ in expected} == {"committed", "refused"}
+    assert_rows(changes.commit_updates(spark, folder, output_dir), expected)
+    for name in ("staff", "appointments"):
+        assert_rows(Store(spark, output_dir)[name], [tuple(row.values()) for row in database.rows[name].values()])
+
+
+def test_a_thousand_batches_on_one_row_are_settled_in_one_pass(spark, tmp_path, output_dir, monkeypatch):
+    dice, flags = Random(1), ["confirmed", "completed", "canceled"]
+    log = [
+        request(number, "appointments", "update", 1, batch_id=number, **{dice.choice(flags): dice.random() < 0.5})
+        for number in range(1000)
+    ]
+    folder = write_extracts(tmp_path / "in", appointments=[appointment(1, **dict.fromkeys(flags, False))], change_requests=log)
+    one_pass = Mock(wraps=commits._one_pass)
+    monkeypatch.setattr(commits, "_one_pass", one_pass)
+    assert_committed_as_by_hand(spark, folder, output_dir)
+    assert one_pass.call_count <= len(FEED_TABLES)
+
+
+def test_batches_that_fight_over_roles_and_phones_are_settled_in_stretches(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(commits, "CHAIN_STRETCH", 250)
+    dice = Random(2)
+    roles = {"accountant": True, "admin": False, "receptionist": False}
+    staff = [{"staff_id": number, "staff_name": "Ut", "phone_number": f"p{number}", **roles} for number in range(30)]
+    phones = [None, *(f"{letter}{number}" for letter in "pP" for number in range(70))]
+    log = []
+    for batch in dice.sample(range(1000), 400):
+        for row in dice.sample(range(31), dice.choice([1, 1, 2, 3])):
+            cells = {role: dice.choice([True, False, False, None]) for role in dice.sample(list(roles), dice.randrange(3))}
+            cells |= dice.choice([{}, {"phone_number": dice.choice(phones)}, {"staff_name": f"Ut {batch}"}])
+            log.append(request(len(log), "staff", "update", row, batch_id=batch, **cells))
+    assert_committed_as_by_hand(spark, write_extracts(tmp_path / "in", staff=staff, change_requests=log), output_dir)
+
+
+def test_a_commit_rewrites_only_the_files_that_hold_a_changed_row(spark, tmp_path, output_dir):
+    log = [
+        request(1, "appointments", "update", 5, confirmed=True),
+        request(2, "appointments", "rekey", 25) | {"new_key": 1000},
+        request(3, "appointments", "delete", 45),
+        request(4, "appointments", "delete", None),
+    ]
+    folder = write_extracts(tmp_path / "in", appointments=map(appointment, range(60)), change_requests=log)
+    with configured(spark, {"spark.sql.files.maxRecordsPerFile": "10"}):
+        loading.load_model(spark, folder, output_dir)
+    for job in (changes.commit_updates, changes.commit_key_changes, changes.commit_deletes):
+        before = set(Store(spark, output_dir)["appointments"].inputFiles())
+        verdicts = job(spark, folder, output_dir)
+        after = set(Store(spark, output_dir)["appointments"].inputFiles())
+        assert len(before) >= 6 and len(before - after) == 1
+    assert_rows(verdicts.select("change_id", "verdict"), [(3, "allowed"), (4, "not_found")])
+    expected = [(number, number == 5 or None) for number in [*range(60), 1000] if number not in (25, 45)]
+    assert_rows(Store(spark, output_dir)["appointments"].select("appointment_id", "confirmed"), expected)
+    assert loading.audit_loaded_model(spark, folder, output_dir).where("rows_violating > 0").isEmpty()
+
+
+def test_a_patient_is_erased_from_the_stored_tables_and_their_quarantines(spark, tmp_path, output_dir):
+    folder = write_extracts(
+        tmp_path / "in",
+        doctors=[doctor(1)],
+        patients=[patient(1), patient(2, gender="M"), patient(3)],
+        medical_records=[visit(1, 1), visit(2, 2), visit(3, 3), visit(3, 1, visit_date=None), visit(4, 9)],
+        medic_doctors=[(1, 1), (2, 1), (3, 1), (4, 1)],
+        change_requests=[request(1, "patients", "delete", 1), request(2, "patients", "delete", 2)],
+    )
+    first, second = (changes.erase_stored_patients(spark, folder, output_dir).where("rows_removed > 0") for _ in range(2))
+    stored = [(name, 2, 1, 1) for name in ("patients", "medical_records", "medic_doctors", "quarantine/medic_doctors")]
+    assert_rows(first, [*stored, ("quarantine/patients", 1, 1, 0), ("quarantine/medical_records", 3, 2, 1)])
+    assert second.isEmpty()
+    assert rows_of(Store(spark, output_dir)["medic_doctors"]) == [(3, 1)]
+    assert loading.audit_loaded_model(spark, folder, output_dir).where("rows_violating > 0").isEmpty()
+
+
+def test_listed_links_are_deleted_by_their_folded_keys(spark, tmp_path, output_dir):
+    links = {"patient_phone": [(1, "ext A"), (1, "ext B"), (2, "ext A")], "patients_doctors": [(1, 1), (2, 1)]}
+    folder = write_extracts(tmp_path / "in", doctors=[doctor(1)], patients=[patient(1), patient(2)], **links)
+    loading.load_model(spark, folder, output_dir)
+    listed = write_extracts(
+        tmp_path / "list", patient_phone=[(1, "EXT a "), (1, "ext a"), (2, None), (3, "x")], patients_doctors=[(2, 1)]
+    )
+    first, second = (changes.delete_links(spark, listed, output_dir).where("rows_removed > 0") for _ in range(2))
+    assert_rows(first, [("patient_phone", 3, 1, 2), ("patients_doctors", 2, 1, 1)])
+    assert second.isEmpty()
+    assert_rows(Store(spark, output_dir)["patient_phone"], links["patient_phone"][1:])
+
+
 def test_merging_the_same_requests_again_leaves_the_patients_as_they_are(spark, odd_clinic, output_dir):
     merged = rows_of(changes.upsert_patients(spark, odd_clinic, output_dir).drop("outcome"))
     changes.upsert_patients(spark, odd_clinic, output_dir)

@@ -1,4 +1,7 @@
-"""Every job with an exact answer, against that answer: on sample data, on odd data and on none."""
+"""Every job with an exact answer, against that answer: on sample data, on odd data and on none.
+
+On the odd data each job also runs with the plans that are reserved for large tables.
+"""
 
 import inspect
 import shutil
@@ -15,23 +18,11 @@ from wardgate.jobs import JOBS
 
 EXACT_JOBS = [name for name, job in JOBS.items() if has_exact_answer(job)]
 
-# Between them, these take every path that is reserved for large tables.
-JOBS_AT_SCALE = [
-    "audit_summary",
-    "admit_inserts",
-    "primary_key_conflicts",
-    "broken_bridge_links",
-    "payer_key_conflicts",
-    "erase_patients",
-    "join_parent",
-    "patient_timeline",
-    "patient_payment_ledger",
-    "patient_address_history",
-    "duplicate_patient_candidates",
-]
+# These load the tables that they need themselves, where the others start from a finished load.
+LOADING_FIRST = ["admit_inserts"]
 
 CASES = [
-    *((name, "odd_clinic", "cluster") for name in JOBS_AT_SCALE),
+    *((name, "odd_clinic", "cluster") for name in EXACT_JOBS),
     *((name, clinic, "spark") for clinic in ("odd_clinic", "sample_clinic", "empty_clinic") for name in EXACT_JOBS),
 ]
 
@@ -60,7 +51,7 @@ def comparisons(request, tmp_path_factory) -> Iterator[dict[tuple[str, str, str]
 
     def start(name: str, folder: str, session: SparkSession) -> Future:
         # A job that writes gets a copy of one finished load, so that not each of them has to load first.
-        shares_load = name not in JOBS_AT_SCALE and "output_dir" in inspect.signature(JOBS[name]).parameters
+        shares_load = name not in LOADING_FIRST and "output_dir" in inspect.signature(JOBS[name]).parameters
         return pool.submit(compare, name, folder, session, loading(folder, session) if shares_load else None)
 
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]

@@ -95,6 +95,42 @@ def test_a_finished_batch_of_payments_is_not_appended_again(spark, tmp_path, out
     )
 
 
+def test_late_payments_of_a_finished_quarter_are_judged_once(spark, tmp_path, output_dir):
+    early = [payment(1), payment(2), payment(2), payment(3, amount=None)]
+    loading.load_payments_incrementally(spark, write_extracts(tmp_path / "early", payment_methods=early), output_dir)
+    whole = write_extracts(tmp_path / "whole", payment_methods=[*early, payment(1), payment(4), payment(None)])
+    part = write_extracts(tmp_path / "part", payment_methods=early[1:])
+    for folder in (whole, whole, part):
+        report = loading.load_payments_incrementally(spark, folder, output_dir)
+        assert_rows(report, [(date(2024, 10, 1), 7, 1, 1, 2, 3, 3, 20)])
+
+
+def test_a_further_delivery_is_appended_once(spark, tmp_path, output_dir):
+    first = {"patients": [patient(1)], "appointments": [appointment(1), appointment(2, appointment_time="noon")]}
+    loading.load_model(spark, write_extracts(tmp_path / "first", **first), output_dir)
+    second = write_extracts(
+        tmp_path / "second",
+        patients=[patient(1), patient(2), patient(3, gender="M")],
+        appointments=[*first["appointments"], appointment(1, patient_id=2), appointment(2, appointment_time="dusk")],
+        medical_records=[visit(1, 2), visit(2, 3), visit(3, 1), visit(3, 2)],
+    )
+    once, twice = (loading.append_delivery(spark, second, output_dir).where("rows_new > 0") for _ in range(2))
+    assert_rows(
+        once,
+        [("patients", 2, 1, 0, 1, 0, 0, 0), ("appointments", 2, 0, 1, 0, 0, 1, 0), ("medical_records", 4, 1, 0, 0, 1, 0, 2)],
+    )
+    assert twice.isEmpty()
+
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "visits.csv").write_text("medical_record_id,patient_id,visit_date\n1,2,2024-01-01\n7,1,2024-05-01\n")
+    loading.ingest_csv_visits(spark, str(tmp_path / "files"), output_dir)
+    loading.append_delivery(spark, str(tmp_path / "files"), output_dir)
+    store = Store(spark, output_dir)
+    assert_rows(store["medical_records"].select("medical_record_id"), [(1,), (7,)])
+    assert_rows(store[quarantine_of("appointments")].select("raw_appointment_time"), [("noon",), ("dusk",), (None,)])
+    assert rule_summary(store, CLINIC, CLOCK).where("rows_violating > 0").isEmpty()
+
+
 def test_a_long_chart_spans_several_documents_without_losing_an_entry(spark, odd_clinic, output_dir, monkeypatch):
     monkeypatch.setattr(exports, "ENTRIES_PER_DOCUMENT", 10)
     monkeypatch.setattr(exports, "DETAILS_PER_ENTRY", 1)

@@ -5,6 +5,7 @@ unknown, and the row passes.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -31,19 +32,33 @@ class Check(ABC):
         return self.condition([F.col(name) for name in self.columns], clock)
 
 
-class ExactlyOne(Check):
+class JointCheck(Check):
+    """A check over several columns, which changes to different columns can break together. All such derive from this."""
+
+    @abstractmethod
+    def holds(self) -> Callable[..., bool]:
+        """The condition as a self-contained function of the columns' Python values, none of them null."""
+
+
+class ExactlyOne(JointCheck):
     """Exactly one of the flags is set."""
 
     def condition(self, values: list[Column], clock: datetime) -> Column:
         return flag_sum(values) == 1
 
+    def holds(self) -> Callable[..., bool]:
+        return lambda *flags: sum(flags) == 1
 
-class AtMostOne(Check):
+
+class AtMostOne(JointCheck):
     """No more than one of the flags is set."""
 
     def condition(self, values: list[Column], clock: datetime) -> Column:
         return flag_sum(values) <= 1
 
+    def holds(self) -> Callable[..., bool]:
+        return lambda *flags: sum(flags) <= 1
+
 
 @dataclass(frozen=True)
 class Like(Check):
@@ -76,13 +91,16 @@ class BeforeNow(Check):
         return values[0] <= F.lit((clock - timedelta(microseconds=1)).date())
 
 
-class ColumnOrder(Check):
+class ColumnOrder(JointCheck):
     """The second column is strictly greater than the first."""
 
     def condition(self, values: list[Column], clock: datetime) -> Column:
         earlier, later = values
         return later > earlier
 
+    def holds(self) -> Callable[..., bool]:
+        return lambda earlier, later: later > earlier
+
 
 class Positive(Check):
     """The number is above zero."""

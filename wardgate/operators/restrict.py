@@ -12,6 +12,7 @@ from wardgate.functions.flags import no_names
 from wardgate.model import Model, Table
 from wardgate.operators.frames import ITEM, Frames, label_items, stack
 from wardgate.operators.ids import repeated
+from wardgate.operators.keys import holders
 from wardgate.operators.lookup import lookup, mark_matches
 from wardgate.sources.scratch import materialize
 
@@ -81,6 +82,11 @@ def _allowed(verdicts: DataFrame, table: Table) -> DataFrame:
     return verdicts.where((F.col("table_name") == table.name) & (F.col("verdict") == ALLOWED))
 
 
+def allowed_rows(rows: DataFrame, table: Table, verdicts: DataFrame) -> DataFrame:
+    """The rows of the table for which a request was allowed."""
+    return holders(rows, _allowed(verdicts, table).select(F.col("row_key").alias(table.id_column)), table.primary_key)
+
+
 def apply_deletes(rows: DataFrame, table: Table, verdicts: DataFrame) -> DataFrame:
     """The table without the rows whose deletion was allowed."""
     return lookup(rows, _allowed(verdicts, table).select("row_key"), {"row_key": F.col(table.id_column)}, "anti")

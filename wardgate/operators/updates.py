@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardgate.model import Key, Table
-from wardgate.operators.frames import union_all
 from wardgate.operators.keys import holders, key_parts, key_values, mark_repeats
 from wardgate.operators.lookup import lookup, mark_matches
 from wardgate.operators.requests import NAMED, beside_requests, names_column, stored_name
@@ -20,8 +19,8 @@ def _changed_rows(requests: DataFrame, stored: DataFrame, table: Table, batch: s
     """Each request as the row it would leave. An unknown or repeated key outranks any other refusal."""
     values = [field.name for field in table.value_fields]
     wanted = beside_requests(holders(stored, requests, table.primary_key), table, values)
-    rows = lookup(requests, wanted, table.id_column)
-    rows = mark_repeats(rows, requests, table.primary_key, "_twice", within=[batch])
+    rows = mark_repeats(requests, requests, table.primary_key, "_twice", within=[batch])
+    rows = lookup(rows, wanted, table.id_column)
     key_fault = F.when(F.isnull("is_stored"), "unknown_key").when(F.col("_twice"), "repeated_key")
     changed = {name: F.when(names_column(name), F.col(name)).otherwise(F.col(stored_name(name))) for name in values}
     changed[STAGE] = F.when(key_fault.isNotNull(), "target").otherwise(F.col(STAGE))
@@ -71,20 +70,6 @@ def judge_updates(
     return spoiled.withColumn(STAGE, F.coalesce(STAGE, F.when(F.col("_spoiled"), "batch"))).drop("_spoiled")
 
 
-def batches_behind_others(passed: DataFrame, table: Table, batch: str = "batch_id") -> DataFrame:
-    """The batches that share a row or a unique value with an earlier one.
-
-    Batches that each pass alone and share neither keep the table valid together.
-    """
-
-    def behind_on(key: Key) -> DataFrame:
-        values, parts = key_values(passed, key, batch), list(key_parts(key))
-        first = values.groupBy(parts).agg(F.min(batch).alias("_first"))
-        return lookup(values, first, parts, "inner", key.nulls_collide).where(F.col(batch) > F.col("_first"))
-
-    return union_all(behind_on(key).select(batch) for key in table.keys).distinct()
-
-
 def replace_rows(stored: DataFrame, changed: DataFrame, table: Table) -> DataFrame:
     """The stored table with the changed rows, one per id, in place of the old ones."""
     untouched = lookup(stored, changed.select(table.id_column), table.id_column, "anti")

@@ -4,7 +4,7 @@ from wardgate.plans.changes.history import patient_address_history
 from wardgate.plans.changes.inserts import admit_doctors_in_order, admit_inserts
 from wardgate.plans.changes.quarantine import quarantine_root_causes, release_exact_copies, requeue_quarantine
 from wardgate.plans.changes.removals import erase_patients, restrict_delete, restrict_key_update
-from wardgate.plans.changes.stored_keys import commit_deletes, commit_key_changes
+from wardgate.plans.changes.stored_keys import commit_deletes, commit_key_changes, delete_links, erase_stored_patients
 from wardgate.plans.changes.updates import admit_updates, commit_updates, replay_appointment_changes, upsert_patients
 from wardgate.plans.changes.values import (
     apply_defaults,
@@ -30,7 +30,9 @@ __all__ = [
     "conform_integer",
     "conform_time",
     "conform_values",
+    "delete_links",
     "erase_patients",
+    "erase_stored_patients",
     "patient_address_history",
     "quarantine_root_causes",
     "release_exact_copies",

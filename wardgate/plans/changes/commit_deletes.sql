@@ -4,5 +4,5 @@ SELECT change_id, r.table_name, r.row_key,
 FROM feed_requests r
 LEFT JOIN loaded_rows own ON own.table_name = r.table_name AND own.id = r.row_key::VARCHAR
 LEFT JOIN loaded_references c ON c.parent_table = r.table_name AND c.value = r.row_key::VARCHAR
-WHERE op = 'delete' AND r.row_key IS NOT NULL
+WHERE op = 'delete'
 GROUP BY change_id, r.table_name, r.row_key, own.row_id

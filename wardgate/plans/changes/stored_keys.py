@@ -1,7 +1,8 @@
 """Deleting rows of the loaded model and changing their keys.
 
 A run judges the requests that no earlier run has judged, all against the tables as it finds them,
-and publishes the changed tables together with the verdicts.
+and publishes the changed tables together with the verdicts. Only files that hold a changed row are
+written again.
 """
 
 from collections.abc import Callable
@@ -10,35 +11,48 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardgate.functions.flags import no_names
 from wardgate.model import Table
 from wardgate.model.clinic import CLINIC, CLOCK, FEED_TABLES
+from wardgate.operators.cascade import DEPENDENT, dependent_ids, mark_dependent
+from wardgate.operators.frames import row_counts
+from wardgate.operators.keys import distinct_ids, key_parts, key_values
 from wardgate.operators.lookup import lookup
-from wardgate.operators.restrict import ALLOWED, apply_deletes, apply_rekeys, judge_deletes, judge_rekeys
+from wardgate.operators.restrict import ALLOWED, allowed_rows, apply_deletes, apply_rekeys, judge_deletes, judge_rekeys
 from wardgate.plans.changes.journal import Journal
-from wardgate.plans.loading.model_load import loaded_store
+from wardgate.plans.loading.model_load import loaded_store, quarantine_of
+from wardgate.session import concurrently
 from wardgate.sources.extracts import Extracts
+from wardgate.sources.scratch import materialize
+from wardgate.sources.store import Files, Store
 
 _TABLES_CONCERNED = [*FEED_TABLES, *(link.table for link in CLINIC.links_to(*FEED_TABLES))]
 
 
 def _commit(journal: Journal, verdicts: DataFrame, apply: Callable[[DataFrame, Table, DataFrame], DataFrame]) -> None:
-    """Rewrite the tables for which a request was allowed, and leave the others as they are."""
     store = journal.store
-    allowed, refused = store.write_judged(journal.name, verdicts, F.col("verdict") == ALLOWED)
-    affected = [row.table_name for row in store.read(allowed).select("table_name").distinct().collect()]
-    changed = {name: apply(store[name], CLINIC[name], store.read(allowed)) for name in affected}
-    store.publish(replace=store.write_all(changed), append=journal.entries(allowed, refused))
+    accepted, refused = store.write_judged(journal.name, verdicts, F.col("verdict") == ALLOWED)
+    allowed = store.read(accepted)
+
+    def rewrite(name: str) -> Files:
+        table = CLINIC[name]
+        return store.rewrite(name, lambda rows: allowed_rows(rows, table, allowed), lambda rows: apply(rows, table, allowed))
+
+    affected = [row.table_name for row in allowed.select("table_name").distinct().collect()]
+    store.publish(replace=concurrently(store.spark, rewrite, affected), append=journal.entries(accepted, refused))
 
 
 def commit_deletes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, clock: datetime = CLOCK
 ) -> DataFrame:
-    """Delete stored rows that nothing refers to, and give the verdict on every delete request that has a key."""
+    """Delete stored rows that nothing refers to, and give the verdict on every delete request."""
     extracts = Extracts(spark, input_dir)
     journal = Journal(loaded_store(extracts, output_dir, clock, _TABLES_CONCERNED), "stored_deletes")
     requests = journal.unseen(extracts.requests(FEED_TABLES, ["delete"]).select("change_id", "table_name", "row_key"))
     verdicts = judge_deletes(requests, journal.store, CLINIC, FEED_TABLES).drop("rows_deleted")
-    _commit(journal, lookup(requests, verdicts, ["table_name", "row_key"], "inner"), apply_deletes)
+    without_key = {"verdict": F.lit("not_found"), "referencing_rows": F.lit(0), "blocking_tables": no_names()}
+    judged = lookup(requests, verdicts, ["table_name", "row_key"])
+    _commit(journal, judged.withColumns({name: F.coalesce(name, value) for name, value in without_key.items()}), apply_deletes)
     return journal.read()
 
 
@@ -51,3 +65,57 @@ def commit_key_changes(
     requests = extracts.requests(FEED_TABLES, ["rekey"]).select("change_id", "table_name", "row_key", "new_key")
     _commit(journal, judge_rekeys(journal.unseen(requests), journal.store, CLINIC, FEED_TABLES), apply_rekeys)
     return journal.read()
+
+
+def _remove(store: Store, marks: dict[str, Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Remove from each table the rows that its function marks ``is_dependent``, all in one step, and count them."""
+
+    def rewrite(name: str) -> Files:
+        return store.rewrite(
+            name, lambda rows: marks[name](rows).where(DEPENDENT), lambda rows: marks[name](rows).where(~F.col(DEPENDENT))
+        )
+
+    before = row_counts({name: store[name] for name in marks}, "rows_before")
+    store.publish(replace=concurrently(store.spark, rewrite, marks))
+    counts = before.join(row_counts({name: store[name] for name in marks}, "rows_after"), "table_name")
+    return counts.selectExpr("table_name", "rows_before", "rows_before - rows_after AS rows_removed", "rows_after")
+
+
+def erase_stored_patients(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, clock: datetime = CLOCK
+) -> DataFrame:
+    """Erase the patients whose deletion is requested from the loaded tables and their quarantines, with all dependents.
+
+    Payments stay and lose only their payer, and a second run removes nothing. A quarantined row does not
+    take stored rows along, since its id may be that of another patient's valid row. Journals of requests
+    and the superseded files are not touched.
+    """
+    extracts, names = Extracts(spark, input_dir), CLINIC.with_descendants("patients")
+    store = loaded_store(extracts, output_dir, clock, names)
+    requested = materialize(distinct_ids(extracts.requests(["patients"], ["delete"]), "row_key"))
+    everything = {name: store[name].union(store[quarantine_of(name)].select(CLINIC[name].columns)) for name in names}
+    stored_ids, all_ids = (dependent_ids(frames, CLINIC, "patients", requested) for frames in (store, everything))
+
+    def marker(name: str, ids: dict[str, DataFrame]) -> Callable[[DataFrame], DataFrame]:
+        return lambda rows: mark_dependent(rows, CLINIC[name], "patients", ids)
+
+    quarantines = {quarantine_of(name): marker(name, all_ids) for name in names}
+    return _remove(store, {name: marker(name, stored_ids) for name in names} | quarantines)
+
+
+def delete_links(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Delete the rows that ``pair_rows`` in ``input_dir`` lists from the loaded tables whose key has two columns.
+
+    Those are the links, phones, sites and comments. Nothing refers to them, so nothing blocks a deletion.
+    Text compares as in the key, rows that are not stored are passed over, and a second run removes nothing.
+    """
+    listed, store = Extracts(spark, input_dir), Store(spark, output_dir)
+
+    def marker(table: Table) -> Callable[[DataFrame], DataFrame]:
+        keys = key_values(listed[table.name], table.primary_key).distinct().withColumn(DEPENDENT, F.lit(True))
+        return lambda rows: lookup(rows, keys, key_parts(table.primary_key)).fillna(False, DEPENDENT)
+
+    marks = {table.name: marker(table) for table in CLINIC if table.key_size > 1 and table.name in store}
+    if not marks:
+        raise ValueError(f"{output_dir} holds no loaded table of links")
+    return _remove(store, marks)

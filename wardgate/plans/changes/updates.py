@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from wardgate.model import Table
 from wardgate.model.clinic import CLINIC, CLOCK, FEED_TABLES
+from wardgate.operators.commits import settle_batches
 from wardgate.operators.frames import union_all
-from wardgate.operators.lookup import lookup, mark_matches
+from wardgate.operators.keys import holders
+from wardgate.operators.lookup import lookup
 from wardgate.operators.replay import apply_log, judge_log
 from wardgate.operators.requests import typed_requests
-from wardgate.operators.updates import apply_upserts, batches_behind_others, judge_updates, judge_upserts, replace_rows
+from wardgate.operators.updates import apply_upserts, judge_updates, judge_upserts, replace_rows
 from wardgate.operators.validate import STAGE, VIOLATIONS, is_standing, refuse
 from wardgate.plans.changes.journal import Journal
 from wardgate.plans.loading.model_load import loaded_store, stored_parent_ids
@@ -67,35 +69,35 @@ def admit_updates(
 def commit_updates(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, clock: datetime = CLOCK
 ) -> DataFrame:
-    """Write whole batches of updates into the stored tables, and report each batch as committed, refused or deferred.
+    """Write whole batches of updates into the stored tables in order, and report each as committed or refused.
 
-    Batches are judged as in :func:`admit_updates`. One that passes, but shares a row or a unique
-    value with an earlier one that passes, is deferred: the next run judges it against the changed table.
+    A batch is judged as in :func:`admit_updates`, but against the table as all batches with smaller ids
+    left it. One run settles every request that no earlier run has, and rewrites only the files that hold
+    a changed row. The requests go to ``accepted_commits/<table>`` and ``refused_commits/<table>``, the
+    latter with the rules that their batch broke.
     """
     extracts = Extracts(spark, input_dir)
     store = loaded_store(extracts, output_dir, clock, FEED_TABLES)
     journals = {name: Journal(store, f"commits/{name}") for name in FEED_TABLES}
-
-    def judge(name: str) -> dict[str, Files]:
-        table, requests = CLINIC[name], journals[name].unseen(extracts.requests([name], ["update"]))
-        judged = _judged_updates(requests, store, table, clock)
-        marked = mark_matches(judged, batches_behind_others(judged.where(is_standing()), table), "batch_id", "waits")
-        outcome = F.when(~is_standing(), "refused").when(F.col("waits"), "deferred").otherwise("committed")
-        rows = marked.withColumn("outcome", outcome).drop("waits")
-        return store.write_split(journals[name].name, rows, F.col("outcome"), ["committed", "refused", "deferred"])
-
-    written = concurrently(spark, judge, FEED_TABLES)
-    changed: dict[str, DataFrame] = {}
-    entries: dict[str, Files] = {}
-    for name, parts in written.items():
-        entries |= journals[name].entries(parts["committed"], parts["refused"])
-        if parts["committed"].folders:
-            changed[name] = replace_rows(store[name], store.read(parts["committed"]), CLINIC[name])
-    store.publish(replace=store.write_all(changed), append=entries)
-
-    batch = ["batch_id", "table_name", "outcome"]
-    requests = union_all(store.read(reduce(add, parts.values())).select(batch) for parts in written.values())
-    return requests.groupBy(batch).agg(F.count("*").alias("requests"))
+    rewritten: dict[str, Files] = {}
+
+    def commit(name: str) -> dict[str, Files]:
+        table, journal = CLINIC[name], journals[name]
+        requests = extracts.requests([name], ["update"]).select("change_id", "batch_id", "table_name", "row_key", "cells")
+        requests = journal.unseen(requests)
+        parents = stored_parent_ids(store, name)
+        verdicts, changed = settle_batches(typed_requests(requests, table), store[name], table, parents, clock)
+        rewritten[name] = store.rewrite(
+            name, lambda rows: holders(rows, changed, table.primary_key), lambda rows: replace_rows(rows, changed, table)
+        )
+        passed = F.size(VIOLATIONS) == 0
+        judged = lookup(requests, verdicts, "batch_id").withColumn("outcome", F.when(passed, "committed").otherwise("refused"))
+        return journal.entries(*store.write_judged(journal.name, judged, passed))
+
+    entries = ChainMap(*concurrently(spark, commit, FEED_TABLES).values())
+    store.publish(replace=rewritten, append=entries)
+    judged = store.read(reduce(add, entries.values()))
+    return judged.groupBy("batch_id", "table_name", "outcome").agg(F.count("*").alias("requests"))
 
 
 def upsert_patients(

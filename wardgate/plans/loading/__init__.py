@@ -1,5 +1,6 @@
 """Getting data into typed tables in which every rule holds, and out again."""
 
+from wardgate.plans.loading.appending import append_delivery
 from wardgate.plans.loading.exports import export_patient_charts, extract_consistent_subset
 from wardgate.plans.loading.intake import (
     create_model_tables,
@@ -12,6 +13,7 @@ from wardgate.plans.loading.model_load import audit_loaded_model, load_model, re
 from wardgate.plans.loading.payments import load_payments_incrementally
 
 __all__ = [
+    "append_delivery",
     "audit_loaded_model",
     "create_model_tables",
     "export_patient_charts",

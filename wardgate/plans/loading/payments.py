@@ -10,25 +10,27 @@ from wardgate.operators.conform import conform
 from wardgate.operators.validate import admit, is_standing, refuse
 from wardgate.plans.loading.model_load import refused_at
 from wardgate.sources.extracts import Extracts
-from wardgate.sources.scratch import scratch_path
+from wardgate.sources.scratch import materialize, scratch_path
 from wardgate.sources.store import Files, Store
 
 PAYMENTS = "incremental/payment_methods"
 REFUSED_PAYMENTS = "incremental/refused_payments"
 
-_FINISHED = "incremental/finished/"
+_DELIVERED = "incremental/delivered/"
 
 
-def append_payment_batch(store: Store, batch_name: str, batch: DataFrame) -> None:
-    """Append a batch's valid payments to the stored ones and quarantine the rest.
+def append_payment_batch(store: Store, batch_name: str, batch: DataFrame, digest: str) -> None:
+    """Append a batch's valid payments to the stored ones and quarantine the rest, recording its ``digest`` with them.
 
-    The batch is recorded in the same step, so delivering a finished batch again changes nothing.
+    Of a batch that was delivered before, only the rows that are neither stored nor quarantined yet are judged.
     """
-    table, note = CLINIC["payment_methods"], _FINISHED + batch_name
-    if note not in store.notes:
-        judged = admit(conform(batch, table), table, {}, CLOCK, store[PAYMENTS] if PAYMENTS in store else None)
-        accepted, refused = store.write_judged(PAYMENTS, judged, is_standing())
-        store.publish(append={PAYMENTS: accepted.select(batch.columns), REFUSED_PAYMENTS: refused}, notes={note: True})
+    table, note = CLINIC["payment_methods"], _DELIVERED + batch_name
+    if note in store.notes:
+        seen = store[PAYMENTS].union(store[REFUSED_PAYMENTS].select(batch.columns))
+        batch = materialize(batch.exceptAll(seen.where(F.col("batch_start").eqNullSafe(F.lit(batch_name).try_cast("date")))))
+    judged = admit(conform(batch, table), table, {}, CLOCK, store[PAYMENTS])
+    accepted, refused = store.write_judged(PAYMENTS, judged, is_standing())
+    store.publish(append={PAYMENTS: accepted.select(batch.columns), REFUSED_PAYMENTS: refused}, notes={note: digest})
 
 
 def _batch_report(store: Store) -> DataFrame:
@@ -52,7 +54,7 @@ def load_payments_incrementally(spark: SparkSession, input_dir: str, output_dir:
     """Append payments to a stored table by quarter of receipt, enforcing the key against all accepted before.
 
     The extract is first split into its batches in one pass, so that no batch has to scan all of it.
-    A quarter is taken as delivered whole: once it is finished, further rows for it are not read.
+    Delivering a quarter again changes nothing, and rows that arrive late for it are judged against all stored.
     """
     store = Store(spark, output_dir)
     quarter = F.trunc(F.col("received_at").cast("date"), "quarter")
@@ -60,10 +62,12 @@ def load_payments_incrementally(spark: SparkSession, input_dir: str, output_dir:
     if PAYMENTS not in store:
         empty_tables = {PAYMENTS: Files(payments.schema), REFUSED_PAYMENTS: Files(refuse("row", payments, {}).schema)}
         store.publish(replace=empty_tables)
-    batch_name = F.col("batch_start").cast("string")
-    finished = [note.removeprefix(_FINISHED) for note in store.notes if note.startswith(_FINISHED)]
+    batch_name = F.coalesce(F.col("batch_start").cast("string"), F.lit("undated"))
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct(payments.columns))).cast("decimal(38,0)"))
+    digests = dict(payments.groupBy(batch_name).agg(F.concat_ws("/", F.count("*"), checksum)).collect())
+    changed = [name for name, digest in digests.items() if store.notes.get(_DELIVERED + name) != digest]
     inbox = Store(spark, scratch_path(spark))
-    batches = inbox.write_split("batches", payments.where(~batch_name.isin(finished)), batch_name)
+    batches = inbox.write_split("batches", payments.where(batch_name.isin(changed)), batch_name)
     for name in sorted(batches):
-        append_payment_batch(store, name, inbox.read(batches[name]))
+        append_payment_batch(store, name, inbox.read(batches[name]), digests[name])
     return _batch_report(store)

@@ -9,7 +9,7 @@ the previous state intact, and nothing is ever overwritten or deleted. One job w
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from threading import Lock
 from typing import Any
@@ -28,7 +28,7 @@ _SPLIT = "split"
 
 @dataclass(frozen=True)
 class Files:
-    """Written rows: Parquet folders below a store's root, and the columns to read from them."""
+    """Written rows: Parquet folders, or single files of them, below a store's root, and the columns to read from them."""
 
     schema: StructType
     folders: tuple[str, ...] = ()
@@ -37,6 +37,11 @@ class Files:
         """The same files, showing only these columns."""
         return Files(StructType([self.schema[name] for name in columns]), self.folders)
 
+    def with_columns_of(self, other: "Files") -> "Files":
+        """The files of both, with the columns of both. Where a file lacks a column, it reads as null."""
+        added = [field for field in other.schema if field.name not in self.schema.names]
+        return Files(StructType(self.schema.fields + added), self.folders + other.folders)
+
     def __add__(self, other: "Files") -> "Files":
         if self.schema.simpleString() != other.schema.simpleString():
             raise ValueError(f"cannot append {other.schema.simpleString()} to {self.schema.simpleString()}")
@@ -112,6 +117,29 @@ class Store:
         parts = self.write_split(table, rows, label, ["accepted", "refused"])
         return parts["accepted"], parts["refused"]
 
+    def rewrite(
+        self, table: str, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]
+    ) -> Files:
+        """The table after a change to some of its rows, without publishing it.
+
+        ``affected`` picks those rows. Only the files that hold one are put through ``change`` and written
+        again; all others stay part of the table as they are.
+        """
+        files = self._tables[table]
+        if not files.folders:
+            return files
+        located = affected(self.read(files).withColumn("_file", F.col("_metadata.file_name")))
+        stale_names = {name for (name,) in located.select("_file").distinct().collect()}
+        kept, stale = [], []
+        for entry in files.folders:
+            paths = [entry] if entry.endswith(".parquet") else [f"{entry}/{name}" for name in self.folder.names(entry)]
+            hit = {path for path in paths if path.rpartition("/")[2] in stale_names}
+            kept += [path for path in paths if path.endswith(".parquet") and path not in hit] if hit else [entry]
+            stale += sorted(hit)
+        if stale:
+            kept += self.write(table, change(self.read(Files(files.schema, tuple(stale)))).select(files.schema.names)).folders
+        return Files(files.schema, tuple(kept))
+
     def publish(
         self,
         replace: Mapping[str, Files] | None = None,
