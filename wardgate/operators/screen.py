@@ -15,7 +15,7 @@ def _word_and_mask(key: Iterable[Column | str]) -> tuple[Column, Column]:
     code = F.xxhash64(*key)
     places = [F.shiftright(code, 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_KEY)]
     mask = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places])
-    return F.shiftrightunsigned(code, 6 * BITS_PER_KEY) % WORDS, mask
+    return F.shiftright(code, 6 * BITS_PER_KEY).bitwiseAND(WORDS - 1), mask
 
 
 class Screen:
