@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents, odd_rows, sample_rows, words_of
 from tests.support.results import assert_rows, frame_of, rows_of
 from wardgate.llm import jobs
-from wardgate.llm.quality_model import FEATURES, fit_quality_model, score_quality
+from wardgate.llm.quality_model import WIDTH, fit_quality_model, score_quality
 
 
 def ids(spark, values):
@@ -17,10 +17,10 @@ def test_the_prior_and_the_classes_are_recovered_from_positives_alone(spark, pri
     rng = np.random.default_rng(1)
     good = rng.random(6000) < prior
     trusted = good & (rng.random(6000) < 0.3)
-    matrix = rng.normal(0.2, 0.05, (6000, len(FEATURES)))
+    matrix = rng.normal(0.2, 0.05, (6000, WIDTH))
     matrix[~good, :2] += 0.25
     matrix[:, -1] = 1
-    features = frame_of(spark, "doc_id bigint, features array<double>", enumerate(matrix.tolist()))
+    features = frame_of(spark, "doc_id bigint, features binary", enumerate(map(bytes, matrix.astype("<f2"))))
     model = fit_quality_model(features, ids(spark, np.flatnonzero(trusted).tolist()))
     logits = matrix @ model.weights
     assert model.prior == pytest.approx(prior, abs=0.03)
@@ -34,16 +34,24 @@ def test_the_prior_and_the_classes_are_recovered_from_positives_alone(spark, pri
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_held_out_accuracy(spark, data_dir, scale):
     folder = str(data_dir / scale)
-    held_out = jobs.quality_scores(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = jobs.quality_scores(spark, folder).where("held_out").join(labels, "doc_id")
     called_good = dict(rows_of(held_out.groupBy("quality").agg(F.avg("predicted"))))
     assert called_good[1] > 0.97 and called_good[0] < 0.05
 
 
+def test_a_preference_for_certain_words_is_learned(spark, sample_clinic):
+    docs = spark.read.parquet(f"{sample_clinic}/documents.parquet")
+    scored = score_quality(docs, docs.where("lang = 'en' AND doc_id % 3 = 0")).join(docs, "doc_id")
+    assert scored.where("(score >= 0.5) = (lang = 'en')").count() > 0.93 * docs.count()
+
+
 def test_odd_rows(spark, sample_clinic):
     rows = sample_rows(sample_clinic)[:200] + odd_rows()
     trusted = [doc_id for doc_id, good in sample_rows(sample_clinic, "labels", ["doc_id", "quality"]) if good]
     scored = rows_of(score_quality(documents(spark, rows), ids(spark, [*trusted, *trusted, None, 9001])))
-    assert_rows(((doc_id, score == 0) for doc_id, score in scored), [(doc_id, not words_of(text)) for doc_id, text in rows])
+    blank = [(doc_id, not words_of(text)) for doc_id, text in rows]
+    assert_rows(((doc_id, score == 0) for doc_id, score in scored), blank)
     assert all(0 <= score <= 1 for _, score in scored)
 
 

@@ -2,10 +2,11 @@
 
 A logistic model minimises the non-negative risk of Kiryo et al., "Positive-Unlabeled Learning with
 Non-Negative Risk Estimator" (2017). The share of good documents, which that risk needs, is estimated as in
-Garg et al., "Mixture Proportion Estimation and PU Learning" (2021). The features describe the shape of a
-text and not its vocabulary, so the model tells prose from spam, markup and repetition in any language.
+Garg et al., "Mixture Proportion Estimation and PU Learning" (2021). Some features describe the shape of a
+text, which tells prose from spam, markup and repetition from very few examples. The others are hashed word
+frequencies, each of which is used once the trusted documents differ in it beyond chance.
 
-Texts are read once. Each step of the fit sums a few hundred numbers over the features of all rows.
+Texts are read once. Each step of the fit sums a gradient and a Hessian over the features of all rows.
 """
 
 import math
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardgate.llm.batches import list_array, map_texts, sum_vector, utf8
+from wardgate.llm.batches import map_texts, sum_vector, utf8
 from wardgate.llm.corpus import settle, whole_text
 from wardgate.llm.hashing import owners, run_starts, shingle_sets, word_hashes
 from wardgate.operators.lookup import mark_matches
@@ -34,9 +35,13 @@ CHARACTER_KINDS = {
     "symbols": "#*$%&@^~+",
     "not_prose": "!|<>[]{}=_\\#*$%&@^~+",
 }
-FEATURES = (*CHARACTER_KINDS, "stuttered_words", "repeated_pairs", "repeated_phrases", "repeated_lines", "constant")
+SHAPE_FEATURES = (*CHARACTER_KINDS, "stuttered_words", "repeated_pairs", "repeated_phrases", "repeated_lines")
+WORD_BUCKETS = 128
+# The shape, the word frequencies and a constant, stored as half-precision floats.
+WIDTH = len(SHAPE_FEATURES) + WORD_BUCKETS + 1
 
-_WIDTH = len(FEATURES)
+# By how many standard errors the trusted documents must differ in a word frequency.
+_SIGNIFICANCE = 5
 _SCORE_BINS = 1000
 _MOST_STEPS = 25
 _TOLERANCE = 1e-4
@@ -58,20 +63,27 @@ def _features(texts: pa.Array) -> list[pa.Array]:
         shares.append(1 - distinct / np.maximum(words - width + 1, 1))
     lines = (content.split(b"\n") for content in contents)
     shares.append(np.array([sum(map(len, own)) - sum(map(len, set(own))) for own in lines]) / sizes)
+    cells = text * WORD_BUCKETS + (hashes % WORD_BUCKETS).astype(np.int64)
+    bucket_counts = np.bincount(cells, minlength=len(words) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
+    shares.append(bucket_counts / np.maximum(words, 1)[:, None])
 
-    matrix = np.sqrt(np.column_stack([*shares, np.ones(len(words))]))
-    with_words = pa.array(np.arange(len(words)), mask=words == 0)
-    return [list_array(matrix.ravel(), np.full(len(words), _WIDTH)).take(with_words)]
+    matrix = np.sqrt(np.column_stack([*shares, np.ones(len(words))])).astype("<f2")
+    return [pa.array([row.tobytes() for row in matrix], mask=words == 0)]
 
 
 def text_features(docs: DataFrame) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``features`` of the whole text, null if that is null or blank."""
-    return settle(map_texts(docs.select("doc_id", whole_text()), _features, "features array<double>"))
+    return settle(map_texts(docs.select("doc_id", whole_text()), _features, "features binary"))
+
+
+def _matrix(features: pa.Array) -> np.ndarray:
+    """The features that are not null, one row each."""
+    return np.frombuffer(b"".join(features.drop_null().to_pylist()), "<f2").reshape(-1, WIDTH).astype(np.float64)
 
 
 def _samples(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     """The features of the trusted rows, then those of the unlabelled sample, which is all rows."""
-    matrix = batch["features"].flatten().to_numpy().reshape(-1, _WIDTH)
+    matrix = _matrix(batch["features"])
     yield matrix[batch["trusted"].is_valid().to_numpy(zero_copy_only=False)]
     yield matrix
 
@@ -86,14 +98,15 @@ def _moments(rows: DataFrame) -> np.ndarray:
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
         total += np.concatenate([(sample.T @ sample).ravel() for sample in _samples(batch)])
 
-    return sum_vector(rows, 2 * _WIDTH**2, add).reshape(2, _WIDTH, _WIDTH)
+    return sum_vector(rows, 2 * WIDTH**2, add).reshape(2, WIDTH, WIDTH)
 
 
 def _estimate_prior(rows: DataFrame, weights: np.ndarray) -> float:
     """Above a high enough score nearly all is good, so the shares of both samples there give the share of good."""
 
     def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        total += np.concatenate([np.histogram(_sigmoid(own @ weights), _SCORE_BINS, (0, 1))[0] for own in _samples(batch)])
+        for counts, sample in zip(total.reshape(2, -1), _samples(batch), strict=True):
+            counts += np.histogram(_sigmoid(sample @ weights), _SCORE_BINS, (0, 1))[0]
 
     at_least = sum_vector(rows, 2 * _SCORE_BINS, add).reshape(2, -1)[:, ::-1].cumsum(axis=1)
     sizes = at_least[:, -1]
@@ -136,26 +149,32 @@ def _risk(rows: DataFrame, prior: float, moments: np.ndarray, penalty: np.ndarra
 
     # The loss of calling a row good is that of calling it bad minus its logit, so one kind of sum serves both.
     sizes = moments[:, -1, -1]
-    means = sum_vector(rows, 2 * (1 + _WIDTH + _WIDTH**2), add).reshape(2, -1) * ([prior, 1] / sizes)[:, None]
+    means = sum_vector(rows, 2 * (1 + WIDTH + WIDTH**2), add).reshape(2, -1) * ([prior, 1] / sizes)[:, None]
     good_part = prior * moments[0, -1] / sizes[0]
     return _Risk(
         means[:, 0] - good_part @ weights + weights @ penalty @ weights / 2,
-        means[:, 1 : 1 + _WIDTH] - good_part + penalty @ weights,
-        means[:, 1 + _WIDTH :].reshape(2, _WIDTH, _WIDTH) + penalty,
+        means[:, 1 : 1 + WIDTH] - good_part + penalty @ weights,
+        means[:, 1 + WIDTH :].reshape(2, WIDTH, WIDTH) + penalty,
     )
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """One weight for each of the ``FEATURES``, and the estimated share of good documents."""
+    """One weight for each feature, and the estimated share of good documents."""
 
     weights: tuple[float, ...]
     prior: float
 
     def score(self, features: Column) -> Column:
         """How likely a text is good, from 0 to 1. A text without words scores 0."""
-        logit = sum(features[place] * weight for place, weight in enumerate(self.weights))
-        return F.coalesce(0.5 + 0.5 * F.tanh(logit / 2), F.lit(0.0))
+
+        @F.arrow_udf("double")
+        def probability(batch: pa.Array) -> pa.Array:
+            scores = np.zeros(len(batch))
+            scores[batch.is_valid().to_numpy(zero_copy_only=False)] = _sigmoid(_matrix(batch) @ self.weights)
+            return pa.array(scores)
+
+        return probability(features)
 
 
 def _minimise(risk_at: Callable[[np.ndarray], _Risk], weights: np.ndarray) -> np.ndarray:
@@ -180,21 +199,24 @@ def fit_quality_model(features: DataFrame, trusted: DataFrame, ridge: float = 0.
     or absent change nothing, repeated rows count as often as they occur, and rows without features are left
     out. If no row is trusted, every text with words scores 0.5.
     """
-    marked = mark_matches(features.where(F.isnotnull("features")), trusted.select("doc_id").distinct(), "doc_id", "trusted")
+    marked = mark_matches(features.dropna(subset="features"), trusted.select("doc_id").distinct(), "doc_id", "trusted")
     rows = settle(marked.select("features", "trusted"))
     moments = _moments(rows)
     if not moments[0, -1, -1]:
-        return QualityModel((0.0,) * _WIDTH, 0.5)
+        return QualityModel((0.0,) * WIDTH, 0.5)
 
     trusted_mean, mean = moments[:, -1] / moments[:, -1, -1:]
-    # The floor on the variances keeps features that hardly vary, and the constant, from getting huge weights.
-    variances = np.diag(moments[1]) / moments[1, -1, -1] - mean**2 + 0.01
+    variances = np.maximum(np.diag(moments[1]) / moments[1, -1, -1] - mean**2, 0)
+    by_chance = (trusted_mean - mean) ** 2 * moments[0, -1, -1] <= _SIGNIFICANCE**2 * variances
+    by_chance[: len(SHAPE_FEATURES)] = by_chance[-1] = False
+    # The floor keeps features that hardly vary from getting huge weights, and a huge scale holds a weight at zero.
+    scales = np.where(by_chance, 1e9, variances + 0.01)
     # A first score, to estimate the prior with: how far a text lies in the direction of the trusted ones.
-    direction = (trusted_mean - mean) / variances
+    direction = (trusted_mean - mean) / scales
     direction[-1] = -direction @ trusted_mean
-    penalty = ridge * np.diag(variances)
+    penalty = ridge * np.diag(scales)
     prior = _estimate_prior(rows, direction)
-    weights = _minimise(partial(_risk, rows, prior, moments, penalty), np.zeros(_WIDTH))
+    weights = _minimise(partial(_risk, rows, prior, moments, penalty), np.zeros(WIDTH))
     # The fitted model separates the samples better than the first score did, and so gives a better prior.
     prior = _estimate_prior(rows, weights)
     weights = _minimise(partial(_risk, rows, prior, moments, penalty), weights)
