@@ -37,7 +37,8 @@ def words_of(text: str | None) -> list[str]:
 
 def prose(rng: random.Random, count: int, vocabulary: int = 50_000) -> list[str]:
     """Random words of letters alone."""
-    return ["w" + str(rng.randrange(vocabulary)).translate(str.maketrans("0123456789", "aeioulmnrs")) for _ in range(count)]
+    letters = str.maketrans("0123456789", "aeioulmnrs")
+    return ["w" + str(rng.randrange(vocabulary)).translate(letters) for _ in range(count)]
 
 
 def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:

@@ -30,7 +30,8 @@ def by_hand(rows, items, window=13):
                 if owners := windows.get(words[start : start + length]):
                     hit.update(range(start, start + length))
                     found |= owners
-        yield doc_id, len(words), sorted(hit), sorted(map(str, found - {None})), bool(hit) and 20 * len(hit) >= len(words)
+        contaminated = bool(hit) and 20 * len(hit) >= len(words)
+        yield doc_id, len(words), sorted(hit), sorted(map(str, found - {None})), contaminated
 
 
 @pytest.mark.parametrize("vocabulary", [2, 5000])
@@ -46,7 +47,8 @@ def test_every_window_is_found_and_nothing_else(cluster, vocabulary):
         for passage in rng.sample(passages, 2):
             start = rng.choice([0, 0, rng.randrange(len(passage))])
             words += passage[start : start + rng.choice([12, 13, 14, 50])] + prose(rng, rng.randrange(3), vocabulary)
-        rows.append((doc_id, "".join(rng.choice([word, word.upper()]) + rng.choice([" ", ",\n", "_"]) for word in words)))
+        spelled = (rng.choice([word, word.upper()]) + rng.choice([" ", ",\n", "_"]) for word in words)
+        rows.append((doc_id, "".join(spelled)))
     assert_rows(contamination(documents(cluster, rows), frame_of(cluster, ITEMS, items)), by_hand(rows, items))
 
 

@@ -27,8 +27,10 @@ def profile_by_hand(texts, size):
 
 def test_distances_match_a_computation_by_hand(spark, sample_clinic):
     size = 60
-    training = sample_rows(sample_clinic, columns=["lang", "text"])[:80] + [(None, "zzz " * 999), ("xx", "123"), ("de", None)]
-    profiles = {lang: profile_by_hand([text for own, text in training if own == lang], size) for lang in "de en es fr".split()}
+    training = sample_rows(sample_clinic, columns=["lang", "text"])[:80]
+    training += [(None, "zzz " * 999), ("xx", "123"), ("de", None)]
+    texts = {language: [text for own, text in training if own == language] for language in ("de", "en", "es", "fr")}
+    profiles = {language: profile_by_hand(own, size) for language, own in texts.items()}
 
     def nearest(text):
         own = profile_by_hand([text], size)
@@ -40,7 +42,8 @@ def test_distances_match_a_computation_by_hand(spark, sample_clinic):
         )
         return language, 1 - distance / (size * len(own))
 
-    rows = sample_rows(sample_clinic)[80:140] + odd_rows() + [(1, "12 + 3²!"), (2, "the " * 262_143 + "einheit " * 300_000)]
+    rows = sample_rows(sample_clinic)[80:140] + odd_rows()
+    rows += [(1, "12 + 3²!"), (2, "the " * 262_143 + "einheit " * 300_000)]
     identified = identify_language(documents(spark, rows), learn_profiles(frame_of(spark, LABELLED, training), size))
     assert_rows(identified, [(doc_id, *nearest(text)) for doc_id, text in rows])
 

@@ -53,7 +53,8 @@ def test_documents_go_only_when_they_lose_every_line(spark):
     rows = [(1, "a b\n\nc d\nB A"), (2, "c  d\n \na b"), (3, "a b\nnew"), (3, "a b\nnew"), (4, None), (5, " ")]
     rows.append((6, "z\n" * 70_000))
     expected = [(1, "a b\n\nc d"), (3, "new"), (3, "new"), (4, None), (5, " "), (6, "z\n")]
-    assert_rows(drop_duplicate_lines(documents(spark, rows)), [(*row, *["untouched"] * len(CLASHING)) for row in expected])
+    others = ("untouched",) * len(CLASHING)
+    assert_rows(drop_duplicate_lines(documents(spark, rows)), [row + others for row in expected])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "\n")]])

@@ -39,7 +39,9 @@ def test_the_recursions_match_a_sum_over_all_paths():
     starts, moves, emitted, likelihoods = np.zeros((1, 3)), np.zeros((3, 3)), np.zeros((4, 3)), []
     for sequence in SEQUENCES:
         paths = {
-            path: model.start[path[0]] * model.transitions[path[:-1], path[1:]].prod() * model.emissions[sequence, path].prod()
+            path: model.start[path[0]]
+            * model.transitions[path[:-1], path[1:]].prod()
+            * model.emissions[sequence, path].prod()
             for path in product(range(3), repeat=len(sequence))
         }
         likelihoods.append(sum(paths.values()))

@@ -55,7 +55,8 @@ def corpus_with_a_person():
 
 def test_identifiers_match_the_plain_patterns(cluster):
     rng = random.Random(1)
-    parts = ["4111", "1111 1111-1111", "0", "25", "256", "007", ".", ".1", ".2", " ", "-", "+1", "(", ")", "a", "@b.c", "_", "😀"]
+    parts = ["4111", "1111 1111-1111", "0", "25", "256", "007", ".", ".1", ".2"]
+    parts += [" ", "-", "+1", "(", ")", "a", "@b.c", "_", "😀"]
     rows = odd_rows() + [(doc_id, "".join(rng.choices(parts, k=80))) for doc_id in range(600)]
     rows += [(700, "1 " * 50_000), (701, "a@b" + ".c" * 50_000), (702, "9" * 30 + ".1.1.1"), (703, "a@b.c " * 5000)]
     rows += [rows[20], (rows[20][0], rows[21][1]), (None, rows[22][1])]

@@ -36,7 +36,8 @@ def scan(spark, rows):
 
 def test_known_forms_match_the_plain_patterns(spark):
     rng = random.Random(1)
-    parts = ["Token", "API_KEY", "apikey", "paſsword", "=", ":", " ", '"', "\n", "😀", "AKIA", "Q7" * 6, "c0ffee12" * 2, "x"]
+    parts = ["Token", "API_KEY", "apikey", "paſsword", "=", ":", " ", '"', "\n", "😀"]
+    parts += ["AKIA", "Q7" * 6, "c0ffee12" * 2, "x"]
     rows = odd_rows() + [(doc_id, "".join(rng.choices(parts, k=60))) for doc_id in range(300)]
     found = [
         (doc_id, [(span["kind"], span["start"], span["end"]) for span in spans if span["kind"] != NOVEL])

@@ -39,7 +39,8 @@ def _span_report(spans: Column, base_kinds: Collection[str]) -> list[Column]:
     """How many spans each base kind has, a digest of those, and all spans as ``kind:start:end``."""
 
     def listed(some: Column) -> Column:
-        return F.concat_ws(",", F.transform(some, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        spelled = F.transform(some, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.concat_ws(",", spelled)
 
     return [
         *(F.size(_of_kinds(spans, kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
@@ -99,7 +100,8 @@ def distinct_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The ledger of the quality rules, with the verdicts of the basic and the current policy."""
     ledger = quality_rules.rule_ledger(read_table(spark, input_dir, "documents"))
-    judged = quality_rules.apply_policy(ledger).withColumn("base_failed", ~quality_rules.BASIC_POLICY.keeps(F.col("failures")))
+    base_failed = ~quality_rules.BASIC_POLICY.keeps(F.col("failures"))
+    judged = quality_rules.apply_policy(ledger).withColumn("base_failed", base_failed)
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
 
@@ -113,9 +115,9 @@ def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """How likely each document is good, learned from three quarters of those labelled good and no other label."""
     held_out = _held_out(2, 4)
     trusted = read_table(spark, input_dir, "labels").where((F.col("quality") == 1) & ~held_out)
-    return quality_model.score_quality(read_table(spark, input_dir, "documents"), trusted).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM_SCORE).cast("int").alias("predicted")
-    )
+    scored = quality_model.score_quality(read_table(spark, input_dir, "documents"), trusted)
+    predicted = (F.col("score") >= GOOD_FROM_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def leaked_secrets(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ def _count_grams(text: str, is_letter: np.ndarray) -> tuple[np.ndarray, np.ndarr
         codes = np.where(letter, points, _SPACE).astype(np.int64)
         pairs = codes[1:-1] << _BITS | codes[2:]
         triples = codes[:-2] << 2 * _BITS | pairs
-        grams = np.sort(np.concatenate([codes[2:][letter[2:]], pairs[letter[1:-1] | letter[2:]], triples[letter[1:-1]]]))
+        within_words = [codes[2:][letter[2:]], pairs[letter[1:-1] | letter[2:]], triples[letter[1:-1]]]
+        grams = np.sort(np.concatenate(within_words))
         firsts = np.flatnonzero(run_starts(grams))
         parts.append((grams[firsts], np.diff(firsts, append=len(grams))))
     if len(parts) == 1:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wardgate.llm.batches import chunks, list_array, sum_vector, utf8
 from wardgate.llm.corpus import KEY_TYPE, WORD, document_key, indices, keyed_rows, let, lower_ascii, matches, settle
-from wardgate.llm.hashing import mix, owners, ranges, run_starts, sorted_set, starts_of, word_hashes
+from wardgate.llm.hashing import mix, owners, ranges, run_starts, sorted_set, word_hashes
 from wardgate.operators.frames import spread
 from wardgate.operators.lookup import lookup, lookup_sparse
 from wardgate.session import shuffle_partitions
@@ -32,7 +32,7 @@ from wardgate.sources.scratch import release
 _LINE = ("doc", "variant", "number")
 _EARLIER = tuple(f"earlier_{name}" for name in _LINE)
 _FIELDS = {"doc": "i8", "variant": "i8", "number": "i4", "size": "i4", "low_bits": "i8", "high_bits": "i8"}
-_POSTING = np.dtype([*_FIELDS.items(), ("list", "u8"), ("position", "i4"), ("probe", "?"), ("target", "?"), ("cut", "?")])
+_POSTING = np.dtype(list((_FIELDS | {"list": "u8", "position": "i4", "probe": "?", "target": "?", "cut": "?"}).items()))
 
 # One sort orders all tokens of many lines: 16 bits for the line, 8 for the token's frequency, 40 for its hash.
 _LINES_AT_ONCE = 2**16
@@ -128,7 +128,7 @@ def _list_lengths(lines: DataFrame, slots: int) -> np.ndarray:
 
 
 def _postings(lines: pa.RecordBatch, blocks_by_slot: np.ndarray) -> np.ndarray:
-    """A target is posted to one block of each of its lists, any other line to all. Lists without blocks are left out."""
+    """Post a target to one block of each of its lists, any other line to all. Lists without blocks are left out."""
     tokens, posted = _prefixes(lines)
     columns = {name: lines[name].to_numpy(zero_copy_only=False) for name in (*_FIELDS, "probe", "target")}
     line, blocks = owners(posted), blocks_by_slot[tokens % len(blocks_by_slot)].astype(np.int64)

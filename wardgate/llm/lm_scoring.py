@@ -144,7 +144,7 @@ def score_texts(
                 weight, symbol = np.full(len(word_classes), SMOOTHING), np.full(len(word_classes), classes, np.int32)
                 weight[known_words], symbol[known_words] = totals + SMOOTHING, word_classes[known_words]
                 within_class = np.log10(weight / np.append(class_weights, SMOOTHING)[symbol])
-                text = owners(lengths)
+                of_classes, text = model.log10_likelihoods(symbol[tokens], lengths), owners(lengths)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_ids"][row].values,
@@ -153,7 +153,7 @@ def score_texts(
                         "n_known": np.bincount(text, (symbol < classes)[tokens]).astype(np.int64),
                         "train_tokens": np.full(len(lengths), train_tokens),
                         "base_score": np.bincount(text, (np.log10(weight) - math.log10(total_weight))[tokens]),
-                        "score": np.bincount(text, within_class[tokens]) + model.log10_likelihoods(symbol[tokens], lengths),
+                        "score": of_classes + np.bincount(text, within_class[tokens]),
                     }
                 )
 

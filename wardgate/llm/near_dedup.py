@@ -134,10 +134,10 @@ class _Sets:
 def _circle_members(sets: DataFrame, resemblance: Resemblance) -> DataFrame:
     """``key``, ``n_shingles`` and ``circle``, once for each circle in which a document can meet a partner."""
     postings = sets.select("key", "n_shingles", F.explode("sketch").alias("value"))
-    lists = settle(
-        postings.groupBy("value").agg(F.count("*").alias("length"), F.min("key.doc").alias("circle")).where("length > 1")
-    )
-    shared = lookup_counted(Screen(lists.select("value")).suspects(postings, "value"), lists, "value", "length", "inner")
+    lists = postings.groupBy("value").agg(F.count("*").alias("length"), F.min("key.doc").alias("circle"))
+    lists = settle(lists.where("length > 1"))
+    suspects = Screen(lists.select("value")).suspects(postings, "value")
+    shared = lookup_counted(suspects, lists, "value", "length", "inner")
 
     # A small set and any partner fit into one union sketch together, which then estimates without error.
     size, percent = F.col("n_shingles"), resemblance.percent

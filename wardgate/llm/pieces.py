@@ -8,7 +8,7 @@ with byte pieces decoding gives back exactly what was encoded. Neither direction
 
 import math
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -176,7 +176,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids = vocabulary.encode(texts)
         return [ids, ids.value_lengths().cast(pa.int64()), pc.equal(vocabulary.decode(ids), texts)]
 
-    return map_texts(docs.select("doc_id", whole_text()), compute, "ids array<int>, n_tokens bigint, round_trip boolean")
+    texts = docs.select("doc_id", whole_text())
+    return map_texts(texts, compute, "ids array<int>, n_tokens bigint, round_trip boolean")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -64,10 +64,11 @@ CURRENT_POLICY = Policy(
 
 def _with_equal_neighbour(ordered: Column, value: Callable[[Column], Column]) -> Column:
     """The elements of a sorted array whose value occurs more than once."""
-    return F.filter(
-        ordered,
-        lambda item, at: (value(item) == value(F.get(ordered, at - 1))) | (value(item) == value(F.get(ordered, at + 1))),
-    )
+
+    def recurs(item: Column, place: Column) -> Column:
+        return (value(item) == value(F.get(ordered, place - 1))) | (value(item) == value(F.get(ordered, place + 1)))
+
+    return F.filter(ordered, recurs)
 
 
 def _repeat_words(words: Column) -> Column:

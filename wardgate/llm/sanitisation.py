@@ -139,16 +139,17 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, protection: Protection)
 
     information = F.log(texts.count() / F.col("n_entity"))
     mutual_information = information + F.log(F.col("n_together") / F.col("n_term"))
-    counted = lookup_counted(settle(lookup_counted(pairs, terms, TERM, "n_term", "inner")), entities, "entity", "n_entity")
+    with_terms = settle(lookup_counted(pairs, terms, TERM, "n_term", "inner"))
+    counted = lookup_counted(with_terms, entities, "entity", "n_entity")
     disclosures = settle(counted.withColumn("disclosure", F.try_divide(mutual_information, information)))
-    release(entities, pairs, terms)
+    release(entities, pairs, terms, with_terms)
     return disclosures
 
 
 def term_disclosures(
     docs: DataFrame, protection: Protection = Protection(), identifiers: Mapping[str, Identifier] = IDENTIFIERS
 ) -> DataFrame:
-    """How much each ``term`` discloses of each ``entity`` that it occurs with in enough texts, and the counts behind it.
+    """How much each ``term`` discloses of each ``entity`` that it occurs with in enough texts, with the counts.
 
     The disclosure is null for an entity that every document mentions, since nothing is left to reveal.
     """
@@ -159,14 +160,16 @@ def term_disclosures(
 def _unsafe_terms(texts: DataFrame, mentions: DataFrame, protection: Protection) -> DataFrame:
     """The spans of all terms that disclose too much of an entity of their own document, with their replacements."""
     unsafe = _disclosures(texts, mentions, protection).where(F.col("disclosure") >= protection.most_disclosure)
-    exposed = settle(lookup(mentions.select("key", "entity").distinct(), unsafe.select("entity").distinct(), "entity", "semi"))
+    holders = mentions.select("key", "entity").distinct()
+    exposed = settle(Screen(unsafe.select("entity")).suspects(holders, "entity"))
     texts = settle(lookup_sparse(texts, exposed.select("key"), "key", "semi").select("key", "text").distinct())
     present = texts.select("key", F.explode(_with_broader(_terms(F.col("text")), protection)).alias(TERM))
     revealing = lookup(lookup_sparse(present, unsafe, TERM, "inner"), exposed, ["key", "entity"], "semi")
     revealing = settle(revealing.select("key", TERM).distinct())
 
     term = F.lower("value")
-    found = lookup(_occurrences(texts, {TERM: Identifier(TERM_PATTERN)}), revealing, {"key": F.col("key"), TERM: term}, "semi")
+    every_term = _occurrences(texts, {TERM: Identifier(TERM_PATTERN)})
+    found = lookup(every_term, revealing, {"key": F.col("key"), TERM: term}, "semi")
     broader = protection.broaden(term)
     judged = lookup(found, revealing.withColumn("too_narrow", F.lit(True)), {"key": F.col("key"), TERM: broader})
     return judged.withColumn("replacement", F.coalesce(F.when(F.isnull("too_narrow"), broader), F.lit(REMOVED)))

@@ -18,9 +18,9 @@ from wardgate.llm.corpus import masked, matches, whole_text
 
 # Known forms of credentials: a pattern, and the least length of its last group, or else of the whole match.
 KNOWN_FORMS = {
-    "assign": (re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""), 8),
-    "access": (re.compile(r"AKIA[A-Z0-9]+"), 16),
-    "hex": (re.compile(r"[0-9a-f]{32,}"), 32),
+    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
+    "access": (r"AKIA[A-Z0-9]+", 16),
+    "hex": (r"[0-9a-f]{32,}", 32),
 }
 NOVEL = "novel"
 
@@ -56,10 +56,11 @@ def _novelty(compressor: zstandard.ZstdCompressor, text: str, start: int, end: i
 def _spans(text: str, compressor: zstandard.ZstdCompressor, least_novelty: float) -> Iterator[tuple]:
     known_ends = set()
     for kind, (pattern, least_length) in KNOWN_FORMS.items():
-        for found in pattern.finditer(text):
-            if len(found[pattern.groups]) >= least_length:
-                known_ends.add(found.end())
-                yield kind, *found.span(), _novelty(compressor, text, *found.span(pattern.groups))
+        for found in re.finditer(pattern, text):
+            start, end = found.span(found.re.groups)
+            if end - start >= least_length:
+                known_ends.add(end)
+                yield kind, *found.span(), _novelty(compressor, text, start, end)
     for found in CANDIDATE.finditer(text):
         lead = text[max(found.start() - REACH, 0) : found.start()].rpartition("\n")[2].lower()
         plain_word = found[0].isalpha() and found[0][1:].islower() and not lead.rstrip().endswith(tuple("=:\"'"))
