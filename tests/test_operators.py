@@ -48,7 +48,9 @@ def test_packed_ids_show_every_unknown_one(spark, packed, asked, known):
     assert_rows(marked, [(value, None if value is None or value in known else True) for value in asked])
 
 
-def test_running_values_carry_over_from_slice_to_slice(cluster, dice):
+@pytest.mark.parametrize("largest_plain_group", [0, 10, 1000])
+def test_running_values_carry_over_from_slice_to_slice(cluster, dice, monkeypatch, largest_plain_group):
+    monkeypatch.setattr("wardgate.operators.running.LARGEST_PLAIN_GROUP", largest_plain_group)
     rows = [(dice.choice([5, 5, dice.randint(0, 12)]), place, dice.choice([None, place])) for place in range(400)]
     expected, so_far, last = [], Counter(), {}
     for group, place, value in rows:

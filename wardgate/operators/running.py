@@ -1,41 +1,40 @@
 """Running totals and exact quantiles within groups of any size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardgate.operators.lookup import lookup
+from wardgate.operators.lookup import HEAVY_KEYS, lookup
 from wardgate.sources.scratch import materialize
 
+# A group of up to so many rows is no burden for one task.
+LARGEST_PLAIN_GROUP = 20_000
+
 _SLICE = "_slice"
 
+Names = Collection[str]
+
 
 def _carried(name: str) -> str:
     return f"_carried_{name}"
 
 
-def with_running(
-    rows: DataFrame,
-    group: str,
-    order: Sequence[str],
-    totals: Mapping[str, Column] | None = None,
-    previous: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Add running ``totals``, this row included, and values of the ``previous`` row of the group.
+def _in_one_window(rows: DataFrame, group: str, order: Sequence[str], totals: Names, previous: Names) -> DataFrame:
+    in_group = Window.partitionBy(group).orderBy(*order)
+    so_far = in_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {name: F.sum(name).over(so_far) for name in totals}
+    return rows.withColumns(sums | {name: F.lag(name).over(in_group) for name in previous})
 
-    The group must not be null, and ``order`` must tell its rows apart.
 
-    A window over the group would give all rows of a hot group to one task. Instead the rows are cut
-    into even slices along (group, order), and the window runs within a slice. Only the last group
-    of a slice can go on in the next, so what must be carried over is at most two rows per slice.
+def _in_slices(rows: DataFrame, group: str, order: Sequence[str], totals: Names, previous: Names) -> DataFrame:
+    """Cut the rows into even slices along (group, order), and run the window within each.
+
+    Only the last group of a slice can go on in the next, so at most two rows per slice are carried over.
     """
-    totals, previous = dict(totals or {}), dict(previous or {})
     # The cuts come from a sample, so the slices are fixed by writing them before they are read twice.
-    sliced = materialize(
-        rows.withColumns(totals | previous).repartitionByRange(group, *order).withColumn(_SLICE, F.spark_partition_id())
-    )
+    sliced = materialize(rows.repartitionByRange(group, *order).withColumn(_SLICE, F.spark_partition_id()))
     last_groups = sliced.groupBy(_SLICE).agg(F.max(group).alias(group)).select(group)
     by_slice = Window.partitionBy(group).orderBy(_SLICE)
     earlier_slices = by_slice.rowsBetween(Window.unboundedPreceding, -1)
@@ -60,7 +59,29 @@ def with_running(
         opens_slice = F.row_number().over(in_slice) == 1
         results[name] = F.when(opens_slice, F.col(_carried(name))).otherwise(F.lag(name).over(in_slice))
     joined = sliced.join(F.broadcast(carried), [group, _SLICE], "left")
-    return joined.select(*rows.columns, *(value.alias(name) for name, value in results.items()))
+    return joined.withColumns(results).select(rows.columns)
+
+
+def with_running(
+    rows: DataFrame,
+    group: str,
+    order: Sequence[str],
+    totals: Mapping[str, Column] | None = None,
+    previous: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add running ``totals``, this row included, and values of the ``previous`` row of the group.
+
+    The group must not be null, and ``order`` must tell its rows apart. An ordinary group goes through a
+    plain window. That would give all rows of a hot group to one task, so those are cut into slices.
+    """
+    totals, previous = dict(totals or {}), dict(previous or {})
+    rows = materialize(rows.withColumns(totals | previous))
+    sizes = rows.groupBy(group).count().where(F.col("count") > LARGEST_PLAIN_GROUP)
+    hot = [value for value, _ in sizes.orderBy(F.desc("count"), group).limit(HEAVY_KEYS).collect()]
+    ordinary = _in_one_window(rows.where(~F.col(group).isin(hot)), group, order, totals, previous)
+    if not hot:
+        return ordinary
+    return ordinary.unionByName(_in_slices(rows.where(F.col(group).isin(hot)), group, order, totals, previous))
 
 
 def exact_quantiles(rows: DataFrame, group: str, value: str, quantiles: Mapping[str, Fraction]) -> DataFrame:

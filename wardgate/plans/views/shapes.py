@@ -11,6 +11,7 @@ from wardgate.operators.lookup import mark_matches
 from wardgate.operators.relations import nest, unnest
 from wardgate.operators.row_rules import width_faults
 from wardgate.operators.running import with_running
+from wardgate.session import concurrently
 from wardgate.sources.extracts import Extracts
 
 # Each group of flags, with the table that has it.
@@ -64,14 +65,15 @@ def patient_timeline(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put each patient's keyed appointments, visits, prescriptions, payments and reviews into one numbered history."""
     extracts = Extracts(spark, input_dir)
 
-    def events(place: int, table: str, day: str) -> DataFrame:
+    def events(place: int) -> DataFrame:
+        table, day = list(EVENT_KINDS.values())[place]
         rows = extracts.payments_with_payer() if table == "payment_methods" else extracts.keyed(table)
         return rows.select(F.lit(place), CLINIC[table].id_column, "patient_id", day).toDF(
             "place", "event_id", "patient_id", "event_date"
         )
 
     numbered = with_running(
-        union_all(events(place, *source) for place, source in enumerate(EVENT_KINDS.values())).dropna(),
+        union_all(concurrently(spark, events, range(len(EVENT_KINDS))).values()).dropna(),
         "patient_id",
         ["event_date", "place", "event_id"],
         totals={"event_number": F.lit(1)},
