@@ -101,7 +101,8 @@ def test_a_thousand_batches_on_one_row_are_settled_in_one_pass(spark, tmp_path,
         request(number, "appointments", "update", 1, batch_id=number, **{dice.choice(flags): dice.random() < 0.5})
         for number in range(1000)
     ]
-    folder = write_extracts(tmp_path / "in", appointments=[appointment(1, **dict.fromkeys(flags, False))], change_requests=log)
+    booked = appointment(1, **dict.fromkeys(flags, False))
+    folder = write_extracts(tmp_path / "in", appointments=[booked], change_requests=log)
     one_pass = Mock(wraps=commits._one_pass)
     monkeypatch.setattr(commits, "_one_pass", one_pass)
     assert_committed_as_by_hand(spark, folder, output_dir)
@@ -117,7 +118,8 @@ def test_batches_that_fight_over_roles_and_phones_are_settled_in_stretches(spark
     log = []
     for batch in dice.sample(range(1000), 400):
         for row in dice.sample(range(31), dice.choice([1, 1, 2, 3])):
-            cells = {role: dice.choice([True, False, False, None]) for role in dice.sample(list(roles), dice.randrange(3))}
+            named = dice.sample(list(roles), dice.randrange(3))
+            cells = {role: dice.choice([True, False, False, None]) for role in named}
             cells |= dice.choice([{}, {"phone_number": dice.choice(phones)}, {"staff_name": f"Ut {batch}"}])
             log.append(request(len(log), "staff", "update", row, batch_id=batch, **cells))
     assert_committed_as_by_hand(spark, write_extracts(tmp_path / "in", staff=staff, change_requests=log), output_dir)
@@ -153,7 +155,8 @@ def test_a_patient_is_erased_from_the_stored_tables_and_their_quarantines(spark,
         medic_doctors=[(1, 1), (2, 1), (3, 1), (4, 1)],
         change_requests=[request(1, "patients", "delete", 1), request(2, "patients", "delete", 2)],
     )
-    first, second = (changes.erase_stored_patients(spark, folder, output_dir).where("rows_removed > 0") for _ in range(2))
+    reports = (changes.erase_stored_patients(spark, folder, output_dir) for _ in range(2))
+    first, second = (report.where("rows_removed > 0") for report in reports)
     stored = [(name, 2, 1, 1) for name in ("patients", "medical_records", "medic_doctors", "quarantine/medic_doctors")]
     assert_rows(first, [*stored, ("quarantine/patients", 1, 1, 0), ("quarantine/medical_records", 3, 2, 1)])
     assert second.isEmpty()

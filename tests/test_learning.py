@@ -130,7 +130,8 @@ def test_ratings_are_learned_from_rare_terms_among_thousands_of_commoner_ones(sp
         telling = number % 500
         submitted = LATER if number >= 1500 else date(2024, 1, 1)
         reviews.append({"review_id": number, "date_submitted": submitted, "rating": 1 + telling % 5})
-        comments.append((number, ", ".join([f"rare{telling}", *(f"idle{word}" for word in dice.sample(range(2200), 20))])))
+        idle = [f"idle{word}" for word in dice.sample(range(2200), 20)]
+        comments.append((number, ", ".join([f"rare{telling}", *idle])))
     folder = write_extracts(tmp_path, reviews=reviews, reviews_comment=comments)
     predicted = learning.predict_review_rating(spark, folder).toPandas()
     assert (predicted.predicted_rating - predicted.rating).abs().mean() < 0.8 * (predicted.rating - 3).abs().mean()

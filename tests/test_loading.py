@@ -117,12 +117,17 @@ def test_a_further_delivery_is_appended_once(spark, tmp_path, output_dir):
     once, twice = (loading.append_delivery(spark, second, output_dir).where("rows_new > 0") for _ in range(2))
     assert_rows(
         once,
-        [("patients", 2, 1, 0, 1, 0, 0, 0), ("appointments", 2, 0, 1, 0, 0, 1, 0), ("medical_records", 4, 1, 0, 0, 1, 0, 2)],
+        [
+            ("patients", 2, 1, 0, 1, 0, 0, 0),
+            ("appointments", 2, 0, 1, 0, 0, 1, 0),
+            ("medical_records", 4, 1, 0, 0, 1, 0, 2),
+        ],
     )
     assert twice.isEmpty()
 
     (tmp_path / "files").mkdir()
-    (tmp_path / "files" / "visits.csv").write_text("medical_record_id,patient_id,visit_date\n1,2,2024-01-01\n7,1,2024-05-01\n")
+    visits = "medical_record_id,patient_id,visit_date\n1,2,2024-01-01\n7,1,2024-05-01\n"
+    (tmp_path / "files" / "visits.csv").write_text(visits)
     loading.ingest_csv_visits(spark, str(tmp_path / "files"), output_dir)
     loading.append_delivery(spark, str(tmp_path / "files"), output_dir)
     store = Store(spark, output_dir)

@@ -23,13 +23,10 @@ def shuffles(spark, tmp_path_factory) -> dict[str, list[list[int]]]:
         return write_extracts(tmp_path_factory.mktemp("skewed"), **parents, **tables)
 
     copies = clinic(appointments=(ordinary_appointment(number if number % 3 else 1) for number in range(ROWS)))
-    hot_patient = clinic(
-        appointments=(ordinary_appointment(number) | ({} if number % 3 else {"patient_id": 1}) for number in range(ROWS)),
-    )
-    recurring_id = clinic(
-        appointments=(appointment(n if n % 3 else 1, booked_at=DECEMBER + timedelta(seconds=n)) for n in range(BOOKINGS)),
-        change_requests=[request(1, "appointments", "delete", 1)],
-    )
+    walk_in = {"patient_id": 1}
+    hot_patient = clinic(appointments=(ordinary_appointment(n) | ({} if n % 3 else walk_in) for n in range(ROWS)))
+    bookings = (appointment(n if n % 3 else 1, booked_at=DECEMBER + timedelta(seconds=n)) for n in range(BOOKINGS))
+    recurring_id = clinic(appointments=bookings, change_requests=[request(1, "appointments", "delete", 1)])
     inputs = dict.fromkeys(["load_model", "validate_appointments", "join_parent"], copies)
     inputs |= dict.fromkeys(["orphan_references", "approx_orphan_screen", "audit_summary"], hot_patient)
     return shuffled_rows(tmp_path_factory.mktemp("events"), inputs | {"stream_booking_amendments": recurring_id})

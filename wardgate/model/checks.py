@@ -33,7 +33,7 @@ class Check(ABC):
 
 
 class JointCheck(Check):
-    """A check over several columns, which changes to different columns can break together. All such derive from this."""
+    """The base of every check over several columns, which changes to different columns can break together."""
 
     @abstractmethod
     def holds(self) -> Callable[..., bool]:

@@ -82,7 +82,8 @@ def _contests(stakes: DataFrame, table: Table) -> DataFrame:
     shared = stakes.groupBy("rule", "subject").agg(F.min(BATCH).alias("first"), F.max(BATCH).alias("last"))
     contested = materialize(lookup(stakes, shared.where("first < last"), ["rule", "subject"], "inner"))
     chains = smallest_reachable(contested.select(BATCH, "first"), BATCH, "chain")
-    gives_up = any_of((F.col("rule") == key.rule) & ~F.col("subject").eqNullSafe(F.col("new")[key.rule]) for key in table.unique_keys)
+    rules = [key.rule for key in table.unique_keys]
+    gives_up = any_of((F.col("rule") == rule) & ~F.col("subject").eqNullSafe(F.col("new")[rule]) for rule in rules)
     requests = contested.groupBy("change_id", BATCH, "row_id", NAMED, "new", "old", "held").agg(
         F.collect_set(F.when(~gives_up, F.col("rule"))).alias("open_rules")
     )
@@ -142,7 +143,8 @@ def _one_pass(
     batches = requests.select(BATCH).distinct()
     if table.unique_keys or _joint_checks(table):
         contests = _contests(_stakes(requests, current, table), table)
-        faults = lookup(lookup(faults, requests.select("change_id", NAMED), "change_id"), contests.select("change_id", "open_rules"), "change_id")
+        faults = lookup(faults, requests.select("change_id", NAMED), "change_id")
+        faults = lookup(faults, contests.select("change_id", "open_rules"), "change_id")
         # A clash over a value is laid at the request that takes it, not at one whose row merely has it.
         bystander = any_of((F.col("rule") == key.rule) & ~names_column(key.fields[0].name) for key in table.unique_keys)
         is_open = F.array_contains(F.coalesce("open_rules", no_names()), F.col("rule"))

@@ -51,7 +51,8 @@ def _join_large(rows: DataFrame, large: Sequence[Facts]) -> DataFrame:
     heavy = concurrently(rows.sparkSession, lambda facts: _heavy_answers(rows, facts, screens.get(facts)), large)
     is_open = {facts: f"_open_{number}" for number, facts in enumerate(large)}
     for facts, flag in is_open.items():
-        rows = screens[facts].mark(rows, flag, *facts.on.values()) if facts.sparse else rows.withColumn(flag, F.lit(True))
+        key = facts.on.values()
+        rows = screens[facts].mark(rows, flag, *key) if facts.sparse else rows.withColumn(flag, F.lit(True))
         answers = F.broadcast(heavy[facts].withColumn("_answered", F.lit(True)))
         rows = lookup(rows, answers, facts.on, nulls_match=True)
         rows = rows.withColumn(flag, F.col(flag) & F.isnull("_answered")).drop("_answered")
@@ -63,6 +64,7 @@ def _join_large(rows: DataFrame, large: Sequence[Facts]) -> DataFrame:
     for facts, flag in is_open.items():
         late = {name: f"_late_{name}" for name in facts.values}
         on = {**facts.on, "_lane": F.when(F.col(flag), 0).otherwise(scattered)}
+        # As a plain literal the lane would be optimised out of the join's key.
         frame = facts.frame.withColumnsRenamed(late).withColumn("_lane", F.explode(F.array(F.lit(0).cast("long"))))
         pending = lookup(pending, frame, on, nulls_match=facts.nulls_match)
         pending = pending.withColumns({name: F.coalesce(name, late[name]) for name in late}).drop(*late.values())

@@ -66,7 +66,7 @@ def as_comparison(pattern: Pattern, fields: Sequence[str]) -> Comparison:
     return tuple(EQUAL if name in pattern else DIFFERENT for name in fields)
 
 
-def count_comparisons(agreements: Mapping[Pattern, int], listed: DataFrame, fields: Sequence[str]) -> Counter[Comparison]:
+def count_comparisons(agreements: Mapping[Pattern, int], listed: DataFrame, fields: Sequence[str]) -> Counter:
     """Refine :func:`count_agreements` by those of its pairs that are ``listed`` with a level for each of the fields."""
     counted_fields = max(agreements, key=len)
     counts = Counter({as_comparison(pattern, fields): pairs for pattern, pairs in agreements.items()})

@@ -7,6 +7,7 @@ written again.
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +30,14 @@ from wardgate.sources.store import Files, Store
 _TABLES_CONCERNED = [*FEED_TABLES, *(link.table for link in CLINIC.links_to(*FEED_TABLES))]
 
 
-def _commit(journal: Journal, verdicts: DataFrame, apply: Callable[[DataFrame, Table, DataFrame], DataFrame]) -> None:
+def _commit(journal: Journal, verdicts: DataFrame, apply: Callable[..., DataFrame]) -> None:
     store = journal.store
     accepted, refused = store.write_judged(journal.name, verdicts, F.col("verdict") == ALLOWED)
     allowed = store.read(accepted)
 
     def rewrite(name: str) -> Files:
-        table = CLINIC[name]
-        return store.rewrite(name, lambda rows: allowed_rows(rows, table, allowed), lambda rows: apply(rows, table, allowed))
+        requested = {"table": CLINIC[name], "verdicts": allowed}
+        return store.rewrite(name, partial(allowed_rows, **requested), partial(apply, **requested))
 
     affected = [row.table_name for row in allowed.select("table_name").distinct().collect()]
     store.publish(replace=concurrently(store.spark, rewrite, affected), append=journal.entries(accepted, refused))
@@ -52,7 +53,8 @@ def commit_deletes(
     verdicts = judge_deletes(requests, journal.store, CLINIC, FEED_TABLES).drop("rows_deleted")
     without_key = {"verdict": F.lit("not_found"), "referencing_rows": F.lit(0), "blocking_tables": no_names()}
     judged = lookup(requests, verdicts, ["table_name", "row_key"])
-    _commit(journal, judged.withColumns({name: F.coalesce(name, value) for name, value in without_key.items()}), apply_deletes)
+    judged = judged.withColumns({name: F.coalesce(name, value) for name, value in without_key.items()})
+    _commit(journal, judged, apply_deletes)
     return journal.read()
 
 
@@ -71,9 +73,8 @@ def _remove(store: Store, marks: dict[str, Callable[[DataFrame], DataFrame]]) ->
     """Remove from each table the rows that its function marks ``is_dependent``, all in one step, and count them."""
 
     def rewrite(name: str) -> Files:
-        return store.rewrite(
-            name, lambda rows: marks[name](rows).where(DEPENDENT), lambda rows: marks[name](rows).where(~F.col(DEPENDENT))
-        )
+        mark, goes = marks[name], F.col(DEPENDENT)
+        return store.rewrite(name, lambda rows: mark(rows).where(goes), lambda rows: mark(rows).where(~goes))
 
     before = row_counts({name: store[name] for name in marks}, "rows_before")
     store.publish(replace=concurrently(store.spark, rewrite, marks))

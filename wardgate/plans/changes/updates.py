@@ -2,7 +2,7 @@
 
 from collections import ChainMap
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +26,11 @@ from wardgate.sources.store import Files, Store
 
 LAST_REPLAYED_NOTE = "replay/appointments/last_change_id"
 
+_UPDATE_COLUMNS = ["change_id", "batch_id", "table_name", "row_key", "cells"]
+
 
 def _judged_updates(requests: DataFrame, store: Store, table: Table, clock: datetime) -> DataFrame:
-    typed = typed_requests(requests.select("change_id", "batch_id", "table_name", "row_key", "cells"), table)
+    typed = typed_requests(requests.select(_UPDATE_COLUMNS), table)
     return judge_updates(typed, store[table.name], table, stored_parent_ids(store, table.name), clock)
 
 
@@ -83,15 +85,14 @@ def commit_updates(
 
     def commit(name: str) -> dict[str, Files]:
         table, journal = CLINIC[name], journals[name]
-        requests = extracts.requests([name], ["update"]).select("change_id", "batch_id", "table_name", "row_key", "cells")
-        requests = journal.unseen(requests)
+        requests = journal.unseen(extracts.requests([name], ["update"]).select(_UPDATE_COLUMNS))
         parents = stored_parent_ids(store, name)
         verdicts, changed = settle_batches(typed_requests(requests, table), store[name], table, parents, clock)
-        rewritten[name] = store.rewrite(
-            name, lambda rows: holders(rows, changed, table.primary_key), lambda rows: replace_rows(rows, changed, table)
-        )
+        affected = partial(holders, batch=changed, key=table.primary_key)
+        rewritten[name] = store.rewrite(name, affected, partial(replace_rows, changed=changed, table=table))
         passed = F.size(VIOLATIONS) == 0
-        judged = lookup(requests, verdicts, "batch_id").withColumn("outcome", F.when(passed, "committed").otherwise("refused"))
+        outcome = F.when(passed, "committed").otherwise("refused")
+        judged = lookup(requests, verdicts, "batch_id").withColumn("outcome", outcome)
         return journal.entries(*store.write_judged(journal.name, judged, passed))
 
     entries = ChainMap(*concurrently(spark, commit, FEED_TABLES).values())

@@ -1,5 +1,6 @@
 """Giving each person one id, however often they were registered."""
 
+from collections import Counter
 from collections.abc import Mapping
 from datetime import date
 
@@ -72,9 +73,10 @@ def _listed_pairs(records: DataFrame, distinct: DataFrame, phones: DataFrame) ->
     return materialize(pairs.select("a", "b", *map(_level, _SINGLE_VALUED), "phone"))
 
 
-def _model_table(spark: SparkSession, counts: Mapping[Comparison, int], chances: Mapping[Comparison, float]) -> DataFrame:
+def _model_table(spark: SparkSession, counts: Counter, chances: Mapping[Comparison, float]) -> DataFrame:
     schema = ", ".join([*(f"{name} int" for name in FIELDS), "pairs double", "probability double"])
-    return literal_table(spark, schema, [(*levels, float(counts[levels]), chance) for levels, chance in chances.items()])
+    rows = [(*levels, float(counts[levels]), chance) for levels, chance in chances.items()]
+    return literal_table(spark, schema, rows)
 
 
 def link_patient_records(

@@ -27,7 +27,8 @@ def append_payment_batch(store: Store, batch_name: str, batch: DataFrame, digest
     table, note = CLINIC["payment_methods"], _DELIVERED + batch_name
     if note in store.notes:
         seen = store[PAYMENTS].union(store[REFUSED_PAYMENTS].select(batch.columns))
-        batch = materialize(batch.exceptAll(seen.where(F.col("batch_start").eqNullSafe(F.lit(batch_name).try_cast("date")))))
+        of_this_batch = F.col("batch_start").eqNullSafe(F.lit(batch_name).try_cast("date"))
+        batch = materialize(batch.exceptAll(seen.where(of_this_batch)))
     judged = admit(conform(batch, table), table, {}, CLOCK, store[PAYMENTS])
     accepted, refused = store.write_judged(PAYMENTS, judged, is_standing())
     store.publish(append={PAYMENTS: accepted.select(batch.columns), REFUSED_PAYMENTS: refused}, notes={note: digest})

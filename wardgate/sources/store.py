@@ -28,7 +28,7 @@ _SPLIT = "split"
 
 @dataclass(frozen=True)
 class Files:
-    """Written rows: Parquet folders, or single files of them, below a store's root, and the columns to read from them."""
+    """Written rows: Parquet folders or single files below a store's root, and the columns to read from them."""
 
     schema: StructType
     folders: tuple[str, ...] = ()
@@ -137,7 +137,8 @@ class Store:
             kept += [path for path in paths if path.endswith(".parquet") and path not in hit] if hit else [entry]
             stale += sorted(hit)
         if stale:
-            kept += self.write(table, change(self.read(Files(files.schema, tuple(stale)))).select(files.schema.names)).folders
+            changed = change(self.read(Files(files.schema, tuple(stale))))
+            kept += self.write(table, changed.select(files.schema.names)).folders
         return Files(files.schema, tuple(kept))
 
     def publish(
