@@ -3,12 +3,16 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from wardgate.jobs import JOBS
 from wardgate.session import build_session
 
+PURPOSE = "Validate, load, change and read clinic tables."
+
+Jobs = Mapping[str, Callable]
+
 _PARSERS: dict[object, Callable[[str], object]] = {
     int: int,
     float: float,
@@ -31,20 +35,20 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("--result-dir", help="a new folder for the result as Parquet; otherwise its start is printed")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS, program: str = "wardgate", purpose: str = PURPOSE) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="wardgate", description="Validate, load, change and read clinic tables.")
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=description.partition("\n")[0], description=description), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job."""
-    options = vars(build_parser().parse_args(arguments))
-    job, result_dir = JOBS[options.pop("job")], options.pop("result_dir")
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS, **naming: str) -> None:
+    """Run one of the jobs."""
+    options = vars(build_parser(jobs, **naming).parse_args(arguments))
+    job, result_dir = jobs[options.pop("job")], options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wardgate").setLevel(logging.INFO)
     result = job(build_session(), **options)
