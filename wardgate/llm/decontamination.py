@@ -16,8 +16,8 @@ from wardgate.operators.lookup import lookup, lookup_sparse
 from wardgate.operators.screen import Screen
 from wardgate.sources.scratch import release
 
-# Letters and digits of ASCII, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are separated by all of ASCII but letters and digits. Java matches a list of characters faster than ranges.
+WORD = "[^{}]+".format("".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()))
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
@@ -29,12 +29,8 @@ def _words(text: Column) -> Column:
     return matches(lower_ascii(text), WORD).alias("words")
 
 
-def _fingerprints(texts: DataFrame, guarantees: Sequence[int], window: int) -> DataFrame:
-    """Winnow the column ``words`` once for each guaranteed length of a shared run.
-
-    A row stands for one selected k-gram, with as many words ``before`` it (nearest first) and from it
-    ``onward`` as a window around it can reach.
-    """
+def _window_minima(texts: DataFrame, guarantees: Sequence[int]) -> DataFrame:
+    """For each guaranteed length of a shared run, and each ``start`` of one in ``words``, its ``fingerprint``."""
 
     def grams(hashes: Column, guarantee: int) -> Column:
         k = guarantee // 2 + 1
@@ -45,26 +41,34 @@ def _fingerprints(texts: DataFrame, guarantees: Sequence[int], window: int) -> D
             F.transform(starts, lambda start: F.xxhash64(*(hashes[start + step] for step in range(k)))).alias("grams"),
         )
 
+    word_hashes = F.transform("words", lambda word: F.xxhash64(word))
+    return (
+        texts.select("*", F.inline(let(word_hashes, lambda hashes: F.array([grams(hashes, g) for g in guarantees]))))
+        .withColumn("start", F.explode(indices(F.size("grams") - F.col("width") + 1)))
+        .withColumn("fingerprint", F.array_min(F.slice("grams", F.col("start") + 1, "width")))
+    )
+
+
+def _selected(minima: DataFrame, window: int) -> DataFrame:
+    """Each leftmost minimum once: its ``position``, and the words ``before`` it and from it ``onward``."""
+
     def leftmost_minimum(start: Column) -> Column:
         candidates = F.slice("grams", start + 1, "width")
         return start + F.array_position(candidates, F.array_min(candidates)).cast("int") - 1
 
-    word_hashes = F.transform("words", lambda word: F.xxhash64(word))
     start, position = F.col("start"), F.col("position")
+    is_new = F.when(start > 0, leftmost_minimum(start) != leftmost_minimum(start - 1)).otherwise(True)
+    reach = F.least(position, F.lit(window))
     return (
-        texts.select("*", F.inline(let(word_hashes, lambda hashes: F.array([grams(hashes, g) for g in guarantees]))))
-        .withColumn("start", F.explode(indices(F.size("grams") - F.col("width") + 1)))
-        .withColumn("position", leftmost_minimum(start))
-        .where(F.when(start > 0, position != leftmost_minimum(start - 1)).otherwise(True))
-        .withColumn("fingerprint", F.col("grams")[position])
-        .withColumn("before", F.array([F.get("words", position - step) for step in range(1, window + 1)]))
-        .withColumn("onward", F.array([F.get("words", position + step) for step in range(window)]))
+        minima.withColumn("position", F.explode(F.when(is_new, F.array(leftmost_minimum(start)))))
+        .withColumn("before", F.slice("words", position - reach + 1, reach))
+        .withColumn("onward", F.slice("words", position + 1, window))
         .drop("words", "grams", "width", "start")
     )
 
 
-def _agreeing(ours: str, theirs: str) -> Column:
-    """For how many leading words two arrays agree. Null stands beyond the end of a text and agrees with nothing."""
+def _agreeing(ours: Column | str, theirs: Column | str) -> Column:
+    """For how many leading words two arrays agree."""
     same = F.zip_with(ours, theirs, lambda our, their: F.coalesce(our == their, F.lit(False)))
     return F.array_position(F.array_append(same, False), False).cast("int") - 1
 
@@ -81,7 +85,7 @@ def _item_fingerprints(benchmark: DataFrame, window: int) -> tuple[DataFrame, li
     )
     guarantees = items.agg(F.collect_set("suited")).first()[0] or [window]
     fingerprints = (
-        _fingerprints(items, guarantees, window)
+        _selected(_window_minima(items, guarantees), window)
         .where(F.col("guarantee") == F.col("suited"))
         .selectExpr("item_id", "needed", "fingerprint", "before AS item_before", "onward AS item_onward")
     )
@@ -92,14 +96,14 @@ def shared_runs(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORD
     """One row per document that holds a window of an item: ``key``, ``n_words``, ``hit_words`` and ``item_ids``."""
     items, guarantees = _item_fingerprints(benchmark, window)
     texts = keyed_texts(docs).select("key", _words(F.col("text"))).withColumn("n_words", F.size("words").cast("long"))
-    suspects = Screen(items.select("fingerprint")).suspects(_fingerprints(texts, guarantees, window), "fingerprint")
+    suspects = Screen(items.select("fingerprint")).suspects(_window_minima(texts, guarantees), "fingerprint")
     hits = lookup(
-        suspects.withColumn("salt", F.pmod(F.hash("key", "position"), F.lit(_SALTS))),
+        _selected(suspects, window).withColumn("salt", F.pmod(F.hash("key", "position"), F.lit(_SALTS))),
         items.withColumn("salt", F.explode(indices(F.lit(_SALTS)))),
         ["fingerprint", "salt"],
         "inner",
     )
-    first = F.col("position") - _agreeing("before", "item_before")
+    first = F.col("position") - _agreeing(F.reverse("before"), F.reverse("item_before"))
     last = F.col("position") + _agreeing("onward", "item_onward") - 1
     found = settle(
         hits.withColumns({"first": first, "last": last})
@@ -134,7 +138,8 @@ def contamination(
     Repeated rows get the same answer, rows with null or shared ids each their own.
     """
     runs = shared_runs(docs, benchmark, window).drop("n_words")
-    counted = keyed_texts(docs).select("doc_id", "key", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"))
+    n_words = F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words")
+    counted = keyed_texts(docs).select("doc_id", "key", n_words)
     return (
         lookup(counted, runs, "key")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")})
