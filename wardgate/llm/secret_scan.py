@@ -5,8 +5,10 @@ common identifier words, compresses the surrounding text with and without it. A
 used nearby adds few bytes, while a random string adds nearly its own length and is reported.
 """
 
+import math
 import re
 from collections.abc import Iterator
+from statistics import fmean
 
 import pyarrow as pa
 import zstandard
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardgate.llm.batches import map_texts
-from wardgate.llm.corpus import masked, matches, whole_text
+from wardgate.llm.corpus import masked, whole_text
 
 # Known forms of credentials: a pattern, and the least length of its last group, or else of the whole match.
 KNOWN_FORMS = {
@@ -28,29 +30,40 @@ NOVEL = "novel"
 SENSITIVE_WORDS = ("auth", "bearer", "credential", "key", "pass", "private", "pwd", "secret", "signature", "token")
 REACH = 48
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-IDENTIFIER_WORD = r"[A-Z]?[a-z]{3,15}|[A-Z]{4,16}"
+# A word of an identifier is group 1. Runs of letters with a digit in them are passed over.
+IDENTIFIER_WORD = r"(?<![A-Za-z])[A-Za-z]*+[0-9][A-Za-z0-9]*+|([A-Z]?[a-z]{3,15}|[A-Z]{4,16})"
 SURROUNDINGS = 512
 
+# The alphabets in which keys are written, by their size: hexadecimal, digits with one case, and anything else.
+ALPHABETS = {16: r"[0-9a-f-]+|[0-9A-F-]+", 36: r"(?=.*[0-9])(?:[0-9a-z]+|[0-9A-Z]+)", 64: r".+"}
+
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "novelty": pa.float64()}))
 
 
 def identifier_dictionary(docs: DataFrame, words: int = 8192) -> bytes:
     """The commonest words that identifiers in the documents consist of, counted over all texts; ties by spelling.
 
-    The commonest come last, where Zstandard reaches them most cheaply. Whole identifiers are left out on
-    purpose: a secret that was copied very often must not become a known word.
+    The commonest come last, where Zstandard reaches them most cheaply. Words that occur once or among
+    digits are left out, so that the pieces of a secret do not become known words however often it was copied.
     """
-    counted = docs.select(F.explode(matches("text", IDENTIFIER_WORD)).alias("word")).groupBy("word").count()
-    commonest = counted.where(F.length("word") > 3).orderBy(F.desc("count"), "word").limit(words).collect()
+    found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(IDENTIFIER_WORD), 1)).alias("word"))
+    counted = found.where(F.length("word") > 3).groupBy("word").count().where("count > 1")
+    commonest = counted.orderBy(F.desc("count"), "word").limit(words).collect()
     return "_".join(row["word"] for row in reversed(commonest)).encode()
 
 
 def _novelty(compressor: zstandard.ZstdCompressor, text: str, start: int, end: int) -> float:
-    """The compressed bytes that each character of the span adds to its surroundings, leaving out its own copies."""
+    """The bits that the span adds to its compressed surroundings, as a share of what a random string would need.
+
+    Other copies of the span are left out of the surroundings, or a secret that is used twice would pass as known.
+    """
     candidate = text[start:end]
-    around = f"{text[end : end + SURROUNDINGS]}\n{text[max(start - SURROUNDINGS, 0) : start]}"
-    context = around.replace(candidate, "").encode()
-    return (len(compressor.compress(context + candidate.encode())) - len(compressor.compress(context))) / len(candidate)
+    before, after = text[max(start - SURROUNDINGS, 0) : start], text[end : end + SURROUNDINGS]
+    # A few bytes come and go with Zstandard's own tables, which the mean over several contexts evens out.
+    contexts = [around.replace(candidate, "").encode() for around in (before, after, after + before)]
+    added = fmean(len(compressor.compress(c + candidate.encode())) - len(compressor.compress(c)) for c in contexts)
+    alphabet = next(size for size, pattern in ALPHABETS.items() if re.fullmatch(pattern, candidate))
+    return 8 * added / (len(candidate) * math.log2(alphabet))
 
 
 def _spans(text: str, compressor: zstandard.ZstdCompressor, least_novelty: float) -> Iterator[tuple]:
@@ -70,14 +83,14 @@ def _spans(text: str, compressor: zstandard.ZstdCompressor, least_novelty: float
                 yield NOVEL, *found.span(), novelty
 
 
-def find_secrets(docs: DataFrame, dictionary: bytes, least_novelty: float = 0.7) -> DataFrame:
+def find_secrets(docs: DataFrame, dictionary: bytes, least_novelty: float = 0.95) -> DataFrame:
     """One row per input row: ``doc_id``, the ``spans`` of its secrets, and the ``text`` with them masked.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and its ``novelty`` in
-    compressed bytes per character. Known forms are always reported, other candidates from ``least_novelty``
-    on. Spans may overlap, and are ordered by start and then by kind. A null or empty text has none and comes
-    back empty. Rows are scanned whole and on their own, so null ids, repeated rows and other columns make
-    no difference.
+    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and its ``novelty``, which is 1
+    or more for a random string. Known forms are always reported, other candidates from ``least_novelty`` on.
+    Spans may overlap, and are ordered by start and then by kind. A null or empty text has none and comes back
+    empty. Rows are scanned whole and on their own, so null ids, repeated rows and other columns make no
+    difference.
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
