@@ -15,12 +15,17 @@ CHUNK_BYTES = 2**21
 _SLICE = 2**11
 
 
+def split_by_weight(batch: pa.RecordBatch, weights: pa.Array, limit: int) -> list[pa.RecordBatch]:
+    """Runs of whole rows that weigh about ``limit``, or more where one row does."""
+    ends = np.cumsum(weights.to_numpy() + 1, dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // limit)) + 1
+    return [batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]) if end > start]
+
+
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows whose ``text`` takes about ``size`` bytes, or more where one text is longer."""
+    """Runs of whole rows whose ``text`` takes about ``size`` bytes."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + 1, dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // size)) + 1
-        yield from (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]) if end > start)
+        yield from split_by_weight(batch, pc.binary_length(batch["text"]), size)
 
 
 def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:

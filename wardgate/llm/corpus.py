@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from wardgate.session import default_while
 from wardgate.sources.scratch import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is U+0020 and U+0009 to U+000D.
+WORD = r"\S+"
 KEY_TYPE = "struct<doc: bigint, variant: bigint>"
 
 _LAST_ID = 2**63 - 1

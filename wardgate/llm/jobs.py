@@ -128,3 +128,20 @@ def leaked_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
         *_span_report(F.col("spans"), secret_scan.KNOWN_FORMS),
         F.when(F.size("spans") > 0, F.col("text")).alias("masked_text"),
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        rule_verdicts,
+        quality_scores,
+        document_languages,
+        text_likelihoods,
+        distinct_lines,
+        duplicate_groups,
+        benchmark_overlap,
+        personal_data,
+        leaked_secrets,
+        piece_ids,
+    )
+}

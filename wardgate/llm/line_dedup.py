@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardgate.llm.batches import chunks, list_array, sum_vector, utf8
+from wardgate.llm.batches import chunks, list_array, split_by_weight, sum_vector, utf8
 from wardgate.llm.corpus import KEY_TYPE, WORD, document_key, indices, keyed_rows, let, lower_ascii, matches, settle
 from wardgate.llm.hashing import mix, owners, ranges, run_starts, sorted_set, word_hashes
 from wardgate.operators.frames import spread
@@ -198,14 +198,17 @@ def _search(lines: DataFrame, lengths: np.ndarray, similarity: LineSimilarity, a
     blocks = spark.sparkContext.broadcast(np.ceil(lengths / block).astype(np.int32))
     buckets = max(math.ceil(lengths.sum() / _BUCKET_POSTINGS), 4 * shuffle_partitions(spark))
 
+    def pack(some_lines: pa.RecordBatch) -> pa.RecordBatch:
+        postings = _postings(some_lines, blocks.value)
+        bucket = (postings["list"] % buckets).view(np.int64)
+        order = np.argsort(bucket)
+        starts = np.flatnonzero(run_starts(bucket[order]))
+        packed = [part.tobytes() for part in np.split(postings.take(order), starts)[1:]]
+        return pa.record_batch({"bucket": bucket[order[starts]], "postings": pa.array(packed, pa.binary())})
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            postings = _postings(batch, blocks.value)
-            bucket = (postings["list"] % buckets).view(np.int64)
-            order = np.argsort(bucket)
-            starts = np.flatnonzero(run_starts(bucket[order]))
-            packed = [part.tobytes() for part in np.split(postings.take(order), starts)[1:]]
-            yield pa.record_batch({"bucket": bucket[order[starts]], "postings": pa.array(packed, pa.binary())})
+            yield from map(pack, split_by_weight(batch, batch["prefix"].value_lengths(), _BUCKET_POSTINGS))
 
     def search(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         postings = np.frombuffer(b"".join(part for batch in bucket for part in batch["postings"].to_pylist()), _POSTING)
@@ -273,10 +276,11 @@ def _kept_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
         found = _search(players, probed, similarity, all_of_them=True)
         pairs = settle(found.groupBy(*_LINE, *_EARLIER, "needed").count().where("count >= needed"))
         matched = matched.union(_verified(pairs, texts, similarity))
+        release(probes, pairs)
 
     kept = lookup_sparse(lines.select(*_LINE), matched, _LINE, "anti")
     kept = settle(kept.groupBy(_key()).agg(F.collect_list("number").alias("numbers")))
-    release(lines)
+    release(lines, tried, undecided)
     return kept
 
 

@@ -208,7 +208,8 @@ def _groups(sets: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Data
         .where("size > 1")
     )
     members = settle(lookup_counted(candidates, circles, "circle", "size", "inner"))
-    texts = settle(Screen(members.select("key")).suspects(texts, "key").select("key", "text").dropDuplicates(["key"]))
+    wanted = lookup_sparse(texts.select("key", "text"), members.select("key"), "key", "semi")
+    texts = settle(wanted.dropDuplicates(["key"]))
     groups = smallest_reachable(_search(_seats_within_blocks(members), texts, resemblance), "key", "label")
     if not (cut := members.where("blocks > 1")).isEmpty():
         further = settle(_search(_seats_across_blocks(cut, groups, resemblance), texts, resemblance))
