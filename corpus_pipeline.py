@@ -7,6 +7,7 @@ return the rows that they keep, with the columns they were given. An empty table
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardgate.cli import main
 from wardgate.llm import decontamination, line_dedup, near_dedup, pieces, quality_rules
 from wardgate.llm.corpus import read_table, settle
 from wardgate.sources.scratch import release
@@ -57,3 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if number > 0:
             release(previous)
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run}, program="corpus_pipeline.py", purpose=__doc__)
