@@ -27,7 +27,7 @@ CASES = [
 ]
 
 # On such small tables a job mostly waits for its own planning, so several run side by side.
-JOBS_AT_ONCE = 4
+JOBS_AT_ONCE = 6
 
 
 @pytest.fixture(scope="module")

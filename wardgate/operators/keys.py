@@ -71,12 +71,13 @@ def mark_repeats(rows: DataFrame, among: DataFrame, key: Key, mark: str, within:
 def suspects(rows: DataFrame, key: Key) -> DataFrame:
     """Rows among which are all whose key is null or repeated.
 
-    For the ids of a large table these are just those rows, which are cheaper to find than all are to group.
+    For the ids of a large table these are few besides those, which are cheaper to find than all are to group.
     """
     if key.nulls_collide or not worth_packing(key_values(rows, key)):
         return rows
-    marked = mark_repeats(rows, rows, key, "_repeats")
-    return marked.where(F.col("_repeats") | F.isnull(key.fields[0].name)).drop("_repeats")
+    [id_column] = key_parts(key)
+    marked = Screen(repeated(key_values(rows, key))).mark(rows, "_suspect", id_column)
+    return marked.where(F.col("_suspect") | F.isnull(id_column)).drop("_suspect")
 
 
 def holders(stored: DataFrame, batch: DataFrame, key: Key) -> DataFrame:

@@ -15,7 +15,7 @@ from wardgate.operators.ids import repeated
 from wardgate.operators.keys import key_parts
 from wardgate.operators.lookup import lookup
 from wardgate.operators.running import with_running
-from wardgate.sources.scratch import materialize
+from wardgate.sources.scratch import materialize, release
 
 Step = Callable[[Column, Column], Column]
 
@@ -136,7 +136,9 @@ def first_come_losers(rows: DataFrame, keys: Sequence[Key], order: str) -> DataF
             winners = winners.union(_winners_at_chain_heads(undecided))
         taken.append(materialize(undecided.join(winners, "turn", "semi")))
         decided = lookup(undecided, taken[-1].select("claim"), "claim", "semi")
-        undecided = materialize(undecided.join(decided.select("turn"), "turn", "anti"))
+        previous, undecided = undecided, materialize(undecided.join(decided.select("turn"), "turn", "anti"))
+        if previous is not contested:
+            release(previous)
     owners = union_all(taken).withColumnRenamed("turn", "owner")
     return (
         lookup(contested, owners, "claim", "inner")
