@@ -184,6 +184,11 @@ def test_topics_are_what_people_talk_about_and_not_how_they_feel(spark, tmp_path
     )
 
 
+def test_no_word_names_two_topics(spark, sample_clinic):
+    topics = rows_of(learning.review_topics(spark, sample_clinic).select("topic", "top_terms").distinct())
+    assert len(topics) > 5 and max(Counter(term for _, terms in topics for term in terms).values()) == 1
+
+
 def test_linkage_finds_planted_doubles_and_keeps_relatives_apart(spark, tmp_path):
     dice = Random(3)
 

@@ -100,7 +100,10 @@ def match_probabilities(
         expected = membership * pairs[:, None]
         sizes = expected.sum(axis=0) + PRIOR_PAIRS
         chances = (np.einsum("pc,pfl->cfl", expected, shown) + PRIOR_PAIRS * initial) / sizes[:, None, None]
-    return dict(zip(comparisons, membership[:, 0].tolist(), strict=True))
+    fitted = dict(zip(comparisons, membership[:, 0].tolist(), strict=True))
+    # A near value is never better evidence than an equal one.
+    exact = {levels: tuple(EQUAL if level == NEAR else level for level in levels) for levels in fitted}
+    return {levels: min(chance, fitted[exact[levels]]) for levels, chance in fitted.items()}
 
 
 def likely_matches(
