@@ -7,7 +7,8 @@ and by the token's positions (Xiao et al., "Efficient Similarity Joins for Near
 tokens themselves.
 
 A line needs just one earlier match. So each line first tries a single candidate, which settles even huge
-groups of near copies in linear time, and only the lines left undecided go on to try all of theirs.
+groups of near copies in linear time, and only the lines left undecided go on to try all of theirs. A long
+list is cut into blocks, and its undecided lines into strips, so a task only ever holds one of each.
 """
 
 import math
@@ -32,7 +33,8 @@ from wardgate.sources.scratch import release
 _LINE = ("doc", "variant", "number")
 _EARLIER = tuple(f"earlier_{name}" for name in _LINE)
 _FIELDS = {"doc": "i8", "variant": "i8", "number": "i4", "size": "i4", "low_bits": "i8", "high_bits": "i8"}
-_POSTING = np.dtype(list((_FIELDS | {"list": "u8", "position": "i4", "probe": "?", "target": "?", "cut": "?"}).items()))
+_ROLES = {"probe": "?", "target": "?", "cut": "?"}
+_POSTING = np.dtype(list((_FIELDS | {"list": "i4", "position": "i4"} | _ROLES).items()), align=True)
 
 # One sort orders all tokens of many lines: 16 bits for the line, 8 for the token's frequency, 40 for its hash.
 _LINES_AT_ONCE = 2**16
@@ -44,8 +46,8 @@ _BUCKET_POSTINGS = 400_000
 class LineSimilarity:
     """Lines match if the intersection of their token sets is at least ``percent`` of the union.
 
-    The other settings change only the work. Tokens are counted in ``slots`` counters, and an inverted list
-    is cut into blocks of ``block_postings`` if it is that long and far longer than the average.
+    The other settings change only the work. Tokens are counted in ``slots`` counters, a power of two, and an
+    inverted list is cut into blocks of ``block_postings`` if it is that long and far longer than the average.
     """
 
     percent: int = 80
@@ -66,10 +68,14 @@ class LineSimilarity:
         return remaining * (100 + self.percent) // self.percent - size
 
 
+def _slot(hashes: np.ndarray, slots: int) -> np.ndarray:
+    return hashes.view(np.int64) & (slots - 1)
+
+
 def _describe(lines: list[bytes], frequency: np.ndarray, similarity: LineSimilarity) -> tuple[np.ndarray, dict]:
     """Which of the lines have tokens, and the size, signature and prefix of their sets."""
     hashes, counts = word_hashes(lines)
-    ranked = frequency[hashes % len(frequency)].astype(np.uint64) << 40 | hashes >> 24
+    ranked = frequency[_slot(hashes, similarity.slots)].astype(np.uint64) << 40 | hashes >> 24
     tokens = sorted_set(owners(counts).astype(np.uint64) << 48 | ranked)
     starts = np.flatnonzero(run_starts(tokens >> 48))
     sizes = np.diff(starts, append=len(tokens))
@@ -90,7 +96,7 @@ def _first_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     def count_tokens(counts: np.ndarray, batch: pa.RecordBatch) -> None:
         for chunk in chunks([batch]):
-            np.add.at(counts, (word_hashes(utf8(chunk["text"]))[0] % len(counts)).view(np.int64), 1.0)
+            np.add.at(counts, _slot(word_hashes(utf8(chunk["text"]))[0], similarity.slots), 1.0)
 
     counts = sum_vector(texts.select("text"), similarity.slots, count_tokens)
     frequency = texts.sparkSession.sparkContext.broadcast((5 * np.log2(counts + 1)).astype(np.uint8))
@@ -122,33 +128,44 @@ def _list_lengths(lines: DataFrame, slots: int) -> np.ndarray:
     """For each slot, how many postings the lines have in the lists of its tokens."""
 
     def count(lengths: np.ndarray, batch: pa.RecordBatch) -> None:
-        np.add.at(lengths, _prefixes(batch)[0] % slots, 1.0)
+        np.add.at(lengths, _slot(_prefixes(batch)[0], slots), 1.0)
 
     return sum_vector(lines.select("prefix"), slots, count)
 
 
-def _postings(lines: pa.RecordBatch, blocks_by_slot: np.ndarray) -> np.ndarray:
-    """Post a target to one block of each of its lists, any other line to all. Lists without blocks are left out."""
+def _postings(lines: pa.RecordBatch, tiling: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The postings of the lines in the order of their buckets, and those buckets.
+
+    ``tiling`` has the numbers of blocks and strips of each slot's lists. A target is posted to its own block
+    in every strip, any other line to its own strip in every block.
+    """
     tokens, posted = _prefixes(lines)
     columns = {name: lines[name].to_numpy(zero_copy_only=False) for name in (*_FIELDS, "probe", "target")}
-    line, blocks = owners(posted), blocks_by_slot[tokens % len(blocks_by_slot)].astype(np.int64)
-    copies = np.where(columns["target"][line], np.minimum(blocks, 1), blocks)
-    source = owners(copies)
-    postings = np.empty(len(source), _POSTING)
+    line = owners(posted)
+    blocks, strips = tiling[_slot(tokens, len(tiling))].astype(np.int64).T
+    copies = np.where(columns["target"][line], strips, blocks * (strips > 0))
+    source, copy = owners(copies), ranges(0, copies)
+    line, blocks, strips = line[source], blocks[source], strips[source]
+    own = ((columns["variant"] >> 1) + columns["number"])[line]
+    tile = np.where(columns["target"][line], own % blocks + blocks * copy, copy + blocks * (own % strips))
+    code = mix(mix(tokens[source].view(np.uint64)) + tile.view(np.uint64))
+    bucket = ((code >> 32) * np.uint64(buckets) >> 32).view(np.int64)
+
+    order = np.argsort(bucket)
+    by_line = np.zeros(len(lines), _POSTING)
     for name, values in columns.items():
-        postings[name] = values[line[source]]
-    own_block = ((postings["variant"] >> 1) + postings["number"]) % blocks[source]
-    block = np.where(postings["target"], own_block, ranges(0, copies))
-    postings["list"] = mix((block << 40 | tokens[source]).view(np.uint64))
-    postings["position"] = ranges(0, posted)[source]
-    postings["cut"] = blocks[source] > 1
-    return postings
+        by_line[name] = values
+    postings = by_line.take(line[order])
+    postings["list"] = code[order] & (2**31 - 1)
+    postings["position"] = ranges(0, posted)[source[order]]
+    postings["cut"] = blocks[order] > 1
+    return postings, bucket[order]
 
 
 def _candidates(postings: np.ndarray, similarity: LineSimilarity, all_of_them: bool) -> Iterator[pa.RecordBatch]:
     """The earlier targets in a probe's list that pass every filter: all of them, or the first found."""
     size = postings["size"].astype(np.int64)
-    list_base = np.unique(postings["list"], return_inverse=True)[1] << 32
+    list_base = postings["list"].astype(np.int64) << 32
     order = np.argsort(list_base + size)
     size, list_base = size[order], list_base[order]
     doc, variant, number, low_bits, high_bits, position, probes, target = (
@@ -187,24 +204,25 @@ def _candidates(postings: np.ndarray, similarity: LineSimilarity, all_of_them: b
         active = active[cursor[active] < end[active]]
 
 
-def _search(lines: DataFrame, lengths: np.ndarray, similarity: LineSimilarity, all_of_them: bool) -> DataFrame:
-    """Deal the lists with a positive length over buckets, and find the candidates in each.
+def _search(lines: DataFrame, similarity: LineSimilarity, targets: np.ndarray, probes: np.ndarray | None) -> DataFrame:
+    """Deal the lists over buckets and find candidates in each, given how many postings each slot has.
 
-    Unless all candidates are wanted, a line in a list that was cut also gets a row without one, since
-    it has not met the other blocks.
+    If ``probes`` are counted apart from the ``targets``, all their candidates are found. Otherwise every line
+    is both and gets the first of each list. If a list was cut, its lines then also get a row without a
+    candidate, since they have not met the other blocks.
     """
-    spark = lines.sparkSession
-    block = max(similarity.block_postings, 8 * lengths.mean())
-    blocks = spark.sparkContext.broadcast(np.ceil(lengths / block).astype(np.int32))
-    buckets = max(math.ceil(lengths.sum() / _BUCKET_POSTINGS), 4 * shuffle_partitions(spark))
+    spark, all_of_them = lines.sparkSession, probes is not None
+    block = max(similarity.block_postings, 8 * targets.mean())
+    blocks, strips = np.ceil(targets / block), np.ceil(probes / block) if all_of_them else np.ones(len(targets))
+    tiling = spark.sparkContext.broadcast(np.column_stack([blocks, strips]).astype(np.int32))
+    total = targets @ strips + (probes @ blocks if all_of_them else 0)
+    buckets = max(math.ceil(total / _BUCKET_POSTINGS), 4 * shuffle_partitions(spark))
 
     def pack(some_lines: pa.RecordBatch) -> pa.RecordBatch:
-        postings = _postings(some_lines, blocks.value)
-        bucket = (postings["list"] % buckets).view(np.int64)
-        order = np.argsort(bucket)
-        starts = np.flatnonzero(run_starts(bucket[order]))
-        packed = [part.tobytes() for part in np.split(postings.take(order), starts)[1:]]
-        return pa.record_batch({"bucket": bucket[order[starts]], "postings": pa.array(packed, pa.binary())})
+        postings, bucket = _postings(some_lines, tiling.value, buckets)
+        starts = np.flatnonzero(run_starts(bucket))
+        packed = [part.tobytes() for part in np.split(postings, starts)[1:]]
+        return pa.record_batch({"bucket": bucket[starts], "postings": pa.array(packed, pa.binary())})
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -264,7 +282,7 @@ def _kept_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
         return rows.withColumns({"probe": F.lit(probe), "target": F.lit(target)})
 
     closest = F.min(F.when(F.isnotnull("differing"), F.struct("differing", *_EARLIER)))
-    found = _search(playing(lines, probe=True, target=True), lengths, similarity, all_of_them=False)
+    found = _search(playing(lines, probe=True, target=True), similarity, lengths, None)
     tried = settle(found.groupBy(*_LINE).agg(closest.alias("closest")).select(*_LINE, "closest.*"))
     matched = _verified(tried, texts, similarity)
 
@@ -272,8 +290,7 @@ def _kept_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     if not undecided.isEmpty():
         probes = settle(lookup_sparse(lines, undecided, _LINE, "semi"))
         players = playing(probes, probe=True, target=False).unionByName(playing(lines, probe=False, target=True))
-        probed = lengths * (_list_lengths(probes, similarity.slots) > 0)
-        found = _search(players, probed, similarity, all_of_them=True)
+        found = _search(players, similarity, lengths, _list_lengths(probes, similarity.slots))
         pairs = settle(found.groupBy(*_LINE, *_EARLIER, "needed").count().where("count >= needed"))
         matched = matched.union(_verified(pairs, texts, similarity))
         release(probes, pairs)
