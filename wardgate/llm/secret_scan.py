@@ -48,8 +48,9 @@ def identifier_dictionary(docs: DataFrame, words: int = 8192) -> bytes:
     """
     found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(IDENTIFIER_WORD), 1)).alias("word"))
     counted = found.where(F.length("word") > 3).groupBy("word").count().where("count > 1")
-    commonest = counted.orderBy(F.desc("count"), "word").limit(words).collect()
-    return "_".join(row["word"] for row in reversed(commonest)).encode()
+    commonest = counted.orderBy(F.desc("count"), "word").limit(words)
+    [rarest_first] = commonest.agg(F.sort_array(F.collect_list(F.struct("count", "word")))["word"]).first()
+    return "_".join(rarest_first).encode()
 
 
 def _novelty(compressor: zstandard.ZstdCompressor, text: str, start: int, end: int) -> float:
