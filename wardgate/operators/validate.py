@@ -41,18 +41,24 @@ def _key_lookup(values: DataFrame, key: Key, mark: str) -> tuple[Facts, Column]:
 
 
 def _parent_lookups(rows: DataFrame, table: Table, parent_ids: Mapping[str, DataFrame]) -> Lookups:
-    found = concurrently(
-        rows.sparkSession,
-        lambda link: unknown_ids(rows.select(link.column), parent_ids[link.parent], _mark(link.rule)),
-        table.foreign_keys,
-    )
-    return {link.rule: each for link, each in found.items()}
+    links = {link.rule: link for link in table.foreign_keys}
+
+    def find(rule: str) -> tuple[Facts, Column]:
+        return unknown_ids(rows.select(links[rule].column), parent_ids[links[rule].parent], _mark(rule))
+
+    if len(links) > 1 and not rows.isStreaming and reads_much(rows):
+        return concurrently(rows.sparkSession, find, links)
+    return {rule: find(rule) for rule in links}
 
 
 def _repeats(rows: DataFrame, key: Key) -> DataFrame:
     return repeated(key_values(rows, key), key.nulls_collide)
 
 
+def _repeat_lookups(among: DataFrame, table: Table) -> Lookups:
+    return {key.rule: _key_lookup(_repeats(among, key), key, _mark(key.rule)) for key in table.keys}
+
+
 def _looked_up(rows: DataFrame, *stages: Lookups) -> DataFrame:
     return enrich(rows, *(facts for lookups in stages for facts, _ in lookups.values()))
 
@@ -90,8 +96,7 @@ def validate_table(
     conformed: DataFrame, table: Table, parent_ids: Mapping[str, DataFrame], clock: datetime
 ) -> DataFrame:
     """Add ``violations``, naming every rule that the row breaks. The number of rows stays the same."""
-    repeats = {key.rule: _key_lookup(_repeats(conformed, key), key, _mark(key.rule)) for key in table.keys}
-    lookups = _parent_lookups(conformed, table, parent_ids) | repeats
+    lookups = _parent_lookups(conformed, table, parent_ids) | _repeat_lookups(conformed, table)
     own = type_faults(conformed, table) | row_faults(conformed, table, clock)
     return with_violations(_looked_up(conformed, lookups), own | _faults(lookups))
 
@@ -130,13 +135,10 @@ def refuse_bad_values(conformed: DataFrame, table: Table, clock: datetime) -> Da
 def _repeats_among_survivors(rows: DataFrame, table: Table, *stages: Lookups) -> dict[Key, DataFrame]:
     """For each key, the values that several of the rows share that are standing and break no rule of the stages.
 
-    Of a large table only the rows whose key is repeated at all are put through the stages for this, with
-    nothing but their key columns and all copies as one row.
+    Only the rows whose key is repeated at all are put through the stages for this, with nothing but their
+    key columns and all copies as one row.
     """
     survives = ~is_true(any_of(condition for lookups in stages for condition in _faults(lookups).values()))
-    if not reads_much(rows):
-        survivors = _looked_up(rows.where(is_standing()), *stages).where(survives)
-        return {key: _repeats(survivors, key) for key in table.keys}
     screened = rows.where(is_standing())
     for key, values in concurrently(rows.sparkSession, lambda key: _repeats(rows, key), table.keys).items():
         screened = Screen(values).mark(screened, _mark(key.rule), *key_parts(key).values())
@@ -167,11 +169,19 @@ def refuse_conflicts(
     orphans, taken = _parent_lookups(rows, table, parent_ids), {}
     if stored is not None:
         taken = {key.rule: _key_lookup(taken_keys(stored, rows, key), key, f"_taken_{key.rule}") for key in table.keys}
-    shared = _repeats_among_survivors(rows, table, orphans, taken)
-    repeats = {key.rule: _key_lookup(values, key, _mark(key.rule)) for key, values in shared.items()}
-    judged = _refuse("parent", _looked_up(rows, orphans, taken, repeats), _faults(orphans))
-    if taken:
-        judged = _refuse("stored", judged, _faults(taken))
+
+    def refuse_early(looked_up: DataFrame) -> DataFrame:
+        judged = _refuse("parent", looked_up, _faults(orphans))
+        return _refuse("stored", judged, _faults(taken)) if taken else judged
+
+    if reads_much(rows):
+        shared = _repeats_among_survivors(rows, table, orphans, taken)
+        repeats = {key.rule: _key_lookup(values, key, _mark(key.rule)) for key, values in shared.items()}
+        judged = refuse_early(_looked_up(rows, orphans, taken, repeats))
+    else:
+        judged = refuse_early(_looked_up(rows, orphans, taken))
+        repeats = _repeat_lookups(judged.where(is_standing()), table)
+        judged = _looked_up(judged, repeats)
     return _refuse("key", judged, _faults(repeats)).select(rows.columns)
 
 
