@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpora import documents, edited, lower_ascii, odd_rows, prose, sample_rows, words_of
-from tests.support.results import assert_rows, rows_of
+from tests.support.results import assert_rows, frame_of, rows_of
 from wardgate.llm import jobs
 from wardgate.llm.near_dedup import Resemblance, drop_near_duplicates, near_duplicates
 
@@ -70,6 +70,12 @@ def test_exactly_one_row_of_a_group_stays(spark):
     assert_rows((row[:2] for row in rows_of(kept)), [copies[0], *odd[:4], *odd[5:7], *odd[8:]])
 
 
+def test_the_choice_among_deliveries_of_a_document_does_not_depend_on_their_order(spark):
+    rows = [(1, "one text", source) for source in "cab"] + [(2, "another text", source) for source in "bca"]
+    docs = frame_of(spark, "doc_id bigint, text string, source string", rows).coalesce(1)
+    assert_rows(drop_near_duplicates(docs), [(1, "one text", "a"), (2, "another text", "a")])
+
+
 def test_empty_table(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
 

@@ -256,7 +256,10 @@ def near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """Exactly one row of each component of :func:`near_duplicates`, unchanged, even if its first row is repeated."""
+    """Exactly one row of each component of :func:`near_duplicates`, unchanged, even if its first row is repeated.
+
+    Of rows that share their id and text but differ in other columns, the one that sorts first as JSON stays.
+    """
     exceptions = settle(
         _components(docs, resemblance)
         .groupBy("key", F.expr("key = component").alias("kept"))
@@ -265,5 +268,6 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     )
     rows = keyed_rows(docs)
     single = lookup_sparse(rows, exceptions.select("key"), "key", "anti")
-    repeated = lookup_sparse(rows, exceptions.where("kept").select("key"), "key", "semi").dropDuplicates(["key"])
-    return single.unionByName(repeated).select("row.*")
+    repeated = lookup_sparse(rows, exceptions.where("kept").select("key"), "key", "semi")
+    chosen = repeated.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return single.unionByName(chosen).select("row.*")
