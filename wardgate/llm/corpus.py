@@ -1,6 +1,7 @@
 """What the operators share: the identity of a document, and expressions over its text."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,9 +22,20 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
+def file_fingerprint(table: DataFrame) -> int | None:
+    """A hash of the paths, sizes and modification times of the files behind a table's rows; None without rows."""
+    files = table.select(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))).distinct()
+    return files.agg(F.bit_xor(F.xxhash64("*"))).first()[0]
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, an action frees its shuffle files as soon as it ends."""
+    return default_while(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, and free the shuffle files that led to them at once."""
-    with default_while(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
 
 
