@@ -44,7 +44,8 @@ def _block(number: int, rows: pa.RecordBatch, classes: int) -> pa.RecordBatch:
     lengths, numbered = split.value_lengths().to_numpy().astype(np.int64), split.flatten().dictionary_encode()
     tokens, words = numbered.indices.to_numpy(), numbered.dictionary
     training = np.repeat(rows["trains"].to_numpy(zero_copy_only=False), lengths)
-    endings = word_hashes(utf8(pc.utf8_slice_codeunits(words, -_ENDING_CHARACTERS)))[0]
+    spelled = pc.utf8_slice_codeunits(words, -_ENDING_CHARACTERS).dictionary_encode()
+    endings = word_hashes(utf8(spelled.dictionary))[0][spelled.indices.to_numpy()]
     is_end = pc.equal(words, _END).to_numpy(zero_copy_only=False)
 
     def whole(values: np.ndarray | pa.Array) -> pa.Array:

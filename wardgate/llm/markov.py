@@ -9,6 +9,8 @@ from wardgate.llm.hashing import owners, ranges
 
 # Added to every expected count of starts and transitions, so that no path becomes impossible.
 _PSEUDO_COUNT = 0.1
+# So many posteriors stay in the processor's cache while they are counted state by state.
+_SYMBOLS_AT_ONCE = 2**12
 
 
 def _by_time(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
@@ -21,7 +23,7 @@ def _by_time(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.n
     still_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     bounds = np.concatenate([[0], np.cumsum(still_running)])
     place = bounds[ranges(0, lengths)] + np.repeat(rank, lengths)
-    rearranged = np.empty_like(symbols)
+    rearranged = np.empty(len(symbols), np.intp)
     rearranged[place] = symbols
     return rearranged, place, list(pairwise(bounds.tolist()))
 
@@ -51,12 +53,15 @@ class HiddenMarkovModel:
 
     def _forward(self, symbols: np.ndarray, steps: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
         """The distribution of the state after each symbol, and the symbol's probability given those before it."""
-        alpha, scale, ones = self.emissions.take(symbols, axis=0), np.empty(len(symbols)), np.ones(len(self.start))
-        predicted = self.start[None]
+        # An array that inherits its type from an unpickled model would send np.add.at down its slow path.
+        alpha, scale = np.empty((len(symbols), len(self.start))), np.empty(len(symbols))
+        predicted, ones = self.start[None], np.ones(self.transitions.shape)
         for low, high in steps:
             current = alpha[low:high]
-            current *= predicted[: high - low]
-            current /= np.dot(current, ones, out=scale[low:high])[:, None]
+            np.multiply(self.emissions.take(symbols[low:high], axis=0), predicted[: high - low], out=current)
+            sums = np.dot(current, ones)
+            current /= sums
+            scale[low:high] = sums[:, 0]
             predicted = np.dot(current, self.transitions)
         return alpha, scale
 
@@ -82,8 +87,10 @@ class HiddenMarkovModel:
         posterior[: len(lengths)] *= beta
         starts += posterior[: len(lengths)].sum(axis=0)
         moves += flow * self.transitions
-        for state in range(len(self.start)):
-            emitted[:, state] += np.bincount(symbols, posterior[:, state], len(emitted))
+        for low in range(0, len(symbols), _SYMBOLS_AT_ONCE):
+            part = slice(low, low + _SYMBOLS_AT_ONCE)
+            for state in range(len(self.start)):
+                np.add.at(emitted[:, state], symbols[part], posterior[part, state])
 
     def reestimated(self, counts: np.ndarray, smoothing: np.ndarray) -> "HiddenMarkovModel":
         """The M-step. Each symbol's ``smoothing`` count is shared among the states by how much they are used."""
