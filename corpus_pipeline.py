@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from wardgate.cli import main
 from wardgate.llm import decontamination, line_dedup, near_dedup, pieces, quality_rules
 from wardgate.llm.corpus import read_table, settle
+from wardgate.llm.stages import store_stages
 from wardgate.sources.scratch import release
+from wardgate.sources.store import Store
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +62,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def build(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Keep each stage's result as a table of ``output_dir``, and report how many documents each stage left.
+
+    Started again on unchanged input, it goes on after the last stage that finished.
+    """
+    return store_stages(Store(spark, output_dir), STAGES, sf_dir, side_tables=["benchmark"])
+
+
 if __name__ == "__main__":
-    main(jobs={"run": run}, program="corpus_pipeline.py", purpose=__doc__)
+    main(jobs={"run": run, "build": build}, program="corpus_pipeline.py", purpose=__doc__)
