@@ -4,10 +4,11 @@ import hashlib
 import math
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
-from tests.llm.corpora import documents, odd_rows, sample_rows
+from tests.llm.corpora import documents, odd_rows, prose, sample_rows
 from tests.support.results import assert_rows, rows_of
 from wardgate.llm import jobs
 from wardgate.llm.sanitisation import TERM, sanitise, term_disclosures
@@ -71,8 +72,9 @@ def test_identifiers_match_the_plain_patterns(cluster):
 def test_disclosure_is_mutual_information_over_information_content(spark):
     rows = corpus_with_a_person()
     disclosed = dict(rows_of(term_disclosures(documents(spark, rows)).select("term", "disclosure")))
-    for term, holders in {"marigold": 2, "quillfeather": 4, "mar*": 202, "the": 202}.items():
-        assert disclosed[term] == pytest.approx(math.log(2 * len(rows) / (3 * holders)) / math.log(len(rows) / 3))
+    for term, together, holders in [("marigold", 2, 2), ("quillfeather", 3, 4), ("mar*", 2, 202), ("the", 2, 202)]:
+        mutual_information = math.log(together * len(rows) / (3 * holders))
+        assert disclosed[term] == pytest.approx(mutual_information / math.log(len(rows) / 3))
     assert "thistledown" not in disclosed
 
 
@@ -87,6 +89,64 @@ def test_revealing_terms_are_broadened_if_that_is_safe_and_else_removed(spark):
     }
 
 
+def test_a_name_is_hidden_however_far_it_stands_from_the_identifier(spark):
+    body = "please write to the office " * 100
+    letters = [(10, f"Fenwhistle {body}fw@example.org"), (11, f"Fenwhistle, {body}fw@example.org 10.0.0.1")]
+    found = dict(rows_of(sanitise(documents(spark, corpus_with_a_person() + letters)).select("doc_id", "text")))
+    assert [found[10], found[11]] == [f"[REMOVED] {body}[EMAIL]", f"[REMOVED], {body}[EMAIL] [IP]"]
+
+
+def test_an_identifier_is_not_broadened_as_a_term_of_its_own(spark):
+    rows = [(1, "card 4111111111111111"), (2, "card: 4111111111111111")]
+    rows += [(doc_id, f"card 411{doc_id}") for doc_id in range(100, 200)]
+    changed = sanitise(documents(spark, rows)).where("size(spans) > 0").selectExpr("size(spans)", "text")
+    assert_rows(changed, [(1, "card [CARD]"), (1, "card: [CARD]")])
+
+
+def test_unsafe_terms_match_a_count_of_all_pairs(cluster):
+    rng = random.Random(3)
+
+    def letter():
+        people = rng.sample(range(60), rng.choice([0, 0, 1, 2]))
+        words = prose(rng, 40, 900) + [f"name{person}" for person in people if rng.random() < 0.8]
+        words += [f"p{person}@example.org" for person in people] + [f"10.0.0.{person}" for person in people[:1]]
+        return " ".join(rng.sample(words, len(words)))
+
+    def broader(term):
+        return term[:3] + "*" if len(term) > 4 else term
+
+    rows = [(doc_id, letter()) for doc_id in range(200)]
+    rows += rows[:10] + [(None, text) for _, text in rows[5:20]]
+    entities, terms = defaultdict(set), defaultdict(set)
+    for number, (_, text) in enumerate(rows):
+        for _, start, end in by_hand(text):
+            entities[text[start:end]].add(number)
+        for term in re.findall(r"\w+", text):
+            terms[term].add(number)
+            terms[broader(term)].add(number)
+
+    def discloses(term, entity):
+        together, information = terms[term] & entities[entity], math.log(len(rows) / len(entities[entity]))
+        if len({rows[number][1] for number in together}) < 2:
+            return False
+        return (information + math.log(len(together) / len(terms[term]))) / information >= 0.8
+
+    def expected(text):
+        own = {(start, end): text[start:end] for _, start, end in by_hand(text)}
+        for word in re.finditer(r"\w+", text):
+            inside = any(start <= word.start() and word.end() <= end for start, end in own)
+            if not inside and any(discloses(word[0], entity) for entity in own.values()):
+                too_narrow = any(discloses(broader(word[0]), entity) for entity in own.values())
+                yield *word.span(), "[REMOVED]" if too_narrow else broader(word[0])
+
+    found = [
+        (doc_id, [(span["start"], span["end"], span["replacement"]) for span in spans if span["kind"] == TERM])
+        for doc_id, spans, _ in rows_of(sanitise(documents(cluster, rows)))
+    ]
+    assert sum(len(spans) for _, spans in found) > 50
+    assert_rows(found, [(doc_id, list(expected(text))) for doc_id, text in rows])
+
+
 def test_empty_table_and_an_entity_that_is_everywhere(spark):
     assert sanitise(documents(spark, [])).isEmpty()
     everywhere = sanitise(documents(spark, [(1, "host 10.0.0.1 up"), (2, "host 10.0.0.1﻿ 10.0.0.1")]))

@@ -64,14 +64,13 @@ def first_letters(term: Column) -> Column:
 class Protection:
     """What is protected, and how strictly.
 
-    A term occurs with an entity where it is among the ``context_terms`` on either side of it. It is unsafe if
+    A term occurs with an entity where one document holds both, however far apart. It is unsafe if
     it does so in at least ``least_texts`` different texts and discloses ``most_disclosure`` or more.
     ``broaden`` gives a more general term, or null; it may look terms up in a taxonomy.
     """
 
     most_disclosure: float = 0.8
     least_texts: int = 2
-    context_terms: int = 16
     broaden: Callable[[Column], Column] = first_letters
 
 
@@ -88,18 +87,16 @@ def _with_broader(terms: Column, protection: Protection) -> Column:
     return let(F.array_distinct(terms), extended)
 
 
-def _occurrences(texts: DataFrame, identifiers: Mapping[str, Identifier], context_terms: int = 0) -> DataFrame:
-    """Each valid match: ``key``, ``copies`` of the row, ``kind``, ``value``, ``start``, ``end`` and the terms ``near``.
+def _occurrences(texts: DataFrame, identifiers: Mapping[str, Identifier]) -> DataFrame:
+    """Each valid match: ``key``, ``copies`` of the row, ``kind``, ``value``, ``start`` and ``end``.
 
     Spark finds matches but not their offsets. Those are the running lengths of the matches and the gaps between.
     """
 
     def of_kind(kind: str, identifier: Identifier) -> Column:
         def describe(gaps: Column, value: Column, number: Column) -> Column:
-            sides = (F.reverse(_terms(gaps[number])), _terms(gaps[number + 1])) if context_terms else ()
-            near = F.concat(F.array().cast("array<string>"), *(F.slice(side, 1, context_terms) for side in sides))
             described = {"kind": F.lit(kind), "number": number, "value": value, "gap": F.length(gaps[number])}
-            return F.struct(*(column.alias(name) for name, column in described.items()), near.alias("near"))
+            return F.struct(*(column.alias(name) for name, column in described.items()))
 
         def described(gaps: Column) -> Column:
             return F.transform(matches("text", identifier.pattern), lambda value, number: describe(gaps, value, number))
@@ -110,40 +107,68 @@ def _occurrences(texts: DataFrame, identifiers: Mapping[str, Identifier], contex
     valid = F.coalesce(*(F.when(F.col("kind") == kind, own.valid(F.col("value"))) for kind, own in identifiers.items()))
     return (
         texts.select("key", F.inline(F.concat(*(of_kind(*item) for item in identifiers.items()))))
-        .groupBy("key", "kind", "number", "value", "gap", "near")
+        .groupBy("key", "kind", "number", "value", "gap")
         .agg(F.count("*").alias("copies"))
         .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int"))
         .where(valid)
-        .select("key", "copies", "kind", "value", (F.col("end") - F.length("value")).alias("start"), "end", "near")
+        .select("key", "copies", "kind", "value", (F.col("end") - F.length("value")).alias("start"), "end")
     )
 
 
-def _mentions(texts: DataFrame, identifiers: Mapping[str, Identifier], protection: Protection) -> DataFrame:
+def _mentions(texts: DataFrame, identifiers: Mapping[str, Identifier]) -> DataFrame:
     """The occurrences of identifiers, with the ``entity`` that they name however they are spaced or cased."""
     entity = F.concat_ws(":", "kind", F.regexp_replace(F.lower("value"), r"[ ()]|(?<=[0-9)])-(?=[0-9(])", ""))
-    return settle(_occurrences(texts, identifiers, protection.context_terms).withColumn("entity", entity))
+    return settle(_occurrences(texts, identifiers).withColumn("entity", entity))
 
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, protection: Protection) -> DataFrame:
-    holders = mentions.select("key", "copies", "entity").distinct()
+def _mentioning(texts: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The ``key`` and ``text`` of each document that has an identifier, once however often its row is repeated."""
+    return settle(lookup_sparse(texts, mentions.select("key"), "key", "semi").select("key", "text").distinct())
+
+
+def _representatives(mentions: DataFrame) -> DataFrame:
+    """The mentions of one entity out of each set that occurs in exactly the same texts.
+
+    A term discloses all of such a set alike, so a page of addresses need not pair each of them with each term.
+    """
+    in_texts = mentions.select("entity", "key.variant").distinct().groupBy("entity")
+    entities = in_texts.agg(F.count("*").alias("n_texts"), F.bit_xor("variant").alias("fingerprint"))
+    chosen = settle(entities.groupBy("n_texts", "fingerprint").agg(F.min("entity").alias("entity")))
+    return lookup_counted(mentions, chosen, "entity", "n_texts", "inner").select(*mentions.columns)
+
+
+def _disclosure(n_together: Column) -> Column:
+    information = F.log(F.col("n_documents") / F.col("n_entity"))
+    return F.try_divide(information + F.log(n_together / F.col("n_term")), information)
+
+
+def _pairs(
+    texts: DataFrame, mentioning: DataFrame, mentions: DataFrame, protection: Protection, wanted: Column
+) -> DataFrame:
+    """Each ``entity`` of a document with each ``term`` of its whole text, if their document counts are ``wanted``."""
+    holders = settle(mentions.select("key", "copies", "entity").distinct())
     entities = settle(holders.groupBy("entity").agg(F.sum("copies").alias("n_entity")))
-    pairs = settle(
-        mentions.select("key", "copies", "entity", F.explode(_with_broader(F.col("near"), protection)).alias(TERM))
-        .distinct()
-        .groupBy("entity", TERM)
+    each_term = F.explode(_with_broader(_terms(F.col("text")), protection)).alias(TERM)
+    present = settle(mentioning.select("key", each_term))
+    anywhere = Screen(present.select(TERM)).suspects(texts.select(each_term), TERM)
+    terms = settle(anywhere.groupBy(TERM).agg(F.count("*").alias("n_term")))
+
+    with_terms = lookup_counted(present, terms, TERM, "n_term", "inner")
+    with_entities = lookup_counted(holders, entities, "entity", "n_entity", "inner")
+    paired = lookup(with_terms, with_entities, "key", "inner").withColumn("n_documents", F.lit(texts.count()))
+    pairs = settle(paired.where(wanted))
+    release(holders, entities, present, terms)
+    return pairs
+
+
+def _disclosures(pairs: DataFrame, protection: Protection) -> DataFrame:
+    return settle(
+        pairs.groupBy("entity", TERM, "n_term", "n_entity", "n_documents")
         .agg(F.sum("copies").alias("n_together"), F.count_distinct("key.variant").alias("n_texts"))
         .where(F.col("n_texts") >= protection.least_texts)
+        .withColumn("disclosure", _disclosure(F.col("n_together")))
+        .select("entity", TERM, "n_together", "n_texts", "n_term", "n_entity", "disclosure")
     )
-    present = texts.select(F.explode(_with_broader(_terms(F.col("text")), protection)).alias(TERM))
-    terms = settle(Screen(pairs.select(TERM)).suspects(present, TERM).groupBy(TERM).agg(F.count("*").alias("n_term")))
-
-    information = F.log(texts.count() / F.col("n_entity"))
-    mutual_information = information + F.log(F.col("n_together") / F.col("n_term"))
-    with_terms = settle(lookup_counted(pairs, terms, TERM, "n_term", "inner"))
-    counted = lookup_counted(with_terms, entities, "entity", "n_entity")
-    disclosures = settle(counted.withColumn("disclosure", F.try_divide(mutual_information, information)))
-    release(entities, pairs, terms, with_terms)
-    return disclosures
 
 
 def term_disclosures(
@@ -154,45 +179,61 @@ def term_disclosures(
     The disclosure is null for an entity that every document mentions, since nothing is left to reveal.
     """
     texts = keyed_texts(docs)
-    return _disclosures(texts, _mentions(texts, identifiers, protection), protection)
+    mentions = _mentions(texts, identifiers)
+    mentioning = _mentioning(texts, mentions)
+    pairs = _pairs(texts, mentioning, mentions, protection, F.lit(True))
+    disclosures = _disclosures(pairs, protection)
+    release(mentions, mentioning, pairs)
+    return disclosures
 
 
 def _unsafe_terms(texts: DataFrame, mentions: DataFrame, protection: Protection) -> DataFrame:
     """The spans of all terms that disclose too much of an entity of their own document, with their replacements."""
-    unsafe = _disclosures(texts, mentions, protection).where(F.col("disclosure") >= protection.most_disclosure)
-    holders = mentions.select("key", "entity").distinct()
-    exposed = settle(Screen(unsafe.select("entity")).suspects(holders, "entity"))
-    texts = settle(lookup_sparse(texts, exposed.select("key"), "key", "semi").select("key", "text").distinct())
-    present = texts.select("key", F.explode(_with_broader(_terms(F.col("text")), protection)).alias(TERM))
-    revealing = lookup(lookup_sparse(present, unsafe, TERM, "inner"), exposed, ["key", "entity"], "semi")
-    revealing = settle(revealing.select("key", TERM).distinct())
+    mentioning = _mentioning(texts, mentions)
+    # A pair shares no more documents than its rarer half has. If even that many would be safe, it needs no count.
+    may_be_unsafe = _disclosure(F.least("n_entity", "n_term")) >= protection.most_disclosure
+    pairs = _pairs(texts, mentioning, _representatives(mentions), protection, may_be_unsafe)
+    disclosures = _disclosures(pairs, protection)
+    unsafe = disclosures.where(F.col("disclosure") >= protection.most_disclosure).select("entity", TERM)
+    revealing = settle(lookup(pairs, unsafe, ["entity", TERM], "semi").select("key", TERM).distinct())
+    release(pairs, disclosures)
 
     term = F.lower("value")
-    every_term = _occurrences(texts, {TERM: Identifier(TERM_PATTERN)})
+    exposed = lookup(mentioning, revealing.select("key").distinct(), "key", "semi")
+    every_term = _occurrences(exposed, {TERM: Identifier(TERM_PATTERN)})
     found = lookup(every_term, revealing, {"key": F.col("key"), TERM: term}, "semi")
     broader = protection.broaden(term)
     judged = lookup(found, revealing.withColumn("too_narrow", F.lit(True)), {"key": F.col("key"), TERM: broader})
     return judged.withColumn("replacement", F.coalesce(F.when(F.isnull("too_narrow"), broader), F.lit(REMOVED)))
 
 
+def _without_covered_terms(spans: DataFrame) -> DataFrame:
+    """Drop terms that lie inside an identifier, or a card's first digits could be shown in place of its label."""
+    is_term = F.col("span.kind") == TERM
+    so_far = Window.partitionBy("key").orderBy("span.start")
+    covered = is_term & (F.col("span.end") <= F.max(F.when(is_term, 0).otherwise(F.col("span.end"))).over(so_far))
+    return spans.withColumn("covered", covered).where(~F.col("covered")).drop("covered")
+
+
 def sanitise(
     docs: DataFrame, protection: Protection = Protection(), identifiers: Mapping[str, Identifier] = IDENTIFIERS
 ) -> DataFrame:
     """One row per input row: ``doc_id``, the ``spans`` to hide, and the ``text`` with them replaced.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and a ``replacement``. Every
-    valid identifier is a span, and so is each occurrence of an unsafe term in a document that mentions the
-    entity; documents without identifiers stay as they are. Spans may overlap, and are ordered by start.
+    valid identifier is a span, and so is each occurrence outside them of an unsafe term in a document that mentions
+    the entity; documents without identifiers stay as they are. Spans may overlap, and are ordered by start.
 
     A null or empty text has no spans and comes back empty. Copies of a text raise the counts but are no
     evidence that a term belongs to an entity. Repeated rows get the same answer, rows with null or shared ids
     each their own, and other columns are not read.
     """
     texts = keyed_texts(docs)
-    mentions = _mentions(texts, identifiers, protection)
+    mentions = _mentions(texts, identifiers)
     labelled = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
     span = F.struct("start", "end", "kind", "replacement").alias("span")
     spans = labelled.select("key", span).union(_unsafe_terms(texts, mentions, protection).select("key", span))
+    spans = _without_covered_terms(spans)
     by_document = settle(spans.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans")))
     release(mentions)
     return (
