@@ -71,11 +71,13 @@ def test_identifiers_match_the_plain_patterns(cluster):
 
 def test_disclosure_is_mutual_information_over_information_content(spark):
     rows = corpus_with_a_person()
-    disclosed = dict(rows_of(term_disclosures(documents(spark, rows)).select("term", "disclosure")))
+    found = rows_of(term_disclosures(documents(spark, rows)).select("entity", "term", "disclosure"))
+    disclosed = {term: disclosure for entity, term, disclosure in found if entity == "email:mq@example.org"}
     for term, together, holders in [("marigold", 2, 2), ("quillfeather", 3, 4), ("mar*", 2, 202), ("the", 2, 202)]:
         mutual_information = math.log(together * len(rows) / (3 * holders))
         assert disclosed[term] == pytest.approx(mutual_information / math.log(len(rows) / 3))
     assert "thistledown" not in disclosed
+    assert ("email:td@example.org", "thistledown", 1.0) in found
 
 
 def test_revealing_terms_are_broadened_if_that_is_safe_and_else_removed(spark):
@@ -84,8 +86,9 @@ def test_revealing_terms_are_broadened_if_that_is_safe_and_else_removed(spark):
         1: "please write to mar* [REMOVED] at [EMAIL]",
         2: "[EMAIL]: mar* [REMOVED], the office",
         3: f"[REMOVED] {'the ' * 40}[EMAIL]",
-        5: "write to Thistledown at [EMAIL]",
-        6: "write to Thistledown at [EMAIL]",
+        # Two of the three documents with "at" are these, so it discloses 0.91 of their address.
+        5: "write to [REMOVED] [REMOVED] [EMAIL]",
+        6: "write to [REMOVED] [REMOVED] [EMAIL]",
     }
 
 
@@ -96,6 +99,12 @@ def test_a_name_is_hidden_however_far_it_stands_from_the_identifier(spark):
     assert [found[10], found[11]] == [f"[REMOVED] {body}[EMAIL]", f"[REMOVED], {body}[EMAIL] [IP]"]
 
 
+def test_an_identifier_in_a_single_text_is_protected_too(spark):
+    rows = [*corpus_with_a_person(), (10, "please write to Fenwhistle about 10.0.0.1")]
+    found = sanitise(documents(spark, rows)).where("doc_id = 10").select("text")
+    assert_rows(found, [("please write to [REMOVED] about [IP]",)])
+
+
 def test_an_identifier_is_not_broadened_as_a_term_of_its_own(spark):
     rows = [(1, "card 4111111111111111"), (2, "card: 4111111111111111")]
     rows += [(doc_id, f"card 411{doc_id}") for doc_id in range(100, 200)]
@@ -127,7 +136,7 @@ def test_unsafe_terms_match_a_count_of_all_pairs(cluster):
 
     def discloses(term, entity):
         together, information = terms[term] & entities[entity], math.log(len(rows) / len(entities[entity]))
-        if len({rows[number][1] for number in together}) < 2:
+        if not together:
             return False
         return (information + math.log(len(together) / len(terms[term]))) / information >= 0.8
 

@@ -65,12 +65,11 @@ class Protection:
     """What is protected, and how strictly.
 
     A term occurs with an entity where one document holds both, however far apart. It is unsafe if
-    it does so in at least ``least_texts`` different texts and discloses ``most_disclosure`` or more.
+    it discloses ``most_disclosure`` or more, even on the evidence of a single text.
     ``broaden`` gives a more general term, or null; it may look terms up in a taxonomy.
     """
 
     most_disclosure: float = 0.8
-    least_texts: int = 2
     broaden: Callable[[Column], Column] = first_letters
 
 
@@ -145,36 +144,40 @@ def _disclosure(n_together: Column) -> Column:
 def _pairs(
     texts: DataFrame, mentioning: DataFrame, mentions: DataFrame, protection: Protection, wanted: Column
 ) -> DataFrame:
-    """Each ``entity`` of a document with each ``term`` of its whole text, if their document counts are ``wanted``."""
+    """Each ``entity`` of a document with each ``term`` of its whole text, if their document counts are ``wanted``.
+
+    A term that is wanted with one entity must be so with any commoner one that is not in every document.
+    """
     holders = settle(mentions.select("key", "copies", "entity").distinct())
     entities = settle(holders.groupBy("entity").agg(F.sum("copies").alias("n_entity")))
     each_term = F.explode(_with_broader(_terms(F.col("text")), protection)).alias(TERM)
     present = settle(mentioning.select("key", each_term))
     anywhere = Screen(present.select(TERM)).suspects(texts.select(each_term), TERM)
-    terms = settle(anywhere.groupBy(TERM).agg(F.count("*").alias("n_term")))
+    total = texts.count()
+    counted = anywhere.groupBy(TERM).agg(F.count("*").alias("n_term")).withColumn("n_documents", F.lit(total))
+    [commonest] = entities.where(F.col("n_entity") < total).agg(F.max("n_entity")).first()
+    terms = settle(counted.withColumn("n_entity", F.lit(commonest).cast("long")).where(wanted).drop("n_entity"))
 
-    with_terms = lookup_counted(present, terms, TERM, "n_term", "inner")
+    with_terms = lookup_counted(Screen(terms.select(TERM)).suspects(present, TERM), terms, TERM, "n_term", "inner")
     with_entities = lookup_counted(holders, entities, "entity", "n_entity", "inner")
-    paired = lookup(with_terms, with_entities, "key", "inner").withColumn("n_documents", F.lit(texts.count()))
-    pairs = settle(paired.where(wanted))
+    pairs = settle(lookup(with_terms, with_entities, "key", "inner").where(wanted))
     release(holders, entities, present, terms)
     return pairs
 
 
-def _disclosures(pairs: DataFrame, protection: Protection) -> DataFrame:
+def _disclosures(pairs: DataFrame) -> DataFrame:
     return settle(
         pairs.groupBy("entity", TERM, "n_term", "n_entity", "n_documents")
-        .agg(F.sum("copies").alias("n_together"), F.count_distinct("key.variant").alias("n_texts"))
-        .where(F.col("n_texts") >= protection.least_texts)
+        .agg(F.sum("copies").alias("n_together"))
         .withColumn("disclosure", _disclosure(F.col("n_together")))
-        .select("entity", TERM, "n_together", "n_texts", "n_term", "n_entity", "disclosure")
+        .select("entity", TERM, "n_together", "n_term", "n_entity", "disclosure")
     )
 
 
 def term_disclosures(
     docs: DataFrame, protection: Protection = Protection(), identifiers: Mapping[str, Identifier] = IDENTIFIERS
 ) -> DataFrame:
-    """How much each ``term`` discloses of each ``entity`` that it occurs with in enough texts, with the counts.
+    """How much each ``term`` discloses of each ``entity`` that it occurs with, and the counts behind it.
 
     The disclosure is null for an entity that every document mentions, since nothing is left to reveal.
     """
@@ -182,7 +185,7 @@ def term_disclosures(
     mentions = _mentions(texts, identifiers)
     mentioning = _mentioning(texts, mentions)
     pairs = _pairs(texts, mentioning, mentions, protection, F.lit(True))
-    disclosures = _disclosures(pairs, protection)
+    disclosures = _disclosures(pairs)
     release(mentions, mentioning, pairs)
     return disclosures
 
@@ -193,15 +196,16 @@ def _unsafe_terms(texts: DataFrame, mentions: DataFrame, protection: Protection)
     # A pair shares no more documents than its rarer half has. If even that many would be safe, it needs no count.
     may_be_unsafe = _disclosure(F.least("n_entity", "n_term")) >= protection.most_disclosure
     pairs = _pairs(texts, mentioning, _representatives(mentions), protection, may_be_unsafe)
-    disclosures = _disclosures(pairs, protection)
+    disclosures = _disclosures(pairs)
     unsafe = disclosures.where(F.col("disclosure") >= protection.most_disclosure).select("entity", TERM)
     revealing = settle(lookup(pairs, unsafe, ["entity", TERM], "semi").select("key", TERM).distinct())
     release(pairs, disclosures)
 
     term = F.lower("value")
-    exposed = lookup(mentioning, revealing.select("key").distinct(), "key", "semi")
+    # With the texts dealt out by key, their far more numerous terms are placed without a shuffle.
+    exposed = lookup(mentioning, revealing.select("key").distinct(), "key", "semi").repartition("key")
     every_term = _occurrences(exposed, {TERM: Identifier(TERM_PATTERN)})
-    found = lookup(every_term, revealing, {"key": F.col("key"), TERM: term}, "semi")
+    found = lookup_sparse(every_term, revealing, {"key": F.col("key"), TERM: term}, "semi")
     broader = protection.broaden(term)
     judged = lookup(found, revealing.withColumn("too_narrow", F.lit(True)), {"key": F.col("key"), TERM: broader})
     return judged.withColumn("replacement", F.coalesce(F.when(F.isnull("too_narrow"), broader), F.lit(REMOVED)))
@@ -224,9 +228,8 @@ def sanitise(
     valid identifier is a span, and so is each occurrence outside them of an unsafe term in a document that mentions
     the entity; documents without identifiers stay as they are. Spans may overlap, and are ordered by start.
 
-    A null or empty text has no spans and comes back empty. Copies of a text raise the counts but are no
-    evidence that a term belongs to an entity. Repeated rows get the same answer, rows with null or shared ids
-    each their own, and other columns are not read.
+    A null or empty text has no spans and comes back empty. Each copy of a text counts as a document.
+    Repeated rows get the same answer, rows with null or shared ids each their own, and other columns are not read.
     """
     texts = keyed_texts(docs)
     mentions = _mentions(texts, identifiers)
