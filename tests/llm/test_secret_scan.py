@@ -1,5 +1,6 @@
 """Every credential in these tests is made up, from a random generator or by hand."""
 
+import base64
 import hashlib
 import random
 import re
@@ -70,6 +71,26 @@ def test_random_strings_are_reported_and_names_are_not(spark):
     assert len(reported - set(range(150))) <= 2
 
 
+def test_a_sensitive_word_counts_in_the_string_itself_and_on_earlier_lines(spark):
+    rng = random.Random(3)
+    layouts = [
+        "-----BEGIN PRIVATE KEY-----\n" + "{}\n" * 25 + "-----END PRIVATE KEY-----",
+        "-----BEGIN RSA PRIVATE KEY-----\r\nProc-Type: 4,ENCRYPTED\r\n\r\n{}\r\n{}\r\n",
+        "private_key: |\n  {}\n  {}",
+        'SECRET_KEY = (\n\n    # rotated in May\n    "{}"\n)',
+        "the key " + "that we spoke of " * 50 + "is {}",
+    ]
+    texts = [re.sub("{}", lambda _: base64.b64encode(rng.randbytes(48)).decode(), layout) for layout in layouts]
+    expected = [layout.replace("{}", "[SECRET]") for layout in layouts]
+    value = "".join(rng.choices(string.ascii_letters + string.digits, k=32))
+    unrelated = f"the key\nis lost\n\nchecksum({value})"
+    texts += [f"use secret_{value}", f"use key-{value}", unrelated]
+    expected += ["use [SECRET]", "use [SECRET]", unrelated]
+    texts += ["the key is 8350271946038172", "token=abcdefgh\norder 8350271946038172"]
+    expected += ["the key is [SECRET]", "[SECRET]\norder 8350271946038172"]
+    assert {doc_id: text for doc_id, _, text in scan(spark, list(enumerate(texts)))} == dict(enumerate(expected))
+
+
 def test_overlapping_spans_are_masked_once(spark):
     [(_, spans, text)] = scan(spark, [(1, f'😀 token = "{"0a" * 20}" ﻿and AKIA{"Q7" * 8}, the end')])
     assert [span["kind"] for span in spans] == ["assign", "hex", "access"]

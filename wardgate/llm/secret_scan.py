@@ -1,12 +1,13 @@
 """Finding credentials in texts: by their known forms, and by how badly they compress.
 
-A string that follows a word such as "key" or "bearer" is a candidate. Zstandard, primed with the corpus's
+A string that holds or follows a word such as "key" or "bearer" is a candidate. Zstandard, primed with the corpus's
 common identifier words, compresses the surrounding text with and without it. A name made of known words or
 used nearby adds few bytes, while a random string adds nearly its own length and is reported.
 """
 
 import math
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from statistics import fmean
 
@@ -26,10 +27,10 @@ KNOWN_FORMS = {
 }
 NOVEL = "novel"
 
-# Words after which the rest of a line, up to REACH characters, is a sensitive context.
+# Words that open a sensitive context.
 SENSITIVE_WORDS = ("auth", "bearer", "credential", "key", "pass", "private", "pwd", "secret", "signature", "token")
-REACH = 48
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+ENCODED_LINE = re.compile(rf"""[\s"']*{CANDIDATE.pattern}[\s"',;]*""")
 # A word of an identifier is group 1. Runs of letters with a digit in them are passed over.
 IDENTIFIER_WORD = r"(?<![A-Za-z])[A-Za-z]*+[0-9][A-Za-z0-9]*+|([A-Z]?[a-z]{3,15}|[A-Z]{4,16})"
 SURROUNDINGS = 512
@@ -67,6 +68,41 @@ def _novelty(compressor: zstandard.ZstdCompressor, text: str, start: int, end: i
     return 8 * added / (len(candidate) * math.log2(alphabet))
 
 
+def _is_sensitive(text: str) -> bool:
+    return any(map(text.lower().__contains__, SENSITIVE_WORDS))
+
+
+def _in_sensitive_context(text: str) -> Iterator[re.Match]:
+    """The candidates that hold a sensitive word or follow one in their paragraph, at any distance.
+
+    A context also outlasts blank lines that follow the word's own line, or that precede a line of encoded data.
+    """
+    end = -1
+    inside = announced = parted = False
+    for line in text.split("\n"):
+        start, end = end + 1, end + 1 + len(line)
+        if not line.strip():
+            parted = True
+            continue
+        inside = announced or (inside and (not parted or bool(ENCODED_LINE.fullmatch(line))))
+        announced, parted = _is_sensitive(line), False
+        if inside or announced:
+            for found in CANDIDATE.finditer(text, start, end):
+                inside = inside or _is_sensitive(text[start : found.end()])
+                start = found.end()
+                if inside:
+                    yield found
+
+
+def _is_prose(found: re.Match, awaited: bool) -> bool:
+    """Whether the candidate is a plain word, or a number where no value is ``awaited``, and not assigned or quoted."""
+    lead_end = found.start()
+    while lead_end and found.string[lead_end - 1].isspace():
+        lead_end -= 1
+    plain = (found[0].isalpha() and found[0][1:].islower()) or (found[0].isdigit() and not awaited)
+    return plain and not found.string.endswith(tuple("=:\"'"), 0, lead_end)
+
+
 def _spans(text: str, compressor: zstandard.ZstdCompressor, least_novelty: float) -> Iterator[tuple]:
     known_ends = set()
     for kind, (pattern, least_length) in KNOWN_FORMS.items():
@@ -75,10 +111,13 @@ def _spans(text: str, compressor: zstandard.ZstdCompressor, least_novelty: float
             if end - start >= least_length:
                 known_ends.add(end)
                 yield kind, *found.span(), _novelty(compressor, text, start, end)
-    for found in CANDIDATE.finditer(text):
-        lead = text[max(found.start() - REACH, 0) : found.start()].rpartition("\n")[2].lower()
-        plain_word = found[0].isalpha() and found[0][1:].islower() and not lead.rstrip().endswith(tuple("=:\"'"))
-        if found.end() not in known_ends and not plain_word and any(word in lead for word in SENSITIVE_WORDS):
+    ends, seen, awaited = [0, *sorted(known_ends)], 0, False
+    for found in _in_sensitive_context(text):
+        # A sensitive word awaits its value until a credential of known form has followed it.
+        answered = ends[bisect(ends, found.start()) - 1]
+        awaited = (awaited and answered <= seen) or _is_sensitive(text[max(answered, seen) : found.start()])
+        seen = found.start()
+        if found.end() not in known_ends and not _is_prose(found, awaited):
             novelty = _novelty(compressor, text, *found.span())
             if novelty >= least_novelty:
                 yield NOVEL, *found.span(), novelty
