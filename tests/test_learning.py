@@ -12,6 +12,7 @@ from tests.support.extracts import patient, read_table, visit, write_extracts
 from tests.support.results import assert_rows, rows_of, sql_rows
 from wardgate.jobs import JOBS
 from wardgate.plans import identity, learning
+from wardgate.plans.learning import diagnoses
 from wardgate.plans.learning.models import TRAINED_BEFORE
 from wardgate.sources.store import Store
 
@@ -104,6 +105,21 @@ def test_a_suggestion_depends_on_the_whole_text_and_on_nothing_else(spark, tmp_p
     )
 
 
+@pytest.mark.parametrize("size", [2, 1000])
+def test_evidence_adds_up_and_ties_end_alike_in_blocks_and_shards_of_any_size(spark, tmp_path, monkeypatch, size):
+    monkeypatch.setattr(diagnoses, "TERMS_PER_BLOCK", size)
+    monkeypatch.setattr(diagnoses, "EVIDENCE_PER_SHARD", size)
+    known = [("itch, spots", "acne"), ("itch, scales", "éczema"), ("itch, pain", "zoster")] * 30
+    known += [("fever", "flu")] * 90
+    wanted = {"spots": "acne", "pain, spots": "zoster", "spots, scales, pain, itch": "éczema", "itch": "flu"}
+    visits = [visit(n, 1, symptoms=symptoms, diagnosis=diagnosis) for n, (symptoms, diagnosis) in enumerate(known)]
+    visits += [visit(n, 1, symptoms=symptoms) for n, symptoms in enumerate(wanted, 1000)]
+    assert_rows(
+        learning.suggest_diagnosis(spark, write_extracts(tmp_path, medical_records=visits)),
+        [(n, diagnosis, None) for n, diagnosis in enumerate(wanted.values(), 1000)],
+    )
+
+
 def test_predicted_ratings_are_much_closer_than_the_mean(spark, sample_clinic):
     predicted = learning.predict_review_rating(spark, sample_clinic).toPandas()
     assert predicted.predicted_rating.between(1, 5).all()

@@ -5,11 +5,12 @@ from statistics import median
 
 import pytest
 
-from tests.support.extracts import DECEMBER, appointment, doctor, patient, request, write_extracts
+from tests.support.extracts import DECEMBER, appointment, doctor, patient, request, visit, write_extracts
 from tests.support.shuffles import shuffled_rows
 
 ROWS = 450_000
 BOOKINGS = 30_000
+TEXTS, DIAGNOSES = 5000, 100
 
 
 def ordinary_appointment(number: int) -> dict:
@@ -27,8 +28,12 @@ def shuffles(spark, tmp_path_factory) -> dict[str, list[list[int]]]:
     hot_patient = clinic(appointments=(ordinary_appointment(n) | ({} if n % 3 else walk_in) for n in range(ROWS)))
     bookings = (appointment(n if n % 3 else 1, booked_at=DECEMBER + timedelta(seconds=n)) for n in range(BOOKINGS))
     recurring_id = clinic(appointments=bookings, change_requests=[request(1, "appointments", "delete", 1)])
+    coded = [("ache", f"kind {n}") for n in range(DIAGNOSES)] * 30 + [("cough", "flu")] * 60 * DIAGNOSES
+    seen = enumerate(coded + [(f"ache {n}", None) for n in range(TEXTS)])
+    vague_symptom = clinic(medical_records=(visit(n, 1, symptoms=text, diagnosis=kind) for n, (text, kind) in seen))
     inputs = dict.fromkeys(["load_model", "validate_appointments", "join_parent"], copies)
     inputs |= dict.fromkeys(["orphan_references", "approx_orphan_screen", "audit_summary"], hot_patient)
+    inputs["suggest_diagnosis"] = vague_symptom
     return shuffled_rows(tmp_path_factory.mktemp("events"), inputs | {"stream_booking_amendments": recurring_id})
 
 
@@ -50,3 +55,7 @@ def test_references_to_a_hot_patient_are_spread_evenly(shuffles, job):
 
 def test_a_recurring_id_is_spread_over_the_state_of_a_stream(shuffles):
     assert max(map(max, shuffles["stream_booking_amendments"])) < BOOKINGS / 8
+
+
+def test_a_text_is_not_shuffled_once_for_each_diagnosis_that_it_supports(shuffles):
+    assert sum(map(sum, shuffles["suggest_diagnosis"])) < TEXTS * DIAGNOSES / 4

@@ -5,12 +5,17 @@ neither their number nor the vocabulary has a bound that would let a dense model
 """
 
 from datetime import date
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardgate.functions.flags import is_true
 from wardgate.functions.text import fold, fold_or_null, has_text, words_and_pairs
+from wardgate.operators.frames import spread
 from wardgate.operators.lookup import lookup
 from wardgate.plans.learning.models import TRAINED_BEFORE
 from wardgate.sources.extracts import Extracts
@@ -25,6 +30,10 @@ PRIOR_VISITS = 20
 MIN_DEVIATIONS = 3.0
 MIN_LIFT = 1.2
 
+# One task holds a block of texts with about so many terms, and a shard of the model with about so many rows.
+TERMS_PER_BLOCK = 500_000
+EVIDENCE_PER_SHARD = 1_000_000
+
 PRIORS = "models/diagnosis_priors"
 EVIDENCE = "models/diagnosis_evidence"
 
@@ -55,23 +64,64 @@ def train_diagnosis_model(store: Store, visits: DataFrame) -> None:
     store.publish(replace=store.write_all({PRIORS: sizes, EVIDENCE: evidence}))
 
 
-def suggest_with_model(store: Store, visits: DataFrame) -> DataFrame:
-    """Add ``suggested_diagnosis`` to visits with folded ``symptoms``. Each distinct text is scored once."""
+def _best_in_shard(texts: pa.Table, evidence: pa.Table) -> pa.Table:
+    """For each text with any of the evidence: its highest ``score``, and the last ``diagnosis`` that reaches it."""
+    evidence = evidence.sort_by("term")
+    terms, names = pc.unique(evidence["term"]), pc.unique(evidence["diagnosis"]).sort()
+    numbers = pc.index_in(evidence["diagnosis"], names).to_numpy().astype(np.int64)
+    # A rank is a score with the diagnosis's number as its last digit, so one maximum also settles ties.
+    ranks, base = np.zeros(len(names), np.int64), max(len(names), 1)
+    ranks[numbers] = evidence["prior"].to_numpy() * base + numbers
+    term_starts = np.flatnonzero(np.diff(pc.index_in(evidence["term"], terms).to_numpy())) + 1
+    of_term = np.split(np.stack([numbers, evidence["points"].to_numpy() * base]), term_starts, axis=1)
+
+    asked = pc.index_in(pc.list_flatten(texts["terms"]), terms).fill_null(-1).to_numpy()
+    text_ends = np.cumsum(pc.list_value_length(texts["terms"]).to_numpy())
+    best = np.full(len(texts), -1, np.int64)
+    for text, (start, end) in enumerate(pairwise([0, *text_ends])):
+        if found := [of_term[term] for term in asked[start:end].tolist() if term >= 0]:
+            supported, points = np.concatenate(found, axis=1)
+            priors = ranks[supported]
+            np.add.at(ranks, supported, points)
+            best[text] = ranks[supported].max()
+            ranks[supported] = priors
+    scores, winners = np.divmod(best[best >= 0], base)
+    return pa.table({"_text": texts["_text"].filter(best >= 0), "score": scores, "diagnosis": names.take(winners)})
+
+
+def _best_by_evidence(texts: DataFrame, evidence: DataFrame) -> DataFrame:
+    """The ``_best`` score and diagnosis of each ``_text`` among whose ``terms`` is evidence for any.
+
+    The larger the model, the more diagnoses a text has evidence for, so those pairs never become rows.
+    Each block of texts is sent the evidence for its terms once, and adds it up in place. A large model
+    is cut into shards by diagnosis, of which each names its own winner.
+    """
+    blocks = (texts.agg(F.sum(F.size("terms"))).first()[0] or 0) // TERMS_PER_BLOCK + 1
+    shards = evidence.count() // EVIDENCE_PER_SHARD + 1
+    block, shard = F.pmod(F.xxhash64("_text"), F.lit(blocks)), F.pmod(F.hash("diagnosis"), F.lit(shards))
+    wanted = texts.select(block.alias("block"), F.explode("terms").alias("term")).distinct()
+    sent = lookup(wanted, evidence, "term", "inner").select(
+        "block", shard.alias("shard"), "term", "diagnosis", "points", _as_points(F.col("visits")).alias("prior")
+    )
+    each_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    asking = texts.select(block.alias("block"), each_shard.alias("shard"), "_text", "terms")
+    asking, sent = (spread(rows, "block", "shard").groupBy("block", "shard") for rows in (asking, sent))
+    return (
+        asking.cogroup(sent)
+        .applyInArrow(_best_in_shard, "_text binary, score bigint, diagnosis string")
+        .groupBy("_text")
+        .agg(F.max(F.struct("score", "diagnosis")).alias("_best"))
+    )
 
-    def likeliest(points: Column) -> Column:
-        return F.max(F.struct((points + _as_points(F.col("visits"))).alias("score"), "diagnosis"))
 
+def suggest_with_model(store: Store, visits: DataFrame) -> DataFrame:
+    """Add ``suggested_diagnosis`` to visits with folded ``symptoms``. Each distinct text is scored once."""
     visits = visits.withColumn("_text", F.unhex(F.md5("symptoms")))
-    terms = visits.select("_text", "symptoms").distinct().select("_text", _each_term())
-    best = (
-        lookup(terms, store[EVIDENCE], "term", "inner")
-        .groupBy("_text", "diagnosis", "visits")
-        .agg(F.sum("points").alias("points"))
-        .groupBy("_text")
-        .agg(likeliest(F.col("points")).alias("_best"))
-    )
+    distinct = visits.select("_text", "symptoms").where(F.isnotnull("symptoms")).distinct()
+    texts = materialize(distinct.select("_text", words_and_pairs("symptoms").alias("terms")))
+    best = _best_by_evidence(texts, store[EVIDENCE])
     # Of the diagnoses for which a text holds no evidence, only the commonest can win.
-    commonest = store[PRIORS].agg(likeliest(F.lit(0))).scalar()
+    commonest = store[PRIORS].agg(F.max(F.struct(_as_points(F.col("visits")).alias("score"), "diagnosis"))).scalar()
     suggestion = F.greatest("_best", commonest)["diagnosis"]
     return lookup(visits, best, "_text").withColumn("suggested_diagnosis", suggestion).drop("_text", "_best")
 
