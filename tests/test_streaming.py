@@ -1,16 +1,18 @@
 """The streaming jobs end in the same table however their input is cut up, ordered and interrupted."""
 
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.results import assert_right
+from tests.support.extracts import DECEMBER, appointment, request, write_extracts
+from tests.support.results import assert_right, assert_rows
 from wardgate import streaming
 from wardgate.sources.store import Store
-from wardgate.streaming import sinks
+from wardgate.streaming import bookings, sinks
 
 STREAMED_FILES = ("appointments", "payment_methods", "change_requests")
 PIECES = 3
@@ -57,3 +59,24 @@ def test_a_batch_that_was_written_but_not_acknowledged_is_not_counted_twice(
         patched.setattr(Store, "publish", publish_and_die)
         job(spark, inbox(1), output_dir)
     assert_right(job(spark, inbox(2), output_dir), job, odd_clinic)
+
+
+def test_bookings_without_an_amendment_take_no_state(spark, tmp_path, output_dir):
+    booked, deletion = 100_000, request(1, "appointments", "delete", 7)
+    folder = write_extracts(tmp_path / "in", appointments=map(appointment, range(booked)), change_requests=[deletion])
+    matches = streaming.stream_booking_amendments(spark, folder, output_dir)
+    assert_rows(matches, [(1, DECEMBER, 7, "delete", DECEMBER + timedelta(minutes=1))])
+    checkpoints = [file for file in Path(output_dir, "checkpoints").rglob("*") if file.is_file()]
+    assert sum(file.stat().st_size for file in checkpoints) < 2 * booked
+
+
+def test_rows_logged_before_a_failure_are_matched_by_the_next_start(spark, odd_clinic, inbox, output_dir, monkeypatch):
+    job = streaming.stream_booking_amendments
+
+    def die(*arguments: object) -> None:
+        raise OSError("the cluster went away")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(bookings, "append_rows", die)
+        job(spark, inbox(1), output_dir)
+    assert_right(job(spark, inbox(0, 2), output_dir), job, odd_clinic)

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from wardgate.model.clinic import CLINIC, CLOCK
 from wardgate.operators.conform import conform
+from wardgate.operators.screen import Screen
 from wardgate.operators.validate import VIOLATIONS, validate_rows
+from wardgate.session import concurrently
 from wardgate.sources.extracts import CHANGE_REQUESTS, Extracts
 from wardgate.sources.store import Store
-from wardgate.streaming.copies import first_deliveries
-from wardgate.streaming.sinks import BATCH_BYTES, append_rows
+from wardgate.streaming.copies import first_deliveries, without_nearby_copies
+from wardgate.streaming.sinks import BATCH_BYTES, append_rows, log_rows
 
 # The name under which the daily report counts each rule.
 FAULTS = {
@@ -22,9 +24,11 @@ FAULTS = {
 
 AMENDMENT_DAYS = 7
 
-# The bookings of one id and week are dealt over so many keys of the join's state. Each amendment goes to all.
+# The bookings of one id and week are dealt over so many keys of the join. Each amendment goes to all.
 SALTS = 16
 
+_STARTS_NOTE = "booking_amendments/starts"
+
 
 def stream_admit_appointments(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
@@ -53,34 +57,60 @@ def _period(moment: str) -> Column:
     return F.floor(F.unix_date(F.col(moment).cast("date")) / AMENDMENT_DAYS)
 
 
+def _matches(bookings: DataFrame, amendments: DataFrame, amended_ids: Screen) -> DataFrame:
+    """Bookings beside their amendments, once or more.
+
+    They are joined on the id, the week of booking and a salt, so an id that keeps recurring is not
+    compared with all its past, nor by one task.
+    """
+    bookings = without_nearby_copies(amended_ids.suspects(bookings, "appointment_id"))
+    bookings = bookings.withColumns({"period": _period("booked_at"), "salt": F.pmod(F.hash("booked_at"), F.lit(SALTS))})
+    amendments = amendments.withColumn("period", F.explode(F.array(_period("changed_at") - 1, _period("changed_at"))))
+    amendments = amendments.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    deadline = F.col("booked_at") + F.make_dt_interval(days=F.lit(AMENDMENT_DAYS))
+    in_time = F.col("changed_at").between(F.col("booked_at"), deadline)
+    return bookings.join(amendments, ["appointment_id", "period", "salt"]).where(in_time)
+
+
 def stream_booking_amendments(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Match bookings with the updates and deletes requested within a week of them, whichever arrives first.
 
-    Each match is appended once to ``streams/booking_amendments``. The streams are joined on the id, the
-    week of booking and a salt, so an id that keeps recurring is not compared with all its past, nor by one task.
+    Each match is appended once to ``streams/booking_amendments``. No booking may be forgotten, yet few are
+    ever amended, so they are not kept as state. Both streams are logged as Parquet in ``streams/seen_bookings``
+    and ``streams/seen_amendments``, and the new rows of each log are joined to the other log.
     """
-    extracts = Extracts(spark, input_dir)
-    bookings = (
-        extracts.stream("appointments", batch_bytes)
-        .select("appointment_id", "booked_at")
-        .dropna()
-        .transform(first_deliveries)
-        .withColumns({"period": _period("booked_at"), "salt": F.pmod(F.hash("booked_at"), F.lit(SALTS))})
-    )
-    amendments = (
-        extracts.stream(CHANGE_REQUESTS, batch_bytes)
-        .where((F.col("table_name") == "appointments") & F.col("op").isin("update", "delete") & F.isnotnull("row_key"))
-        .select("change_id", F.col("row_key").alias("appointment_id"), "op", "changed_at")
-        .transform(first_deliveries, ["change_id"])
-        .withColumn("period", F.explode(F.array(_period("changed_at") - 1, _period("changed_at"))))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    )
-    deadline = F.col("booked_at") + F.make_dt_interval(days=F.lit(AMENDMENT_DAYS))
+    extracts, store = Extracts(spark, input_dir), Store(spark, output_dir)
+    start = store.notes.get(_STARTS_NOTE, 0) + 1
+    store.publish(notes={_STARTS_NOTE: start})
+    arriving = {
+        "seen_bookings": (
+            extracts.stream("appointments", batch_bytes)
+            .select("appointment_id", "booked_at")
+            .dropna()
+            .withColumn("booking_start", F.lit(start))
+        ),
+        "seen_amendments": (
+            extracts.stream(CHANGE_REQUESTS, batch_bytes)
+            .where((F.col("table_name") == "appointments") & F.col("op").isin("update", "delete"))
+            .where(F.isnotnull("row_key"))
+            .select("change_id", F.col("row_key").alias("appointment_id"), "op", "changed_at")
+            .transform(first_deliveries, ["change_id"])
+            .withColumn("amendment_start", F.lit(start))
+        ),
+    }
+    logs = concurrently(spark, lambda name: log_rows(store, name, arriving[name], batch_bytes), arriving)
+    (bookings, new_bookings), (amendments, new_amendments) = logs["seen_bookings"], logs["seen_amendments"]
+
+    # A pair is found by the side that a later start logged, so a batch that is run again finds the same pairs.
+    amended_ids, booked_first = Screen(amendments.select("appointment_id")), F.expr("booking_start < amendment_start")
+    earlier_bookings = bookings.where(F.col("booking_start") < start)
     matches = (
-        bookings.join(amendments, ["appointment_id", "period", "salt"])
-        .where(F.col("changed_at").between(F.col("booked_at"), deadline))
+        _matches(new_bookings, amendments, amended_ids)
+        .where(~booked_first)
+        .unionByName(_matches(earlier_bookings, new_amendments, amended_ids).where(booked_first))
         .select("change_id", "booked_at", "appointment_id", "op", "changed_at")
+        .transform(first_deliveries, ["change_id", "booked_at"])
     )
-    return append_rows(Store(spark, output_dir), "booking_amendments", matches)
+    return append_rows(store, "booking_amendments", matches)

@@ -6,6 +6,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """The rows, less the copies within each task's own Arrow batches. This takes neither a shuffle nor state."""
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(drop_nearby_copies, rows.schema.toNullable())
+
+
 def first_deliveries(rows: DataFrame, identified_by: Sequence[str] | None = None) -> DataFrame:
     """Each distinct row of a stream once. If some columns identify a row, only those are remembered.
 
@@ -13,9 +23,4 @@ def first_deliveries(rows: DataFrame, identified_by: Sequence[str] | None = None
     copies of a row that was resent in a loop would go to one task. Each task therefore first drops
     the copies within its own Arrow batches.
     """
-
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(drop_nearby_copies, rows.schema.toNullable()).dropDuplicates(identified_by)
+    return without_nearby_copies(rows).dropDuplicates(identified_by)

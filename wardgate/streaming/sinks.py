@@ -28,13 +28,24 @@ def _drain(store: Store, name: str, writer: DataStreamWriter) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
+def _appended_path(store: Store, name: str) -> str:
+    return store.folder.child(f"streams/{name}")
+
+
 def append_rows(store: Store, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append a stream to Parquet files in ``streams/<name>``, and give all rows written so far."""
-    path = store.folder.child(f"streams/{name}")
+    path = _appended_path(store, name)
     _drain(store, name, rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by))
     return store.spark.read.schema(rows.schema).parquet(path)
 
 
+def log_rows(store: Store, name: str, rows: DataFrame, batch_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`append_rows`, but give the written rows both as a table and as a stream for a next step."""
+    logged = append_rows(store, name, rows)
+    reader = store.spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", batch_bytes)
+    return logged, reader.parquet(_appended_path(store, name))
+
+
 def _latest(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     others = [name for name in changes.columns if name not in key]
     return changes.groupBy(*key).agg(*(F.max_by(name, _BATCH).alias(name) for name in others)).select(changes.columns)
