@@ -10,6 +10,7 @@ from wardgate.operators.conform import conform
 from wardgate.operators.ids import keyed_rows
 from wardgate.operators.lookup import lookup
 from wardgate.operators.periods import overlaps
+from wardgate.operators.relations import AGGREGATE_IN_ORDER, nest_in_parts
 from wardgate.operators.running import with_running
 from wardgate.operators.validate import validate_table
 from wardgate.plans import auditing, reports
@@ -91,3 +92,10 @@ def test_long_texts_are_read_only_when_needed(spark, sample_clinic):
         read = " ".join(re.findall("ReadSchema: (.*)", plan_of(job(spark, sample_clinic), "formatted")))
         assert "patient_id" in read or "diagnosis" in read
         assert "symptoms" not in read and "instructions" not in read
+
+
+def test_nested_lists_are_built_once_and_after_the_shuffle(spark):
+    parents, children = spark.range(5000).toDF("key"), {"children": rows_with_a_hot_key(spark)}
+    with configured(spark, {AGGREGATE_IN_ORDER: "true"}):
+        plan = plan_of(nest_in_parts(parents, "key", children, 1000))
+    assert "collect_list" in plan and "partial_collect_list" not in plan
